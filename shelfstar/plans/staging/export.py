@@ -1,0 +1,17 @@
+"""Handing the staging table over to a relational database."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfstar.sources.inputs import read_table
+from shelfstar.sources.jdbc import Database
+
+
+def database_roundtrip(spark: SparkSession, data_dir: str, table: str = "raw_books") -> DataFrame:
+    """Append staging to a database table and return what the database then holds.
+
+    The database is that of the session's ``spark.shelfstar.jdbc.*`` settings. Without them, a
+    single-process session uses one in its own memory.
+    """
+    database = Database.from_settings(spark) or Database.in_process(spark)
+    database.append(read_table(spark, data_dir, "raw_books"), table)
+    return database.read(table, key="id")
