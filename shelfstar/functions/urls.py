@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _SCHEME = r"(?:[A-Za-z][A-Za-z0-9+.-]*+:)"
 _ORIGIN = rf"{_SCHEME}?+(?://[^/?#]*+)?+"
-_DOT_SEGMENT = r"(?:\A|[/:])\.\.?(?:[/?#]|\z)"
+_DOT_SEGMENT = r"\.(?<![^/:]\.)\.?(?![^/?#])"
 
 
 def host_of(url: Column) -> Column:

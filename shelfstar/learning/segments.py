@@ -42,8 +42,6 @@ def _scaling(coordinates: DataFrame) -> DataFrame:
 
 
 def _assign_segments(points: DataFrame) -> DataFrame:
-    if points.isEmpty():
-        return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
     clustering = KMeans(k=SEGMENTS, seed=1, maxIter=40, tol=0.01, predictionCol="segment")
     return clustering.fit(vectors).transform(vectors).drop("features")
@@ -60,7 +58,10 @@ def segment_offers(staged: DataFrame, model_dir: str) -> DataFrame:
         axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
         for axis, mean, deviation in scaling
     }
-    points = _assign_segments(coordinates.withColumns(scaled))
+    points = coordinates.withColumns(scaled)
+    # K-means needs at least two different points.
+    varied = any(axis.deviation for axis in scaling)
+    points = _assign_segments(points) if varied else points.withColumn("segment", F.lit(0))
     means = points.groupBy("segment").agg(*(F.avg(axis).alias(f"{axis}_centre") for axis in AXES))
     centres = save_table(means, f"{model_dir}/centres")
     distance = F.sqrt(sum((F.col(axis) - F.col(f"{axis}_centre")) ** 2 for axis in AXES))

@@ -55,38 +55,32 @@ def audit_constraints(
 ) -> DataFrame:
     """One row per table, column and rule, with its ``violations`` and ``rows_checked``.
 
-    A table's per-row rules share one scan, and all uniqueness rules share one shuffle.
+    A table's per-row rules share one scan; each uniqueness rule shuffles just its own column.
     """
-    findings, values = [], []
+    findings = []
     for name, rules in constraints.items():
-        counts = [
-            _about(name, rule, violations=F.count_if(rule.broken), rows_checked=F.count("*"))
-            for rule in rules
-        ]
-        findings.append(tables[name].agg(F.array(*counts).alias("all")).select(F.inline("all")))
-        keys = [
-            _about(name, rule, value=F.col(rule.column).cast("string"))
-            for rule in rules
-            if rule.unique
-        ]
-        if keys:
-            values.append(tables[name].select(F.inline(F.array(*keys))))
-
-    subject = ["table_name", "column_name", "rule"]
-    if values:
-        holders = union_all(values).dropna().groupBy(*subject, "value").count()
-        shared = holders.where("count > 1").withColumnRenamed("count", "violations")
-        findings.append(shared.select(*subject, "violations", F.lit(0).alias("rows_checked")))
-    totals = [F.sum(name).alias(name) for name in ("violations", "rows_checked")]
-    return union_all(findings).groupBy(*subject).agg(*totals)
-
-
-def _about(table: str, constraint: Constraint, **facts: Column) -> Column:
+        counts = [_finding(name, rule, F.count_if(rule.broken), F.count("*")) for rule in rules]
+        findings.append(tables[name].agg(F.array(*counts).alias("found")))
+        for rule in rules:
+            if rule.unique:
+                holders = tables[name].select(rule.column).dropna().groupBy(rule.column).count()
+                shared = F.array(_finding(name, rule, F.col("count"), F.lit(0))).alias("found")
+                findings.append(holders.where("count > 1").select(shared))
+    return (
+        union_all(findings)
+        .select(F.inline("found"))
+        .groupBy("table_name", "column_name", "rule")
+        .agg(*(F.sum(name).alias(name) for name in ("violations", "rows_checked")))
+    )
+
+
+def _finding(table: str, constraint: Constraint, violations: Column, checked: Column) -> Column:
     return F.struct(
         F.lit(table).alias("table_name"),
         F.lit(constraint.column).alias("column_name"),
         F.lit(constraint.rule).alias("rule"),
-        *(fact.alias(name) for name, fact in facts.items()),
+        violations.alias("violations"),
+        checked.alias("rows_checked"),
     )
 
 

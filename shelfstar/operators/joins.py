@@ -13,6 +13,7 @@ BROADCAST_LIMIT_SETTING = "spark.shelfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 _PROBE_FRACTION = 0.02
+_TILE = ("_down", "_across")
 
 
 def is_small(table: DataFrame) -> bool:
@@ -85,40 +86,39 @@ def join_many_to_many(
 
     A key's output is the product of its two row counts, which shuffle sizes do not reveal. Each
     key with a large product is therefore cut into tiles of about ``tile_rows`` rows a side, and
-    the tiles are spread over all tasks.
+    the tiles are spread over all tasks. The two ids are non-null columns that tell rows apart.
     """
-    _require_same_types(left, right, keys)
-    left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (left, right))
-    grids = materialize(_tile_grids(left, right, tile_rows))
+    keys = list(keys)
+    right = right.dropna(subset=keys)
+    grids = materialize(_tile_grids(left, right, keys, tile_rows))
     if grids.isEmpty():
-        return left.drop("_key").join(right.drop("_key"), list(keys), how)
+        return left.join(right, keys, how)
 
     def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        sized = join_lookup(side, grids, ["_key"], spread_by=[row_id]).fillna(1, [own, other])
-        placed = sized.withColumn(own, _one_piece([row_id], F.col(own)))
-        return placed.withColumn(other, _every_piece(F.col(other))).drop("_key")
-
-    tile = [*keys, "_down", "_across"]
-    # A fixed partition count stops adaptive execution from merging tiles that only look small.
-    tasks = shuffle_partitions(left.sparkSession)
-    spread = tiled(left, left_id, "_down", "_across").repartition(tasks, *tile)
-    joined = spread.join(tiled(right, right_id, "_across", "_down"), tile, how)
-    return joined.drop("_down", "_across")
-
-
-def _tile_grids(left: DataFrame, right: DataFrame, tile_rows: int) -> DataFrame:
-    sides = left.select("_key", F.lit(True).alias("is_left")).union(
-        right.select("_key", F.lit(False))
-    )
-    sizes = sides.groupBy("_key").agg(
-        F.greatest(F.count_if("is_left"), F.lit(1)).cast("double").alias("height"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).cast("double").alias("width"),
-    )
-    return sizes.where(F.col("height") * F.col("width") > tile_rows**2).select(
-        "_key",
-        F.ceil(F.col("height") / tile_rows).alias("_down"),
-        F.ceil(F.col("width") / tile_rows).alias("_across"),
+        sized = join_lookup(side, grids, keys, spread_by=[row_id], nulls_equal=True)
+        pieces = {axis: F.coalesce(f"_grid.{axis}", F.lit(1)) for axis in (own, other)}
+        placed = sized.withColumn(own, _one_piece([row_id], pieces[own]))
+        copied = placed.withColumn(other, _every_piece(pieces[other]))
+        # A fixed partition count stops adaptive execution from merging tiles that only look small.
+        return copied.repartition(shuffle_partitions(side.sparkSession), *keys, *_TILE)
+
+    partners = tiled(right, right_id, *reversed(_TILE)).drop("_grid")
+    joined = tiled(left, left_id, *_TILE).join(partners, [*keys, *_TILE], how)
+    # A row that was copied across several tiles has partners, even if one tile holds none of them.
+    surplus = F.isnull(right_id) & (F.zeroifnull("_grid._across") > 1)
+    return joined.where(~surplus).drop("_grid", *_TILE)
+
+
+def _tile_grids(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+    """For the keys whose output exceeds one tile, how many tiles it takes down and across."""
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    height, width = (
+        F.greatest(F.count_if(on_side), F.lit(1)) / tile_rows
+        for on_side in (F.col("is_left"), ~F.col("is_left"))
     )
+    grid = F.struct(F.ceil(height).alias("_down"), F.ceil(width).alias("_across"))
+    grids = sides.groupBy(*keys).agg(F.when(height * width > 1, grid).alias("_grid"))
+    return grids.where(F.isnotnull("_grid"))
 
 
 def _one_piece(identity: Sequence[str], pieces: Column) -> Column:

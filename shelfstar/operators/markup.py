@@ -11,9 +11,10 @@ of the page; stray end tags, comments and the content of scripts and styles are
 import re
 import sys
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from typing import Protocol
 
@@ -35,64 +36,73 @@ VOID_ELEMENTS = frozenset(
 
 _MARKUP = re.compile(
     r"""<(?:
-        (?P<name> (?P<raw>script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+ )
-        (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+"? | =\s*+'[^']*+'? | = )*+ )
-        (?: > (?(raw) .*? (?= </(?P=raw)[\s/>] | \Z)) | (?P<cut>\Z) )
-      | !-- .*? (?: --> | \Z)
-      | [!?/] [^>]*+ >?
+        (?P<name> (?P<raw>(?i:script|style))(?=[\s/>]) | /?[A-Za-z][^\s/>]*+ )
+        (?: > | (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ ) > )
+        (?(raw) (?: [^<]++ | <(?!/(?i:(?P=raw))[\s/>]) )*+ )
+      | !-- .*? (?: --> | \Z)      # a comment
+      | [!?/] [^>]*+ >             # a doctype or the like
+      | (?P<cut> [!?/A-Za-z] .* )  # a tag that the end of the page cuts off, which counts as text
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _WHOLE_PAGE = -1
 
 
+def _nest(names: tuple[str | None, ...]) -> tuple[dict, dict, list]:
+    """From a page's tag names: its elements by name, their parents, and where each ends.
+
+    An element is the position of its start tag.
+    """
+    elements, parents, ends = defaultdict(list), {}, [len(names)] * (len(names) + 1)
+    unclosed, open_count = [(_WHOLE_PAGE, "")], Counter()
+    for position, tag in enumerate(names):
+        if tag is None:
+            continue
+        name = tag.lower().removeprefix("/")
+        if not tag.startswith("/"):
+            elements[name].append(position)
+            parents[position] = unclosed[-1][0]
+            if name in VOID_ELEMENTS:
+                ends[position] = position
+            else:
+                unclosed.append((position, name))
+                open_count[name] += 1
+        elif open_count[name]:
+            closed = None
+            while closed != name:
+                element, closed = unclosed.pop()
+                open_count[closed] -= 1
+                ends[element] = position
+    return elements, parents, ends
+
+
 class _Page:
-    """Where the elements of a page start and end. An element is the position of its start tag."""
+    """A page cut into its tags and the texts between them."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, nest: Callable):
         parts = _MARKUP.split(html)
-        self.texts, names, self.attribute_texts = parts[0::5], parts[1::5], parts[3::5]
-        if names and parts[-2] is not None:
-            names[-1] = None
-        self.starts = starts = defaultdict(list)
-        self.parents = parents = {}
-        self.ends = ends = [len(names)] * (len(names) + 1)
-        unclosed, open_count = [(_WHOLE_PAGE, "")], defaultdict(int)
-        for position, name in enumerate(names):
-            if name is None:
-                continue
-            if name[0] != "/":
-                name = name.lower()
-                starts[name].append(position)
-                parents[position] = unclosed[-1][0]
-                if name in VOID_ELEMENTS:
-                    ends[position] = position
-                else:
-                    unclosed.append((position, name))
-                    open_count[name] += 1
-            elif open_count[name := name[1:].lower()]:
-                closed = None
-                while closed != name:
-                    element, closed = unclosed.pop()
-                    open_count[closed] -= 1
-                    ends[element] = position
+        self.texts, self.attribute_texts = parts[0::5], parts[3::5]
+        if len(parts) > 1 and (cut := parts[-2]):
+            self.texts[-1] = f"<{cut}"
+        self.elements, self.parents, self.ends = nest(tuple(parts[1::5]))
 
     def text(self, element: int) -> str:
         pieces = self.texts[element + 1 : self.ends[element] + 1]
-        return "".join(map(_decode, pieces)).strip(WHITE_SPACE)
+        return "".join([_decode(text) if "&" in text else text for text in pieces]).strip(WHITE_SPACE)
 
     def attribute(self, element: int, wanted: str) -> str | None:
-        for name, double, single, bare in reversed(_ATTRIBUTE.findall(self.attribute_texts[element])):
+        for name, *spellings in reversed(_ATTRIBUTE.findall(self.attribute_texts[element] or "")):
             if name.lower() == wanted:
-                return _decode(double or single or bare)
+                return _decode("".join(spellings))
         return None
 
     def find(self, tag: "Tag", after: int, inside: int) -> Iterator[int]:
-        starts = self.starts[tag.name]
-        for index in range(bisect_right(starts, after), bisect_left(starts, self.ends[inside])):
-            if tag.accepts(self, starts[index]):
-                yield starts[index]
+        named = self.elements[tag.name]
+        within = named[bisect_right(named, after) : bisect_left(named, self.ends[inside])]
+        if tag.classes is None and tag.id is None:
+            return iter(within)
+        return (element for element in within if tag.accepts(self, element))
 
 
 def _decode(text: str) -> str:
@@ -219,10 +229,12 @@ def read_markup(pages: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     arrow_types = {name: to_arrow_type(rule.data_type) for name, rule in rules.items()}
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Pages from one template have the same tags, so their nesting is worked out only once.
+        nest = lru_cache(maxsize=256)(_nest)
         for batch in batches:
             for name, rule in rules.items():
                 picked = [
-                    None if html is None else rule.read(_Page(html), _WHOLE_PAGE)
+                    None if html is None else rule.read(_Page(html, nest), _WHOLE_PAGE)
                     for html in batch.column(name).to_pylist()
                 ]
                 index = batch.schema.get_field_index(name)

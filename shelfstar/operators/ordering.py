@@ -31,6 +31,21 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return sliced.withColumn(name, F.col("_row") + shift).drop(*marks)
 
 
+def number_by_blocks(
+    rows: DataFrame, block: Sequence[str], within: str, name: str, start: int = 1
+) -> DataFrame:
+    """:func:`number_rows` for wide rows that come in blocks of bounded size, such as pages.
+
+    The order is that of the non-null ``block`` columns, then ``within``. Only the blocks' sizes are
+    sliced and stored, so the rows themselves are shuffled once and not written in between.
+    """
+    sizes = rows.groupBy(*block).count()
+    offsets = running(sizes, [], block, _rows=(F.sum, F.col("count"))).select(*block, "_rows_before")
+    placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy(within)))
+    number = F.zeroifnull("_rows_before") + F.col(name) + (start - 1)
+    return placed.join(offsets, list(block)).select(*rows.columns, number.alias(name))
+
+
 def running(
     rows: DataFrame, group: Sequence[str], order: Order, **aggregates: Aggregate
 ) -> DataFrame:

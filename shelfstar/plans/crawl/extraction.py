@@ -1,7 +1,6 @@
 """Pairing each product card with its detail page to make raw records.
 
-Broken markup never ends a run. Every card on a walked listing becomes either a record or a reject
-that says what was missing.
+Every card on a walked listing becomes either a record or a reject that says what was missing.
 """
 
 import logging
@@ -11,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.operators.joins import join_lookup
-from shelfstar.operators.ordering import number_rows
+from shelfstar.operators.ordering import number_by_blocks
 from shelfstar.plans.crawl import template
 from shelfstar.plans.crawl.details import DETAIL_FIELDS, detail_pages
 from shelfstar.plans.crawl.listings import (
     CARD_FIELDS,
     CARD_KEY,
+    LISTING_KEY,
     cards_of,
     listing_pages,
     mark_walked,
@@ -81,14 +81,21 @@ def rejected_cards(outcomes: DataFrame, fetches: DataFrame) -> DataFrame:
     return explained.select(*rejects.columns, "last_status")
 
 
-def extract(fetches: DataFrame, output_dir: str) -> Extraction:
-    """Write the tables ``raw_records``, numbered in crawl order, and ``rejected_cards``."""
+def extract(fetches: DataFrame, output_dir: str, strict: bool = False) -> Extraction:
+    """Write the tables ``raw_records``, numbered in crawl order, and ``rejected_cards``.
+
+    If ``strict``, broken markup raises a ValueError instead, before anything is written.
+    """
     spark = fetches.sparkSession
     with scratch_scope(spark):
         outcomes = materialize(card_outcomes(fetches))
+        broken = outcomes.where(F.col("reason") != NO_DETAIL_PAGE).select(*CARD_KEY, "reason")
+        if strict and (example := broken.first()):
+            raise ValueError(f"broken markup, for example {example.asDict()}")
 
         def save_records() -> DataFrame:
-            numbered = number_rows(outcomes.where(F.isnull("reason")), CARD_KEY, "seq")
+            sound = outcomes.where(F.isnull("reason"))
+            numbered = number_by_blocks(sound, LISTING_KEY, "position", "seq")
             records = numbered.select("seq", *CARD_KEY, *RECORD_FIELDS)
             return save_table(records, f"{output_dir}/raw_records")
 

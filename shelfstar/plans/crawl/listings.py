@@ -12,7 +12,8 @@ from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize
 
 CATALOGUE_KEY = ["run_id", "shop"]
-CARD_KEY = [*CATALOGUE_KEY, "page_no", "position"]
+LISTING_KEY = [*CATALOGUE_KEY, "page_no"]
+CARD_KEY = [*LISTING_KEY, "position"]
 CARD_FIELDS = ["title", "price", "rating", "availability", "book_url", "book_thumbnail_url"]
 
 

@@ -34,16 +34,18 @@ def run_catalogue(
     load_time: datetime,
     *,
     incremental: bool = True,
+    strict: bool = False,
     keep_uncategorised: bool = False,
 ) -> RunReport:
     """Extract and clean ``fetches`` as one load, stage it, and bring the star up to date.
 
     All tables lie in ``output_dir``, which may hold earlier loads. An ``incremental`` run merges
-    staging into the star and is safe to repeat; otherwise all of staging gets a plain load.
+    its load into the star and is safe to repeat; otherwise all of staging gets a plain load.
+    ``strict`` is passed to :func:`extract` and ``keep_uncategorised`` to :func:`clean`.
     """
     spark = fetches.sparkSession
     staging = Staging(spark, output_dir)
-    extraction = extract(fetches, output_dir)
+    extraction = extract(fetches, output_dir, strict)
     with scratch_scope(spark):
         cleaned = clean(extraction.records, keep_uncategorised=keep_uncategorised)
         report = RunReport(
@@ -52,8 +54,11 @@ def run_catalogue(
             report_cleaning(cleaned),
             staging.load_cleaned(cleaned, load_time),
         )
-    load_star = merge_load if incremental else plain_load
-    load_star(Warehouse(spark, output_dir), staging.table.read(), load_time)
+    warehouse = Warehouse(spark, output_dir)
+    if incremental:
+        merge_load(warehouse, staging.read_load(load_time), load_time)
+    else:
+        plain_load(warehouse, staging.table.read(), load_time)
     log.info("%s", report)
     return report
 

@@ -41,18 +41,20 @@ def history_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def extend_history(history: KeyedTable, staged: DataFrame) -> None:
-    """Merge loads that are newer than the history, writing only the versions they touch."""
+    """Merge loads that are newer than the history, writing only the versions they touch.
+
+    Repeating the last merge does nothing. Any other load that is not newer raises a ValueError.
+    """
     micros = F.unix_micros("created_at")
     earliest, latest = staged.agg(F.min(micros), F.max(micros)).first()
-    if latest is None:
-        return
     covered = history.last_revision()
-    if covered is not None and earliest <= covered:
-        raise ValueError("the history already covers some of these loads; build it anew to add them")
+    if latest is None or latest == covered:
+        return
     current = None
     if covered is not None:
-        touched = staged.select("book_url").distinct()
-        current = history.read().where("is_current").join(touched, "book_url")
+        if earliest <= covered:
+            raise ValueError("the history is past some of these loads; build it anew to add them")
+        current = history.read(among=staged.select("book_url")).where("is_current")
     seen = observations(staged, *VERSIONED)
     history.upsert(build_versions(seen, "book_url", "created_at", VERSIONED, current), latest)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfstar.functions.money import to_money
 from shelfstar.functions.text import first_label
 from shelfstar.operators.dimensions import next_id
-from shelfstar.operators.ordering import number_rows
+from shelfstar.operators.ordering import number_by_blocks
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
 from shelfstar.plans.cleaning.records import clean
 from shelfstar.schemas import AMOUNTS, MAX_LENGTHS, RECORD_FIELDS, REFUSED_RECORD, TABLES
@@ -77,10 +77,16 @@ class Staging:
         """Whether the load of that time is complete."""
         return self.table.has_batch(_batch_name(load_time))
 
+    def read_load(self, load_time: datetime) -> DataFrame:
+        """The staged rows of one complete load."""
+        return self.table.read_batch(_batch_name(load_time))
+
     def next_rows(self, cleaned: DataFrame, load_time: datetime) -> DataFrame:
         """The rows that a load would add, their ids continuing the table's in ``seq`` order."""
-        first_id = next_id(self.table.read())
-        return stamped(number_rows(accepted_rows(cleaned), ["seq"], "id", first_id), load_time)
+        # As seq is unique, a range of 4096 values holds at most that many rows.
+        rows = accepted_rows(cleaned).withColumn("seq_range", F.shiftright("seq", 12))
+        numbered = number_by_blocks(rows, ["seq_range"], "seq", "id", next_id(self.table.read()))
+        return stamped(numbered, load_time)
 
     def load_cleaned(self, cleaned: DataFrame, load_time: datetime) -> StagingReport:
         """Add a load of cleaned records. Repeating it, after a failure or not, adds nothing twice.
@@ -89,8 +95,10 @@ class Staging:
         """
         batch = _batch_name(load_time)
         refused = self.quarantine.append(refused_rows(cleaned), batch)
-        with scratch_scope(self._spark):
-            staged = self.table.append(self.next_rows(cleaned, load_time), batch)
+        if not self.holds(load_time):
+            with scratch_scope(self._spark):
+                self.table.append(self.next_rows(cleaned, load_time), batch)
+        staged = self.read_load(load_time)
         report = StagingReport(*run_together(self._spark, [staged.count, refused.count]))
         log.info("load of %s: %s", load_time, report)
         return report

@@ -21,6 +21,8 @@ def accepted(cleaned_rows: str) -> str:
 
 STAGED_ROWS = "SELECT * FROM raw_books"
 
+DATABASE_ROUNDTRIP = STAGED_ROWS
+
 CONFORMED_RECORDS = f"SELECT seq, {FIELDS} FROM ({accepted(CLEAN_RECORDS)})"
 
 FIRST_LOAD = f"""

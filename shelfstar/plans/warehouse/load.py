@@ -68,7 +68,7 @@ def with_first_detail(rows: DataFrame, details: DataFrame) -> DataFrame:
 
 def with_every_detail(rows: DataFrame, details: DataFrame) -> DataFrame:
     """Repeat each row for every detail row of its title and code; a null code finds none."""
-    keys = details.select(*PRODUCT_KEY, F.col("id").alias(DETAILS.reference)).dropna()
+    keys = details.select(*PRODUCT_KEY, F.col("id").alias(DETAILS.reference))
     return join_many_to_many(
         rows, keys, PRODUCT_KEY, left_id="staging_id", right_id=DETAILS.reference, how="left"
     )
@@ -140,7 +140,7 @@ def pending_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     if loaded.isEmpty():
         return rows
     pending = materialize(rows.select("staging_id").join(loaded, "staging_id", "left_anti"))
-    return rows.join(pending, "staging_id", "left_semi")
+    return materialize(rows.join(pending, "staging_id", "left_semi"))
 
 
 def merge_dimensions(warehouse: Warehouse, pending: DataFrame) -> None:

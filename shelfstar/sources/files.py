@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system API, so any path Spark can write to works."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,6 +32,17 @@ def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just ``path``; Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern."""
+    system, location = locate(spark, f"{literal(folder)}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Rename a finished folder into place; an existing ``target`` is never replaced."""
     system, source = locate(spark, draft)

@@ -11,6 +11,7 @@ index has to be joined, the pages go from file to table without a shuffle.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstar.session import shuffle_partitions
 from shelfstar.sources.tables import save_table
 
 _PAGE_PATH = r"/run-(-?\d+)/(-?\d+)-(-?\d+)-(-?\d+)-(.*)\.html\z"
@@ -51,7 +52,8 @@ def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_page_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Gather saved pages into the table ``crawl_pages`` and return it; list ``misnamed_files``."""
-    responses = scan_page_files(spark, folder)
+    # Spark gives a task only some thirty small files, which would make the table's files tiny too.
+    responses = scan_page_files(spark, folder).coalesce(shuffle_partitions(spark))
     named = F.isnotnull("url")
     save_table(responses.where(~named).select("path"), f"{output_dir}/misnamed_files")
     return save_table(responses.where(named).drop("path"), f"{output_dir}/crawl_pages")

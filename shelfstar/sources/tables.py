@@ -92,10 +92,13 @@ class Table:
         return f"{self.path}/version={max(_versions(self.spark, self.path), default=0) + ahead}"
 
     def _batch_folder(self, batch: str) -> str:
-        return f"{self._folder()}/batch={batch}"
+        """Where a batch lies, be it in an earlier version, or else where it would be put."""
+        found = files.matching(self.spark, self.path, f"version=*/batch={batch}")
+        return found[-1] if found else f"{self._folder()}/batch={batch}"
 
     def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(files.literal(folder), recursiveFileLookup=True)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -129,7 +132,7 @@ class PartitionedTable:
             for partition in files.names_in(self.spark, folder, f"{self.column}="):
                 newest[partition] = f"{folder}/{partition}"
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*newest.values()).select(*self.schema.names)
+        return reader.parquet(*map(files.literal, newest.values())).select(*self.schema.names)
 
 
 class KeyedTable:

@@ -35,19 +35,20 @@ class PriceDropAlerts:
     predecessors: a running maximum, which needs no offer's records to be gathered in one task.
     """
 
+    reads = ("seq", "book_url", "scraped_at", "price")
+
     def __init__(self, spark: SparkSession, folder: str):
         self.alerts = Table(spark, f"{folder}/price_drop_alerts", _ALERT).create()
         self.last_prices = KeyedTable(spark, f"{folder}/last_prices", _LAST_PRICE, ["book_url"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        priced = read_amounts(stream, ["price"]).select("seq", *_LAST_PRICE.names)
-        return each_batch(priced, self._compare)
+        return each_batch(read_amounts(stream, ["price"]).select(*self.reads), self._compare)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _compare(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.where(F.col("price") > 0)
+        records = materialize(batch.where(F.col("price") > 0))
         remembered = self.last_prices.read(among=records.select("book_url"))
         # Remembered prices have no seq, which puts them before all records of the batch.
         sighting = F.struct("scraped_at", F.isnull("seq"), F.bitwise_not("seq"), "price")
@@ -78,6 +79,8 @@ class FetchOutages:
     a late failure of any age join two outages.
     """
 
+    reads = ("fetch_id", "url", "status", "fetched_at")
+
     def __init__(self, spark: SparkSession, folder: str):
         slot_key = {"host": TEXT, "slot": INSTANT, "id_range": LONG}
         slot_schema, outage_schema = schema_of(**slot_key, **_TALLY), schema_of(host=TEXT, **_TALLY)
@@ -108,7 +111,8 @@ class FetchOutages:
     def read(self) -> DataFrame:
         return self.outages.read()
 
-    def _chain_slots(self, changed: DataFrame, batch_id: int) -> None:
+    def _chain_slots(self, batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch)
         self.slots.upsert(changed, batch_id)
         slots = _add_up(self.slots.read(among=changed.select("host")), "slot")
         timeline = Window.partitionBy("host").orderBy("slot")

@@ -42,6 +42,8 @@ class LiveRecords:
     the cards it touches. Pagination is not applied, as it is unknown until the crawl has ended.
     """
 
+    reads = ("fetch_id", "run_id", "url", "status", "html")
+
     def __init__(self, spark: SparkSession, folder: str):
         self.listings = Table(spark, f"{folder}/seen_listings", _LISTINGS).create()
         self.cards = Table(spark, f"{folder}/seen_cards", _CARDS).create()
@@ -55,7 +57,8 @@ class LiveRecords:
     def read(self) -> DataFrame:
         return self.records.read()
 
-    def _apply(self, parsed: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = materialize(batch)
         listings = listing_pages(parsed)
         arrivals = [
             (self.listings, listings.withColumn("batch_id", F.lit(batch_id))),

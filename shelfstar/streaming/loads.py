@@ -1,6 +1,7 @@
 """The stages after extraction as streams: dropping repeats, cleaning, and loading the star."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from shelfstar.schemas import (
     STAGED_RECORD,
     schema_of,
 )
+from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table
-from shelfstar.sources.scratch import new_folder
+from shelfstar.sources.scratch import materialize, new_folder
 from shelfstar.sources.tables import Table
 from shelfstar.streaming.runner import each_batch, replay, within_runs_of
 
@@ -39,11 +41,13 @@ class FirstSeenRecords:
     copies within each task before the shuffle.
     """
 
+    reads = ("seq", "run_id", *RECORD_FIELDS)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, f"{folder}/first_seen_records", _FIRST_SEEN).create()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(stream.select("seq", "run_id", *RECORD_FIELDS), self._append_unseen)
+        return each_batch(stream.select(*self.reads), self._append_unseen)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("content")
@@ -57,37 +61,46 @@ class FirstSeenRecords:
 class CleanedRecords:
     """Raw records cleaned one by one, their gaps filled from the category means of ``history``."""
 
+    reads = ("seq", *RECORD_FIELDS)
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         self.table = Table(spark, f"{folder}/cleaned_records", STAGED_RECORD).create()
         self.quarantine = Table(spark, f"{folder}/refused_rows", REFUSED_RECORD).create()
         self._means = category_means(history)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        priced = read_amounts(titled(stream)).select("seq", *RECORD_FIELDS)
-        return each_batch(priced, self._append_cleaned)
+        return each_batch(read_amounts(titled(stream)).select(*self.reads), self._append_cleaned)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _append_cleaned(self, priced: DataFrame, batch_id: int) -> None:
         cleaned = complete(priced, self._means)
-        self.quarantine.append(refused_rows(cleaned), str(batch_id))
-        self.table.append(accepted_rows(cleaned), str(batch_id))
+        appends = [
+            partial(self.table.append, accepted_rows(cleaned), str(batch_id)),
+            partial(self.quarantine.append, refused_rows(cleaned), str(batch_id)),
+        ]
+        run_together(priced.sparkSession, appends)
 
 
 class CurrentStar:
     """A star into which each batch of staging rows is merged."""
 
+    reads = ("id", *RECORD_FIELDS)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.warehouse = Warehouse(spark, folder)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(stream, lambda rows, _: merge_load(self.warehouse, rows, datetime.now(UTC)))
+        return each_batch(stream, self._merge)
 
     def read(self) -> DataFrame:
         facts = self.warehouse.described_facts().where(F.isnotnull("staging_id"))
         return facts.select("staging_id", DETAILS.reference, *PRODUCT_KEY, *MEASURES, *LOOKUP_VALUES)
 
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        merge_load(self.warehouse, materialize(batch), datetime.now(UTC))
+
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw records as a stream, passing each on only once per crawl run."""

@@ -1,6 +1,6 @@
 """What the streaming jobs share: batch sinks, and replaying a stored table as a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfstar.sources import files
-from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
+from shelfstar.sources.scratch import new_folder, scratch_scope
 from shelfstar.sources.tables import KeyedTable
 
 REPLAY_BATCHES = 3
+# Small row groups let many tasks share a delivery that consists of few files.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 class StreamJob(Protocol):
-    """Something that keeps a stored result up to date from a stream."""
+    """Something that keeps a stored result up to date from a stream that has the columns ``reads``."""
+
+    reads: Sequence[str]
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query, not yet started."""
@@ -25,13 +29,13 @@ class StreamJob(Protocol):
 
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch to a function that reads it more than once, and clear up after it."""
+    """Hand each batch and its id to a function, and remove its intermediate tables afterwards."""
 
-    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            handle(materialize(batch), batch_id)
+            handle(batch, batch_id)
 
-    return stream.writeStream.foreachBatch(handle_stored)
+    return stream.writeStream.foreachBatch(handle_in_scope)
 
 
 def upsert_into(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -64,13 +68,14 @@ def replay(job: StreamJob, rows: DataFrame, order: str, batches: int = REPLAY_BA
     The ranges arrive one by one in a folder that the job watches. It stops after each, and takes
     up the next from its saved progress, as it would when started by a scheduler.
     """
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.select(*dict.fromkeys([order, *job.reads]))
     cuts = rows.approxQuantile(order, [step / batches for step in range(1, batches)], 0.01)
     delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
     with scratch_scope(spark):
         folder = new_folder(spark, "replay")
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        deliveries = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        deliveries.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting)
         for name in (f"delivery={number}" for number in range(batches)):
             if files.exists(spark, f"{waiting}/{name}"):
                 files.publish(spark, f"{waiting}/{name}", f"{inbox}/{name}")

@@ -4,7 +4,7 @@ from shelfstar.plans.cleaning.sql import FIELDS, PRICED_RECORDS, completed, each
 from shelfstar.plans.staging.sql import accepted
 from shelfstar.plans.warehouse.load_sql import MEASURES, STAGED, VALUES
 
-CATEGORY_MEANS = f"""
+STREAM_CATEGORY_MEANS = f"""
 SELECT category, field, count(amount) AS readable, count(*) - count(amount) AS missing,
        avg(amount) AS mean
 FROM ({PRICED_RECORDS}) UNPIVOT INCLUDE NULLS (amount FOR field IN ({each_amount("@")}))
@@ -12,7 +12,7 @@ WHERE title IS NOT NULL AND category IS NOT NULL
 GROUP BY category, field
 """
 
-HOURLY_QUALITY = f"""
+STREAM_HOURLY_QUALITY = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, scraped_at) AS hour_start, count(*) AS records,
        count(*) - count(title) AS untitled, count(*) - count(category) AS uncategorised,
        count(*) - count(price) AS unpriced,
@@ -22,7 +22,7 @@ FROM ({PRICED_RECORDS})
 GROUP BY hour_start
 """
 
-LATEST_OFFERS = f"""
+STREAM_LATEST_OFFERS = f"""
 SELECT book_url, seq, scraped_at, title, price, contains(availability, 'In stock') AS in_stock,
        coalesce(available_quantity, 0) AS available_quantity,
        min(scraped_at) OVER offer AS first_seen_at, count(*) OVER offer AS records
@@ -31,7 +31,7 @@ WINDOW offer AS (PARTITION BY book_url)
 QUALIFY row_number() OVER (offer ORDER BY scraped_at DESC, seq DESC) = 1
 """
 
-FIRST_SEEN_RECORDS = f"SELECT min(seq) AS seq, run_id, {FIELDS} FROM book_records GROUP BY ALL"
+STREAM_DEDUP_RECORDS = f"SELECT min(seq) AS seq, run_id, {FIELDS} FROM book_records GROUP BY ALL"
 
 _WITH_STAGED_MEANS = f"""
 SELECT * FROM ({PRICED_RECORDS})
@@ -40,16 +40,16 @@ LEFT JOIN (SELECT category, {each_amount("avg(@) AS @_mean")} FROM raw_books GRO
 WHERE title IS NOT NULL
 """
 
-CLEANED_RECORDS = f"SELECT seq, {FIELDS} FROM ({accepted(completed(_WITH_STAGED_MEANS))})"
+STREAM_CLEAN_TO_STAGING = f"SELECT seq, {FIELDS} FROM ({accepted(completed(_WITH_STAGED_MEANS))})"
 
-CURRENT_STAR = f"""
+STREAM_WAREHOUSE_LOAD = f"""
 SELECT staging_id,
        if(upc IS NULL, NULL, min(id) OVER (PARTITION BY s.title, upc)) AS books_details_id,
        if(upc IS NULL, NULL, s.title) AS title, upc, {MEASURES}, {VALUES}
 FROM {STAGED} s
 """
 
-PRICE_DROP_ALERTS = f"""
+STREAM_PRICE_DROP_ALERTS = f"""
 WITH accepted AS (
     SELECT seq, book_url, scraped_at, price FROM ({PRICED_RECORDS})
     WHERE price > 0
@@ -62,7 +62,7 @@ FROM accepted
 QUALIFY price <= 0.8::DOUBLE * previous_price
 """
 
-FETCH_OUTAGES = """
+STREAM_FETCH_OUTAGES = """
 WITH failed AS (
     SELECT DISTINCT fetch_id, fetched_at, status,
            if(contains(url, '://'), regexp_extract(url, '://([^/]*)', 1), url) AS host

@@ -22,6 +22,7 @@ class _Summary:
     """A table, in ``folder``, that is kept equal to an aggregation of the stream."""
 
     name: str
+    reads: tuple[str, ...]
     keys: tuple[str, ...]
     schema: T.StructType
 
@@ -42,6 +43,7 @@ class CategoryMeans(_Summary):
     """The mean of each amount per category, over records that have a title and a category."""
 
     name = "category_means"
+    reads = ("title", "category", *AMOUNTS)
     keys = ("category", "field")
     schema = schema_of(category=TEXT, field=TEXT, readable=LONG, missing=LONG, mean=DOUBLE)
 
@@ -64,6 +66,7 @@ class HourlyQuality(_Summary):
     """Counts of flawed records per UTC hour in which they were scraped."""
 
     name = "hourly_quality"
+    reads = ("scraped_at", "title", "category", *AMOUNTS)
     keys = ("hour_start",)
     schema = schema_of(
         hour_start=INSTANT,
@@ -96,6 +99,7 @@ class LatestOffers(_Summary):
     """Each offer as it was last scraped, whatever order its records arrive in."""
 
     name = "latest_offers"
+    reads = ("book_url", "seq", "scraped_at", "title", "price", "availability", "available_quantity")
     keys = ("book_url",)
     schema = schema_of(
         book_url=TEXT,
