@@ -1,0 +1,45 @@
+"""Every job whose result SQL can state gives the same rows as that SQL does in DuckDB."""
+
+import pytest
+
+from shelfstar.cli import find_jobs
+from shelfstar.plans.cleaning import sql as cleaning_sql
+from shelfstar.plans.crawl import sql as crawl_sql
+from shelfstar.plans.offers import sql as offers_sql
+from shelfstar.plans.products import sql as products_sql
+from shelfstar.plans.staging import sql as staging_sql
+from shelfstar.plans.warehouse import load_sql, report_sql
+from shelfstar.plans.warehouse.load import build_warehouse
+from shelfstar.streaming import sql as streaming_sql
+from tests.support.compare import assert_same_rows, query
+
+JOBS = find_jobs()
+SQL_MODULES = (
+    crawl_sql,
+    cleaning_sql,
+    staging_sql,
+    load_sql,
+    report_sql,
+    offers_sql,
+    products_sql,
+    streaming_sql,
+)
+# A job's statement is the constant that bears its name.
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in SQL_MODULES
+    for name in JOBS
+    if hasattr(module, name.upper())
+}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(spark, data_dir, name):
+    assert_same_rows(JOBS[name](spark, data_dir), query(data_dir, STATEMENTS[name]))
+
+
+def test_plain_build_matches_its_statement_and_has_unique_ids(spark, data_dir):
+    facts = build_warehouse(spark, data_dir)
+    expected = query(data_dir, load_sql.FACTS_OF_PLAIN_LOAD_WITHOUT_IDS)
+    assert_same_rows(facts.drop("id"), expected)
+    assert facts.select("id").dropna().distinct().count() == len(expected)
