@@ -54,7 +54,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder holding the input tables as NAME.parquet")
-        command.add_argument("--save", help="new folder to write the result to, instead of showing it")
+        command.add_argument(
+            "--save", help="new folder to write the result to, instead of showing it"
+        )
         for option in sorted(_OPTIONS.keys() & inspect.signature(job).parameters):
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])

@@ -21,9 +21,14 @@ def first_integer(text: Column) -> Column:
     return F.regexp_substr(text, F.lit("[0-9]+")).try_cast("int")
 
 
+def parse_integer(text: Column) -> Column:
+    """Optionally signed digits as a 32-bit number, or null. ``3.0`` gives null."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+
+
 def int_or_default(text: Column, default: int = 0) -> Column:
-    """The text as a 32-bit whole number, or ``default``. ``3.0`` is not a whole number here."""
-    return F.coalesce(F.when(text.rlike(_INTEGER), text.try_cast("int")), F.lit(default))
+    """:func:`parse_integer`, with ``default`` in place of null."""
+    return F.coalesce(parse_integer(text), F.lit(default))
 
 
 def coerce_count(value: Column, default: int = 0) -> Column:

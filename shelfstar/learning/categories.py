@@ -42,7 +42,8 @@ class CategoryModel:
         seen = _words(examples, "category").dropna().groupBy("word", "category").count()
         # One imagined miss per word keeps a word seen once from counting as certain.
         hit_rate = F.max("count") / (F.sum("count") + 1)
-        self._evidence().replace(seen.groupBy("word").agg(commonest, (-F.log1p(-hit_rate)).alias("weight")))
+        weight = -F.log1p(-hit_rate)
+        self._evidence().replace(seen.groupBy("word").agg(commonest, weight.alias("weight")))
         self._fallback().replace(examples.groupBy("category").count().agg(commonest))
 
     def commonest_category(self) -> str | None:
@@ -78,9 +79,11 @@ def labelled_offers(records: DataFrame) -> DataFrame:
 
 
 def held_out_accuracy(predictions: DataFrame, commonest: str | None) -> Row:
-    """The share of the test split that the ``model`` gets right, and the ``baseline`` of one guess."""
+    """The test accuracy of the ``model``, and of a ``baseline`` that always names the commonest."""
     hits = {"model": F.col("predicted_category"), "baseline": F.lit(commonest)}
-    shares = [F.avg((F.col("category") == guess).cast("int")).alias(name) for name, guess in hits.items()]
+    shares = [
+        F.avg((F.col("category") == guess).cast("int")).alias(name) for name, guess in hits.items()
+    ]
     return predictions.where(in_split(TEST)).agg(*shares).first()
 
 

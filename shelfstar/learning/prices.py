@@ -40,12 +40,13 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def estimate_prices(staged: DataFrame, model_dir: str) -> DataFrame:
     """Train on the training split and give every row its ``split`` and ``predicted_price``."""
+    split = F.when(F.col("price") > 0, split_by_code(F.col("upc"))).otherwise("unpriced")
     rows = staged.select(
         "id",
         F.col("price").cast("double"),
         *(F.col(name).cast("string") for name in PRODUCT_TRAITS),
         shop_of(F.col("book_url")).alias("shop"),
-        F.when(F.col("price") > 0, split_by_code(F.col("upc"))).otherwise("unpriced").alias("split"),
+        split.alias("split"),
     )
     # Rows with the same traits make one weighted example, which leaves the fit unchanged.
     examples = materialize(
@@ -58,7 +59,8 @@ def estimate_prices(staged: DataFrame, model_dir: str) -> DataFrame:
     regression = LinearRegression(weightCol="weight", regParam=0.005, maxIter=25, tol=1e-4)
     model = fit_and_save(regression, _with_features(examples), model_dir)
     estimate = F.least(F.greatest(F.exp("prediction"), F.lit(LOWEST_PRICE)), F.lit(HIGHEST_PRICE))
-    return model.transform(_with_features(rows)).select(*rows.columns, estimate.alias("predicted_price"))
+    predictions = model.transform(_with_features(rows))
+    return predictions.select(*rows.columns, estimate.alias("predicted_price"))
 
 
 def held_out_errors(estimates: DataFrame) -> Row:

@@ -51,7 +51,7 @@ def stock_examples(staged: DataFrame, test_from: datetime) -> DataFrame:
         F.avg(sold_out.cast("int")).over(timeline),
     ]
     next_seen = F.lead("created_at").over(timeline)
-    split = F.when(next_seen < test_from, TRAIN).when(next_seen >= test_from, TEST).otherwise("open")
+    split = F.when(next_seen.isNull(), "open").when(next_seen < test_from, TRAIN).otherwise(TEST)
     examples = seen.select(
         "id",
         "availability",
@@ -87,7 +87,8 @@ def learn_stockout_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give each observation in stock its risk of selling out, and log the test score."""
-    examples = materialize(stock_examples(read_table(spark, data_dir, "raw_books"), TEST_PERIOD_START))
-    risks = estimate_risks(examples, f"{output_dir or new_folder(spark, 'learning')}/stockout_model")
+    staged = read_table(spark, data_dir, "raw_books")
+    model_dir = f"{output_dir or new_folder(spark, 'learning')}/stockout_model"
+    risks = estimate_risks(materialize(stock_examples(staged, TEST_PERIOD_START)), model_dir)
     log.info("area under the ROC curve on held-out weeks: %s", held_out_auc(risks))
     return risks

@@ -18,7 +18,7 @@ def in_split(name: str) -> Column:
 
 
 def fit_and_save(estimator: Estimator, examples: DataFrame, path: str) -> Model:
-    """Fit a model, save it at ``path``, which must not exist, and return it as loaded from there."""
+    """Fit a model, save it at the unused ``path``, and return it as loaded from there."""
     model = estimator.fit(examples)
     model.save(path)
     return type(model).load(path)

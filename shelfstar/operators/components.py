@@ -44,7 +44,9 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("source", "target")
     ]
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("best"))
+    ends = edges.select(
+        F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("best")
+    )
     return ends.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
 

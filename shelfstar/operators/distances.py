@@ -54,7 +54,9 @@ def _search_block(block: pa.Table) -> pa.Table:
     names, depths = block["node"].to_pylist(), block["depth"].to_pylist()
     targets = dict(zip(names, block["targets"].to_pylist(), strict=True))
     known = {node: depth for node, depth in zip(names, depths, strict=True) if depth is not None}
-    queue = sorted((known[node], node) for node in block["node"].filter(block["pending"]).to_pylist())
+    queue = sorted(
+        (known[node], node) for node in block["node"].filter(block["pending"]).to_pylist()
+    )
     improved = {node: depth for depth, node in queue}
     while queue:
         depth, node = heapq.heappop(queue)

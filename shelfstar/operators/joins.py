@@ -37,7 +37,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def join_nulls_equal(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equally named keys, with null matching null. The key columns are those of ``rows``."""
+    """Join on equally named keys, with null matching null; the keys of ``rows`` are kept."""
     aliases = {key: f"_other_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(other.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
@@ -68,8 +68,9 @@ def join_lookup(
         rows = rows.withColumn("_piece", _one_piece(spread_by, pieces))
         table = table.withColumn("_piece", _every_piece(pieces))
         keys.append("_piece")
-    joined = join_nulls_equal(rows, table, keys, how) if nulls_equal else rows.join(table, keys, how)
-    return joined.drop("_piece")
+    if nulls_equal:
+        return join_nulls_equal(rows, table, keys, how).drop("_piece")
+    return rows.join(table, keys, how).drop("_piece")
 
 
 def join_many_to_many(
@@ -111,7 +112,9 @@ def join_many_to_many(
 
 def _tile_grids(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
     """For the keys whose output exceeds one tile, how many tiles it takes down and across."""
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
     height, width = (
         F.greatest(F.count_if(on_side), F.lit(1)) / tile_rows
         for on_side in (F.col("is_left"), ~F.col("is_left"))

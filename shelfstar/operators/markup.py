@@ -1,6 +1,6 @@
 """Picking typed values out of a column of HTML pages.
 
-What to pick is plain data: a rule such as ``First(Tag("h3"), First(Tag("a"), Attribute("href")))``.
+A rule says what to pick, such as ``first(Tag("h3"), first(Tag("a"), attribute("href")))``.
 Each page is scanned once, in the task that read it, and only the picked values travel on. All that
 follows (links, numbers, maps, joins) is left to Spark expressions.
 
@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -89,7 +88,8 @@ class _Page:
 
     def text(self, element: int) -> str:
         pieces = self.texts[element + 1 : self.ends[element] + 1]
-        return "".join([_decode(text) if "&" in text else text for text in pieces]).strip(WHITE_SPACE)
+        decoded = [_decode(piece) if "&" in piece else piece for piece in pieces]
+        return "".join(decoded).strip(WHITE_SPACE)
 
     def attribute(self, element: int, wanted: str) -> str | None:
         for name, *spellings in reversed(_ATTRIBUTE.findall(self.attribute_texts[element] or "")):
@@ -134,91 +134,60 @@ class Tag:
         return self.classes in found or self.classes == " ".join(found)
 
 
-class Rule(Protocol):
-    """Gives one value of ``data_type`` for an element."""
+@dataclass(frozen=True)
+class Rule:
+    """How to ``read`` one value of ``data_type`` from an element of a page."""
 
     data_type: T.DataType
+    read: Callable[[_Page, int], object]
 
-    def read(self, page: _Page, element: int) -> object: ...
-
-
-class Text:
-    """All text inside the element, with entities decoded and white space stripped off the ends."""
-
-    data_type = T.StringType()
-
-    def read(self, page: _Page, element: int) -> str:
-        return page.text(element)
-
-
-class Present:
-    """True, for when it only matters that an element was found."""
-
-    data_type = T.BooleanType()
 
-    def read(self, page: _Page, element: int) -> bool:
-        return True
+# All text inside the element, with entities decoded and white space stripped off the ends.
+TEXT = Rule(T.StringType(), _Page.text)
+# True, for when it only matters that an element was found.
+PRESENT = Rule(T.BooleanType(), lambda page, element: True)
 
 
-class Attribute:
-    """The value of one of the element's attributes, or null."""
+def attribute(name: str) -> Rule:
+    """The value of the element's attribute of this lower-case name, or null."""
+    return Rule(T.StringType(), lambda page, element: page.attribute(element, name))
 
-    data_type = T.StringType()
 
-    def __init__(self, name: str):
-        self.name = name.lower()
-
-    def read(self, page: _Page, element: int) -> str | None:
-        return page.attribute(element, self.name)
-
-
-class Fields:
+def fields(**rules: Rule) -> Rule:
     """A struct of several rules applied to the same element."""
+    readers = [rule.read for rule in rules.values()]
+    struct = T.StructType([T.StructField(name, rule.data_type) for name, rule in rules.items()])
+    return Rule(struct, lambda page, element: tuple([read(page, element) for read in readers]))
 
-    def __init__(self, **rules: Rule):
-        self.rules = list(rules.values())
-        self.data_type = T.StructType(
-            [T.StructField(name, rule.data_type) for name, rule in rules.items()]
-        )
-
-    def read(self, page: _Page, element: int) -> tuple:
-        return tuple([rule.read(page, element) for rule in self.rules])
 
+def every(tag: Tag, rule: Rule = TEXT) -> Rule:
+    """An array of ``rule`` for all matches at any depth inside the element, in document order."""
 
-class First:
-    """``rule`` (by default the text) for the first match at any depth inside, or null."""
+    def read(page: _Page, element: int) -> list:
+        return [rule.read(page, match) for match in page.find(tag, element, inside=element)]
 
-    def __init__(self, tag: Tag, rule: Rule | None = None):
-        self.tag, self.rule = tag, rule or Text()
-        self.data_type = self.rule.data_type
+    return Rule(T.ArrayType(rule.data_type), read)
 
-    def read(self, page: _Page, element: int) -> object:
-        for match in page.find(self.tag, after=element, inside=element):
-            return self.rule.read(page, match)
-        return None
 
+def first(tag: Tag, rule: Rule = TEXT) -> Rule:
+    """``rule`` for the first match at any depth inside the element, or null."""
 
-class NextSibling(First):
-    """``rule`` (by default the text) for the first later match with the same parent, or null."""
+    def read(page: _Page, element: int) -> object:
+        match = next(page.find(tag, element, inside=element), None)
+        return None if match is None else rule.read(page, match)
 
-    def read(self, page: _Page, element: int) -> object:
-        parent = page.parents[element]
-        for match in page.find(self.tag, after=element, inside=parent):
-            if page.parents[match] == parent:
-                return self.rule.read(page, match)
-        return None
+    return Rule(rule.data_type, read)
 
 
-class Every:
-    """An array of ``rule`` (by default the text) for all matches inside, in document order."""
+def next_sibling(tag: Tag, rule: Rule = TEXT) -> Rule:
+    """``rule`` for the first later match that has the same parent as the element, or null."""
 
-    def __init__(self, tag: Tag, rule: Rule | None = None):
-        self.tag, self.rule = tag, rule or Text()
-        self.data_type = T.ArrayType(self.rule.data_type)
+    def read(page: _Page, element: int) -> object:
+        parent = page.parents[element]
+        later = page.find(tag, element, inside=parent)
+        return next((rule.read(page, each) for each in later if page.parents[each] == parent), None)
 
-    def read(self, page: _Page, element: int) -> list:
-        matches = page.find(self.tag, after=element, inside=element)
-        return [self.rule.read(page, match) for match in matches]
+    return Rule(rule.data_type, read)
 
 
 def read_markup(pages: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
@@ -241,8 +210,8 @@ def read_markup(pages: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
                 batch = batch.set_column(index, name, pa.array(picked, arrow_types[name]))
             yield batch
 
-    fields = [
+    columns = [
         T.StructField(field.name, rules[field.name].data_type) if field.name in rules else field
         for field in pages.schema
     ]
-    return pages.mapInArrow(read_batches, T.StructType(fields))
+    return pages.mapInArrow(read_batches, T.StructType(columns))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstar.session import shuffle_partitions
 from shelfstar.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -40,7 +41,7 @@ def number_by_blocks(
     sliced and stored, so the rows themselves are shuffled once and not written in between.
     """
     sizes = rows.groupBy(*block).count()
-    offsets = running(sizes, [], block, _rows=(F.sum, F.col("count"))).select(*block, "_rows_before")
+    offsets = running(sizes, [], block, _rows=(F.sum, F.col("count"))).drop("count")
     placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy(within)))
     number = F.zeroifnull("_rows_before") + F.col(name) + (start - 1)
     return placed.join(offsets, list(block)).select(*rows.columns, number.alias(name))
@@ -80,6 +81,7 @@ def running(
 
     return (
         sliced.unionByName(subtotals.withColumns(header), allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumns(results)
         .where(F.col("_header").isNull())
         .select(*rows.columns, *results)

@@ -1,6 +1,6 @@
 """Choosing rows per key. Every task reduces its own rows first, so a hot key shuffles little."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,20 @@ from pyspark.sql import functions as F
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is highest in the ``order`` columns."""
+    return _one_row_each(rows, keys, F.max_by, order)
+
+
+def earliest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is lowest in the ``order`` columns."""
+    return _one_row_each(rows, keys, F.min_by, order)
+
+
+def _one_row_each(
+    rows: DataFrame, keys: Sequence[str], choose: Callable[..., Column], order: Sequence[str]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+    chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
+    return rows.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*")
 
 
 def top_rows(

@@ -38,7 +38,10 @@ def best_matches(queries: DataFrame, candidates: DataFrame, threshold: float) ->
     open_queries = probed.where(F.isnull("candidate")).select("query", "tokens")
 
     pairs = materialize(_pairs_sharing_a_band(open_queries, candidates, threshold))
-    for side, other, sets in (("query", "candidate", open_queries), ("candidate", "query", candidates)):
+    for side, other, sets in (
+        ("query", "candidate", open_queries),
+        ("candidate", "query", candidates),
+    ):
         tokens = sets.withColumnRenamed("tokens", f"{side}_tokens")
         pairs = join_lookup(pairs, tokens, [side], spread_by=[other])
     shared = F.col("shared")
@@ -84,6 +87,7 @@ def _band_keys(token_hashes: pa.Array) -> pa.Array:
     multipliers = np.random.PCG64(0).random_raw((BANDS, HASHES_PER_BAND)) | np.uint64(1)
     keys = np.zeros((len(sizes), BANDS), np.uint64)
     for (band, _), multiplier in np.ndenumerate(multipliers):
-        keys[:, band] = (keys[:, band] + np.minimum.reduceat(hashes * multiplier, starts)) * multiplier
+        least = np.minimum.reduceat(hashes * multiplier, starts)
+        keys[:, band] = (keys[:, band] + least) * multiplier
     offsets = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))

@@ -23,7 +23,7 @@ def is_usable_upc(upc: Column) -> Column:
 
 
 def observations(staged: DataFrame, *columns: str) -> DataFrame:
-    """What each load last said about each offer: ``book_url``, ``created_at``, ``id`` and ``columns``.
+    """Each offer's last row in each load: ``book_url``, ``created_at``, ``id`` and ``columns``.
 
     However often an offer repeats, one row per load is left of it, which is what keeps the
     windows over an offer's timeline small.

@@ -24,7 +24,9 @@ def _distinct_priced(records: DataFrame) -> DataFrame:
 
     Those only decide what is a repeat, so a digest of them goes through the shuffle instead.
     """
-    slim = records.select("seq", "run_id", *RECORD_FIELDS, fingerprint(*_NEVER_CLEANED).alias("rest"))
+    slim = records.select(
+        "seq", "run_id", *RECORD_FIELDS, fingerprint(*_NEVER_CLEANED).alias("rest")
+    )
     distinct = drop_repeats(slim.drop(*_NEVER_CLEANED), "seq", carried=["run_id"])
     return materialize(read_amounts(distinct.drop("rest")))
 

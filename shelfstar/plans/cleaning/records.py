@@ -115,7 +115,9 @@ def clean(
 
 def report_cleaning(cleaned: DataFrame) -> CleaningReport:
     """Count and log the rows and repairs of a :func:`clean` result."""
-    counts = cleaned.agg(F.count("*"), F.count("price_excl_tax_replaced"), F.count("price_replaced"))
+    counts = cleaned.agg(
+        F.count("*"), F.count("price_excl_tax_replaced"), F.count("price_replaced")
+    )
     report = CleaningReport(*counts.first())
     log.info("%s", report)
     return report

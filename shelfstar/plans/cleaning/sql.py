@@ -57,8 +57,10 @@ def completed(with_means: str) -> str:
         ), {each_amount("category IS NOT NULL AND @ IS NULL AND @_mean IS NOT NULL AS @_filled")}
         FROM ({with_means})
     ), tested AS (
-        SELECT *, if(abs(price_incl_tax - tax - price_excl_tax) > 0.01, price_excl_tax, NULL) AS old_net,
-                  if(abs(price - price_incl_tax) > 0.01, price, NULL) AS old_price
+        SELECT *,
+               if(abs(price_incl_tax - tax - price_excl_tax) > 0.01, price_excl_tax, NULL)
+                   AS old_net,
+               if(abs(price - price_incl_tax) > 0.01, price, NULL) AS old_price
         FROM filled
     )
     SELECT * REPLACE (if(old_net IS NULL, price_excl_tax, price_incl_tax - tax) AS price_excl_tax,
@@ -115,7 +117,8 @@ WITH firsts AS (
 )
 SELECT r.run_id, count(*) AS records, count(*) - count(f.seq) AS duplicates,
        count(f.seq) - count(c.seq) AS untitled, count(c.seq) AS cleaned,
-       {each_amount("count(*) FILTER (f.@_outcome = 'unknown_currency')", " + ")} AS unknown_currency,
+       {each_amount("count(*) FILTER (f.@_outcome = 'unknown_currency')", " + ")}
+           AS unknown_currency,
        {each_amount("count(*) FILTER (f.@_outcome = 'unparsable')", " + ")} AS unparsable,
        {each_amount("count(*) FILTER (c.@_filled)", " + ")} AS filled,
        {each_amount("count(c.seq) - count(c.@)", " + ")} AS null_amounts,
@@ -187,7 +190,8 @@ FROM book_records
 RECONCILED_NET_PRICES = f"""
 SELECT seq, if(wrong, price_incl_tax - tax, price_excl_tax) AS price_excl_tax,
        if(wrong, n.price_excl_tax, NULL) AS price_excl_tax_replaced
-FROM (SELECT *, abs(price_incl_tax - tax - price_excl_tax) > 0.01 AS wrong FROM ({NORMALIZE_PRICES})) n
+FROM (SELECT *, abs(price_incl_tax - tax - price_excl_tax) > 0.01 AS wrong
+      FROM ({NORMALIZE_PRICES})) n
 """
 
 RECONCILED_LIST_PRICES = f"""

@@ -38,13 +38,16 @@ def _with_blocks(graph: DataFrame, pages_per_block: int) -> DataFrame:
 
     Their listings stay together in ranges of page numbers, because those form the long chains.
     """
-    pages = graph.withColumns({"shop": shop_of(F.col("url")), "page_no": listing_place()["page_no"]})
-    sizes = pages.groupBy("run_id", "shop").agg(F.ceil(F.count("*") / pages_per_block).alias("parts"))
-    large_shops = materialize(sizes.where("parts > 1"))
-    listing_part = -1 - F.floor(F.col("page_no") / pages_per_block)
-    part = F.when(F.isnotnull("parts"), F.coalesce(listing_part, F.pmod(F.xxhash64("url"), "parts")))
-    return join_lookup(pages, large_shops, ["run_id", "shop"], spread_by=["url"]).withColumns(
-        {"block": F.xxhash64("run_id", "shop", part), "is_start": F.col("page_no").eqNullSafe(1)}
+    shop_key, page_no = ["run_id", "shop"], listing_place()["page_no"]
+    pages = graph.withColumn("shop", shop_of(F.col("url")))
+    parts = pages.groupBy(*shop_key).agg(F.ceil(F.count("*") / pages_per_block).alias("parts"))
+    large_shops = materialize(parts.where("parts > 1"))
+
+    listing_part = -1 - F.floor(page_no / pages_per_block)
+    detail_part = F.pmod(F.xxhash64("url"), "parts")
+    part = F.when(F.isnotnull("parts"), F.coalesce(listing_part, detail_part))
+    return join_lookup(pages, large_shops, shop_key, spread_by=["url"]).withColumns(
+        {"block": F.xxhash64(*shop_key, part), "is_start": page_no.eqNullSafe(1)}
     )
 
 

@@ -55,7 +55,7 @@ def cards_of(listings: DataFrame, *carried: str) -> DataFrame:
 
 
 def pagination_stops(listings: DataFrame) -> DataFrame:
-    """Per catalogue: ``pages_walked`` by a reader going through pages 1, 2, 3 and its ``stop_reason``.
+    """Per catalogue: the ``pages_walked`` going from page 1 onwards, and the ``stop_reason``.
 
     Each page is paired with the number after it, which shows the gaps. The walk then ends at the
     lowest number that gives a reason to stop, so no catalogue has to be sorted in one task.
@@ -101,7 +101,8 @@ def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each catalogue's pagination carries, why it stops and what lies beyond."""
     fetches = read_table(spark, data_dir, "crawl_pages")
-    listings = mark_walked(listing_pages(parse_responses(fetches, listing=template.LISTING_OUTLINE)))
+    outlines = parse_responses(fetches, listing=template.LISTING_OUTLINE)
+    listings = mark_walked(listing_pages(outlines))
     # These rows count for nothing, but keep a catalogue in the report if all its requests failed.
     attempted = fetches.where(is_listing()).select("run_id", listing_place()["shop"].alias("shop"))
     walked = F.col("walked")

@@ -1,4 +1,4 @@
-"""Comparing detail pages from one crawl run to the next.
+"""Watching the crawl: what failed, and how detail pages change from one run to the next.
 
 The windows here see one row per run of a URL or a shop, however many responses there were.
 """
@@ -6,11 +6,13 @@ The windows here see one row per run of a URL or a shop, however many responses
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfstar.functions.maps import map_to_columns
+from shelfstar.functions.numbers import first_integer, parse_integer
 from shelfstar.functions.text import all_labels, first_label
 from shelfstar.plans.catalogue import shop_of
 from shelfstar.plans.crawl import template
 from shelfstar.plans.crawl.details import DETAIL_FIELDS, detail_pages, page_attributes
-from shelfstar.plans.crawl.pages import PAGE_KEY, page_html, parse_responses
+from shelfstar.plans.crawl.pages import PAGE_KEY, is_listing, page_html, parse_responses, succeeded
 from shelfstar.sources.inputs import read_table
 
 
@@ -34,14 +36,16 @@ def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             "fields": F.lit(True),
         }
     )
+    changed_fields = F.when(change == "fields", F.col("differing")).otherwise(F.array())
+    runs = Window.partitionBy("url").orderBy("run_id")
     return (
-        pages.withColumn("previous", F.lag(content).over(Window.partitionBy("url").orderBy("run_id")))
+        pages.withColumn("previous", F.lag(content).over(runs))
         .withColumn("differing", differing)
         .select(
             *PAGE_KEY,
             previous["run_id"].alias("previous_run_id"),
             change.alias("change"),
-            F.when(change == "fields", F.col("differing")).otherwise(F.array()).alias("changed_fields"),
+            changed_fields.alias("changed_fields"),
         )
     )
 
@@ -66,7 +70,7 @@ def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     found, total = F.col("found"), F.col("pages")
     found_before, total_before = F.lag(found).over(runs), F.lag(total).over(runs)
     # Cross-multiplied as decimals, so that neither rounding nor overflow decides.
-    halved = (2 * found).cast("decimal(18)") * total_before < found_before.cast("decimal(18)") * total
+    halved = 2 * found.cast("decimal(18)") * total_before < found_before.cast("decimal(18)") * total
     return counts.withColumns(
         {
             "share": found / total,
@@ -74,3 +78,27 @@ def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             "drifted": F.coalesce(halved, F.lit(False)),
         }
     )
+
+
+def crawl_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per crawl run and shop, the pages that never loaded and the counts not understood."""
+    fetches = read_table(spark, data_dir, "crawl_pages")
+    urls = fetches.groupBy(*PAGE_KEY).agg(
+        F.bool_or(succeeded()).alias("loaded"), F.bool_or(~succeeded()).alias("failed")
+    )
+    printed = map_to_columns(F.col("attributes"), template.ATTRIBUTE_HEADERS)
+    quantity, reviews = printed["available_quantity"], printed["no_of_reviews"]
+    loaded = F.col("loaded")
+    counted = {
+        "urls": F.lit(True),
+        "lost_listings": ~loaded & is_listing(),
+        "lost_detail_pages": ~loaded & ~is_listing(),
+        "loaded_despite_failures": loaded & F.col("failed"),
+        "unreadable_quantities": quantity.isNotNull() & first_integer(quantity).isNull(),
+        "unreadable_review_counts": reviews.isNotNull() & parse_integer(reviews).isNull(),
+    }
+    return (
+        urls.join(page_attributes(fetches), PAGE_KEY, "left")
+        .groupBy("run_id", shop_of(F.col("url")).alias("shop"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.functions.urls import resolve_url
-from shelfstar.operators.markup import Every, Fields, First, NextSibling, Tag, read_markup
+from shelfstar.operators.markup import Tag, every, fields, first, next_sibling, read_markup
 from shelfstar.plans.crawl.template import ALL_LINKS
 from shelfstar.sources.inputs import read_table
 
@@ -13,12 +13,12 @@ def outline_articles(
     pages: DataFrame, *, heading: Tag, lead: Tag, advert: Tag, menu: Tag, menu_item: Tag
 ) -> DataFrame:
     """Each page's heading, advert, lead paragraph, third menu item and absolute menu links."""
-    outline = Fields(
-        heading=First(heading),
-        ad_text=First(advert),
-        lead=First(heading, NextSibling(lead)),
-        items=First(menu, Every(menu_item)),
-        links=First(menu, ALL_LINKS),
+    outline = fields(
+        heading=first(heading),
+        ad_text=first(advert),
+        lead=first(heading, next_sibling(lead)),
+        items=first(menu, every(menu_item)),
+        links=first(menu, ALL_LINKS),
     )
     links = F.array_compact(F.coalesce("html.links", F.array()))
     return read_markup(pages.select("page_id", "url", "html"), {"html": outline}).select(

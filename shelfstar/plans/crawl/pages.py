@@ -19,10 +19,15 @@ def succeeded() -> Column:
 
 
 def is_listing() -> Column:
-    """Whether ``url`` is that of a listing; every other page is a detail page."""
+    """Whether ``url`` is that of a listing."""
     return F.col("url").rlike(LISTING_ENDING)
 
 
+def page_kind() -> Column:
+    """``listing``, or ``detail`` for every other page."""
+    return F.when(is_listing(), "listing").otherwise("detail")
+
+
 def listing_place() -> dict[str, Column]:
     """The ``shop`` and ``page_no`` in a listing's ``url``; both are null for other pages."""
     return {
@@ -49,13 +54,10 @@ def parse_responses(
     Returns ``run_id``, ``url``, ``fetch_id``, ``extra``, and ``listing`` and ``detail`` as asked.
     Superseded responses are parsed too: that costs far less than shuffling HTML to find them.
     """
-    rules, bodies, wanted = {}, [], F.lit(False)
-    for name, rule, of_kind in (("listing", listing, is_listing()), ("detail", detail, ~is_listing())):
-        if rule is not None:
-            rules[name] = rule
-            bodies.append(F.when(of_kind, page_html()).alias(name))
-            wanted |= of_kind
-    responses = fetches.where(succeeded() & wanted).select(*PAGE_KEY, "fetch_id", *extra, *bodies)
+    rules = {kind: rule for kind, rule in {"listing": listing, "detail": detail}.items() if rule}
+    bodies = [F.when(page_kind() == kind, page_html()).alias(kind) for kind in rules]
+    wanted = fetches.where(succeeded() & page_kind().isin(*rules))
+    responses = wanted.select(*PAGE_KEY, "fetch_id", *extra, *bodies)
     return read_markup(responses, rules)
 
 
@@ -66,7 +68,7 @@ def snapshot(fetches: DataFrame) -> DataFrame:
     pages = newest_pages(responses).join(attempts, PAGE_KEY).withColumns(listing_place())
     return pages.select(
         *PAGE_KEY,
-        F.when(is_listing(), "listing").otherwise("detail").alias("kind"),
+        page_kind().alias("kind"),
         "shop",
         "page_no",
         "fetch_id",

@@ -1,6 +1,6 @@
 """Where the shops' pages keep each value."""
 
-from shelfstar.operators.markup import Attribute, Every, Fields, First, NextSibling, Present, Tag
+from shelfstar.operators.markup import PRESENT, Tag, attribute, every, fields, first, next_sibling
 
 # A listing's URL is its shop followed by this ending, which holds the page number.
 LISTING_ENDING = r"catalogue/page-([1-9][0-9]{0,8})\.html\z"
@@ -8,26 +8,27 @@ LISTING_ENDING = r"catalogue/page-([1-9][0-9]{0,8})\.html\z"
 # The elements of a listing page and of its product cards.
 RATING_MARKER = "star-rating"
 CARD = Tag("article", "product_pod")
-CARD_PARTS = Fields(
-    link=First(Tag("h3"), First(Tag("a"), Fields(title=Attribute("title"), href=Attribute("href")))),
-    price=First(Tag("p", "price_color")),
-    rating=First(Tag("p", RATING_MARKER), Attribute("class")),
-    availability=First(Tag("p", "instock availability")),
-    image=First(Tag("img"), Fields(src=Attribute("src"))),
+CARD_LINK = fields(title=attribute("title"), href=attribute("href"))
+CARD_PARTS = fields(
+    link=first(Tag("h3"), first(Tag("a"), CARD_LINK)),
+    price=first(Tag("p", "price_color")),
+    rating=first(Tag("p", RATING_MARKER), attribute("class")),
+    availability=first(Tag("p", "instock availability")),
+    image=first(Tag("img"), fields(src=attribute("src"))),
 )
-HAS_NEXT = First(Tag("li", "next"), Present())
+HAS_NEXT = first(Tag("li", "next"), PRESENT)
 
-LISTING = Fields(cards=Every(CARD, CARD_PARTS), has_next=HAS_NEXT)
-LISTING_OUTLINE = Fields(cards=Every(CARD, Present()), has_next=HAS_NEXT)
+LISTING = fields(cards=every(CARD, CARD_PARTS), has_next=HAS_NEXT)
+LISTING_OUTLINE = fields(cards=every(CARD, PRESENT), has_next=HAS_NEXT)
 
 # The elements of a detail page.
 CATEGORY_CRUMB = 3
-DETAIL = Fields(
-    breadcrumb=First(Tag("ul", "breadcrumb"), Every(Tag("li"))),
-    description=First(Tag("div", id="product_description"), NextSibling(Tag("p"))),
-    table_rows=First(
+DETAIL = fields(
+    breadcrumb=first(Tag("ul", "breadcrumb"), every(Tag("li"))),
+    description=first(Tag("div", id="product_description"), next_sibling(Tag("p"))),
+    table_rows=first(
         Tag("table", "table table-striped"),
-        Every(Tag("tr"), Fields(header=First(Tag("th")), value=First(Tag("td")))),
+        every(Tag("tr"), fields(header=first(Tag("th")), value=first(Tag("td")))),
     ),
 )
 
@@ -42,4 +43,4 @@ ATTRIBUTE_HEADERS = {
     "no_of_reviews": "Number of reviews",
 }
 
-ALL_LINKS = Every(Tag("a"), Attribute("href"))
+ALL_LINKS = every(Tag("a"), attribute("href"))

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
 from shelfstar.plans.cleaning.records import CleaningReport, clean, report_cleaning
 from shelfstar.plans.crawl.extraction import extract
 from shelfstar.plans.staging.load import Staging, StagingReport
-from shelfstar.plans.warehouse.load import fact_listing, merge_load, plain_load
+from shelfstar.plans.warehouse.load import fact_listing, merge_load, merged_listing, plain_load
 from shelfstar.plans.warehouse.star import Warehouse
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import new_folder, scratch_scope
@@ -63,6 +64,20 @@ def run_catalogue(
     return report
 
 
+def load_crawl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge a crawl into the staging table and star in ``output_dir``, and list the star's facts.
+
+    This is the job to schedule after each crawl. The load is identified by the time of the crawl's
+    last request, so running it again on the same pages adds nothing.
+    """
+    folder = output_dir or new_folder(spark, "catalogue")
+    fetches = read_table(spark, data_dir, "crawl_pages")
+    last_request = fetches.agg(F.max("fetched_at")).toArrow()[0][0].as_py()
+    if last_request is not None:
+        run_catalogue(fetches, folder, last_request)
+    return merged_listing(Warehouse(spark, folder))
+
+
 def run_end_to_end(
     spark: SparkSession,
     data_dir: str,

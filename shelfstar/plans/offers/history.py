@@ -110,7 +110,9 @@ def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _change(kind: str, visit: tuple[Column, Column], fields: Column, old: Column, new: Column) -> Column:
+def _change(
+    kind: str, visit: tuple[Column, Column], fields: Column, old: Column, new: Column
+) -> Column:
     return F.struct(
         visit[0].alias("created_at"),
         visit[1].alias("previous_at"),
@@ -139,4 +141,5 @@ def catalogue_as_of(
         "availability",
         "created_at",
     )
-    return latest_rows(candidates.dropna(subset="as_of"), ["as_of", "book_url"], ["created_at", "id"])
+    fresh = candidates.where(F.isnotnull("as_of"))
+    return latest_rows(fresh, ["as_of", "book_url"], ["created_at", "id"])

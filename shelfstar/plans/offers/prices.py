@@ -21,7 +21,8 @@ NEGLIGIBLE_CORRELATION = 1e-6
 
 def shop_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the shops that now sell the same product by price, and name the cheapest."""
-    offers = current_offers(read_table(spark, data_dir, "raw_books"), "upc", "price", "availability")
+    staged = read_table(spark, data_dir, "raw_books")
+    offers = current_offers(staged, "upc", "price", "availability")
     shop_prices = materialize(
         offers.where(F.col("availability") & (F.col("price") > 0) & is_usable_upc(F.col("upc")))
         .groupBy("upc", shop_of(F.col("book_url")).alias("shop"))
@@ -46,7 +47,9 @@ def shop_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cheapest_overall.first_shop").alias("cheapest_shop"),
         (F.col("price") - F.col("cheapest_overall.price")).cast(MONEY).alias("premium"),
     )
-    compared = join_lookup(shop_prices, standings, ["upc", "price"], spread_by=["shop"], how="inner")
+    compared = join_lookup(
+        shop_prices, standings, ["upc", "price"], spread_by=["shop"], how="inner"
+    )
     return compared.select(*shop_prices.columns, "shops", "price_rank", "cheapest_shop", "premium")
 
 
@@ -67,13 +70,15 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("pairs"), F.avg("step").alias("step"))
     )
     chained = F.sum("step").over(Window.partitionBy("category").orderBy("created_at"))
-    return links.withColumns({"link": F.exp("step"), "price_index": 100 * F.exp(chained)}).drop("step")
+    indexed = links.withColumns({"link": F.exp("step"), "price_index": 100 * F.exp(chained)})
+    return indexed.drop("step")
 
 
 def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per category whether dearer offers are better rated, more reviewed or better stocked."""
     measures = ["rating", "available_quantity", "no_of_reviews"]
-    offers = current_offers(read_table(spark, data_dir, "raw_books"), "category", "price", *measures)
+    staged = read_table(spark, data_dir, "raw_books")
+    offers = current_offers(staged, "category", "price", *measures)
     values = offers.withColumn("rating", F.nullifzero("rating")).unpivot(
         ["category", "price"], measures, "measure", "value"
     )

@@ -41,7 +41,7 @@ WITH visits AS (
     SELECT * FROM visits JOIN {_OBSERVATIONS} USING (shop)
 )
 SELECT shop, book_url, later AS created_at, earlier AS previous_at,
-       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       if(o.id IS NULL, 'added', if(n.id IS NULL, 'removed', 'changed')) AS change,
        if(change = 'changed', flatten([{_DIFFERING}]), []) AS changed_fields,
        o.price AS old_price, n.price AS new_price
 FROM (SELECT * FROM sides WHERE created_at = earlier) o

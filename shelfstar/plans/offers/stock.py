@@ -14,8 +14,9 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     in_stock = F.coalesce("availability", F.lit(False))
     # The observations of one spell are those that share their next restock.
     from_now_on = Window.partitionBy("book_url").orderBy(F.desc("created_at"))
+    next_restock = F.min(F.when(in_stock, F.col("created_at"))).over(from_now_on)
     return (
-        seen.withColumn("restocked_at", F.min(F.when(in_stock, F.col("created_at"))).over(from_now_on))
+        seen.withColumn("restocked_at", next_restock)
         .where(~in_stock)
         .groupBy("book_url", "restocked_at")
         .agg(

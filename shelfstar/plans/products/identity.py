@@ -85,7 +85,7 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_titles(records: DataFrame, details: DataFrame) -> DataFrame:
-    """For each title of ``records`` without a usable code, the coded product most like it, if any."""
+    """For each title of ``records`` that lack a usable code, the coded product most like it."""
     tokens = trigrams(F.col("title")).alias("tokens")
     coded = is_usable_upc(F.col("upc"))
     uncoded_titles = (
@@ -97,11 +97,15 @@ def match_titles(records: DataFrame, details: DataFrame) -> DataFrame:
     oldest = [F.min("id").alias("id"), F.min_by("upc", "id").alias("upc")]
     coded_titles = details.where(coded).groupBy("title").agg(*oldest).groupBy(tokens).agg(*oldest)
     titles, products = run_together(
-        records.sparkSession, [partial(materialize, rows) for rows in (uncoded_titles, coded_titles)]
+        records.sparkSession, [
+            partial(materialize, rows) for rows in (uncoded_titles, coded_titles)
+        ]
     )
 
     long_enough = F.size("tokens") > 0
-    matches = best_matches(titles.where(long_enough), products.where(long_enough), MIN_TITLE_SIMILARITY)
+    matches = best_matches(
+        titles.where(long_enough), products.where(long_enough), MIN_TITLE_SIMILARITY
+    )
     codes = products.select(F.col("id").alias("candidate"), "upc")
     named = join_lookup(matches, codes, ["candidate"], spread_by=["query"])
     return titles.join(named.withColumnRenamed("query", "id"), "id", "left").select(

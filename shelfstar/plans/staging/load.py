@@ -21,8 +21,6 @@ from shelfstar.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-RESTART_DRILL_SPLIT = datetime(2024, 9, 15, tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class StagingReport:
@@ -40,7 +38,8 @@ def _refusal_reason() -> Column:
     }
     # The comparison spares nearly all amounts the slower conversion.
     too_large = {
-        f"{name}_too_large": (F.abs(name) > 1e7) & to_money(F.col(name)).isNull() for name in AMOUNTS
+        f"{name}_too_large": (F.abs(name) > 1e7) & to_money(F.col(name)).isNull()
+        for name in AMOUNTS
     }
     return first_label(too_long | too_large)
 
@@ -81,13 +80,6 @@ class Staging:
         """The staged rows of one complete load."""
         return self.table.read_batch(_batch_name(load_time))
 
-    def next_rows(self, cleaned: DataFrame, load_time: datetime) -> DataFrame:
-        """The rows that a load would add, their ids continuing the table's in ``seq`` order."""
-        # As seq is unique, a range of 4096 values holds at most that many rows.
-        rows = accepted_rows(cleaned).withColumn("seq_range", F.shiftright("seq", 12))
-        numbered = number_by_blocks(rows, ["seq_range"], "seq", "id", next_id(self.table.read()))
-        return stamped(numbered, load_time)
-
     def load_cleaned(self, cleaned: DataFrame, load_time: datetime) -> StagingReport:
         """Add a load of cleaned records. Repeating it, after a failure or not, adds nothing twice.
 
@@ -97,7 +89,7 @@ class Staging:
         refused = self.quarantine.append(refused_rows(cleaned), batch)
         if not self.holds(load_time):
             with scratch_scope(self._spark):
-                self.table.append(self.next_rows(cleaned, load_time), batch)
+                self.table.append(self._next_rows(cleaned, load_time), batch)
         staged = self.read_load(load_time)
         report = StagingReport(*run_together(self._spark, [staged.count, refused.count]))
         log.info("load of %s: %s", load_time, report)
@@ -111,6 +103,13 @@ class Staging:
         with scratch_scope(self._spark):
             return self.load_cleaned(clean(records), load_time)
 
+    def _next_rows(self, cleaned: DataFrame, load_time: datetime) -> DataFrame:
+        """The rows that a load would add, their ids continuing the table's in ``seq`` order."""
+        # As seq is unique, a range of 4096 values holds at most that many rows.
+        rows = accepted_rows(cleaned).withColumn("seq_range", F.shiftright("seq", 12))
+        numbered = number_by_blocks(rows, ["seq_range"], "seq", "id", next_id(self.table.read()))
+        return stamped(numbered, load_time)
+
 
 def _batch_name(load_time: datetime) -> str:
     return load_time.astimezone(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
@@ -127,23 +126,3 @@ def load_staging(
     staging.table.append(read_table(spark, data_dir, "raw_books"), batch="imported")
     staging.load_raw(read_table(spark, data_dir, "book_records"), load_time)
     return staging.table.read()
-
-
-def resume_staging_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Rehearse a restart: of two loads, the second stops while writing and is then sent twice."""
-    folder = output_dir or new_folder(spark, "staging")
-    records = read_table(spark, data_dir, "book_records")
-    early = F.col("scraped_at") < RESTART_DRILL_SPLIT
-    later_records = records.where(~early)
-
-    stopped = Staging(spark, folder)
-    stopped.load_raw(records.where(early), RESTART_DRILL_SPLIT)
-    with scratch_scope(spark):
-        stopped.table.write_draft(stopped.next_rows(clean(later_records), DEFAULT_LOAD_TIME))
-
-    restarted = Staging(spark, folder)
-    restarted.load_raw(later_records, DEFAULT_LOAD_TIME)
-    restarted.load_raw(later_records, DEFAULT_LOAD_TIME)
-    return restarted.table.read()

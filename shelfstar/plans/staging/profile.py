@@ -40,7 +40,9 @@ def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     variety = profiling.count_distinct(staged, PROFILED)
     agreement = profiling.count_equal(staged, PRICE_PAIRS)
     both = variety.unionByName(agreement, allowMissingColumns=True)
-    return both.agg(*(F.sum(name).alias(name) for name in ("row_count", *variety.columns, *PRICE_PAIRS)))
+    return both.agg(
+        *(F.sum(name).alias(name) for name in ("row_count", *variety.columns, *PRICE_PAIRS))
+    )
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

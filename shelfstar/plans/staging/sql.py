@@ -25,6 +25,17 @@ DATABASE_ROUNDTRIP = STAGED_ROWS
 
 CONFORMED_RECORDS = f"SELECT seq, {FIELDS} FROM ({accepted(CLEAN_RECORDS)})"
 
+REFUSED_RECORDS = f"""
+SELECT *, CASE WHEN length(title) > 255 THEN 'title_too_long'
+               WHEN length(category) > 100 THEN 'category_too_long'
+               WHEN length(upc) > 50 THEN 'upc_too_long'
+               WHEN length(product_type) > 50 THEN 'product_type_too_long'
+               {each_amount("WHEN abs(@) >= 99999999.9949995 THEN '@_too_large'", " ")}
+          END AS reason
+FROM ({CLEAN_RECORDS})
+WHERE reason IS NOT NULL
+"""
+
 FIRST_LOAD = f"""
 SELECT row_number() OVER (ORDER BY seq) AS id, {FIELDS}, {LOAD_TIME} AS created_at
 FROM ({CONFORMED_RECORDS})
@@ -42,7 +53,9 @@ FROM ({accepted(cleaned(f"scraped_at < {_SPLIT_TIME}"))})
 
 STAMPED_RECORDS = f"SELECT seq, scraped_at, {LOAD_TIME} AS created_at FROM book_records"
 
-CONTINUED_IDS = f"SELECT seq, row_number() OVER (ORDER BY seq) + {_HIGHEST_ID} AS id FROM book_records"
+CONTINUED_IDS = f"""
+SELECT seq, row_number() OVER (ORDER BY seq) + {_HIGHEST_ID} AS id FROM book_records
+"""
 
 STAGE_SIZES = f"""
 SELECT 'extracted' AS stage, count(*) AS row_count FROM book_records
@@ -50,7 +63,9 @@ UNION ALL SELECT 'cleaned', count(*) FROM ({CLEAN_RECORDS})
 UNION ALL SELECT 'staged', count(*) FROM raw_books
 """
 
-_PROFILED = "upc|price|rating|availability|category|product_type|tax|available_quantity|no_of_reviews"
+_PROFILED = (
+    "upc|price|rating|availability|category|product_type|tax|available_quantity|no_of_reviews"
+)
 _AGREEMENT = """
     count(*) FILTER (price_excl_tax IS NOT DISTINCT FROM price_incl_tax) AS net_equals_gross,
     count(*) FILTER (price IS NOT DISTINCT FROM price_incl_tax) AS price_equals_gross,
@@ -59,7 +74,9 @@ _AGREEMENT = """
 
 PRICE_AGREEMENT = f"SELECT count(*) AS row_count, {_AGREEMENT} FROM raw_books"
 
-_VARIETY = ", ".join(f"count(DISTINCT [{name}]) AS distinct_{name}" for name in _PROFILED.split("|"))
+_VARIETY = ", ".join(
+    f"count(DISTINCT [{name}]) AS distinct_{name}" for name in _PROFILED.split("|")
+)
 
 PROFILE_STAGING = f"SELECT count(*) AS row_count, {_VARIETY}, {_AGREEMENT} FROM raw_books"
 

@@ -10,7 +10,7 @@ from shelfstar.operators.ordering import number_rows
 from shelfstar.operators.profiling import count_equal
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
 from shelfstar.plans.cleaning.records import clean, titled
-from shelfstar.plans.staging.load import Staging, accepted_rows, stamped
+from shelfstar.plans.staging.load import Staging, accepted_rows, refused_rows, stamped
 from shelfstar.plans.staging.profile import PRICE_PAIRS
 from shelfstar.schemas import RECORD_FIELDS
 from shelfstar.sources.inputs import read_table
@@ -46,6 +46,11 @@ def conformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(clean(read_table(spark, data_dir, "book_records")))
 
 
+def refused_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the cleaned records that staging would refuse, with the first limit that each breaks."""
+    return refused_rows(clean(read_table(spark, data_dir, "book_records")))
+
+
 def stamped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the time each raw record was scraped beside the one time of its load."""
     records = read_table(spark, data_dir, "book_records")

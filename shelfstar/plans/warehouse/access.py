@@ -24,7 +24,9 @@ def warehouse_flat_view(
     return save_table(wide, f"{output_dir or new_folder(spark, 'flat')}/flat_view")
 
 
-def adhoc_warehouse_sql(spark: SparkSession, data_dir: str, sql_file: str | None = None) -> DataFrame:
+def adhoc_warehouse_sql(
+    spark: SparkSession, data_dir: str, sql_file: str | None = None
+) -> DataFrame:
     """Run a file of SQL statements on staging and the star, by default the bundled overview.
 
     The result has every row of every statement, as JSON beside the statement's number.

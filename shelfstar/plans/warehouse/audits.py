@@ -16,7 +16,9 @@ AMOUNT_LIMIT = 99_999_999.995
 
 def declared_constraints() -> dict[str, list[Constraint]]:
     """The rules of staging and the star, and those that raw records must meet to get there."""
-    amount_limits = [Constraint(name, "max_amount", F.abs(name) >= AMOUNT_LIMIT) for name in AMOUNTS]
+    amount_limits = [
+        Constraint(name, "max_amount", F.abs(name) >= AMOUNT_LIMIT) for name in AMOUNTS
+    ]
     declared = {
         "book_records": [constraints.not_null("title"), *amount_limits],
         "raw_books": [constraints.primary_key("id"), constraints.not_null("title")],

@@ -10,7 +10,7 @@ written and being published.
 """
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.money import money_total
 from shelfstar.functions.text import flag_label
-from shelfstar.operators.constraints import require_references, union_all
+from shelfstar.operators.constraints import union_all
 from shelfstar.operators.dimensions import new_members, with_arbitrary_ids, with_shifted_ids
 from shelfstar.operators.joins import join_lookup, join_many_to_many, join_nulls_equal
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
@@ -30,8 +30,6 @@ from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table, read_tables
 from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
 
-RESTART_DRILL_SPLIT = datetime(2024, 6, 1, tzinfo=UTC)
-
 
 def in_star_terms(staged: DataFrame) -> DataFrame:
     """Staging rows with ``staging_id``, and with the four lookup values under the star's names."""
@@ -111,11 +109,9 @@ def _extend_dimensions(
 
 
 def _append_facts(warehouse: Warehouse, facts: DataFrame, load_time: datetime) -> None:
-    dimensions = {each.reference: warehouse.read(each.table) for each in star.DIMENSIONS}
-
     def check(added: DataFrame) -> None:
-        keys = partial(star.key_check(FACTS), added)
-        run_together(warehouse.spark, [keys, partial(require_references, added, dimensions)])
+        checks = (star.key_check(FACTS), warehouse.check_references)
+        run_together(warehouse.spark, [partial(each, added) for each in checks])
 
     warehouse.tables[FACTS].append(stamped(facts, load_time), check=check)
 
@@ -199,31 +195,19 @@ def append_warehouse(
     warehouse.import_tables(read_tables(spark, data_dir, *star.STAR_TABLES))
     before = warehouse.read_all()
     plain_load(warehouse, read_table(spark, data_dir, "raw_books"), load_time)
+    after = warehouse.read_all()
+    return union_all(_growth(name, before[name], after[name]) for name in star.STAR_TABLES)
 
-    def stacked(tables: dict[str, DataFrame], after: bool) -> DataFrame:
-        return union_all(
-            rows.select(
-                F.lit(name).alias("table_name"),
-                F.lit(after).alias("after"),
-                F.when(F.lit(after), F.col("id")).alias("id"),
-                (F.col("price") if after and name == FACTS else F.lit(None)).alias("price"),
-            )
-            for name, rows in tables.items()
-        )
-
-    every_table = spark.tvf.explode(F.lit(list(before))).toDF("table_name")
-    rows = stacked(before, after=False).union(stacked(warehouse.read_all(), after=True))
-    price_sum = F.when(F.col("table_name") == FACTS, money_total(F.col("price")))
-    return (
-        rows.unionByName(every_table, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(
-            F.count_if(~F.col("after")).alias("rows_before"),
-            F.count_if("after").alias("rows_after"),
-            F.count_distinct("id").alias("distinct_ids"),
-            price_sum.cast(MONEY_TOTAL).alias("price_sum"),
-        )
+
+def _growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    price_sum = money_total(F.col("price")) if name == FACTS else F.lit(None).cast(MONEY_TOTAL)
+    counts = after.agg(
+        F.count("*").alias("rows_after"),
+        F.count_distinct("id").alias("distinct_ids"),
+        price_sum.alias("price_sum"),
     )
+    rows_before = before.agg(F.count("*")).scalar()
+    return counts.select(F.lit(name).alias("table_name"), rows_before.alias("rows_before"), "*")
 
 
 def merge_warehouse(
@@ -232,32 +216,10 @@ def merge_warehouse(
     output_dir: str | None = None,
     load_time: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
-    """Merge staging into a copy of the existing star, twice to no further effect; list new facts."""
+    """Merge staging into a copy of the star and list the new facts; a second merge adds none."""
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     warehouse.import_tables(read_tables(spark, data_dir, *star.STAR_TABLES))
     staged = read_table(spark, data_dir, "raw_books")
     merge_load(warehouse, staged, load_time)
     merge_load(warehouse, staged, load_time)
     return merged_listing(warehouse)
-
-
-def resume_warehouse_load(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    load_time: datetime = DEFAULT_LOAD_TIME,
-) -> DataFrame:
-    """Rehearse a restart: of two merges, the second stops between its dimensions and its facts."""
-    folder = output_dir or new_folder(spark, "warehouse")
-    staged = read_table(spark, data_dir, "raw_books")
-    early = F.col("created_at") < RESTART_DRILL_SPLIT
-    later_rows = staged.where(~early)
-
-    stopped = Warehouse(spark, folder)
-    merge_load(stopped, staged.where(early), load_time)
-    with scratch_scope(spark):
-        merge_dimensions(stopped, pending_rows(stopped, later_rows))
-
-    restarted = Warehouse(spark, folder)
-    merge_load(restarted, later_rows, load_time)
-    return merged_listing(restarted)

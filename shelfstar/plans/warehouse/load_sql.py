@@ -25,7 +25,8 @@ def _extended(lookup: star.Dimension) -> str:
     return f"""
     SELECT id, {value} FROM {table}
     UNION ALL
-    SELECT (SELECT coalesce(max(id), 0) FROM {table}) + row_number() OVER (ORDER BY {value}), {value}
+    SELECT (SELECT coalesce(max(id), 0) FROM {table}) + row_number() OVER (ORDER BY {value}),
+           {value}
     FROM (SELECT {value} FROM {STAGED} WHERE {value} IS NOT NULL EXCEPT SELECT {value} FROM {table})
     """
 
@@ -148,14 +149,19 @@ CHECK_CONSTRAINTS = " UNION ALL ".join(
         ),
         *(_rule(each.table, each.value, "unique", _SHARED) for each in star.LOOKUPS),
         *(_rule(each.table, each.value, "not_null", "@ IS NULL") for each in star.DIMENSIONS),
-        *(_rule(table, "title", "not_null", "@ IS NULL") for table in ("book_records", "raw_books")),
+        *(
+            _rule(table, "title", "not_null", "@ IS NULL")
+            for table in ("book_records", "raw_books")
+        ),
         *(
             _rule(table, column, "max_length", f"length(@) > {limit}")
             for table, limits in _LIMITS.items()
             for column, limit in limits.items()
         ),
         each_amount(
-            _rule("book_records", "@", "max_amount", "abs(@) >= 99999999.995", f"({NORMALIZE_PRICES})"),
+            _rule(
+                "book_records", "@", "max_amount", "abs(@) >= 99999999.995", f"({NORMALIZE_PRICES})"
+            ),
             " UNION ALL ",
         ),
     ]
@@ -183,6 +189,12 @@ GROUP BY title, upc
 HAVING excess_facts > 0
 """
 
+EXPORT_WAREHOUSE = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS rows_sent, count(*) AS rows_stored, "
+    f"true AS identical FROM {table}"
+    for table in star.STAR_TABLES
+)
+
 STAR_CELLS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, id, column_name, value

@@ -32,11 +32,12 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rating = F.col(RATING.value)
     in_stock = F.col(AVAILABILITY.value) == star.IN_STOCK
+    price_sum = money_total(F.col("price")).cast("double")
     summary = facts.groupBy(*key).agg(
         F.count("*").alias("facts"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.try_divide(money_total(F.col("price")).cast("double"), F.count("price")).alias("mean_price"),
+        F.try_divide(price_sum, F.count("price")).alias("mean_price"),
         F.avg(F.when(rating.between(1, 5), rating)).alias("mean_rating"),
         (F.count_if(in_stock) / F.count("*")).alias("in_stock_share"),
     )

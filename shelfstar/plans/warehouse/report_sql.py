@@ -1,7 +1,8 @@
-"""What the reports from the star must return, stated independently in DuckDB's SQL, for the tests."""
+"""What the star's reports must return, stated independently in DuckDB's SQL, for the tests."""
 
 _FACTS = """(
-    SELECT f.*, d.* EXCLUDE (id), category_name, rating_value, availability_status, product_type_name,
+    SELECT f.*, d.* EXCLUDE (id),
+           category_name, rating_value, availability_status, product_type_name,
            price::DECIMAL(24, 2) * available_quantity AS worth
     FROM books_fact f
     LEFT JOIN books_details d ON d.id = books_details_id
@@ -86,7 +87,8 @@ FROM ranked
 
 PRICE_BANDS = f"""
 SELECT *, facts / sum(facts) OVER same_type AS share,
-       sum(facts) OVER (same_type ORDER BY band_start) / sum(facts) OVER same_type AS cumulative_share
+       sum(facts) OVER (same_type ORDER BY band_start) / sum(facts) OVER same_type
+           AS cumulative_share
 FROM (SELECT product_type_name, (floor(price / 5) * 5)::BIGINT AS band_start, count(*) AS facts
       FROM {_FACTS} WHERE price IS NOT NULL GROUP BY ALL)
 WINDOW same_type AS (PARTITION BY product_type_name)
@@ -94,8 +96,9 @@ WINDOW same_type AS (PARTITION BY product_type_name)
 
 TAX_RATE_SUMMARY = f"""
 SELECT product_type_name,
-       CASE WHEN net > 0 THEN sign(tax) * ((200 * abs(paid) + net) // (2 * net)) END AS rate_percent,
-       count(*) AS facts, coalesce(sum(price_excl_tax), 0) AS net_sum, coalesce(sum(tax), 0) AS tax_sum,
+       if(net > 0, sign(tax) * ((200 * abs(paid) + net) // (2 * net)), NULL) AS rate_percent,
+       count(*) AS facts,
+       coalesce(sum(price_excl_tax), 0) AS net_sum, coalesce(sum(tax), 0) AS tax_sum,
        count(*) FILTER (price_excl_tax + tax <> price_incl_tax) AS unbalanced
 FROM (SELECT *, (price_excl_tax * 100)::BIGINT AS net, (tax * 100)::BIGINT AS paid FROM {_FACTS})
 GROUP BY product_type_name, rate_percent

@@ -102,6 +102,17 @@ class Warehouse:
         """All six tables by name."""
         return {name: self.read(name) for name in self.tables}
 
+    def check_references(self, facts: DataFrame) -> None:
+        """Raise unless every non-null reference of ``facts`` leads to a stored dimension row."""
+        dimensions = {each.reference: self.read(each.table) for each in DIMENSIONS}
+        constraints.require_references(facts, dimensions)
+
+    def verify(self) -> None:
+        """Raise unless the whole star keeps its keys and references. Loads check only new rows."""
+        tables = self.read_all()
+        keys = [partial(key_check(name), rows) for name, rows in tables.items()]
+        run_together(self.spark, [*keys, partial(self.check_references, tables[FACTS])])
+
     def described_facts(self) -> DataFrame:
         """The stored facts with the columns of all five dimensions."""
         tables = self.read_all()

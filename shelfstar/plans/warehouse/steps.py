@@ -1,10 +1,10 @@
-"""The steps of a warehouse load as dry runs: what each would add to the star, with nothing stored."""
+"""The steps of a warehouse load as dry runs, showing what each would add to the star."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.operators.constraints import union_all
-from shelfstar.operators.dimensions import new_members, unseen_members, with_shifted_ids
+from shelfstar.operators.dimensions import new_members, unseen_members
 from shelfstar.operators.ordering import number_rows
 from shelfstar.operators.profiling import list_distinct, stack_columns
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
@@ -34,10 +34,11 @@ def star_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all six star tables in one shape, a row per cell, with times in epoch microseconds."""
     tables = read_tables(spark, data_dir, *star.STAR_TABLES)
     tables[star.FACTS] = tables[star.FACTS].withColumn("created_at", F.unix_micros("created_at"))
-    return union_all(
-        stack_columns(rows, rows.columns[1:], by=["id"]).select(F.lit(name).alias("table_name"), "*")
+    cells = union_all(
+        stack_columns(rows, rows.columns[1:], by=["id"]).withColumn("table_name", F.lit(name))
         for name, rows in tables.items()
     )
+    return cells.select("table_name", "id", "column_name", "value")
 
 
 def stock_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def extended_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def extended_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the product dimension as it would be after merging staging."""
     stored = read_table(spark, data_dir, DETAILS.table)
-    return stored.union(load.unseen_products(_rows(spark, data_dir), stored).select(*stored.columns))
+    added = load.unseen_products(_rows(spark, data_dir), stored)
+    return stored.union(added.select(*stored.columns))
 
 
 def detail_references(spark: SparkSession, data_dir: str) -> DataFrame:

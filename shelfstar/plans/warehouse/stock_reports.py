@@ -97,7 +97,8 @@ def top_books_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias(DETAILS.reference), *PRODUCT_KEY, "no_of_reviews"
     )
     per_detail = _newest_per_detail(tables[FACTS], "price", *(each.reference for each in lookups))
-    newest = latest_rows(per_detail.join(details, DETAILS.reference), PRODUCT_KEY, ["created_at", "id"])
+    described = per_detail.join(details, DETAILS.reference)
+    newest = latest_rows(described, PRODUCT_KEY, ["created_at", "id"])
     on_sale = (
         star.follow_references(newest, tables, lookups)
         .where(F.col(AVAILABILITY.value) == star.IN_STOCK)

@@ -1,18 +1,22 @@
 """Writing to and reading from a relational database over several connections at once."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstar.session import is_single_process
+from shelfstar.sources.scratch import new_folder
 
 SETTINGS_PREFIX = "spark.shelfstar.jdbc."
 
 _ROWS_PER_ROUND_TRIP = {"batchsize": "5000", "fetchsize": "5000"}
 _HISTOGRAM_BUCKETS = 4096
+_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -43,21 +47,30 @@ class Database:
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
-        """A new, empty Derby database in the session's own memory, for trials on one machine."""
-        if not is_single_process(spark):
+        """A new Derby database that runs inside the session's own process, for trials."""
+        folder = urlsplit(new_folder(spark, "database"))
+        if not is_single_process(spark) or folder.scheme not in ("", "file"):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database every executor can reach")
         # Otherwise Derby leaves a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:{folder.path};create=true")
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a table, creating it unless it exists.
+        """Add all rows to a table or none, creating it unless it exists.
 
-        Each connection commits on its own, so an executor that is lost just after committing has
-        its rows sent again. Give the table a primary key where that must be refused.
+        Connections commit separately, and a task that is retried after committing sends its rows
+        twice. So the rows first land in a new table of their own. Only if their number is right
+        there does one statement move them on; otherwise they are sent afresh.
         """
-        writer = rows.write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, table, "append", self._properties())
+        self._send(rows.limit(0), table)
+        expected, columns = rows.count(), ", ".join(f'"{name}"' for name in rows.columns)
+        for _ in range(_ATTEMPTS):
+            with self._landing_table(rows) as landing:
+                self._send(rows, landing)
+                if self._query(f"SELECT COUNT(*) AS n FROM {landing}") == [(expected,)]:
+                    self._execute(f"INSERT INTO {table} ({columns}) SELECT * FROM {landing}")
+                    return
+        raise RuntimeError(f"the rows for {table} never arrived exactly once")
 
     def read(self, table: str, key: str) -> DataFrame:
         """All rows of a table, each connection taking a range of the integer column ``key``."""
@@ -68,17 +81,20 @@ class Database:
             *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
             f"{column} >= {cuts[-1]}",
         ]
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._properties())
+        return self.spark.read.jdbc(
+            self.url, table, predicates=ranges, properties=self._properties()
+        )
 
     def _balanced_cuts(self, table: str, column: str) -> list[int]:
-        """Keys that divide the rows evenly, which ranges of equal width do not if keys have gaps."""
+        """Keys that divide the rows evenly; ranges of equal width would not if keys have gaps."""
         low, high = self._query(f"SELECT MIN({column}) AS a, MAX({column}) AS b FROM {table}")[0]
         if low is None:
             return []
         width = (high - low) // _HISTOGRAM_BUCKETS + 1
         bucketed = f"SELECT {column} AS k, FLOOR({column} / {width}) AS bucket FROM {table}"
         histogram = self._query(
-            f"SELECT MIN(k) AS a, COUNT(*) AS b FROM ({bucketed}) t WHERE k IS NOT NULL GROUP BY bucket"
+            f"SELECT MIN(k) AS a, COUNT(*) AS b FROM ({bucketed}) t "
+            "WHERE k IS NOT NULL GROUP BY bucket"
         )
         share = sum(size for _, size in histogram) / self.connections
         cuts, rows_below = [], 0
@@ -88,6 +104,26 @@ class Database:
             rows_below += size
         return cuts
 
+    @contextmanager
+    def _landing_table(self, like: DataFrame) -> Iterator[str]:
+        name = f"landing_{uuid4().hex}"
+        self._send(like.limit(0), name)
+        try:
+            yield name
+        finally:
+            self._execute(f"DROP TABLE {name}")
+
+    def _send(self, rows: DataFrame, table: str) -> None:
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, table, "append", self._properties())
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
+
     def _query(self, statement: str) -> list:
         result = self.spark.read.jdbc(self.url, f"({statement}) q", properties=self._properties())
         return result.collect()

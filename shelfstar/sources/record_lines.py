@@ -11,13 +11,13 @@ from pyspark.sql import types as T
 
 from shelfstar.functions.numbers import coerce_count, int_or_default
 from shelfstar.functions.text import first_label
-from shelfstar.schemas import LONG, RAW_RECORD, RECORD_FIELDS, TEXT, schema_of
+from shelfstar.schemas import RAW_RECORD, RECORD_FIELDS, TEXT, schema_of
 from shelfstar.session import run_together
 from shelfstar.sources.scratch import materialize, scratch_scope
 from shelfstar.sources.tables import save_table
 
 _TEXT_FIELDS = [field.name for field in RAW_RECORD if field.dataType == TEXT]
-_SEALED_LINE = T.ArrayType(schema_of(**dict.fromkeys(RECORD_FIELDS, T.VariantType()), _seal=LONG))
+_SEALED_LINE = T.ArrayType(schema_of(**dict.fromkeys([*RECORD_FIELDS, "_seal"], T.VariantType())))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -36,7 +36,8 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
     )
 
     record = F.get("parts", 0)
-    one_object = line.rlike(r"\A\s*\{") & (F.get("parts", 1)["_seal"]).eqNullSafe(seal)
+    intact = F.get("parts", 1)["_seal"].try_cast("bigint").eqNullSafe(seal)
+    one_object = intact & line.rlike(r"\A\s*\{")
     not_text = [~_json_type(record[name]).isin("STRING", "VOID") for name in _TEXT_FIELDS]
     outcome = first_label(
         {"malformed": ~one_object, "wrong_type": F.greatest(*not_text), "ok": F.lit(True)}
@@ -75,4 +76,6 @@ def import_record_files(spark: SparkSession, folder: str, output_dir: str) -> Da
                 lambda: save_table(bad, f"{output_dir}/bad_lines"),
             ],
         )
-    return bad_lines.unionByName(records.withColumn("outcome", F.lit("ok")), allowMissingColumns=True)
+    return bad_lines.unionByName(
+        records.withColumn("outcome", F.lit("ok")), allowMissingColumns=True
+    )

@@ -160,7 +160,10 @@ class KeyedTable:
 
         Where ``deleted`` holds, the row's key is removed instead.
         """
-        marks = {"revision": F.lit(revision), "deleted": F.lit(False) if deleted is None else deleted}
+        marks = {
+            "revision": F.lit(revision),
+            "deleted": F.lit(False) if deleted is None else deleted,
+        }
         self._changes.append(rows.withColumns(marks), batch=str(revision))
         if len(self._changes.batches()) > self._compact_after:
             self._changes.replace(self._current(self._changes.read()), batch=str(revision))

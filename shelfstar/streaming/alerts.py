@@ -28,7 +28,7 @@ _ID_RANGE_BITS = 12
 
 
 class PriceDropAlerts:
-    """An alert whenever an offer's price falls by a fifth or more. Records must come in ``seq`` order.
+    """An alert when an offer's price falls by a fifth or more, from records in ``seq`` order.
 
     A record counts only if it was scraped later than all before it, so late and repeated
     deliveries change nothing. The record it is compared with is then the latest-scraped of its
@@ -118,7 +118,9 @@ class FetchOutages:
         timeline = Window.partitionBy("host").orderBy("slot")
         quiet = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(timeline))
         numbered = slots.withColumn("opens", quiet > OUTAGE_GAP // timedelta(microseconds=1))
-        outages = _add_up(numbered.withColumn("outage", F.count_if("opens").over(timeline)), "outage")
+        outages = _add_up(
+            numbered.withColumn("outage", F.count_if("opens").over(timeline)), "outage"
+        )
         self.outages.upsert(outages, batch_id)
 
 
@@ -132,7 +134,7 @@ def _add_up(tallies: DataFrame, period: str) -> DataFrame:
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the raw records as a stream, raising an alert for each price drop of a fifth or more."""
+    """Replay the raw records as a stream, raising an alert for each sharp price drop."""
     job = PriceDropAlerts(spark, new_folder(spark, "stream"))
     return replay(job, read_table(spark, data_dir, "book_records"), "seq")
 

@@ -12,7 +12,13 @@ from shelfstar.operators.picking import latest_rows
 from shelfstar.plans.crawl import template
 from shelfstar.plans.crawl.details import DETAIL_FIELDS, detail_pages
 from shelfstar.plans.crawl.extraction import OFFER_KEY, pair_cards
-from shelfstar.plans.crawl.listings import CARD_FIELDS, CARD_KEY, cards_of, listing_pages
+from shelfstar.plans.crawl.listings import (
+    CARD_FIELDS,
+    CARD_KEY,
+    LISTING_KEY,
+    cards_of,
+    listing_pages,
+)
 from shelfstar.plans.crawl.pages import PAGE_KEY, newest_pages, parse_responses
 from shelfstar.schemas import INT, LONG, RAW_RECORD, RECORD_FIELDS, TEXT, schema_of
 from shelfstar.session import run_together
@@ -21,17 +27,17 @@ from shelfstar.sources.scratch import materialize, new_folder
 from shelfstar.sources.tables import KeyedTable, Table
 from shelfstar.streaming.runner import each_batch, replay, within_runs_of
 
-_LISTING_KEY = {"run_id": LONG, "shop": TEXT, "page_no": INT}
+_PLACE = {"run_id": LONG, "shop": TEXT, "page_no": INT}
 
 
 def _with_fields(fields: list[str], **columns: T.DataType) -> T.StructType:
     return T.StructType([*schema_of(**columns), *(RAW_RECORD[name] for name in fields)])
 
 
-_LISTINGS = schema_of(**_LISTING_KEY, fetch_id=LONG, batch_id=LONG)
-_CARDS = _with_fields(CARD_FIELDS, **_LISTING_KEY, position=INT, fetch_id=LONG, defect=TEXT)
+_LISTINGS = schema_of(**_PLACE, fetch_id=LONG)
+_CARDS = _with_fields(CARD_FIELDS, **_PLACE, position=INT, fetch_id=LONG, defect=TEXT)
 _DETAILS = _with_fields(DETAIL_FIELDS, run_id=LONG, url=TEXT, fetch_id=LONG, defect=TEXT)
-_RECORDS = _with_fields(list(RECORD_FIELDS), **_LISTING_KEY, position=INT)
+_RECORDS = _with_fields(list(RECORD_FIELDS), **_PLACE, position=INT)
 
 
 class LiveRecords:
@@ -60,47 +66,42 @@ class LiveRecords:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(batch)
         listings = listing_pages(parsed)
-        arrivals = [
-            (self.listings, listings.withColumn("batch_id", F.lit(batch_id))),
-            (self.cards, cards_of(listings, "fetch_id")),
-            (self.details, detail_pages(parsed)),
-        ]
-        appends = [partial(table.append, rows, str(batch_id)) for table, rows in arrivals]
-        *_, in_runs = run_together(parsed.sparkSession, [*appends, partial(within_runs_of, parsed)])
-
-        cards = materialize(
-            _touched_cards(
-                self.cards.read().where(in_runs),
-                self.listings.read().where(in_runs),
-                self.details.read_batch(str(batch_id)),
-                batch_id,
-            )
+        new_listings, _, new_details, in_runs = run_together(
+            batch.sparkSession,
+            [
+                partial(self.listings.append, listings, str(batch_id)),
+                partial(self.cards.append, cards_of(listings, "fetch_id"), str(batch_id)),
+                partial(self.details.append, detail_pages(parsed), str(batch_id)),
+                partial(within_runs_of, parsed),
+            ],
         )
+        touched = _touched(self.cards.read().where(in_runs), new_listings, new_details)
+        cards = materialize(_as_they_stand(touched, self.listings.read().where(in_runs)))
+
         wanted = cards.select("run_id", F.col("book_url").alias("url")).distinct()
-        responses = join_lookup(
-            self.details.read().where(in_runs), wanted, PAGE_KEY, spread_by=["fetch_id"], how="inner"
-        )
+        details = self.details.read().where(in_runs)
+        responses = join_lookup(details, wanted, PAGE_KEY, spread_by=["fetch_id"], how="inner")
         outcomes = pair_cards(cards, newest_pages(responses))
         self.records.upsert(outcomes, batch_id, deleted=F.isnotnull("reason"))
 
 
-def _touched_cards(
-    cards: DataFrame, listings: DataFrame, new_details: DataFrame, batch_id: int
-) -> DataFrame:
-    """The cards whose listing or detail page is in the batch; those now gone have a ``defect``."""
-    states = listings.groupBy(*_LISTING_KEY).agg(
-        F.max("fetch_id").alias("newest_fetch_id"),
-        F.bool_or(F.col("batch_id") == batch_id).alias("listing_arrived"),
-    )
-    arrived = new_details.select(
-        "run_id", F.col("url").alias("book_url"), F.lit(True).alias("detail_arrived")
-    )
-    marked = join_lookup(cards, arrived, OFFER_KEY, spread_by=CARD_KEY)
-    marked = join_lookup(marked, states, list(_LISTING_KEY), spread_by=["position"])
+def _touched(cards: DataFrame, new_listings: DataFrame, new_details: DataFrame) -> DataFrame:
+    """The stored versions of cards whose listing or detail page is in the batch."""
+    listings = new_listings.select(*LISTING_KEY, F.lit(True).alias("new_listing"))
+    details = new_details.select("run_id", "url", F.lit(True)).toDF(*OFFER_KEY, "new_detail")
+    for arrivals, key in ((listings, LISTING_KEY), (details, OFFER_KEY)):
+        cards = join_lookup(cards, arrivals, key, spread_by=CARD_KEY)
+    return cards.where("new_listing OR new_detail")
+
+
+def _as_they_stand(touched: DataFrame, listings: DataFrame) -> DataFrame:
+    """One row per touched card; a card that its listing no longer shows gets a ``defect``."""
+    newest = listings.groupBy(*LISTING_KEY).agg(F.max("fetch_id").alias("newest_fetch_id"))
     current = F.col("fetch_id") == F.col("newest_fetch_id")
-    touched = marked.where(F.col("listing_arrived") | (current & F.col("detail_arrived")))
-    judged = touched.withColumn("defect", F.when(current, F.col("defect")).otherwise("superseded"))
-    return latest_rows(judged.select(*cards.columns), CARD_KEY, ["fetch_id"])
+    defect = F.when(current, F.col("defect")).otherwise("superseded").alias("defect")
+    versions = touched.join(newest, LISTING_KEY).where(current | F.col("new_listing"))
+    judged = versions.select(*CARD_KEY, *CARD_FIELDS, "fetch_id", defect)
+    return latest_rows(judged, CARD_KEY, ["fetch_id"])
 
 
 def stream_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfstar.functions.text import fingerprint
-from shelfstar.operators.picking import drop_repeats
+from shelfstar.operators.picking import earliest_rows
 from shelfstar.plans.cleaning.records import category_means, complete, read_amounts, titled
 from shelfstar.plans.staging.load import accepted_rows, refused_rows
 from shelfstar.plans.warehouse.load import merge_load
@@ -54,7 +54,8 @@ class FirstSeenRecords:
 
     def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.table.read().where(within_runs_of(batch))
-        distinct = drop_repeats(batch, "seq").withColumn("content", fingerprint("run_id", *RECORD_FIELDS))
+        digested = batch.withColumn("content", fingerprint("run_id", *RECORD_FIELDS))
+        distinct = earliest_rows(digested, ["content"], ["seq"])
         self.table.append(distinct.join(seen, "content", "left_anti"), str(batch_id))
 
 
@@ -96,7 +97,9 @@ class CurrentStar:
 
     def read(self) -> DataFrame:
         facts = self.warehouse.described_facts().where(F.isnotnull("staging_id"))
-        return facts.select("staging_id", DETAILS.reference, *PRODUCT_KEY, *MEASURES, *LOOKUP_VALUES)
+        return facts.select(
+            "staging_id", DETAILS.reference, *PRODUCT_KEY, *MEASURES, *LOOKUP_VALUES
+        )
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         merge_load(self.warehouse, materialize(batch), datetime.now(UTC))
@@ -110,7 +113,9 @@ def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw records as a stream, cleaning them with the means of the staged loads."""
-    job = CleanedRecords(spark, new_folder(spark, "stream"), read_table(spark, data_dir, "raw_books"))
+    job = CleanedRecords(
+        spark, new_folder(spark, "stream"), read_table(spark, data_dir, "raw_books")
+    )
     return replay(job, read_table(spark, data_dir, "book_records"), "seq")
 
 

@@ -17,7 +17,7 @@ _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 class StreamJob(Protocol):
-    """Something that keeps a stored result up to date from a stream that has the columns ``reads``."""
+    """Keeps a stored result up to date from a stream that has the columns ``reads``."""
 
     reads: Sequence[str]
 
@@ -52,7 +52,7 @@ def upsert_into(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 def within_runs_of(batch: DataFrame) -> Column:
-    """A filter on the batch's range of crawl runs, by which stored files of other runs are skipped."""
+    """A filter on the batch's range of crawl runs, which lets a scan skip the other runs' files."""
     return F.col("run_id").between(*batch.agg(F.min("run_id"), F.max("run_id")).first())
 
 
@@ -79,6 +79,8 @@ def replay(job: StreamJob, rows: DataFrame, order: str, batches: int = REPLAY_BA
         for name in (f"delivery={number}" for number in range(batches)):
             if files.exists(spark, f"{waiting}/{name}"):
                 files.publish(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-                stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+                stream = spark.readStream.schema(rows.schema).parquet(
+                    inbox, recursiveFileLookup=True
+                )
                 catch_up(job.writer(stream), f"{folder}/progress")
     return job.read()

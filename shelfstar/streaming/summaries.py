@@ -99,7 +99,15 @@ class LatestOffers(_Summary):
     """Each offer as it was last scraped, whatever order its records arrive in."""
 
     name = "latest_offers"
-    reads = ("book_url", "seq", "scraped_at", "title", "price", "availability", "available_quantity")
+    reads = (
+        "book_url",
+        "seq",
+        "scraped_at",
+        "title",
+        "price",
+        "availability",
+        "available_quantity",
+    )
     keys = ("book_url",)
     schema = schema_of(
         book_url=TEXT,

@@ -24,6 +24,25 @@ MONEY += [None, Decimal("99999999.99")]
 COUNTS = [3, None, 0, 1, 7, -2, 2**31 - 1]
 LOADS = [at(days=days) for days in (31, -28, 0, 3, 10, 30, 45, 61, 64)] + [at(microseconds=1)]
 DETAIL_IDS = [2**40 + 7 * step for step in range(40)]
+HREFS = ["{}/index.html", "./x/../{}/index.html", "{}/index.html#a", ""]
+CARD_FLAWS = [
+    *[{}] * 3,
+    {"link": "<h3></h3><a>x</a>"},
+    {"price": ""},
+    {"rating": ""},
+    {"image": ""},
+    {"availability": '<p class="availability instock">x</p>'},
+    {"image": "<IMG>"},
+    {"rating": "<p class='star-rating\tstar-rating'></p>"},
+    {"link": "<h3><a>x</a></h3>"},
+]
+DETAIL_FLAWS = [
+    {},
+    {"crumbs": ""},
+    {"crumbs": '<ul class="breadcrumb"><li>a<li>b</ul>'},
+    {"description": '<b><div id="product_description"></div></b><p>no</p>'},
+    {"attributes": ""},
+]
 
 
 class _Dice(Random):
@@ -31,7 +50,9 @@ class _Dice(Random):
         return pool[0] if self.random() < 1 / 3 else self.choice(pool)
 
     def rows(self, key: str, ids, **pools: list) -> list[dict]:
-        return [{key: each} | {name: self.pick(pool) for name, pool in pools.items()} for each in ids]
+        return [
+            {key: each} | {name: self.pick(pool) for name, pool in pools.items()} for each in ids
+        ]
 
     def ids(self, count: int) -> list[int]:
         return self.sample([*range(-20, 400), *range(2**41, 2**41 + 10**6, 2500)], count)
@@ -63,7 +84,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             **described,
             **stocked,
         ),
-        "books_details": dice.rows("id", DETAIL_IDS, title=TITLES, no_of_reviews=COUNTS, **described),
+        "books_details": dice.rows(
+            "id", DETAIL_IDS, title=TITLES, no_of_reviews=COUNTS, **described
+        ),
         "books_fact": dice.rows(
             "id",
             dice.ids(400),
@@ -114,31 +137,41 @@ def _records(dice: _Dice, described: dict) -> list[dict]:
 
 def _fetches(dice: _Dice) -> list[dict]:
     def some_card() -> str:
-        item = dice.pick(list("abcdefgh"))
-        href = dice.pick([f"{item}/index.html", f"./x/../{item}/index.html", f"{item}/index.html#a", ""])
-        flaws = [{}, {}, {}, {"link": "<h3></h3><a>x</a>"}, {"price": ""}, {"rating": ""}, {"image": ""}]
-        flaws += [{"availability": '<p class="availability instock">x</p>'}, {"image": "<IMG>"}]
-        flaws += [{"rating": "<p class='star-rating\tstar-rating'></p>"}, {"link": "<h3><a>x</a></h3>"}]
-        return card(href, **dice.pick(flaws))
+        href = dice.pick(HREFS).format(dice.pick(list("abcdefgh")))
+        return card(href, **dice.pick(CARD_FLAWS))
 
     def some_listing() -> str:
         cards = [some_card() for _ in range(dice.pick([8, 8, 8, 3, 3, 5, 0]))]
         return f"<!--{card('a')}-->" + listing(*cards, last=dice.random() < 0.15)
 
     def some_detail() -> str | None:
-        odd_cells = [("UPC", "first"), ("upc", ""), (" UPC ", "last"), ("", "")]
-        odd_cells += [("Availability", dice.pick(["(007)", "none", "9999999999 left"]))]
-        odd_cells += [("Number of reviews", dice.pick(["+4", "3.0", "-2", "2147483648"]))]
-        flaws = [{}, {"crumbs": ""}, {"crumbs": '<ul class="breadcrumb"><li>a<li>b</ul>'}]
-        flaws += [{"description": '<b><div id="product_description"></div></b><p>no</p>'}]
-        flaws += [{"attributes": ""}, {"attributes": attribute_table(*odd_cells)}]
-        flaws += [{"attributes": attribute_table(*odd_cells, more="<tr><th>Tax</th></tr>")}]
-        see_also = f'<a href="../{dice.choice("abcdefg")}/index.html#top">see</a><a href="">here</a>'
-        return None if dice.random() < 0.05 else detail(dice.pick(["u", "v"]), **dice.pick(flaws)) + see_also
+        odd_cells = [
+            *(("UPC", "first"), ("upc", ""), (" UPC ", "last"), ("", "")),
+            ("Availability", dice.pick(["(007)", "none", "9999999999 left"])),
+            ("Number of reviews", dice.pick(["+4", "3.0", "-2", "2147483648"])),
+        ]
+        flaws = [
+            *DETAIL_FLAWS,
+            {"attributes": attribute_table(*odd_cells)},
+            {"attributes": attribute_table(*odd_cells, more="<tr><th>Tax</th></tr>")},
+        ]
+        links = f'<a href="../{dice.choice("abcdefg")}/index.html#top">see</a><a href="">here</a>'
+        if dice.random() < 0.05:
+            return None
+        return detail(dice.pick(["u", "v"]), **dice.pick(flaws)) + links
 
     pages = [(url, some_detail) for url in URLS]
-    pages += [(f"{shop}catalogue/page-{n}.html", some_listing) for shop in SHOPS for n in (1, 2, 3, 5, "04")]
-    requests = [(run, *page) for run in (1, 2, 7) for page in pages for _ in range(dice.pick([1, 1, 2, 3, 0]))]
+    pages += [
+        (f"{shop}catalogue/page-{n}.html", some_listing)
+        for shop in SHOPS
+        for n in (1, 2, 3, 5, "04")
+    ]
+    requests = [
+        (run, *page)
+        for run in (1, 2, 7)
+        for page in pages
+        for _ in range(dice.pick([1, 1, 2, 3, 0]))
+    ]
     rows = [
         {
             "fetch_id": fetch_id,
@@ -150,12 +183,24 @@ def _fetches(dice: _Dice) -> list[dict]:
         }
         for fetch_id, (run, url, body) in zip(dice.ids(len(requests)), requests, strict=True)
     ]
-    never_up = rows[0] | {"fetch_id": 10**6, "url": "http://down.example/catalogue/page-1.html", "status": 503}
+    never_up = rows[0] | {
+        "fetch_id": 10**6,
+        "url": "http://down.example/catalogue/page-1.html",
+        "status": 503,
+    }
     return [*rows, never_up, *dice.sample(rows, 20)]
 
 
 def _other_pages() -> list[dict]:
     menu = '<nav><li><a href="../a">1</a><li><a>2</a><li><a href="">3</a><a href="../a"></a></nav>'
-    bodies = [None, "", menu, "<h1>A</h1><div><p>no</p></div><p>yes<p>on", "<div class='x ad'>&lt;<h1"]
+    bodies = [
+        None,
+        "",
+        menu,
+        "<h1>A</h1><div><p>no</p></div><p>yes<p>on",
+        "<div class='x ad'>&lt;<h1",
+    ]
     pages = [(url, html) for url in ("http://n.example/x/y?q", None) for html in bodies]
-    return [{"page_id": number, "url": url, "html": html} for number, (url, html) in enumerate(pages)]
+    return [
+        {"page_id": number, "url": url, "html": html} for number, (url, html) in enumerate(pages)
+    ]

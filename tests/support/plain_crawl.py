@@ -1,4 +1,4 @@
-"""The crawl jobs restated as plain loops over a list of responses, to check the Spark jobs against."""
+"""The crawl jobs restated as plain loops over responses, to check the Spark jobs against."""
 
 import re
 from collections import Counter, defaultdict
@@ -33,7 +33,9 @@ def _read_card(article: Element, url: str) -> dict:
         "availability": article.first("p", lambda p: p.classes == ["instock", "availability"]),
         "image": article.first("img"),
     }
-    link, image, rating = (getattr(parts[name], "attributes", {}) for name in ("link", "image", "rating"))
+    link, image, rating = (
+        getattr(parts[name], "attributes", {}) for name in ("link", "image", "rating")
+    )
     words = [word for word in rating.get("class", "").split() if word != "star-rating"]
     return {
         "title": link.get("title"),
@@ -54,7 +56,8 @@ def _read_detail(page: Element) -> dict:
     items = crumbs.all("li") if crumbs else []
     marker = page.first("div", lambda div: div.attributes.get("id") == "product_description")
     table = page.first("table", lambda each: each.classes == ["table", "table-striped"])
-    cells = [(text_of(row.first("th")), text_of(row.first("td"))) for row in table.all("tr")] if table else []
+    rows = table.all("tr") if table else []
+    cells = [(text_of(row.first("th")), text_of(row.first("td"))) for row in rows]
     attributes = dict(pair for pair in cells if None not in pair)
     fields = {name: attributes.get(header) for name, header in HEADERS.items()}
     fields |= {
@@ -64,7 +67,11 @@ def _read_detail(page: Element) -> dict:
         "no_of_reviews": _int32(re.fullmatch("[+-]?[0-9]+", fields["no_of_reviews"] or "")) or 0,
     }
     bad_row = "bad_table_row" if any(None in pair for pair in cells) else None
-    return {"fields": fields, "attributes": attributes, "defect": bad_row if crumbs else "no_breadcrumb"}
+    return {
+        "fields": fields,
+        "attributes": attributes,
+        "defect": bad_row if crumbs else "no_breadcrumb",
+    }
 
 
 class PlainCrawl:
@@ -73,10 +80,15 @@ class PlainCrawl:
     def __init__(self, fetches: list[dict]):
         fetches = sorted(fetches, key=lambda row: row["fetch_id"])
         self.statuses = {(row["run_id"], row["url"]): row["status"] for row in fetches}
-        self.html = {(r["run_id"], r["url"]): r["html"] or "" for r in fetches if r["status"] == 200}
+        self.failed = {(row["run_id"], row["url"]) for row in fetches if row["status"] != 200}
+        self.html = {
+            (r["run_id"], r["url"]): r["html"] or "" for r in fetches if r["status"] == 200
+        }
         self.pages = {key: parse(html) for key, html in sorted(self.html.items())}
         self.details = {
-            key: _read_detail(page) for key, page in self.pages.items() if not _LISTING.fullmatch(key[1])
+            key: _read_detail(page)
+            for key, page in self.pages.items()
+            if not _LISTING.fullmatch(key[1])
         }
 
     def cards(self) -> list[dict]:
@@ -97,7 +109,10 @@ class PlainCrawl:
             if place := _LISTING.fullmatch(url):
                 stored[run, place[1]] += (run, url) in self.pages
         rows = [{"run_id": run, "shop": shop} | self._walk(run, shop) for run, shop in stored]
-        return [row | {"pages_beyond": stored[row["run_id"], row["shop"]] - row["pages_walked"]} for row in rows]
+        return [
+            row | {"pages_beyond": stored[row["run_id"], row["shop"]] - row["pages_walked"]}
+            for row in rows
+        ]
 
     def _walk(self, run: int, shop: str) -> dict:
         cards = 0
@@ -105,7 +120,11 @@ class PlainCrawl:
             page = self.pages.get((run, f"{shop}catalogue/page-{number}.html"))
             articles = page and page.all("article", with_class("product_pod"))
             if not articles:
-                return {"stop_reason": "empty" if page else "failed", "pages_walked": number - 1, "cards": cards}
+                return {
+                    "stop_reason": "empty" if page else "failed",
+                    "pages_walked": number - 1,
+                    "cards": cards,
+                }
             cards += len(articles)
             if not page.first("li", with_class("next")):
                 return {"stop_reason": "last", "pages_walked": number, "cards": cards}
@@ -143,7 +162,8 @@ class PlainCrawl:
 
     def detail_pages(self) -> list[dict]:
         return [
-            {"run_id": run, "url": url} | page | page["fields"] for (run, url), page in self.details.items()
+            {"run_id": run, "url": url} | page | page["fields"]
+            for (run, url), page in self.details.items()
         ]
 
     def sound_detail_pages(self) -> list[dict]:
@@ -163,7 +183,10 @@ class PlainCrawl:
         ]
 
     def quantities(self) -> list[dict]:
-        return [page | {"printed": page["attributes"].get("Availability")} for page in self.detail_pages()]
+        return [
+            page | {"printed": page["attributes"].get("Availability")}
+            for page in self.detail_pages()
+        ]
 
     def review_counts(self) -> list[dict]:
         pages = self.detail_pages()
@@ -180,7 +203,9 @@ class PlainCrawl:
             elif page["defect"] or self.details[before]["defect"]:
                 change = "broken"
             else:
-                changed = sorted(dict(page["fields"].items() - self.details[before]["fields"].items()))
+                changed = sorted(
+                    dict(page["fields"].items() - self.details[before]["fields"].items())
+                )
                 change = "fields" if changed else "markup_only"
             verdict = {"previous_run_id": before[0], "change": change, "changed_fields": changed}
             rows.append({"run_id": run, "url": url} | verdict)
@@ -210,6 +235,25 @@ class PlainCrawl:
                 )
         return rows
 
+    def errors(self) -> list[dict]:
+        totals = defaultdict(Counter)
+        for key in self.statuses:
+            lost, is_listing = key not in self.pages, bool(_LISTING.fullmatch(key[1]))
+            cells = self.details[key]["attributes"] if key in self.details else {}
+            quantity = _int32(re.search("[0-9]+", cells.get("Availability", "0")))
+            reviews = _int32(re.fullmatch("[+-]?[0-9]+", cells.get("Number of reviews", "0")))
+            found = {
+                "urls": True,
+                "lost_listings": lost and is_listing,
+                "lost_detail_pages": lost and not is_listing,
+                "loaded_despite_failures": not lost and key in self.failed,
+                "unreadable_quantities": quantity is None,
+                "unreadable_review_counts": reviews is None,
+            }
+            for name, happened in found.items():
+                totals[key[0], key[1].split("catalogue/")[0]][name] += happened
+        return [{"run_id": run, "shop": shop, **counts} for (run, shop), counts in totals.items()]
+
     def click_depths(self) -> list[dict]:
         links = {}
         for (run, url), page in self.pages.items():

@@ -11,7 +11,9 @@ from tests.support.rows import at, record, write_tables
 def test_a_job_keeps_its_tables_and_saves_its_result(spark, tmp_path):
     data_dir = write_tables(tmp_path, book_records=[record(1)])
     options = ["--output-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/result"]
-    arguments = cli.parse_arguments(["load_staging", data_dir, "--load-time", "2024-05-01", *options])
+    arguments = cli.parse_arguments(
+        ["load_staging", data_dir, "--load-time", "2024-05-01", *options]
+    )
     cli.run_job(spark, arguments)
     saved = rows_of(spark.read.parquet(f"{tmp_path}/result"))
     assert [(row["id"], row["created_at"]) for row in saved] == [(1, at())]

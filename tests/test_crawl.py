@@ -34,6 +34,7 @@ RESTATED = {
     details.detail_attributes: PlainCrawl.attributes,
     monitoring.recrawl_changes: PlainCrawl.recrawl_changes,
     monitoring.markup_drift: PlainCrawl.drift,
+    monitoring.crawl_error_report: PlainCrawl.errors,
     links.page_click_depth: PlainCrawl.click_depths,
     stream_extract_records: PlainCrawl.unpaginated_records,
     steps.card_inventory: PlainCrawl.cards,

@@ -32,10 +32,14 @@ def test_distinct_estimates_per_load_and_overall(spark, data_dir):
 
 
 def test_sketches_stay_small_and_close_on_many_values(spark):
-    rows = spark.range(10**6).select("id", (F.col("id") % 3).alias("part"), F.lit(None).alias("none"))
+    rows = spark.range(10**6).select(
+        "id", (F.col("id") % 3).alias("part"), F.lit(None).alias("none")
+    )
     sketches = profiling.sketch_columns(rows, ["id", "none"], by=["part"])
     assert max(len(row.sketch) for row in sketches.collect()) < 17_000
-    estimates = {row.column_name: row.estimate for row in profiling.combine_sketches(sketches).collect()}
+    estimates = {
+        row.column_name: row.estimate for row in profiling.combine_sketches(sketches).collect()
+    }
     assert abs(estimates["id"] - 10**6) < 30_000
     assert estimates["none"] == 0
 
@@ -103,5 +107,7 @@ def test_titles_with_a_typing_slip_are_found_near_the_threshold(spark):
         title = "".join(dice.choices(ascii_lowercase, k=dice.randint(18, 24)))
         details.append({"id": number, "title": title, "upc": f"code{number}"})
         records.append(record(number, title=f"{title[:9]}?{title[10:]}".upper(), upc=None))
-    matches = match_titles(table(spark, "book_records", records), table(spark, "books_details", details))
+    matches = match_titles(
+        table(spark, "book_records", records), table(spark, "books_details", details)
+    )
     assert check_matches(matches.collect(), records, details) > 400

@@ -76,7 +76,10 @@ def test_links_resolve_as_the_standard_says(spark):
         (text.strip_mojibake, {"Â\xa0Â£5Â": "£5", "£5": "£5"}),
         (text.trigrams, {" AB\t\nc ": ["ab ", "b c"], "aaaa": ["aaa"], "ab": []}),
         (text.trigrams, {"\N{BLUE BOOK}abc": ["abc", "\N{BLUE BOOK}ab"], "\N{BLUE BOOK}a": []}),
-        (numbers.first_integer, {"In stock (22 of 3)": 22, "-4": 4, "none": None, "2147483648": None}),
+        (
+            numbers.first_integer,
+            {"In stock (22 of 3)": 22, "-4": 4, "none": None, "2147483648": None},
+        ),
         (numbers.int_or_default, {"+7": 7, "-7": -7, "3.0": 0, "7\n": 0, "2147483648": 0, None: 0}),
         (numbers.coerce_count, {" 7.9 ": 7, "-7.9": -7, "1e2": 100, "7d": 0, "3e9": 0, None: 0}),
         (numbers.parse_decimal, {".5": 0.5, "5.": 5.0, ".": None, "NaN": None, "1_0": None}),
@@ -112,7 +115,15 @@ def test_a_mean_does_not_depend_on_the_order_of_its_amounts(spark):
 
 
 def test_fingerprints_tell_nulls_and_moved_boundaries_apart(spark):
-    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a:1:b", ""), ("a", "b"), ("-1", None)]
+    pairs = [
+        ("a", None),
+        (None, "a"),
+        ("a", ""),
+        ("", "a"),
+        ("a:1:b", ""),
+        ("a", "b"),
+        ("-1", None),
+    ]
     digests = frame(spark, "x string, y string", pairs * 2).select(text.fingerprint("x", "y"))
     assert digests.distinct().count() == len(pairs)
 

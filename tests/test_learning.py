@@ -119,14 +119,17 @@ def segmented_points(spark, data_dir):
     offers = query(
         data_dir,
         """
-        SELECT book_url, [rating, ln(price), ln(1.0 + available_quantity), ln(1.0 + no_of_reviews)] AS point
+        SELECT book_url,
+               [rating, ln(price), ln(1.0 + available_quantity), ln(1.0 + no_of_reviews)] AS point
         FROM (FROM raw_books
-              QUALIFY row_number() OVER (PARTITION BY book_url ORDER BY created_at DESC, id DESC) = 1)
+              QUALIFY id = arg_max(id, (created_at, id)) OVER (PARTITION BY book_url))
         WHERE price > 0 AND rating IS NOT NULL AND available_quantity >= 0 AND no_of_reviews >= 0
         ORDER BY book_url
         """,
     )
-    urls, segments, distances = zip(*sorted(learn_offer_segments(spark, data_dir).collect()), strict=True)
+    urls, segments, distances = zip(
+        *sorted(learn_offer_segments(spark, data_dir).collect()), strict=True
+    )
     assert list(urls) == [offer["book_url"] for offer in offers]
     points, segments = np.array([offer["point"] for offer in offers]), np.array(segments)
     points = (points - points.mean(0)) / points.std(0)

@@ -7,21 +7,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfstar.operators.markup import (
-    Attribute,
-    Every,
-    Fields,
-    First,
-    NextSibling,
-    Present,
+    PRESENT,
+    TEXT,
     Tag,
-    Text,
+    attribute,
+    every,
+    fields,
+    first,
+    next_sibling,
     read_markup,
 )
 from tests.support.compare import rows_of
 from tests.support.plain_html import parse, text_of, with_class
 from tests.support.rows import frame
 
-PARAGRAPHS = Every(Tag("p"))
+PARAGRAPHS = every(Tag("p"))
 PIECES = [
     *("<p>", "<P CLASS=x>", '<p class="y x" title="a>b">', "<p class='X'>", "<div>", "<b>", "<br>"),
     *("</p>", "</P >", "</div>", "</b>", "</br>", "</none>", "<img src=a/>", "<!doctype html>"),
@@ -47,14 +47,14 @@ def pick(spark, rule, *pages):
         ("<p>a<script>never closed <p>b", PARAGRAPHS, ["a"]),
         ("<p>a<b class", PARAGRAPHS, ["a<b class"]),
         ("<p/>a", PARAGRAPHS, ["a"]),
-        ("<p class='b a'>1</p><p class=' a\tb '>2</p>", First(Tag("p", "a b")), "2"),
-        ("<p class='next-day'>1</p><p class='x next'>2</p>", First(Tag("p", "next")), "2"),
-        ("<a href>", First(Tag("a"), Attribute("href")), ""),
-        ("<a data-href=1>", First(Tag("a"), Attribute("href")), None),
-        ("<A HREF = ' a&amp;b '>", First(Tag("a"), Attribute("href")), " a&b "),
-        ("<h1><p>1</p></h1><b><p>2</p></b><p>3</p>", First(Tag("h1"), NextSibling(Tag("p"))), "3"),
-        ("<b><h1></h1></b><p>1</p>", First(Tag("h1"), NextSibling(Tag("p"))), None),
-        ("", First(Tag("p"), Present()), None),
+        ("<p class='b a'>1</p><p class=' a\tb '>2</p>", first(Tag("p", "a b")), "2"),
+        ("<p class='next-day'>1</p><p class='x next'>2</p>", first(Tag("p", "next")), "2"),
+        ("<a href>", first(Tag("a"), attribute("href")), ""),
+        ("<a data-href=1>", first(Tag("a"), attribute("href")), None),
+        ("<A HREF = ' a&amp;b '>", first(Tag("a"), attribute("href")), " a&b "),
+        ("<h1><p>1</p></h1><b><p>2</p></b><p>3</p>", first(Tag("h1"), next_sibling(Tag("p"))), "3"),
+        ("<b><h1></h1></b><p>1</p>", first(Tag("h1"), next_sibling(Tag("p"))), None),
+        ("", first(Tag("p"), PRESENT), None),
         (None, PARAGRAPHS, None),
     ],
 )
@@ -65,7 +65,7 @@ def test_reading_rules(spark, html, rule, expected):
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=30))
 def test_tag_soup_is_read_as_a_naive_tree_reads_it(spark, pages):
-    found = Fields(text=Text(), title=Attribute("title"), after=NextSibling(Tag("p")))
+    found = fields(text=TEXT, title=attribute("title"), after=next_sibling(Tag("p")))
     expected = [
         [
             {
@@ -77,12 +77,12 @@ def test_tag_soup_is_read_as_a_naive_tree_reads_it(spark, pages):
         ]
         for html in pages
     ]
-    assert pick(spark, Every(Tag("p", "x"), found), *pages) == expected
+    assert pick(spark, every(Tag("p", "x"), found), *pages) == expected
 
 
 def test_hostile_pages_neither_fail_nor_stall(spark):
     units = ["<a ", '<a b="', "<b>", "<b></i>", "<!--", "<script>", "<", "</", "<!"]
     pages = [f"<p>ok</p>{unit * 200_000}" for unit in units] + [f"<p>&#{'9' * 5000};</p>"]
     started = time.monotonic()
-    assert pick(spark, First(Tag("p")), *pages)[:-1] == ["ok"] * len(units)
+    assert pick(spark, first(Tag("p")), *pages)[:-1] == ["ok"] * len(units)
     assert time.monotonic() - started < 30

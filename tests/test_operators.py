@@ -1,4 +1,4 @@
-"""The general operators give the results of the naive method, and spread hot keys while doing so."""
+"""The general operators give the naive method's results, and spread hot keys while doing so."""
 
 from random import Random
 
@@ -142,7 +142,12 @@ def test_every_offending_row_is_counted(spark):
     things = frame(spark, "id int, name string", rows)
     audit = constraints.audit_constraints({"things": things}, {"things": rules})
     counts = {row.rule: (row.violations, row.rows_checked) for row in audit.collect()}
-    assert counts == {"primary_key": (4, 7), "unique": (3, 7), "not_null": (2, 7), "max_length": (1, 7)}
+    assert counts == {
+        "primary_key": (4, 7),
+        "unique": (3, 7),
+        "not_null": (2, 7),
+        "max_length": (1, 7),
+    }
     with pytest.raises(constraints.ConstraintViolation, match="primary_key"):
         constraints.require_constraints(things, "things", rules)
 

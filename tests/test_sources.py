@@ -54,7 +54,9 @@ def test_a_change_that_fails_or_is_refused_leaves_no_trace(spark, numbers, chang
 
 
 def test_a_keyed_table_keeps_its_rows_through_compaction(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), schema_of(id=LONG, name=TEXT), ["id"], compact_after=2)
+    stored = KeyedTable(
+        spark, str(tmp_path), schema_of(id=LONG, name=TEXT), ["id"], compact_after=2
+    )
     changes = [{1: "a", 2: "b"}, {1: "c", 3: "d"}, {2: None}, {4: "e", 3: None}, {2: "f"}]
     expected = {}
     for revision, change in enumerate(changes):
@@ -82,6 +84,8 @@ def test_a_cluster_must_name_its_shared_folder_and_its_database():
     cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "/mounted/everywhere"
+    assert scratch.new_folder(cluster, "step").startswith("/mounted/everywhere/")
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.in_process(cluster)
 
@@ -179,7 +183,24 @@ def test_database_reads_are_balanced_although_keys_have_gaps(spark):
     database.append(frame(spark, "id bigint", [(key,) for key in keys[70:]]), "things")
     stored = database.read("things", key="id")
     assert ids(stored) == keys
-    assert [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()] == [50] * 4
+    tasks = stored.groupBy(F.spark_partition_id()).count().collect()
+    assert [size for _, size in tasks] == [50] * 4
+
+
+def test_rows_that_a_retried_task_sends_twice_are_stored_once(spark):
+    class RetriesOnce(Database):
+        retried = False
+
+        def _send(self, rows, table):
+            super()._send(rows, table)
+            if not self.retried and not rows.isEmpty():
+                self.retried = True
+                super()._send(rows.where("id < 3"), table)
+
+    database = RetriesOnce.in_process(spark)
+    database.append(spark.range(10), "things")
+    assert database.retried
+    assert ids(database.read("things", key="id")) == list(range(10))
 
 
 def test_connection_settings_come_from_the_session_and_are_not_shown(spark):

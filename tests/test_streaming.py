@@ -66,7 +66,9 @@ def shuffled(data_dir, name):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_order_of_arrival_does_not_matter(spark, awkward_dir, tmp_path, job, name, statement, open_columns):
+def test_order_of_arrival_does_not_matter(
+    spark, awkward_dir, tmp_path, job, name, statement, open_columns
+):
     result = Feed(spark, tmp_path, name, job).deliver_in_thirds(shuffled(awkward_dir, name))
     expected = [
         {column: value for column, value in row.items() if column not in open_columns}
@@ -76,7 +78,9 @@ def test_order_of_arrival_does_not_matter(spark, awkward_dir, tmp_path, job, nam
 
 
 def test_each_titled_record_is_staged_or_quarantined_once(spark, awkward_dir, tmp_path):
-    job = loads.CleanedRecords(spark, f"{tmp_path}/output", read_table(spark, awkward_dir, "raw_books"))
+    job = loads.CleanedRecords(
+        spark, f"{tmp_path}/output", read_table(spark, awkward_dir, "raw_books")
+    )
     records = shuffled(awkward_dir, "book_records")
     result = Feed(spark, tmp_path, "book_records", lambda *_: job).deliver_in_thirds(records)
     assert_same_rows(result, query(awkward_dir, sql.STREAM_CLEAN_TO_STAGING))
@@ -86,7 +90,8 @@ def test_each_titled_record_is_staged_or_quarantined_once(spark, awkward_dir, tm
 
 def test_a_repeated_batch_raises_no_alert_twice(spark, awkward_dir, tmp_path):
     records = sorted(read_rows(awkward_dir, "book_records"), key=lambda row: row["seq"])
-    result = Feed(spark, tmp_path, "book_records", alerts.PriceDropAlerts).deliver_in_thirds(records)
+    feed = Feed(spark, tmp_path, "book_records", alerts.PriceDropAlerts)
+    result = feed.deliver_in_thirds(records)
     assert_same_rows(result, query(awkward_dir, sql.STREAM_PRICE_DROP_ALERTS))
 
 
@@ -103,8 +108,8 @@ def test_newer_responses_update_and_withdraw_records(spark, tmp_path):
     def codes_after(*fetches):
         return [row.upc for row in feed.deliver(list(fetches)).collect()]
 
-    two_cards = listing(card("a"), card("a"))
-    assert codes_after(fetch(5, "a", detail("old")), fetch(6, "page-1.html", two_cards)) == ["old"] * 2
+    two_cards = fetch(6, "page-1.html", listing(card("a"), card("a")))
+    assert codes_after(fetch(5, "a", detail("old")), two_cards) == ["old"] * 2
     assert codes_after(fetch(7, "a", None, status=500)) == ["old"] * 2
     assert codes_after(fetch(8, "a", detail("new")), fetch(1, "page-1.html", "")) == ["new"] * 2
     assert codes_after(fetch(9, "page-1.html", listing(card("a")))) == ["new"]
