@@ -27,6 +27,8 @@ _OPTIONS = {
     "output_dir": {"help": "where to keep the job's tables; without it they are discarded"},
     "load_time": {"type": _instant, "help": "ISO time that identifies and stamps the load"},
     "moments": {"type": _instant, "nargs": "+", "help": "ISO times to look back to"},
+    "base_url": {"help": "address of the site that the folder is a plain copy of"},
+    "run_id": {"type": int, "help": "crawl run to file the imported rows under"},
     "sql_file": {"help": "file of SQL statements separated by semicolons"},
     "table": {"help": "name of the database table"},
 }
@@ -53,7 +55,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder holding the input tables as NAME.parquet")
+        command.add_argument("data_dir", help="folder holding the input tables or files")
         command.add_argument(
             "--save", help="new folder to write the result to, instead of showing it"
         )

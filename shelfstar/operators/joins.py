@@ -10,16 +10,24 @@ from shelfstar.sources import files
 from shelfstar.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.shelfstar.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _PROBE_FRACTION = 0.02
 _TILE = ("_down", "_across")
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the files behind ``table`` are within the session's broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return files.reads_at_most(table, int(limit))
+def _size_in_memory(table: DataFrame, limit: int) -> int | None:
+    """Roughly the bytes that ``table`` takes, or None if its files are too large to ask.
+
+    Compression can hide a great deal, so the rows are measured unless the files are so tiny that
+    they would stay within ``limit`` at a thousand times their size.
+    """
+    if files.reads_at_most(table, limit // 1000):
+        return limit
+    if not files.reads_at_most(table, limit // 4):
+        return None
+    row_size = F.octet_length(F.struct("*").cast("string")) + 16 * len(table.columns)
+    return table.agg(F.sum(row_size)).first()[0] or 0
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -54,20 +62,25 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    The table is broadcast if its files are small, so materialize a small summary of large data
-    first. Otherwise both sides are shuffled: the rows of each hot key are dealt out over all tasks
-    by ``spread_by``, columns that tell rows of one key apart, and its table row is sent to each.
+    The table is broadcast if it comes from small files and is within the session's broadcast
+    limit, so materialize a small summary of large data first. Otherwise both sides are shuffled:
+    the rows of each hot key are dealt out over all tasks by ``spread_by``, columns that tell rows
+    of one key apart, and its table row is sent to each.
     """
     _require_same_types(rows, table, keys)
     keys = list(keys)
-    if is_small(table):
-        table = F.broadcast(table)
-    elif hot := hot_key_hashes(rows, keys):
-        tasks = shuffle_partitions(rows.sparkSession)
-        pieces = F.when(F.xxhash64(*keys).isin(hot), 4 * tasks).otherwise(1)
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    size = _size_in_memory(table, limit)
+    fits = size is not None and size <= limit
+    if not fits and (hot := hot_key_hashes(rows, keys)):
+        pieces = F.when(F.xxhash64(*keys).isin(hot), 4 * shuffle_partitions(spark)).otherwise(1)
         rows = rows.withColumn("_piece", _one_piece(spread_by, pieces))
         table = table.withColumn("_piece", _every_piece(pieces))
         keys.append("_piece")
+    if size is not None:
+        # Left to itself, Spark would go by the size of the files.
+        table = table.hint("broadcast" if fits else "merge")
     if nulls_equal:
         return join_nulls_equal(rows, table, keys, how).drop("_piece")
     return rows.join(table, keys, how).drop("_piece")

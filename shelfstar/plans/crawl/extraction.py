@@ -13,14 +13,7 @@ from shelfstar.operators.joins import join_lookup
 from shelfstar.operators.ordering import number_by_blocks
 from shelfstar.plans.crawl import template
 from shelfstar.plans.crawl.details import DETAIL_FIELDS, detail_pages
-from shelfstar.plans.crawl.listings import (
-    CARD_FIELDS,
-    CARD_KEY,
-    LISTING_KEY,
-    cards_of,
-    listing_pages,
-    mark_walked,
-)
+from shelfstar.plans.crawl.listings import CARD_FIELDS, CARD_KEY, LISTING_KEY, cards_of, mark_walked
 from shelfstar.plans.crawl.pages import parse_responses
 from shelfstar.schemas import RECORD_FIELDS
 from shelfstar.session import run_together
@@ -67,8 +60,8 @@ def parse_crawl(fetches: DataFrame) -> DataFrame:
 def card_outcomes(fetches: DataFrame) -> DataFrame:
     """:func:`pair_cards` for the cards of all walked listings."""
     parsed = parse_crawl(fetches)
-    walked = mark_walked(listing_pages(parsed)).where("walked")
-    return pair_cards(cards_of(walked), detail_pages(parsed))
+    cards = materialize(cards_of(mark_walked(parsed).where("walked")))
+    return pair_cards(cards, detail_pages(parsed))
 
 
 def rejected_cards(outcomes: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ from shelfstar.functions.text import first_label, first_other_token
 from shelfstar.functions.urls import resolve_url
 from shelfstar.operators.joins import join_lookup
 from shelfstar.plans.crawl import template
-from shelfstar.plans.crawl.pages import is_listing, listing_place, newest_pages, parse_responses
+from shelfstar.plans.crawl.pages import (
+    PAGE_KEY,
+    is_listing,
+    listing_place,
+    newest_pages,
+    parse_responses,
+)
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize
 
@@ -54,21 +60,19 @@ def cards_of(listings: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def pagination_stops(listings: DataFrame) -> DataFrame:
+def pagination_stops(outlines: DataFrame) -> DataFrame:
     """Per catalogue: the ``pages_walked`` going from page 1 onwards, and the ``stop_reason``.
 
+    ``outlines`` has a row per listing with its number of ``cards`` and whether it ``has_next``.
     Each page is paired with the number after it, which shows the gaps. The walk then ends at the
     lowest number that gives a reason to stop, so no catalogue has to be sorted in one task.
     """
     page_no = F.col("page_no")
     own = F.col("number") == page_no
     numbers = (
-        listings.withColumn("number", F.explode(F.array(F.lit(1), page_no, page_no + 1)))
+        outlines.withColumn("number", F.explode(F.array(F.lit(1), page_no, page_no + 1)))
         .groupBy(*CATALOGUE_KEY, "number")
-        .agg(
-            F.max(F.when(own, F.size("listing.cards"))).alias("cards"),
-            F.max(F.when(own, F.col("listing.has_next"))).alias("has_next"),
-        )
+        .agg(*(F.max(F.when(own, F.col(name))).alias(name) for name in ("cards", "has_next")))
     )
     reason = first_label(
         {"failed": F.isnull("cards"), "empty": F.col("cards") == 0, "last": F.isnull("has_next")}
@@ -84,11 +88,12 @@ def pagination_stops(listings: DataFrame) -> DataFrame:
     )
 
 
-def mark_walked(listings: DataFrame) -> DataFrame:
-    """Add to each listing whether it is ``walked``, and its catalogue's ``stop_reason``."""
-    stored = materialize(listings)
-    stops = materialize(pagination_stops(stored))
-    marked = join_lookup(stored, stops, CATALOGUE_KEY, spread_by=["page_no"])
+def mark_walked(parsed: DataFrame) -> DataFrame:
+    """The :func:`listing_pages` of stored responses, with ``walked`` and the ``stop_reason``."""
+    cards = F.size("listing.cards").alias("cards")
+    outlines = listing_pages(parsed.select(*PAGE_KEY, "fetch_id", cards, "listing.has_next"))
+    stops = materialize(pagination_stops(outlines))
+    marked = join_lookup(listing_pages(parsed), stops, CATALOGUE_KEY, spread_by=["page_no"])
     return marked.withColumn("walked", F.col("page_no") <= F.col("pages_walked"))
 
 
@@ -101,8 +106,7 @@ def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each catalogue's pagination carries, why it stops and what lies beyond."""
     fetches = read_table(spark, data_dir, "crawl_pages")
-    outlines = parse_responses(fetches, listing=template.LISTING_OUTLINE)
-    listings = mark_walked(listing_pages(outlines))
+    listings = mark_walked(materialize(parse_responses(fetches, listing=template.LISTING_OUTLINE)))
     # These rows count for nothing, but keep a catalogue in the report if all its requests failed.
     attempted = fetches.where(is_listing()).select("run_id", listing_place()["shop"].alias("shop"))
     walked = F.col("walked")

@@ -21,6 +21,7 @@ from shelfstar.plans.crawl.listings import (
 from shelfstar.plans.crawl.pages import PAGE_KEY, listing_place, parse_responses, succeeded
 from shelfstar.schemas import RECORD_FIELDS
 from shelfstar.sources.inputs import read_table
+from shelfstar.sources.scratch import materialize
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def card_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def walked_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the listing pages that following each catalogue's pagination reaches."""
     parsed = parse_responses(_fetches(spark, data_dir), listing=template.LISTING_OUTLINE)
-    return mark_walked(listing_pages(parsed)).where("walked").select(*PAGE_KEY, "shop", "page_no")
+    return mark_walked(materialize(parsed)).where("walked").select(*PAGE_KEY, "shop", "page_no")
 
 
 def page_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from shelfstar.plans.crawl.extraction import extract
 from shelfstar.plans.staging.load import Staging, StagingReport
 from shelfstar.plans.warehouse.load import fact_listing, merge_load, merged_listing, plain_load
 from shelfstar.plans.warehouse.star import Warehouse
+from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import new_folder, scratch_scope
 
@@ -49,17 +51,14 @@ def run_catalogue(
     extraction = extract(fetches, output_dir, strict)
     with scratch_scope(spark):
         cleaned = clean(extraction.records, keep_uncategorised=keep_uncategorised)
-        report = RunReport(
-            extraction.extracted,
-            extraction.rejected,
-            report_cleaning(cleaned),
-            staging.load_cleaned(cleaned, load_time),
-        )
+        stage = partial(staging.load_cleaned, cleaned, load_time)
+        cleaning, staged = run_together(spark, [partial(report_cleaning, cleaned), stage])
     warehouse = Warehouse(spark, output_dir)
     if incremental:
         merge_load(warehouse, staging.read_load(load_time), load_time)
     else:
         plain_load(warehouse, staging.table.read(), load_time)
+    report = RunReport(extraction.extracted, extraction.rejected, cleaning, staged)
     log.info("%s", report)
     return report
 

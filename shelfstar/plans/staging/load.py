@@ -123,6 +123,6 @@ def load_staging(
 ) -> DataFrame:
     """Append the cleaned raw records, as one load, to a copy of the staging table."""
     staging = Staging(spark, output_dir or new_folder(spark, "staging"))
-    staging.table.append(read_table(spark, data_dir, "raw_books"), batch="imported")
+    staging.table.seed(read_table(spark, data_dir, "raw_books"))
     staging.load_raw(read_table(spark, data_dir, "book_records"), load_time)
     return staging.table.read()

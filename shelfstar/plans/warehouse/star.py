@@ -87,11 +87,8 @@ class Warehouse:
         }
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Take over the rows of existing star tables as they are, once."""
-        copies = []
-        for name, rows in tables.items():
-            table = self.tables[name]
-            copies.append(partial(table.append, rows.to(table.schema), batch="imported"))
+        """Start those tables that are still new as copies of the given ones."""
+        copies = [partial(self.tables[name].seed, rows) for name, rows in tables.items()]
         run_together(self.spark, copies)
 
     def read(self, name: str) -> DataFrame:

@@ -11,8 +11,7 @@ index has to be joined, the pages go from file to table without a shuffle.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.session import shuffle_partitions
-from shelfstar.sources.tables import save_table
+from shelfstar.sources import files
 
 _PAGE_PATH = r"/run-(-?\d+)/(-?\d+)-(-?\d+)-(-?\d+)-(.*)\.html\z"
 _LONGEST_URL_PIECE = 180
@@ -29,31 +28,41 @@ def page_file_name() -> Column:
 
 
 def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One response per ``.html`` file, with its ``path``; ``url`` is null for a misnamed file.
-
-    Bytes that are not UTF-8 become replacement characters. Spark does not list empty files.
-    """
-    saved = spark.read.format("binaryFile").load(
-        folder, recursiveFileLookup=True, pathGlobFilter="*.html"
-    )
+    """One response per ``.html`` file, with its ``path``; ``url`` is null for a misnamed file."""
     run, fetch, status, micros, url = (
         F.regexp_extract("path", _PAGE_PATH, group) for group in range(1, 6)
     )
-    return saved.select(
+    return _html_files(spark, folder).select(
         fetch.try_cast("bigint").alias("fetch_id"),
         run.try_cast("bigint").alias("run_id"),
         F.when(run != "", F.try_url_decode(F.replace(url, F.lit("/")))).alias("url"),
         status.try_cast("int").alias("status"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
+        "html",
         F.timestamp_micros(micros.try_cast("bigint")).alias("fetched_at"),
         "path",
     )
 
 
-def import_page_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Gather saved pages into the table ``crawl_pages`` and return it; list ``misnamed_files``."""
-    # Spark gives a task only some thirty small files, which would make the table's files tiny too.
-    responses = scan_page_files(spark, folder).coalesce(shuffle_partitions(spark))
-    named = F.isnotnull("url")
-    save_table(responses.where(~named).select("path"), f"{output_dir}/misnamed_files")
-    return save_table(responses.where(named).drop("path"), f"{output_dir}/crawl_pages")
+def scan_site_mirror(spark: SparkSession, folder: str, base_url: str, run_id: int) -> DataFrame:
+    """Like :func:`scan_page_files` for a plain copy of a site, whose paths continue ``base_url``.
+
+    Each file counts as one successful response, made when the file was last changed.
+    """
+    below_folder = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 1))
+    url = F.concat(F.lit(base_url.rstrip("/")), below_folder)
+    return _html_files(spark, folder).select(
+        F.xxhash64(F.lit(run_id), url).alias("fetch_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        url.alias("url"),
+        F.lit(200).alias("status"),
+        "html",
+        F.col("modificationTime").alias("fetched_at"),
+        "path",
+    )
+
+
+def _html_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that are not UTF-8 become replacement characters. Spark does not list empty files."""
+    reader = spark.read.format("binaryFile")
+    saved = reader.load(files.literal(folder), recursiveFileLookup=True, pathGlobFilter="*.html")
+    return saved.withColumn("html", F.make_valid_utf8(F.col("content").cast("string")))

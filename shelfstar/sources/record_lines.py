@@ -12,15 +12,18 @@ from pyspark.sql import types as T
 from shelfstar.functions.numbers import coerce_count, int_or_default
 from shelfstar.functions.text import first_label
 from shelfstar.schemas import RAW_RECORD, RECORD_FIELDS, TEXT, schema_of
-from shelfstar.session import run_together
-from shelfstar.sources.scratch import materialize, scratch_scope
-from shelfstar.sources.tables import save_table
 
 _TEXT_FIELDS = [field.name for field in RAW_RECORD if field.dataType == TEXT]
 _SEALED_LINE = T.ArrayType(schema_of(**dict.fromkeys([*RECORD_FIELDS, "_seal"], T.VariantType())))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def scan_record_files(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`parse_record_lines` for all UTF-8 text files in and below a folder."""
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return parse_record_lines(lines.toDF("line"))
+
+
 def parse_record_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank ``line`` as an ``outcome`` with either the 15 fields or the ``bad_line``.
 
@@ -57,25 +60,3 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
 
 def _json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
-
-
-def import_record_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Split a folder of UTF-8 JSON-lines files into the tables ``records`` and ``bad_lines``.
-
-    Returns both as stored, in the shape of :func:`parse_record_lines`.
-    """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("line")
-    with scratch_scope(spark):
-        parsed = materialize(parse_record_lines(lines))
-        ok = F.col("outcome") == "ok"
-        good, bad = parsed.where(ok).select(*RECORD_FIELDS), parsed.where(~ok).drop(*RECORD_FIELDS)
-        records, bad_lines = run_together(
-            spark,
-            [
-                lambda: save_table(good, f"{output_dir}/records"),
-                lambda: save_table(bad, f"{output_dir}/bad_lines"),
-            ],
-        )
-    return bad_lines.unionByName(
-        records.withColumn("outcome", F.lit("ok")), allowMissingColumns=True
-    )

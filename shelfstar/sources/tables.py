@@ -42,6 +42,10 @@ class Table:
     path: str
     schema: T.StructType
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return bool(_versions(self.spark, self.path))
+
     def create(self) -> "Table":
         """Create the table, empty, unless it exists."""
         files.make_folder(self.spark, self._folder())
@@ -81,6 +85,11 @@ class Table:
             files.publish(self.spark, self.write_draft(rows, check), target)
         return self._scan(target)
 
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its first rows; a table that has been written to is left alone."""
+        if not self.batches():
+            self.append(rows.to(self.schema), "seed")
+
     def replace(self, rows: DataFrame, check: Check | None = None, batch: str = "all") -> DataFrame:
         """Make ``rows``, which may be computed from this table, its next version."""
         version = _draft_folder(self.path)

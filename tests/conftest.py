@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfstar.operators.joins import BROADCAST_LIMIT_SETTING
 from shelfstar.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
+from tests.support.settings import TABLE_SETS, large_input_settings
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -31,22 +31,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: no broadcasts, no merged partitions.
-
-    The time zone is changed too, since no result may depend on it.
-    """
-    settings = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with large_input_settings(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -64,9 +50,8 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=TABLE_SETS)
 def data_dir(request) -> str:
-    """Typical tables, then tables full of edge cases treated as large, then tables without rows."""
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -3,7 +3,7 @@
 import pytest
 
 from shelfstar import cli
-from shelfstar.plans.staging.load import Staging
+from shelfstar.sources.inputs import read_table
 from tests.support.compare import rows_of
 from tests.support.rows import at, record, write_tables
 
@@ -17,7 +17,7 @@ def test_a_job_keeps_its_tables_and_saves_its_result(spark, tmp_path):
     cli.run_job(spark, arguments)
     saved = rows_of(spark.read.parquet(f"{tmp_path}/result"))
     assert [(row["id"], row["created_at"]) for row in saved] == [(1, at())]
-    assert rows_of(Staging(spark, f"{tmp_path}/out").table.read()) == saved
+    assert rows_of(read_table(spark, f"{tmp_path}/out", "raw_books")) == saved
 
 
 def test_a_result_is_shown_unless_it_is_saved(spark, empty_dir, capsys):

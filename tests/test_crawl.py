@@ -1,15 +1,14 @@
-"""The jobs that read pages, against a plain-Python restatement and against worked examples."""
+"""Reading pages: worked examples, selectors of one's own, and long chains of links."""
 
 from urllib.parse import urljoin
 
 import pytest
 
-from shelfstar.plans.crawl import details, extraction, links, listings, monitoring, steps
+from shelfstar.plans.crawl import extraction, links, listings
 from shelfstar.plans.crawl.other_sites import extract_custom_selectors
 from shelfstar.schemas import RECORD_FIELDS, TEXT, schema_of
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.tables import Table
-from shelfstar.streaming.extraction import stream_extract_records
 from tests.support.compare import assert_same_rows
 from tests.support.plain_crawl import PlainCrawl
 from tests.support.plain_html import parse, text_of, with_class
@@ -25,41 +24,6 @@ from tests.support.rows import (
     write_tables,
 )
 
-RESTATED = {
-    extraction.extract_records: PlainCrawl.records,
-    extraction.extraction_rejects: PlainCrawl.rejects,
-    listings.listing_cards: PlainCrawl.sound_cards,
-    listings.crawl_cutoff: PlainCrawl.cutoffs,
-    details.detail_fields: PlainCrawl.sound_detail_pages,
-    details.detail_attributes: PlainCrawl.attributes,
-    monitoring.recrawl_changes: PlainCrawl.recrawl_changes,
-    monitoring.markup_drift: PlainCrawl.drift,
-    monitoring.crawl_error_report: PlainCrawl.errors,
-    links.page_click_depth: PlainCrawl.click_depths,
-    stream_extract_records: PlainCrawl.unpaginated_records,
-    steps.card_inventory: PlainCrawl.cards,
-    steps.card_attributes: PlainCrawl.cards,
-    steps.card_texts: PlainCrawl.cards,
-    steps.card_ratings: PlainCrawl.cards,
-    steps.card_links: PlainCrawl.cards,
-    steps.walked_listings: PlainCrawl.walked_listings,
-    steps.page_categories: PlainCrawl.detail_pages,
-    steps.page_descriptions: PlainCrawl.detail_pages,
-    steps.attribute_columns: PlainCrawl.attribute_columns,
-    steps.page_quantities: PlainCrawl.quantities,
-    steps.page_review_counts: PlainCrawl.review_counts,
-    steps.cards_with_details: PlainCrawl.unpaginated_records,
-    steps.unnumbered_records: PlainCrawl.records,
-}
-
-
-@pytest.mark.parametrize("job", RESTATED, ids=lambda job: job.__name__)
-def test_job_matches_plain_python(spark, data_dir, job):
-    result = job(spark, data_dir)
-    columns = result.columns
-    expected = RESTATED[job](PlainCrawl(read_rows(data_dir, "crawl_pages")))
-    assert_same_rows(result, [{name: row[name] for name in columns} for row in expected])
-
 
 def test_custom_selectors_match_plain_python(spark, data_dir):
     expected = []

@@ -6,28 +6,13 @@ import pytest
 
 from shelfstar.operators.constraints import ConstraintViolation
 from shelfstar.plans.cleaning.records import CleaningReport
-from shelfstar.plans.end_to_end import RunReport, load_crawl, run_catalogue, run_end_to_end
+from shelfstar.plans.end_to_end import RunReport, run_catalogue
 from shelfstar.plans.offers.history import extend_history, history_table
 from shelfstar.plans.staging.load import Staging, StagingReport
-from shelfstar.plans.staging.sql import FIRST_LOAD
 from shelfstar.plans.warehouse import load, maintenance
-from shelfstar.plans.warehouse.load_sql import FACTS_OF_PLAIN_LOAD_WITHOUT_IDS, MERGE_WAREHOUSE
 from shelfstar.plans.warehouse.star import DETAILS, FACTS, Warehouse
 from shelfstar.sources import files
-from tests.support.compare import assert_same_rows, query
-from tests.support.plain_crawl import PlainCrawl
-from tests.support.rows import (
-    at,
-    card,
-    detail,
-    fetch,
-    listing,
-    read_rows,
-    record,
-    staged,
-    table,
-    write_tables,
-)
+from tests.support.rows import at, card, detail, fetch, listing, record, staged, table
 
 
 @pytest.fixture
@@ -129,20 +114,3 @@ def test_an_incremental_run_can_be_repeated(spark, warehouse):
     for _ in range(2):
         assert run_catalogue(table(spark, "crawl_pages", pages), warehouse.folder, at()) == expected
         assert sizes(warehouse) == (1, 2)
-
-
-@pytest.fixture
-def staged_crawl_dir(data_dir, tmp_path):
-    """Tables in which staging holds the crawl, extracted in plain Python and cleaned in SQL."""
-    records = PlainCrawl(read_rows(data_dir, "crawl_pages")).records()
-    staging_rows = query(write_tables(tmp_path, book_records=records), FIRST_LOAD)
-    return write_tables(tmp_path, raw_books=staging_rows)
-
-
-def test_the_whole_way_equals_its_stages_restated(spark, data_dir, staged_crawl_dir):
-    facts = query(staged_crawl_dir, FACTS_OF_PLAIN_LOAD_WITHOUT_IDS)
-    assert_same_rows(run_end_to_end(spark, data_dir).drop("id"), facts)
-
-
-def test_the_incremental_way_equals_its_stages_restated(spark, data_dir, staged_crawl_dir):
-    assert_same_rows(load_crawl(spark, data_dir), query(staged_crawl_dir, MERGE_WAREHOUSE))

@@ -58,6 +58,12 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark, skewed, as_if_larg
     assert not is_broadcast(computed, limit=10**6)
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, skewed, capsys):
+    copies = spark.range(100_000).select(F.col("id").alias("key"), F.lit("x" * 1000).alias("text"))
+    joined = joins.join_lookup(skewed, materialize(copies), ["key"], spread_by=["id"])
+    assert "Broadcast" not in plan_of(joined, capsys)
+
+
 def test_lookup_refuses_keys_of_different_types(spark, skewed):
     with pytest.raises(TypeError, match="same type"):
         joins.join_lookup(skewed, frame(spark, "key int", []), ["key"], spread_by=["id"])

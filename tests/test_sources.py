@@ -9,16 +9,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfstar.plans.cleaning.records import clean_records
+from shelfstar.plans.crawl.details import detail_fields
+from shelfstar.plans.imports import import_page_files, import_record_files
 from shelfstar.plans.warehouse.access import adhoc_warehouse_sql
 from shelfstar.schemas import LONG, TEXT, schema_of
 from shelfstar.sources import scratch
 from shelfstar.sources.jdbc import SETTINGS_PREFIX, Database
-from shelfstar.sources.page_files import import_page_files, page_file_name
-from shelfstar.sources.record_lines import import_record_files, parse_record_lines
+from shelfstar.sources.page_files import page_file_name
+from shelfstar.sources.record_lines import parse_record_lines
 from shelfstar.sources.sql_script import split_statements
 from shelfstar.sources.tables import KeyedTable, Table
 from tests.support.compare import assert_same_rows, query
-from tests.support.rows import fetch, frame, table
+from tests.support.rows import CATALOGUE, SHOP, detail, fetch, frame, table
 
 
 @pytest.fixture
@@ -140,6 +143,7 @@ def test_counts_in_files_are_coerced(spark, tmp_path):
     (tmp_path / "in" / "export.jsonl").write_text("\r\n".join(lines))
     records = import_record_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
     assert {row.title: (row.available_quantity, row.no_of_reviews) for row in records} == cases
+    assert clean_records(spark, f"{tmp_path}/out").count() == len(cases)
 
 
 def test_saved_pages_come_back_unchanged_whatever_their_url(spark, tmp_path):
@@ -154,6 +158,15 @@ def test_saved_pages_come_back_unchanged_whatever_their_url(spark, tmp_path):
     assert [Path(row.path).name for row in misnamed.collect()] == ["stray.html"]
 
 
+def test_a_plain_copy_of_a_site_can_be_extracted(spark, tmp_path):
+    page = tmp_path / "my site" / "catalogue" / "a b%20é" / "index.html"
+    page.parent.mkdir(parents=True)
+    page.write_bytes(detail().encode())
+    import_page_files(spark, f"{tmp_path}/my site/", f"{tmp_path}/out", base_url=SHOP, run_id=7)
+    fields = detail_fields(spark, f"{tmp_path}/out").select("run_id", "url", "upc")
+    assert fields.collect() == [(7, f"{CATALOGUE}a b%20é/index.html", "U17")]
+
+
 def test_only_a_bare_semicolon_ends_a_statement():
     script = "SELECT ';', 'it\\'s;' AS `a;b`; -- it's; over\n;; /* ; */ SELECT 2 -- end"
     assert split_statements(script) == ["SELECT ';', 'it\\'s;' AS `a;b`", "/* ; */ SELECT 2 -- end"]
