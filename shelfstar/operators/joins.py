@@ -125,9 +125,8 @@ def join_many_to_many(
 
 def _tile_grids(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
     """For the keys whose output exceeds one tile, how many tiles it takes down and across."""
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
-        right.select(*keys, F.lit(False))
-    )
+    left_keys = left.select(*keys, F.lit(True).alias("is_left"))
+    sides = left_keys.union(right.select(*keys, F.lit(False)))
     height, width = (
         F.greatest(F.count_if(on_side), F.lit(1)) / tile_rows
         for on_side in (F.col("is_left"), ~F.col("is_left"))

@@ -33,6 +33,7 @@ from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
 
 def in_star_terms(staged: DataFrame) -> DataFrame:
     """Staging rows with ``staging_id``, and with the four lookup values under the star's names."""
+    stock_label = flag_label(F.col("availability"), star.IN_STOCK, star.OUT_OF_STOCK)
     return staged.select(
         F.col("id").alias("staging_id"),
         *PRODUCT_KEY,
@@ -40,9 +41,7 @@ def in_star_terms(staged: DataFrame) -> DataFrame:
         *MEASURES,
         F.col("category").alias(star.CATEGORY.value),
         F.col("rating").alias(star.RATING.value),
-        flag_label(F.col("availability"), star.IN_STOCK, star.OUT_OF_STOCK).alias(
-            star.AVAILABILITY.value
-        ),
+        stock_label.alias(star.AVAILABILITY.value),
         F.col("product_type").alias(star.PRODUCT_TYPE.value),
     )
 

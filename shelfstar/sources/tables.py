@@ -165,10 +165,14 @@ class KeyedTable:
         self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, revision: int, deleted: Column | None = None) -> None:
-        """Let ``rows`` supersede all stored rows of their keys; repeating a revision is harmless.
+        """Let ``rows`` supersede all stored rows of their keys, or remove them where ``deleted``.
 
-        Where ``deleted`` holds, the row's key is removed instead.
+        Repeating the last revision is harmless. An older one, as from a stream that has lost its
+        checkpoint, raises a ValueError rather than being silently passed over.
         """
+        last = self.last_revision()
+        if last is not None and revision < last:
+            raise ValueError(f"revision {revision} is older than the table's revision {last}")
         marks = {
             "revision": F.lit(revision),
             "deleted": F.lit(False) if deleted is None else deleted,

@@ -71,6 +71,7 @@ def replay(job: StreamJob, rows: DataFrame, order: str, batches: int = REPLAY_BA
     spark, rows = rows.sparkSession, rows.select(*dict.fromkeys([order, *job.reads]))
     cuts = rows.approxQuantile(order, [step / batches for step in range(1, batches)], 0.01)
     delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
+    source = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     with scratch_scope(spark):
         folder = new_folder(spark, "replay")
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
@@ -79,8 +80,5 @@ def replay(job: StreamJob, rows: DataFrame, order: str, batches: int = REPLAY_BA
         for name in (f"delivery={number}" for number in range(batches)):
             if files.exists(spark, f"{waiting}/{name}"):
                 files.publish(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-                stream = spark.readStream.schema(rows.schema).parquet(
-                    inbox, recursiveFileLookup=True
-                )
-                catch_up(job.writer(stream), f"{folder}/progress")
+                catch_up(job.writer(source.parquet(inbox)), f"{folder}/progress")
     return job.read()

@@ -69,6 +69,8 @@ def test_a_keyed_table_keeps_its_rows_through_compaction(spark, tmp_path):
         expected = {key: name for key, name in (expected | change).items() if name}
         assert sorted(stored.read().collect()) == sorted(expected.items())
         assert stored.last_revision() == revision
+    with pytest.raises(ValueError, match="older"):
+        stored.upsert(rows, 0)
 
 
 def test_a_scope_removes_its_own_folders_and_no_others(spark):
