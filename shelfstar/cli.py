@@ -25,7 +25,7 @@ def _instant(text: str) -> datetime:
 # A job offers those of these options for which it has a parameter of the same name.
 _OPTIONS = {
     "output_dir": {"help": "where to keep the job's tables; without it they are discarded"},
-    "load_time": {"type": _instant, "help": "ISO time that identifies and stamps the load"},
+    "load_time": {"type": _instant, "help": "ISO time that identifies the load; default: now"},
     "moments": {"type": _instant, "nargs": "+", "help": "ISO times to look back to"},
     "base_url": {"help": "address of the site that the folder is a plain copy of"},
     "run_id": {"type": int, "help": "crawl run to file the imported rows under"},
@@ -61,7 +61,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         )
         for option in sorted(_OPTIONS.keys() & inspect.signature(job).parameters):
             flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])
+            default = datetime.now(UTC) if option == "load_time" else argparse.SUPPRESS
+            command.add_argument(flag, default=default, **_OPTIONS[option])
     return parser.parse_args(argv)
 
 

@@ -58,6 +58,8 @@ def running(
     """
     functions = {name: function for name, (function, _) in aggregates.items()}
     valued = rows.withColumns({f"_{name}": value for name, (_, value) in aggregates.items()})
+    if not group:
+        valued, group = valued.withColumn("_everything", F.lit(True)), ["_everything"]
     ranged = valued.repartitionByRange(*group, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 

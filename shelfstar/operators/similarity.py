@@ -2,8 +2,11 @@
 
 Equal sets are paired by an exact join. The others are compared only where a band of their MinHash
 signatures agrees (Broder, "On the resemblance and containment of documents", 1997), and every such
-pair is then measured exactly. A pair at similarity 0.7 shares a band with probability 0.997; the
-chance rises steeply above that, and falls to 1% at 0.2.
+pair is measured exactly. A pair at similarity 0.7 shares a band with probability 0.997; the chance
+rises steeply above that, and falls to 1% at 0.2.
+
+A large family of near-copies crowds into the same bands, where all its pairs would be compared.
+Crowded bands are left to an exact search instead, which goes by the few tokens that differ.
 """
 
 import sys
@@ -11,7 +14,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.operators.joins import join_lookup, join_many_to_many
@@ -23,60 +26,113 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BANDS = 32
 HASHES_PER_BAND = 5
+CROWDED_ABOVE = 100
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """``query``, ``candidate`` and ``similarity`` for queries that reach ``threshold``.
 
-    Both inputs should be stored, with one row per distinct, sorted, non-empty array of ``tokens``
-    and a unique ``id``. The bands are sized for thresholds of 0.7 and above.
+    Both inputs should be stored, with a unique ``id`` and a non-empty array of distinct ``tokens``
+    that are 64-bit hashes. Equal sets must give equal arrays, and no two candidates may be equal.
+    The bands suit thresholds from 0.7 up.
     """
     queries = queries.select(F.col("id").alias("query"), "tokens")
     candidates = candidates.select(F.col("id").alias("candidate"), "tokens")
-    probed = materialize(queries.join(candidates, "tokens", "left"))
+    probed = materialize(join_lookup(queries, candidates, ["tokens"], spread_by=["query"]))
     equal = probed.dropna().select("query", "candidate", F.lit(1.0).alias("similarity"))
-    open_queries = probed.where(F.isnull("candidate")).select("query", "tokens")
+    queries = probed.where(F.isnull("candidate")).select("query", "tokens")
 
-    pairs = materialize(_pairs_sharing_a_band(open_queries, candidates, threshold))
-    for side, other, sets in (
-        ("query", "candidate", open_queries),
-        ("candidate", "query", candidates),
-    ):
-        tokens = sets.withColumnRenamed("tokens", f"{side}_tokens")
-        pairs = join_lookup(pairs, tokens, [side], spread_by=[other])
-    shared = F.col("shared")
-    similarity = shared / (F.size("query_tokens") + F.size("candidate_tokens") - shared)
-    measured = (
-        pairs.withColumn("shared", F.size(F.array_intersect("query_tokens", "candidate_tokens")))
-        .select("query", "candidate", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-    return equal.unionByName(latest_rows(measured, ["query"], ["similarity", "candidate"]))
+    query_bands, candidate_bands = _bands(queries, candidates)
+    sizes = query_bands.union(candidate_bands).groupBy("band").count()
+    crowded = materialize(sizes.where(F.col("count") > CROWDED_ABOVE).select("band"))
 
+    def in_crowded(bands: DataFrame, side: str, how: str) -> DataFrame:
+        return join_lookup(bands, crowded, ["band"], spread_by=[side], how=how)
 
-def _pairs_sharing_a_band(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    band_keys = F.arrow_udf(_band_keys, "array<bigint>")
-    both = queries.unionByName(candidates, allowMissingColumns=True)
-    signed = materialize(
-        both.select(
-            "query",
-            "candidate",
-            F.size("tokens").alias("size"),
-            band_keys(F.transform("tokens", lambda token: F.xxhash64(token))).alias("bands"),
-        )
+    uncrowded = in_crowded(query_bands, "query", "left_anti").join(
+        in_crowded(candidate_bands, "candidate", "left_anti"), "band"
     )
+    found = _measure(uncrowded, queries, candidates, threshold)
+    if not crowded.isEmpty():
+        asking = in_crowded(query_bands, "query", "left_semi")
+        offered = in_crowded(candidate_bands, "candidate", "left_semi")
+        found = _search_by_rare_tokens(
+            materialize(queries.join(asking, "query", "left_semi")),
+            materialize(candidates.join(offered, "candidate", "left_semi")),
+            found,
+            threshold,
+        )
+    return equal.unionByName(_best(found).where(F.col("similarity") >= threshold))
 
-    def banded(side: str) -> DataFrame:
-        size = F.col("size").alias(f"{side}_size")
-        return signed.where(F.isnotnull(side)).select(side, size, F.explode("bands").alias("band"))
 
-    pairs = join_many_to_many(
-        banded("query"), banded("candidate"), ["band"], left_id="query", right_id="candidate"
-    )
+def _best(measured: DataFrame) -> DataFrame:
+    return latest_rows(measured, ["query"], ["similarity", "candidate"])
+
+
+def _measure(
+    pairs: DataFrame, queries: DataFrame, candidates: DataFrame, threshold: float
+) -> DataFrame:
+    """The ``similarity`` of those pairs, given with their sizes, that could reach ``threshold``."""
     # Two sets cannot be more similar than the ratio of their sizes.
     sizes = ("query_size", "candidate_size")
     possible = pairs.where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-    return possible.select("query", "candidate").distinct()
+    pairs = materialize(possible.select("query", "candidate").distinct())
+    for side, sets in (("query", queries), ("candidate", candidates)):
+        tokens = sets.withColumnRenamed("tokens", f"{side}_tokens")
+        pairs = join_lookup(pairs, tokens, [side], spread_by=["query", "candidate"])
+    pairs = pairs.withColumn("shared", F.array_intersect("query_tokens", "candidate_tokens"))
+    shared = F.size("shared")
+    similarity = shared / (F.size("query_tokens") + F.size("candidate_tokens") - shared)
+    return pairs.select("query", "candidate", similarity.alias("similarity"))
+
+
+def _search_by_rare_tokens(
+    queries: DataFrame, candidates: DataFrame, found: DataFrame, threshold: float
+) -> DataFrame:
+    """Improve the matches ``found`` so far until no candidate can be better for any of ``queries``.
+
+    A query tries the candidates that hold its rarest token, then the next rarest, and so on. Those
+    not met yet lack every token tried, which puts a ceiling on their similarity; the query is done
+    when its best match reaches that ceiling (Xiao et al., "Top-k set similarity joins", 2009).
+    """
+    postings = _by_element(candidates, "candidate", "tokens", "token")
+    holders = postings.groupBy("token").count()
+    tokens = _by_element(queries, "query", "tokens", "token")
+    rarest_first = Window.partitionBy("query").orderBy(F.asc_nulls_first("count"), "token")
+    ceiling = (F.col("query_size") - F.col("place") + 1) / F.col("query_size")
+    untried = materialize(
+        join_lookup(tokens, holders, ["token"], spread_by=["query"])
+        .withColumn("place", F.row_number().over(rarest_first))
+        .where(F.isnotnull("count") & (ceiling >= threshold))
+    )
+    depth = 1
+    while not untried.isEmpty():
+        now = F.col("place") <= depth
+        pairs = join_many_to_many(
+            untried.where(now), postings, ["token"], left_id="query", right_id="candidate"
+        )
+        found = materialize(_best(found.union(_measure(pairs, queries, candidates, threshold))))
+        later = untried.where(~now).join(found, "query", "left")
+        promising = later.where(ceiling > F.zeroifnull("similarity"))
+        untried = materialize(promising.select(*untried.columns))
+        depth *= 2
+    return found
+
+
+def _by_element(sets: DataFrame, side: str, array: str, element: str) -> DataFrame:
+    size = F.size("tokens").alias(f"{side}_size")
+    return sets.select(side, size, F.explode(array).alias(element))
+
+
+def _bands(queries: DataFrame, candidates: DataFrame) -> list[DataFrame]:
+    """For the queries and for the candidates, one row per set and ``band``."""
+    band_keys = F.arrow_udf(_band_keys, "array<bigint>")
+    both = queries.unionByName(candidates, allowMissingColumns=True)
+    signed = materialize(both.withColumn("bands", band_keys("tokens")))
+    return [
+        _by_element(signed.where(F.isnotnull(side)), side, "bands", "band")
+        for side in ("query", "candidate")
+    ]
 
 
 def _band_keys(token_hashes: pa.Array) -> pa.Array:

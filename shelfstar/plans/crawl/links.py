@@ -40,8 +40,11 @@ def _with_blocks(graph: DataFrame, pages_per_block: int) -> DataFrame:
     """
     shop_key, page_no = ["run_id", "shop"], listing_place()["page_no"]
     pages = graph.withColumn("shop", shop_of(F.col("url")))
-    parts = pages.groupBy(*shop_key).agg(F.ceil(F.count("*") / pages_per_block).alias("parts"))
-    large_shops = materialize(parts.where("parts > 1"))
+    sizes = pages.groupBy(*shop_key).count().where(F.col("count") > pages_per_block)
+    # Once a shop is split at all, smaller parts cost no further passes and keep more cores busy.
+    large_shops = materialize(
+        sizes.withColumn("parts", F.ceil(10 * F.col("count") / pages_per_block))
+    )
 
     listing_part = -1 - F.floor(page_no / pages_per_block)
     detail_part = F.pmod(F.xxhash64("url"), "parts")

@@ -30,11 +30,12 @@ def import_page_files(
         responses = scan_site_mirror(spark, data_dir, base_url, run_id)
     else:
         responses = scan_page_files(spark, data_dir)
-    # Spark gives a task only some thirty small files, which would make the table's files tiny too.
-    responses = responses.coalesce(shuffle_partitions(spark))
-    named = F.isnotnull("url")
-    save_table(responses.where(~named).select("path"), f"{folder}/misnamed_files")
-    return save_table(responses.where(named).drop("path"), f"{folder}/crawl_pages")
+    with scratch_scope(spark):
+        # Spark gives a task only some thirty small files, which would make tiny Parquet files too.
+        gathered = materialize(responses.coalesce(shuffle_partitions(spark)))
+        named = F.isnotnull("url")
+        save_table(gathered.where(~named).select("path"), f"{folder}/misnamed_files")
+        return save_table(gathered.where(named).drop("path"), f"{folder}/crawl_pages")
 
 
 def import_record_files(

@@ -86,7 +86,7 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_titles(records: DataFrame, details: DataFrame) -> DataFrame:
     """For each title of ``records`` that lack a usable code, the coded product most like it."""
-    tokens = trigrams(F.col("title")).alias("tokens")
+    tokens = F.transform(trigrams(F.col("title")), lambda piece: F.xxhash64(piece)).alias("tokens")
     coded = is_usable_upc(F.col("upc"))
     uncoded_titles = (
         records.where(F.isnotnull("title") & ~coded)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -66,7 +66,7 @@ def reads_at_most(rows: DataFrame, size: int) -> bool:
     Rows that do not come from files have no known size, and give false.
     """
     spark = rows.sparkSession
-    as_uri = spark._jvm.java.net.URI
+    as_uri = getattr(spark._jvm, "java.net.URI")
     paths = rows.inputFiles()
     for path in paths:
         system, location = locate(spark, as_uri(path))

@@ -50,7 +50,8 @@ class PriceDropAlerts:
     def _compare(self, batch: DataFrame, batch_id: int) -> None:
         records = materialize(batch.where(F.col("price") > 0))
         remembered = self.last_prices.read(among=records.select("book_url"))
-        # Remembered prices have no seq, which puts them before all records of the batch.
+        # Of sightings scraped at the same time, the first to arrive must be the greatest. That is
+        # a remembered one, which has no seq, or else the one with the lowest seq.
         sighting = F.struct("scraped_at", F.isnull("seq"), F.bitwise_not("seq"), "price")
         timeline = running(
             records.unionByName(remembered, allowMissingColumns=True),
@@ -60,11 +61,8 @@ class PriceDropAlerts:
         )
         before = F.col("latest_before")
         is_news = before.isNull() | (F.col("scraped_at") > before["scraped_at"])
-        accepted = materialize(
-            timeline.where(F.isnotnull("seq") & is_news).select(
-                *records.columns, before["price"].alias("previous_price")
-            )
-        )
+        news = timeline.where(F.isnotnull("seq") & is_news)
+        accepted = materialize(news.select(*self.reads, before["price"].alias("previous_price")))
         # Alerts go first: a repeated batch must never derive them from its own remembered prices.
         drops = accepted.where(F.col("price") <= ALERT_RATIO * F.col("previous_price"))
         self.alerts.append(drops, str(batch_id))

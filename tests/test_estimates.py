@@ -72,7 +72,7 @@ def pieces_of(title):
     return {plain[start : start + 3] for start in range(len(plain) - 2)}
 
 
-def check_matches(matches, records, details):
+def check_matches(matches, records, details, share=0.98):
     """Compare with trying every pair; return how many titles have a match that is not exact."""
     products = {row["id"]: row for row in details if (row["upc"] or "").strip("0")}
     pieces = {key: pieces_of(row["title"]) for key, row in products.items()}
@@ -92,7 +92,7 @@ def check_matches(matches, records, details):
             assert match.similarity == 1
         elif best >= 0.7:
             inexact.append(match.similarity == best)
-    assert sum(inexact) >= 0.98 * len(inexact)
+    assert sum(inexact) >= share * len(inexact)
     return len(inexact)
 
 
@@ -111,3 +111,16 @@ def test_titles_with_a_typing_slip_are_found_near_the_threshold(spark):
         table(spark, "book_records", records), table(spark, "books_details", details)
     )
     assert check_matches(matches.collect(), records, details) > 400
+
+
+def test_a_crowd_of_near_copies_is_searched_exactly(spark, as_if_large):
+    dice = Random(1)
+
+    def volume():
+        extra = dice.choice(["", "", " revised", " (large print)"])
+        return f"Collected Letters, volume {dice.randrange(10**5)}{extra}"
+
+    details = [{"id": number, "title": volume(), "upc": f"code{number}"} for number in range(3000)]
+    records = [record(number, title=volume(), upc=None) for number in range(200)]
+    inputs = table(spark, "book_records", records), table(spark, "books_details", details)
+    assert check_matches(match_titles(*inputs).collect(), records, details, share=1) > 150
