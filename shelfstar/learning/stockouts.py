@@ -86,7 +86,10 @@ def held_out_auc(risks: DataFrame) -> float | None:
 def learn_stockout_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give each observation in stock its risk of selling out, and log the test score."""
+    """Give each observation in stock its risk of selling out, and log the test score.
+
+    The rows of the split ``open`` have not been seen again yet; their risks are the forecast.
+    """
     staged = read_table(spark, data_dir, "raw_books")
     model_dir = f"{output_dir or new_folder(spark, 'learning')}/stockout_model"
     risks = estimate_risks(materialize(stock_examples(staged, TEST_PERIOD_START)), model_dir)

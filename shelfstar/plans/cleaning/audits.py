@@ -32,7 +32,10 @@ def _distinct_priced(records: DataFrame) -> DataFrame:
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each set of identical raw records, with the copy that cleaning keeps."""
+    """List each set of identical raw records, with the copy that cleaning keeps.
+
+    Records are compared as printed, so two that differ only by a wrong encoding are not copies.
+    """
     per_run = (
         read_table(spark, data_dir, "book_records")
         .groupBy(fingerprint(*RECORD_FIELDS).alias("content"), "book_url", "run_id")
@@ -48,7 +51,10 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every amount that cleaning overwrites, and whether a category mean caused that."""
+    """List every amount that cleaning overwrites, and whether a category mean caused that.
+
+    Rows with ``from_mean`` deserve a look: there an estimate has overruled what the shop printed.
+    """
     priced = _distinct_priced(titled(read_table(spark, data_dir, "book_records")))
 
     def repair(field: str, from_mean: Column) -> Column:
@@ -68,7 +74,11 @@ def price_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per crawl run, what cleaning all records as one load drops, fills and repairs."""
+    """Count, per crawl run, what cleaning all records as one load drops, fills and repairs.
+
+    ``duplicates``, ``untitled`` and ``cleaned`` add up to ``records``. The four counts after them
+    are of amounts, of which a record has four, and the last two of repaired records.
+    """
     records = read_table(spark, data_dir, "book_records")
     priced = _distinct_priced(records)
     kept = F.isnotnull("title")
@@ -104,7 +114,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find values that suspiciously many records share, such as placeholder codes and covers."""
+    """Find values that suspiciously many records share, such as placeholder codes and covers.
+
+    A value is reported, with its exact count, once one record in 500 holds it.
+    """
     records = read_table(spark, data_dir, "book_records")
     common = common_values(records, PLACEHOLDER_PRONE, SUSPICIOUS_ONE_IN)
     return common.withColumnRenamed("count", "estimate")

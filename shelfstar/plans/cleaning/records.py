@@ -145,7 +145,10 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_cleaned_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean a backlog of crawl runs in one pass, then redo the newest run in place."""
+    """Clean a backlog of crawl runs in one pass, then redo the newest run in place.
+
+    Repeats and category means never cross runs, so any run can be redone without touching another.
+    """
     records = read_table(spark, data_dir, "book_records")
     table = cleaned_runs_table(spark, output_dir or new_folder(spark, "backfill"))
     clean_runs(records, table)
@@ -156,13 +159,19 @@ def backfill_cleaned_runs(
 
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every record's four amounts to pounds, saying why when one cannot be read."""
+    """Convert every record's four amounts to pounds, saying why when one cannot be read.
+
+    Only pounds and dollars in plain notation are read. A bare number is not assumed to be pounds.
+    """
     priced = read_amounts(read_table(spark, data_dir, "book_records"))
     return priced.select("seq", *AMOUNTS, *(f"{name}_outcome" for name in AMOUNTS))
 
 
 def fill_category_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing amounts from category means, leaving uncategorised records as they are."""
+    """Fill missing amounts from category means, leaving uncategorised records as they are.
+
+    Unlike full cleaning, this drops no row and never changes an amount that could be read.
+    """
     records = read_table(spark, data_dir, "book_records")
     priced = materialize(read_amounts(records).select("seq", "category", *AMOUNTS))
     filled = fill_from_means(priced, category_means(priced), ["category"], AMOUNTS, row_id="seq")

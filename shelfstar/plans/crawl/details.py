@@ -55,12 +55,18 @@ def page_attributes(fetches: DataFrame) -> DataFrame:
 
 
 def detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the record fields of every sound detail page, whether or not a listing shows it."""
+    """Extract the record fields of every sound detail page, whether or not a listing shows it.
+
+    A page without a breadcrumb, or with a table row that lacks a cell, is taken for broken.
+    """
     parsed = parse_responses(read_table(spark, data_dir, "crawl_pages"), detail=template.DETAIL)
     return detail_pages(parsed).where(F.isnull("defect")).select(*PAGE_KEY, *DETAIL_FIELDS)
 
 
 def detail_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each detail page's headers and values, also those that records have no field for."""
+    """List each detail page's headers and values, also those that records have no field for.
+
+    Use it to discover what else the shops publish. A repeated header gives its last value.
+    """
     pages = page_attributes(read_table(spark, data_dir, "crawl_pages"))
     return pages.select(*PAGE_KEY, F.explode("attributes").alias("header", "value"))

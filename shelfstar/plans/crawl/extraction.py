@@ -102,7 +102,11 @@ def extract(fetches: DataFrame, output_dir: str, strict: bool = False) -> Extrac
 
 
 def extract_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the stored listing and detail pages of every crawl run into raw product records."""
+    """Turn the stored listing and detail pages of every crawl run into raw product records.
+
+    A product shown on two cards gives two records. Nothing is cleaned yet, so the cleaning rules
+    can change without the pages being parsed again.
+    """
     fetches = read_table(spark, data_dir, "crawl_pages")
     return extract(fetches, output_dir or new_folder(spark, "extraction")).records
 
@@ -110,7 +114,11 @@ def extract_records(spark: SparkSession, data_dir: str, output_dir: str | None =
 def extraction_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Account for each card that gave no record, and store the detail pages to fetch again."""
+    """Account for each card that gave no record, and store the detail pages to fetch again.
+
+    Rejects and records together add up to the cards on walked listings, so no product goes missing
+    unnoticed. A card that is itself broken has no URL here.
+    """
     fetches = read_table(spark, data_dir, "crawl_pages")
     folder = output_dir or new_folder(spark, "rejects")
     with scratch_scope(spark):

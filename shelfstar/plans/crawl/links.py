@@ -67,5 +67,8 @@ def click_depths(fetches: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) ->
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many clicks each page lies from a first listing, and how many pages link to it."""
+    """Find how many clicks each page lies from a first listing, and how many pages link to it.
+
+    A null depth marks a page that nothing reachable leads to. Links count only within a run.
+    """
     return click_depths(read_table(spark, data_dir, "crawl_pages"))

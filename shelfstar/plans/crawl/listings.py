@@ -98,13 +98,20 @@ def mark_walked(parsed: DataFrame) -> DataFrame:
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every complete product card, with absolute links, from the listing pages alone."""
+    """Extract every complete product card, with absolute links, from the listing pages alone.
+
+    That is enough to watch prices or to decide which detail pages to fetch. Pagination is ignored.
+    """
     parsed = parse_responses(read_table(spark, data_dir, "crawl_pages"), listing=template.LISTING)
     return cards_of(listing_pages(parsed)).where(F.isnull("defect")).drop("defect")
 
 
 def crawl_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how far each catalogue's pagination carries, why it stops and what lies beyond."""
+    """Tell how far each catalogue's pagination carries, why it stops and what lies beyond.
+
+    One failed or empty listing hides the rest of a shop from extraction; ``pages_beyond`` shows how
+    much was lost that way. There is a row per run and shop.
+    """
     fetches = read_table(spark, data_dir, "crawl_pages")
     listings = mark_walked(materialize(parse_responses(fetches, listing=template.LISTING_OUTLINE)))
     # These rows count for nothing, but keep a catalogue in the report if all its requests failed.

@@ -17,7 +17,11 @@ from shelfstar.sources.inputs import read_table
 
 
 def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which detail pages really changed since they were last crawled, and in which fields."""
+    """Tell which detail pages really changed since they were last crawled, and in which fields.
+
+    Later stages can skip the pages marked ``identical`` or ``markup_only``. A page is ``broken`` if
+    either of its two versions could not be read.
+    """
     digest = F.unhex(F.sha2(page_html(), 256)).alias("digest")
     fetches = read_table(spark, data_dir, "crawl_pages")
     pages = detail_pages(parse_responses(fetches, digest, detail=template.DETAIL))
@@ -51,7 +55,10 @@ def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag a shop's attribute when the share of pages holding it more than halves between runs."""
+    """Flag a shop's attribute when the share of pages holding it more than halves between runs.
+
+    A renamed header raises no error; its field just turns null. This is where that shows.
+    """
     pages = page_attributes(read_table(spark, data_dir, "crawl_pages"))
     tallies = [
         F.struct(

@@ -80,7 +80,10 @@ def snapshot(fetches: DataFrame) -> DataFrame:
 
 
 def page_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one usable page per crawl run and URL, and return the pages without their HTML."""
+    """Store one usable page per crawl run and URL, and return the pages without their HTML.
+
+    A failed request never displaces a successful one, whichever came later.
+    """
     folder = output_dir or new_folder(spark, "snapshot")
     pages = snapshot(read_table(spark, data_dir, "crawl_pages"))
     return save_table(pages, f"{folder}/pages").drop("html")

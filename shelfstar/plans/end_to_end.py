@@ -83,7 +83,10 @@ def run_end_to_end(
     output_dir: str | None = None,
     load_time: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
-    """Take stored pages through extraction, cleaning, staging and a plain load; list the facts."""
+    """Take stored pages through extraction, cleaning, staging and a plain load; list the facts.
+
+    Rejected cards and refused rows are stored beside the tables, and each stage's counts logged.
+    """
     folder = output_dir or new_folder(spark, "catalogue")
     run_catalogue(read_table(spark, data_dir, "crawl_pages"), folder, load_time, incremental=False)
     return fact_listing(Warehouse(spark, folder))

@@ -60,7 +60,10 @@ def extend_history(history: KeyedTable, staged: DataFrame) -> None:
 
 
 def offer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Version each offer's price, rating and stock status: early loads first, then the rest."""
+    """Version each offer's price, rating and stock status: early loads first, then the rest.
+
+    A version lasts until a load shows other values; being absent from a load does not end it.
+    """
     staged = read_table(spark, data_dir, "raw_books")
     history = history_table(spark, output_dir or new_folder(spark, "history"))
     early = F.col("created_at") < HISTORY_SPLIT
@@ -70,7 +73,11 @@ def offer_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offers that each shop added, removed or changed between its successive loads."""
+    """List the offers that each shop added, removed or changed between its successive loads.
+
+    A crawl visits only some shops, so each is compared with its own previous visit. Otherwise all
+    offers of a skipped shop would look removed.
+    """
     staged = read_table(spark, data_dir, "raw_books")
     shop = shop_of(F.col("book_url")).alias("shop")
     shop_timeline = Window.partitionBy("shop").orderBy("created_at")
@@ -126,7 +133,10 @@ def _change(
 def catalogue_as_of(
     spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MONTH_STARTS
 ) -> DataFrame:
-    """Reconstruct the catalogue at given moments, without offers unseen for four weeks by then."""
+    """Reconstruct the catalogue at given moments, without offers unseen for four weeks by then.
+
+    Only rows loaded by each moment are used, so past reports can be reproduced as they were.
+    """
     created_at = F.col("created_at")
     fresh_at = [
         F.when((created_at <= moment) & (created_at > moment - STALE_AFTER), F.lit(moment))

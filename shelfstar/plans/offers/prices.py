@@ -20,7 +20,11 @@ NEGLIGIBLE_CORRELATION = 1e-6
 
 
 def shop_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the shops that now sell the same product by price, and name the cheapest."""
+    """Rank the shops that now sell the same product by price, and name the cheapest.
+
+    Only offers in stock count, and only products that at least two shops sell. ``premium`` is what
+    a shop charges above the cheapest.
+    """
     staged = read_table(spark, data_dir, "raw_books")
     offers = current_offers(staged, "upc", "price", "availability")
     shop_prices = materialize(
@@ -54,7 +58,11 @@ def shop_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain each category's like-for-like price changes from load to load into an index."""
+    """Chain each category's like-for-like price changes from load to load into an index.
+
+    Only offers priced in two consecutive loads are compared, by the geometric mean of their
+    changes. Offers that come and go, which would move an average price, leave the index alone.
+    """
     staged = read_table(spark, data_dir, "raw_books")
     seen = observations(staged, "category", "price").where(F.col("price") > 0)
     numbered = join_lookup(seen, load_calendar(staged), ["created_at"], spread_by=["id"])
@@ -75,7 +83,10 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell per category whether dearer offers are better rated, more reviewed or better stocked."""
+    """Tell per category whether dearer offers are better rated, more reviewed or better stocked.
+
+    Each offer counts once, as last seen. A rating of 0 means unrated and is left out.
+    """
     measures = ["rating", "available_quantity", "no_of_reviews"]
     staged = read_table(spark, data_dir, "raw_books")
     offers = current_offers(staged, "category", "price", *measures)

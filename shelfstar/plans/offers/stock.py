@@ -9,7 +9,10 @@ from shelfstar.sources.inputs import read_table
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each period in which an offer stayed out of stock, and when it came back."""
+    """Find each period in which an offer stayed out of stock, and when it came back.
+
+    An unknown availability counts as out of stock, and a load that skips the offer ends no spell.
+    """
     seen = observations(read_table(spark, data_dir, "raw_books"), "availability")
     in_stock = F.coalesce("availability", F.lit(False))
     # The observations of one spell are those that share their next restock.
@@ -29,7 +32,10 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate units sold, units restocked and revenue per load and category."""
+    """Estimate units sold, units restocked and revenue per load and category.
+
+    Shops publish no sales, so a fall in an offer's quantity is taken as sold at its earlier price.
+    """
     staged = read_table(spark, data_dir, "raw_books")
     counted = observations(staged, "category", "price", "available_quantity").where(
         F.isnotnull("available_quantity")

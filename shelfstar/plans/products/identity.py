@@ -20,7 +20,10 @@ MIN_TITLE_SIMILARITY = 0.7
 
 
 def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elect one title and category per product code, each offer voting once for what it carried."""
+    """Elect one title and category per product code, each offer voting once for what it carried.
+
+    Ties go to the text that sorts first. More than one title or category marks a conflict.
+    """
     coded = read_table(spark, data_dir, "raw_books").where(is_usable_upc(F.col("upc")))
     claims = coded.select(
         "upc",
@@ -79,7 +82,10 @@ def identity_groups(sightings: DataFrame) -> DataFrame:
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group offers into products across shops, changed codes and moved URLs."""
+    """Group offers into products across shops, changed codes and moved URLs.
+
+    Two URLs belong together if they ever carried the same code. A group is named by its first URL.
+    """
     tables = read_tables(spark, data_dir, "book_records", "raw_books")
     return identity_groups(union_all(rows.select("book_url", "upc") for rows in tables.values()))
 
@@ -114,6 +120,10 @@ def match_titles(records: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def match_missing_upcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a known product, by similar title, for records that lack a usable code."""
+    """Propose a known product, by similar title, for records that lack a usable code.
+
+    Similarity is the share of three-character pieces that two titles have in common, and must reach
+    0.7. Titles without such a match are listed with nulls.
+    """
     records = read_table(spark, data_dir, "book_records")
     return match_titles(records, read_table(spark, data_dir, "books_details"))

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,12 +87,14 @@ class Staging:
         The quarantine is written first, so a load that shows as complete has it too.
         """
         batch = _batch_name(load_time)
-        refused = self.quarantine.append(refused_rows(cleaned), batch)
         if not self.holds(load_time):
             with scratch_scope(self._spark):
-                self.table.append(self._next_rows(cleaned, load_time), batch)
-        staged = self.read_load(load_time)
-        report = StagingReport(*run_together(self._spark, [staged.count, refused.count]))
+                set_aside = partial(self.quarantine.append, refused_rows(cleaned), batch)
+                number = partial(self._next_rows, cleaned, load_time)
+                _, rows = run_together(self._spark, [set_aside, number])
+                self.table.append(rows, batch)
+        counts = [table.read_batch(batch).count for table in (self.table, self.quarantine)]
+        report = StagingReport(*run_together(self._spark, counts))
         log.info("load of %s: %s", load_time, report)
         return report
 
@@ -121,7 +124,10 @@ def load_staging(
     output_dir: str | None = None,
     load_time: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
-    """Append the cleaned raw records, as one load, to a copy of the staging table."""
+    """Append the cleaned raw records, as one load, to a copy of the staging table.
+
+    Returns the whole table afterwards. Rows that do not fit it go to ``refused_rows``.
+    """
     staging = Staging(spark, output_dir or new_folder(spark, "staging"))
     staging.table.seed(read_table(spark, data_dir, "raw_books"))
     staging.load_raw(read_table(spark, data_dir, "book_records"), load_time)

@@ -35,7 +35,10 @@ OUTLIER_SPREADS = 3
 
 
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the staging table's size, the variety of nine columns and how often prices agree."""
+    """Give the staging table's size, the variety of nine columns and how often prices agree.
+
+    The result is one row of exact counts, in which null is a value and equals null.
+    """
     staged = read_table(spark, data_dir, "raw_books")
     variety = profiling.count_distinct(staged, PROFILED)
     agreement = profiling.count_equal(staged, PRICE_PAIRS)
@@ -64,7 +67,10 @@ def summarize_loads(staged: DataFrame, folder: str) -> DataFrame:
 def approx_distinct_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct counts per load, and overall by merging the loads' stored sketches."""
+    """Estimate distinct counts per load, and overall by merging the loads' stored sketches.
+
+    Estimates leave out nulls and are typically within 1%. The overall rows have no ``created_at``.
+    """
     folder = output_dir or new_folder(spark, "sketches")
     sketches = summarize_loads(read_table(spark, data_dir, "raw_books"), folder)
     per_load = profiling.combine_sketches(sketches, by=["created_at"])
@@ -72,7 +78,11 @@ def approx_distinct_profile(
 
 
 def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the mix of four columns moves between loads, as total variation distance."""
+    """Measure how far the mix of four columns moves between loads, as total variation distance.
+
+    The distance is 0 for the same mix and 1 for no overlap. A jump often means a fault in the crawl
+    rather than a change in the market.
+    """
     staged = read_table(spark, data_dir, "raw_books")
     loads = load_calendar(staged)
     values = profiling.stack_columns(staged, WATCHED_FOR_DRIFT, by=["created_at"])
@@ -96,7 +106,11 @@ def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag prices that are not positive or lie far outside their category's quartiles."""
+    """Flag prices that are not positive or lie far outside their category's quartiles.
+
+    The repair rules only compare a record's amounts with each other, so they miss a record whose
+    amounts are all wrong alike. Far means more than three interquartile ranges.
+    """
     staged = read_table(spark, data_dir, "raw_books")
     priced = staged.select("id", "category", "price").where(F.isnotnull("price"))
     positions = {

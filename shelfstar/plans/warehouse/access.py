@@ -15,7 +15,10 @@ from shelfstar.sources.tables import save_table
 def warehouse_flat_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Register the six star tables as views, and store the star as one wide table of facts."""
+    """Register the six star tables as views, and store the star as one wide table of facts.
+
+    This serves tools that cannot join. A fact with a dangling reference stays, with nulls.
+    """
     tables = star.read_star(spark, data_dir, *star.DIMENSIONS)
     register_views(tables)
     wide = star.follow_references(tables[star.FACTS], tables, star.DIMENSIONS).select(

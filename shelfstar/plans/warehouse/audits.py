@@ -31,7 +31,11 @@ def declared_constraints() -> dict[str, list[Constraint]]:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of every table that break a key, a required value or a size limit."""
+    """Count the rows of every table that break a key, a required value or a size limit.
+
+    Every rule has a row, also when nothing breaks it. Raw records are held to staging's limits, to
+    show what a load would refuse.
+    """
     declared = declared_constraints()
     tables = read_tables(spark, data_dir, *declared)
     tables["book_records"] = read_amounts(tables["book_records"])
@@ -39,14 +43,20 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each fact reference's missing and dangling ids, and the members nothing refers to."""
+    """Count each fact reference's missing and dangling ids, and the members nothing refers to.
+
+    A null reference is allowed; an orphan, whose id leads nowhere, is a fault.
+    """
     tables = star.read_star(spark, data_dir, *star.DIMENSIONS)
     dimensions = {each.reference: tables[each.table] for each in star.DIMENSIONS}
     return constraints.audit_references(tables[star.FACTS], dimensions)
 
 
 def detail_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products that a plain load would multiply into extra facts, and by how much."""
+    """List the products that a plain load would multiply into extra facts, and by how much.
+
+    It works from row counts alone, so it is cheap even when the load itself would not be.
+    """
 
     def rows_per_product(table: str, name: str) -> DataFrame:
         coded = read_table(spark, data_dir, table).where(F.isnotnull("upc"))

@@ -159,16 +159,16 @@ def merge_load(warehouse: Warehouse, staged: DataFrame, load_time: datetime) ->
 
 def fact_listing(warehouse: Warehouse) -> DataFrame:
     """Every stored fact by its own id, with the values that its references lead to."""
-    return warehouse.described_facts().select(
+    return warehouse.described_facts(
         "id", *PRODUCT_KEY, "book_url", "no_of_reviews", *MEASURES, *LOOKUP_VALUES, "created_at"
     )
 
 
 def merged_listing(warehouse: Warehouse) -> DataFrame:
     """The facts made from staging rows, by staging id, with the values their references lead to."""
-    loaded = warehouse.described_facts().where(F.isnotnull("staging_id"))
-    detail_url = F.col("book_url").alias("detail_url")
-    return loaded.select("staging_id", *PRODUCT_KEY, detail_url, *MEASURES, *LOOKUP_VALUES)
+    columns = ["staging_id", *PRODUCT_KEY, "book_url", *MEASURES, *LOOKUP_VALUES]
+    loaded = warehouse.described_facts(*columns).where(F.isnotnull("staging_id"))
+    return loaded.withColumnRenamed("book_url", "detail_url")
 
 
 def build_warehouse(
@@ -177,7 +177,11 @@ def build_warehouse(
     output_dir: str | None = None,
     load_time: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
-    """Build a new star from the whole staging table by a plain load, and list its facts."""
+    """Build a new star from the whole staging table by a plain load, and list its facts.
+
+    Staging rows that share a title and code give a fact for each pair of them. A row without a code
+    gives one fact that refers to no product.
+    """
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     plain_load(warehouse, read_table(spark, data_dir, "raw_books"), load_time)
     return fact_listing(warehouse)

@@ -54,7 +54,10 @@ def refreshed_details(details: DataFrame, staged: DataFrame) -> DataFrame:
 def merge_lookup_dimensions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add staging's unseen values to copies of the four lookups, and list all their members."""
+    """Add staging's unseen values to copies of the four lookups, and list all their members.
+
+    Existing ids stay as they are, since stored facts refer to them. New members have no ``old_id``.
+    """
     earlier = read_tables(spark, data_dir, *(lookup.table for lookup in LOOKUPS))
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     warehouse.import_tables(earlier)
@@ -90,7 +93,10 @@ def refresh_details(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def upsert_book_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh a copy of the product dimension from staging, and tell what became of each row."""
+    """Refresh a copy of the product dimension from staging, and tell what became of each row.
+
+    Ids are kept, so the facts need no change. A null in the newest staging row overwrites too.
+    """
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     warehouse.import_tables(read_tables(spark, data_dir, DETAILS.table))
     return refresh_details(warehouse, read_table(spark, data_dir, "raw_books"))
@@ -158,7 +164,10 @@ def compact(warehouse: Warehouse) -> DataFrame:
 def compact_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compact copies of the product dimension and the fact table, and list the remaining facts."""
+    """Compact copies of the product dimension and the fact table, and list the remaining facts.
+
+    This undoes the multiplying of plain loads, which inflates every total taken over the facts.
+    """
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     warehouse.import_tables(read_tables(spark, data_dir, DETAILS.table, FACTS))
     return compact(warehouse).select(*TABLES[FACTS].names, "merged_facts")

@@ -24,7 +24,11 @@ PERCENTILE_ACCURACY = 1000
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the size, prices, ratings and stock status of each category."""
+    """Summarise the size, prices, ratings and stock status of each category.
+
+    All loads count. The median is exact, unrated facts are left out of the mean rating, and facts
+    without a known category share the row with a null name.
+    """
     lookups = (CATEGORY, RATING, AVAILABILITY)
     tables = star.read_star(spark, data_dir, *lookups)
     facts = star.follow_references(tables[FACTS], tables, lookups)
@@ -62,7 +66,10 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the prices of each product type spread over five-pound bands."""
+    """Show how the prices of each product type spread over five-pound bands.
+
+    A band includes its lower end. Bands without facts are left out.
+    """
     tables = star.read_star(spark, data_dir, PRODUCT_TYPE)
     band = (F.floor(F.col("price").cast("double") / BAND_POUNDS) * BAND_POUNDS).alias("band_start")
     by_id = tables[FACTS].where(F.isnotnull("price")).groupBy(PRODUCT_TYPE.reference, band).count()
@@ -80,7 +87,10 @@ def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tax_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total net amounts and tax by product type and tax rate, counting facts that do not add up."""
+    """Total net amounts and tax by product type and tax rate, counting facts that do not add up.
+
+    The rate is tax over net price in whole percent, and null unless the net price is positive.
+    """
     tables = star.read_star(spark, data_dir, PRODUCT_TYPE)
     net, tax = F.col("price_excl_tax"), F.col("tax")
     rate = F.when(net > 0, rounded_quotient(tax * 100, net)).alias("rate_percent")
@@ -103,7 +113,10 @@ def tax_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate price percentiles per category and overall, shuffling only small summaries."""
+    """Estimate price percentiles per category and overall, shuffling only small summaries.
+
+    Each estimate is one of the group's own prices, within a tenth of a point of its true rank.
+    """
     tables = star.read_star(spark, data_dir, CATEGORY)
     priced = star.follow_references(tables[FACTS].where(F.isnotnull("price")), tables, [CATEGORY])
     fractions = [percentile / 100 for percentile in PERCENTILES]

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from shelfstar.operators import constraints
 from shelfstar.operators.constraints import Constraint
 from shelfstar.operators.joins import join_lookup
-from shelfstar.schemas import LONG, TABLES
+from shelfstar.schemas import DESCRIPTIVE, LONG, TABLES
 from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_tables
 from shelfstar.sources.tables import Check, Table
@@ -110,7 +110,10 @@ class Warehouse:
         keys = [partial(key_check(name), rows) for name, rows in tables.items()]
         run_together(self.spark, [*keys, partial(self.check_references, tables[FACTS])])
 
-    def described_facts(self) -> DataFrame:
-        """The stored facts with the columns of all five dimensions."""
+    def described_facts(self, *columns: str) -> DataFrame:
+        """The stored facts with the given columns, which may be those of any of the dimensions."""
         tables = self.read_all()
-        return follow_references(tables[FACTS], tables, DIMENSIONS)
+        # Without its unwanted texts, the product dimension is more often small enough to broadcast.
+        unwanted = [name for name in DESCRIPTIVE if name not in columns]
+        tables[DETAILS.table] = tables[DETAILS.table].drop(*unwanted)
+        return follow_references(tables[FACTS], tables, DIMENSIONS).select(*columns)

@@ -53,7 +53,11 @@ def _newest_per_detail(facts: DataFrame, *columns: str) -> DataFrame:
 
 
 def stock_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total stock per load for every combination of the four lookups, with all subtotals."""
+    """Total stock per load for every combination of the four lookups, with all subtotals.
+
+    Stock is a level, so loads are never added together. ``rolled_up`` tells a subtotal from an
+    unknown value: it adds 8, 4, 2 and 1 for category, rating, availability and type left out.
+    """
     rolled_up = sum(
         F.grouping(value) * 2**bit for bit, value in enumerate(reversed(star.LOOKUP_VALUES))
     )
@@ -70,7 +74,10 @@ def stock_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each category's stock value over the loads: its share, change and moving mean."""
+    """Follow each category's stock value over the loads: its share, change and moving mean.
+
+    A load in which a category has no facts is skipped rather than counted as zero.
+    """
     totals = (
         _stock_per_load(spark, data_dir, [CATEGORY])
         .groupBy("created_at", CATEGORY.value)
@@ -90,7 +97,10 @@ def stock_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_books_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each category's ten best-rated products that were in stock when last seen."""
+    """List each category's ten best-rated products that were in stock when last seen.
+
+    Among equal ratings, more reviews come first, and then the lower price.
+    """
     lookups = (CATEGORY, RATING, AVAILABILITY)
     tables = star.read_star(spark, data_dir, DETAILS, *lookups)
     details = tables[DETAILS.table].select(
@@ -117,7 +127,11 @@ def top_books_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by stock value and class them A, B or C along the running total."""
+    """Rank all products by stock value and class them A, B or C along the running total.
+
+    Class A holds the first 80% of the value and B the next 15%, which shows the few products that
+    are worth watching closely. Only a product's newest fact counts.
+    """
     facts = star.read_star(spark, data_dir)[FACTS]
     value = F.col("stock_value")
     stocked = (

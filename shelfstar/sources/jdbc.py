@@ -48,12 +48,13 @@ class Database:
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new Derby database that runs inside the session's own process, for trials."""
-        folder = urlsplit(new_folder(spark, "database"))
-        if not is_single_process(spark) or folder.scheme not in ("", "file"):
+        if not is_single_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database every executor can reach")
         # Otherwise Derby leaves a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:{folder.path};create=true")
+        folder = urlsplit(new_folder(spark, "database"))
+        storage = "directory" if folder.scheme in ("", "file") else "memory"
+        return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add all rows to a table or none, creating it unless it exists.

@@ -96,10 +96,8 @@ class CurrentStar:
         return each_batch(stream, self._merge)
 
     def read(self) -> DataFrame:
-        facts = self.warehouse.described_facts().where(F.isnotnull("staging_id"))
-        return facts.select(
-            "staging_id", DETAILS.reference, *PRODUCT_KEY, *MEASURES, *LOOKUP_VALUES
-        )
+        columns = ["staging_id", DETAILS.reference, *PRODUCT_KEY, *MEASURES, *LOOKUP_VALUES]
+        return self.warehouse.described_facts(*columns).where(F.isnotnull("staging_id"))
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         merge_load(self.warehouse, materialize(batch), datetime.now(UTC))
