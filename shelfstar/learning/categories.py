@@ -1,8 +1,9 @@
 """Proposing a category from the words of a title and description.
 
-The model is a noisy-or classifier: every word points to the category it was most often seen in,
-and is taken to be right as often as it was in training. It is a table with a row per word, where
-a class-by-word matrix would have to fit one machine while both of its sides grow with the data.
+The model is a noisy-or classifier. Every word points to one category, and weighs as much as seeing
+it makes that category likelier than it is anyway, so a dominant category does not win on common
+words. It is a table with a row per word, where a class-by-word matrix would have to fit one machine
+while both of its sides grow with the data.
 """
 
 import logging
@@ -31,24 +32,31 @@ def _words(offers: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """The model saved in ``folder``: the evidence of each word, and the commonest category."""
+    """The model saved in ``folder``: the evidence of each word, and each category's share."""
 
     spark: SparkSession
     folder: str
 
     def fit(self, examples: DataFrame) -> None:
         """Learn from offers with a known ``category``, replacing what was saved before."""
-        commonest = F.min(F.struct(-F.col("count"), "category"))["category"].alias("category")
-        seen = _words(examples, "category").dropna().groupBy("word", "category").count()
-        # One imagined miss per word keeps a word seen once from counting as certain.
-        hit_rate = F.max("count") / (F.sum("count") + 1)
-        weight = -F.log1p(-hit_rate)
-        self._evidence().replace(seen.groupBy("word").agg(commonest, weight.alias("weight")))
-        self._fallback().replace(examples.groupBy("category").count().agg(commonest))
+        sizes = examples.groupBy("category").count()
+        share = F.col("count") / examples.agg(F.count("*")).scalar()
+        priors = self._priors().replace(sizes.withColumn("prior", share))
+
+        words = _words(examples, "category").dropna()
+        seen = materialize(words.groupBy("word", "category").count())
+        totals = seen.groupBy("word").agg(F.sum("count").alias("total"))
+        seen = join_lookup(seen, totals, ["word"], spread_by=["category"])
+        seen = join_lookup(seen, priors, ["category"], spread_by=["word"])
+        likelihood = (F.col("count") + F.col("prior")) / (F.col("total") + 1)
+        # A sole category is certain from the start, and its words get null weights.
+        weighed = seen.withColumn("weight", F.log1p(-F.col("prior")) - F.log1p(-likelihood))
+        self._evidence().replace(latest_rows(weighed, ["word"], ["weight", "category"]))
 
     def commonest_category(self) -> str | None:
         """The category of most training offers; None if there were none."""
-        return self._fallback().read().first()["category"]
+        commonest = self._priors().read().orderBy(F.desc("prior"), "category").first()
+        return commonest and commonest.category
 
     def predict(self, offers: DataFrame, *carried: str) -> DataFrame:
         """Each offer's ``book_url``, ``carried`` columns and ``predicted_category``."""
@@ -65,8 +73,8 @@ class CategoryModel:
         schema = schema_of(word=TEXT, category=TEXT, weight=DOUBLE)
         return Table(self.spark, f"{self.folder}/word_evidence", schema)
 
-    def _fallback(self) -> Table:
-        return Table(self.spark, f"{self.folder}/commonest_category", schema_of(category=TEXT))
+    def _priors(self) -> Table:
+        return Table(self.spark, f"{self.folder}/priors", schema_of(category=TEXT, prior=DOUBLE))
 
 
 def labelled_offers(records: DataFrame) -> DataFrame:

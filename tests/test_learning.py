@@ -71,6 +71,20 @@ def test_categories_beat_the_commonest_one(spark, typical_dir):
     assert fmean(row.category == row.predicted_category for row in tests) >= baseline + 0.15
 
 
+def test_common_words_do_not_favour_a_dominant_category(spark, tmp_path):
+    common = " ".join(f"word{number}" for number in range(50))
+    topics = {"Fiction": "novel", "Maps": "atlas"}
+    rows = [
+        record(
+            seq, book_url=str(seq), title=topics[name], product_description=common, category=name
+        )
+        for seq, name in enumerate(["Fiction"] * 20 + ["Maps"] * 3)
+    ]
+    rows.append(rows[-1] | {"seq": 99, "book_url": "unlabelled", "category": None})
+    predictions = learn_missing_categories(spark, write_tables(tmp_path, book_records=rows))
+    assert predictions.where("split = 'unlabelled'").first().predicted_category == "Maps"
+
+
 def test_held_out_answers_do_not_change_predictions(spark, tmp_path):
     def predictions(price, category):
         (tmp_path / category).mkdir()
