@@ -27,7 +27,7 @@ from shelfstar.plans.warehouse import star
 from shelfstar.plans.warehouse.star import DETAILS, FACTS, LOOKUP_VALUES, LOOKUPS, Warehouse
 from shelfstar.schemas import DESCRIPTIVE, MEASURES, MONEY_TOTAL, PRODUCT_KEY
 from shelfstar.session import run_together
-from shelfstar.sources.inputs import read_table, read_tables
+from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
 
 
@@ -195,7 +195,7 @@ def append_warehouse(
 ) -> DataFrame:
     """Run a plain load on a copy of the existing star, and tell how each table grew."""
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
-    warehouse.import_tables(read_tables(spark, data_dir, *star.STAR_TABLES))
+    warehouse.start_from(data_dir, *star.STAR_TABLES)
     before = warehouse.read_all()
     plain_load(warehouse, read_table(spark, data_dir, "raw_books"), load_time)
     after = warehouse.read_all()
@@ -221,7 +221,7 @@ def merge_warehouse(
 ) -> DataFrame:
     """Merge staging into a copy of the star and list the new facts; a second merge adds none."""
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
-    warehouse.import_tables(read_tables(spark, data_dir, *star.STAR_TABLES))
+    warehouse.start_from(data_dir, *star.STAR_TABLES)
     staged = read_table(spark, data_dir, "raw_books")
     merge_load(warehouse, staged, load_time)
     merge_load(warehouse, staged, load_time)

@@ -60,7 +60,7 @@ def merge_lookup_dimensions(
     """
     earlier = read_tables(spark, data_dir, *(lookup.table for lookup in LOOKUPS))
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
-    warehouse.import_tables(earlier)
+    warehouse.start_from(data_dir, *earlier)
     rows = in_star_terms(read_table(spark, data_dir, "raw_books"))
     with scratch_scope(spark):
         run_together(spark, [partial(extend_lookup, warehouse, rows, each) for each in LOOKUPS])
@@ -98,7 +98,7 @@ def upsert_book_details(
     Ids are kept, so the facts need no change. A null in the newest staging row overwrites too.
     """
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
-    warehouse.import_tables(read_tables(spark, data_dir, DETAILS.table))
+    warehouse.start_from(data_dir, DETAILS.table)
     return refresh_details(warehouse, read_table(spark, data_dir, "raw_books"))
 
 
@@ -114,6 +114,7 @@ def compacted_facts(facts: DataFrame, survivors: DataFrame) -> DataFrame:
     """Facts repointed to surviving details and merged where equal; ``merged_facts`` counts them.
 
     A fact without a detail row is never merged, since nothing says which product it describes.
+    Nor are facts that name different staging rows as their origin.
     """
     by_reference = survivors.withColumnRenamed("id", DETAILS.reference)
     repointed = join_lookup(facts, by_reference, [DETAILS.reference], spread_by=["id"]).withColumns(
@@ -169,5 +170,5 @@ def compact_warehouse(
     This undoes the multiplying of plain loads, which inflates every total taken over the facts.
     """
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
-    warehouse.import_tables(read_tables(spark, data_dir, DETAILS.table, FACTS))
+    warehouse.start_from(data_dir, DETAILS.table, FACTS)
     return compact(warehouse).select(*TABLES[FACTS].names, "merged_facts")

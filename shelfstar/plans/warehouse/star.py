@@ -12,7 +12,7 @@ from shelfstar.operators.constraints import Constraint
 from shelfstar.operators.joins import join_lookup
 from shelfstar.schemas import DESCRIPTIVE, LONG, TABLES
 from shelfstar.session import run_together
-from shelfstar.sources.inputs import read_tables
+from shelfstar.sources.inputs import read_table, read_tables
 from shelfstar.sources.tables import Check, Table
 
 
@@ -86,10 +86,14 @@ class Warehouse:
             for name, schema in schemas.items()
         }
 
-    def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Start those tables that are still new as copies of the given ones."""
-        copies = [partial(self.tables[name].seed, rows) for name, rows in tables.items()]
-        run_together(self.spark, copies)
+    def start_from(self, data_dir: str, *names: str) -> None:
+        """Start the named tables, where they are still new, as copies of those in ``data_dir``."""
+
+        def copy(name: str) -> None:
+            table = self.tables[name]
+            table.seed(read_table(self.spark, data_dir, name, table.schema))
+
+        run_together(self.spark, [partial(copy, name) for name in names])
 
     def read(self, name: str) -> DataFrame:
         """The rows now stored in one table."""

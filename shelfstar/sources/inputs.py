@@ -1,21 +1,25 @@
 """Reading a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shelfstar.schemas import TABLES
 from shelfstar.sources import files
 from shelfstar.sources.tables import Table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema so that no file is opened to infer it.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """One input table, read with its declared schema unless another is given.
 
     It is the Parquet file or folder ``NAME.parquet``, or a table that a job stored as ``NAME``.
     """
-    stored = Table(spark, f"{data_dir}/{name}", TABLES[name])
+    schema = schema or TABLES[name]
+    stored = Table(spark, f"{data_dir}/{name}", schema)
     if stored.exists():
         return stored.read()
-    return spark.read.schema(TABLES[name]).parquet(files.literal(f"{data_dir}/{name}.parquet"))
+    return spark.read.schema(schema).parquet(files.literal(f"{data_dir}/{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

@@ -88,7 +88,7 @@ class Table:
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows; a table that has been written to is left alone."""
         if not self.batches():
-            self.append(rows.to(self.schema), "seed")
+            self.append(rows, "seed")
 
     def replace(self, rows: DataFrame, check: Check | None = None, batch: str = "all") -> DataFrame:
         """Make ``rows``, which may be computed from this table, its next version."""

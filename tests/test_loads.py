@@ -76,6 +76,15 @@ def test_a_merge_adds_only_what_is_new_and_a_repeat_writes_nothing(spark, wareho
     assert set(tmp_path.rglob("*")) == stored_files
 
 
+def test_a_copy_of_a_star_remembers_what_it_has_loaded(spark, warehouse):
+    rows = table(spark, "raw_books", [staged(1), staged(2)])
+    Staging(spark, warehouse.folder).table.seed(rows)
+    load.merge_load(warehouse, rows.where("id = 1"), at())
+    copy = Warehouse(spark, f"{warehouse.folder}/copy")
+    load.merge_warehouse(spark, warehouse.folder, copy.folder)
+    assert sizes(copy) == (2, 2)
+
+
 def test_a_row_that_breaks_a_rule_blocks_details_and_facts(spark, warehouse):
     with pytest.raises(ConstraintViolation, match="not_null"):
         load.merge_load(warehouse, table(spark, "raw_books", [staged(1, title=None)]), at())
