@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +14,42 @@ BROADCAST_LIMIT_SETTING = "spark.shelfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _PROBE_FRACTION = 0.02
+_FEWEST_PROBED_PER_PIECE = 4
 _TILE = ("_down", "_across")
 
 
 def _size_in_memory(table: DataFrame, limit: int) -> int | None:
     """Roughly the bytes that ``table`` takes, or None if its files are too large to ask.
 
-    Compression can hide a great deal, so the rows are measured unless the files are so tiny that
-    they would stay within ``limit`` at a thousand times their size.
+    Compression can hide any amount, so the rows of even the smallest files are measured.
     """
-    if files.reads_at_most(table, limit // 1000):
-        return limit
     if not files.reads_at_most(table, limit // 4):
         return None
     row_size = F.octet_length(F.struct("*").cast("string")) + 16 * len(table.columns)
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that would fill more than half of an average shuffle partition.
+def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many pieces to cut each hot key into, by the key's hash.
 
-    There are fewer than two such keys per partition. They are estimated from a random probe,
-    which can only affect where rows are processed, never which rows come out.
+    A key is hot if it would fill more than half of an average shuffle partition and has a few
+    hundred rows at least, so its pieces are always far fewer than its rows. Sizes are estimated
+    from a random probe, which can only affect where rows are processed, never which come out.
     """
     probe = rows.select(F.xxhash64(*keys).alias("hash")).sample(_PROBE_FRACTION, seed=0)
     counts = probe.groupBy("hash").count()
     fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    return [row.hash for row in counts.where(F.col("count") > fair_share / 2).collect()]
+    pieces = F.ceil(F.col("count") / F.greatest(fair_share / 2, F.lit(_FEWEST_PROBED_PER_PIECE)))
+    return dict(counts.select("hash", pieces.alias("pieces")).where("pieces > 1").collect())
+
+
+def _pieces_of(key_hash: Column, hot: Mapping[int, int]) -> Column:
+    """A row's piece count, rounded up to a power of two so that a few set lookups find it."""
+    by_count = defaultdict(list)
+    for value, pieces in hot.items():
+        by_count[1 << (pieces - 1).bit_length()].append(value)
+    choices = (F.when(key_hash.isin(values), count) for count, values in by_count.items())
+    return F.coalesce(*choices, F.lit(1))
 
 
 def join_nulls_equal(
@@ -64,8 +74,8 @@ def join_lookup(
 
     The table is broadcast if it comes from small files and is within the session's broadcast
     limit, so materialize a small summary of large data first. Otherwise both sides are shuffled:
-    the rows of each hot key are dealt out over all tasks by ``spread_by``, columns that tell rows
-    of one key apart, and its table row is sent to each.
+    the rows of each hot key are cut into pieces by ``spread_by``, columns that tell rows of one
+    key apart, and its table row is sent to each piece.
     """
     _require_same_types(rows, table, keys)
     keys = list(keys)
@@ -73,8 +83,8 @@ def join_lookup(
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     size = _size_in_memory(table, limit)
     fits = size is not None and size <= limit
-    if not fits and (hot := hot_key_hashes(rows, keys)):
-        pieces = F.when(F.xxhash64(*keys).isin(hot), 4 * shuffle_partitions(spark)).otherwise(1)
+    if not fits and (hot := hot_key_pieces(rows, keys)):
+        pieces = _pieces_of(F.xxhash64(*keys), hot)
         rows = rows.withColumn("_piece", _one_piece(spread_by, pieces))
         table = table.withColumn("_piece", _every_piece(pieces))
         keys.append("_piece")
