@@ -33,7 +33,8 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-_MARKUP = re.compile(
+# Splitting a page by this gives a text, then the four groups of a tag, and so on in turn.
+MARKUP = re.compile(
     r"""<(?:
         (?P<name> (?P<raw>(?i:script|style))(?=[\s/>]) | /?[A-Za-z][^\s/>]*+ )
         (?: > | (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ ) > )
@@ -80,7 +81,7 @@ class _Page:
     """A page cut into its tags and the texts between them."""
 
     def __init__(self, html: str, nest: Callable):
-        parts = _MARKUP.split(html)
+        parts = MARKUP.split(html)
         self.texts, self.attribute_texts = parts[0::5], parts[3::5]
         if len(parts) > 1 and (cut := parts[-2]):
             self.texts[-1] = f"<{cut}"
@@ -88,13 +89,13 @@ class _Page:
 
     def text(self, element: int) -> str:
         pieces = self.texts[element + 1 : self.ends[element] + 1]
-        decoded = [_decode(piece) if "&" in piece else piece for piece in pieces]
+        decoded = [decode_references(piece) if "&" in piece else piece for piece in pieces]
         return "".join(decoded).strip(WHITE_SPACE)
 
     def attribute(self, element: int, wanted: str) -> str | None:
         for name, *spellings in reversed(_ATTRIBUTE.findall(self.attribute_texts[element] or "")):
             if name.lower() == wanted:
-                return _decode("".join(spellings))
+                return decode_references("".join(spellings))
         return None
 
     def find(self, tag: "Tag", after: int, inside: int) -> Iterator[int]:
@@ -105,7 +106,8 @@ class _Page:
         return (element for element in within if tag.accepts(self, element))
 
 
-def _decode(text: str) -> str:
+def decode_references(text: str) -> str:
+    """The text with its character references replaced by their characters."""
     try:
         return unescape(text)
     except ValueError:
