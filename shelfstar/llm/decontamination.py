@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.llm.frames import packed, per_text, replace_spans, text_or_empty, unpacked
-from shelfstar.llm.texts import Texts, Words, expand_ranges, lists_by_row, offsets_of, record_array
+from shelfstar.llm.texts import Runs, Texts, expand_ranges, lists_by_row, offsets_of, record_array
 from shelfstar.operators.ordering import running
 from shelfstar.sources.scratch import materialize
 
@@ -148,9 +148,9 @@ def _combined(found: Column, more: Column) -> Column:
     return merged.withField("item_ids", F.sort_array(F.array_union(found.item_ids, more.item_ids)))
 
 
-def _normalised_words(texts: Texts) -> tuple[Words, pa.Array]:
+def _normalised_words(texts: Texts) -> tuple[Runs, pa.Array]:
     lowered = texts.lowered()
-    words = lowered.words(lowered.is_among(_WORD_BYTES))
+    words = lowered.words(_WORD_BYTES)
     return words, lowered.slices(words.starts, words.ends)
 
 
@@ -231,26 +231,24 @@ class WindowIndex:
         return record_array(
             n_words=words.counts,
             item_ids=lists_by_row(self._item_ids.take(met_items), met_rows, len(texts)),
-            leaks=_runs_of(hit, rows, words, texts),
+            leaks=_runs_of(hit, words, texts),
         )
 
 
-def _runs_of(hit: np.ndarray, rows: np.ndarray, words: Words, texts: Texts) -> pa.Array:
+def _runs_of(hit: np.ndarray, words: Runs, texts: Texts) -> pa.Array:
     """Per text, its runs of hit words."""
-    joined = np.zeros(len(hit) + 1, bool)
-    joined[1:-1] = hit[1:] & hit[:-1] & (rows[1:] == rows[:-1])
-    firsts, lasts = np.flatnonzero(hit & ~joined[:-1]), np.flatnonzero(hit & ~joined[1:])
-    owners = rows[firsts]
+    runs = Runs.where(hit, words.offsets)
+    owners = runs.rows()
     continuations = np.flatnonzero(~texts.starts_character())
 
     def code_points(byte_offsets: np.ndarray) -> np.ndarray:
         return byte_offsets - np.searchsorted(continuations, byte_offsets)
 
     origins = code_points(texts.offsets[owners])
-    runs = record_array(
-        start=code_points(words.starts[firsts]) - origins,
-        end=code_points(words.ends[lasts]) - origins,
-        first_word=firsts - words.offsets[owners],
-        end_word=lasts + 1 - words.offsets[owners],
+    leaks = record_array(
+        start=code_points(words.starts[runs.starts]) - origins,
+        end=code_points(words.ends[runs.ends - 1]) - origins,
+        first_word=runs.starts - words.offsets[owners],
+        end_word=runs.ends - words.offsets[owners],
     )
-    return lists_by_row(runs, owners, len(texts))
+    return lists_by_row(leaks, owners, len(texts))

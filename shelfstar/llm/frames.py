@@ -20,6 +20,12 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def excerpt(text: Column, characters: int) -> Column:
+    """A stretch of a text to train on, at a place that the text's hash chooses."""
+    places = F.greatest(F.length(text) - characters + 1, F.lit(1))
+    return F.substr(text, F.pmod(F.hash(text), places) + 1, F.lit(characters))
+
+
 def per_text(
     compute: Callable[[Texts], pa.Array], result_type: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[[Column], Column]:
@@ -41,12 +47,6 @@ def using(rows: DataFrame, value: Column, step: Callable[[DataFrame, Column], Da
     return step(rows.withColumn(name, value), F.col(name)).drop(name)
 
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
-    names = rows.select(record).schema[0].dataType.names
-    return using(rows, record, lambda held, value: held.withColumns({n: value[n] for n in names}))
-
-
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns as one struct ``row``, out of the way of the ``working`` columns."""
     return rows.select(F.struct("*").alias("row"), *(v.alias(name) for name, v in working.items()))

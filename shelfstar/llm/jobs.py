@@ -11,15 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.llm.decontamination import find_leaks
-from shelfstar.llm.frames import text_or_empty
+from shelfstar.llm.frames import bounded_sample, text_or_empty
+from shelfstar.llm.identifiers import KINDS
+from shelfstar.llm.language import fit_identifier
+from shelfstar.llm.main_text import fit_extractor, self_labelled
 from shelfstar.llm.mixing import Mix, cycled_weights, mix_sources
 from shelfstar.llm.neighbours import nearest_neighbours
+from shelfstar.llm.personal_data import fit_tagger
+from shelfstar.llm.planting import planted_examples
 from shelfstar.llm.sharding import assign_shards
 from shelfstar.llm.simhash import near_duplicate_groups
 from shelfstar.llm.tokens import count_tokens
+from shelfstar.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from shelfstar.sources import files
 from shelfstar.sources.scratch import materialize
 
+HELD_OUT_ONE_IN = 5
+TOXICITY_EXAMPLES = 20_000
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
@@ -34,6 +42,20 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.literal(f"{data_dir}/{name}.parquet"))
 
 
+def is_held_out() -> Column:
+    """Whether no model may learn from a document: one in five by its id, and any without an id."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return F.coalesce(checksum % HELD_OUT_ONE_IN == 0, F.lit(True))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from a sample of the labels that are not held out; a toxic label beats a clean one."""
+    usable = labels.where(~is_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = bounded_sample(usable.dropna(), TOXICITY_EXAMPLES).drop("draw")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
+    return fit_toxicity(labelled, max_examples=TOXICITY_EXAMPLES)
+
+
 def stored_size() -> Column:
     """The bytes that a document takes in a shard."""
     return F.octet_length(text_or_empty("text")).cast("long") + ROW_OVERHEAD_BYTES
@@ -44,6 +66,34 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document, and count and digest what could be verified."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = fit_tagger(planted_examples(docs)).find(docs)
+    verified = F.filter("spans", lambda span: span.verified)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(verified, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(verified), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its probability of being toxic, and mark those the model never saw."""
+    docs = read(spark, data_dir, "documents")
+    scored = toxicity_model(docs, read(spark, data_dir, "labels")).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words of each document the training mix takes, beside its source's target."""
     usage = standard_mix(read(spark, data_dir, "documents")).usage()
@@ -83,6 +133,13 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language from its text, and mark those the model never saw."""
+    docs = read(spark, data_dir, "documents")
+    identified = fit_identifier(docs.where(~is_held_out())).identify(docs)
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest of all embeddings for each one whose id is a multiple of 100."""
     vectors = read(spark, data_dir, "embeddings")
@@ -109,3 +166,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, with weights from pages that mark their own."""
+    pages = read(spark, data_dir, "pages")
+    extracted = fit_extractor(self_labelled(pages)).extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -1,6 +1,6 @@
 """A task's view of many texts at once: one buffer of UTF-8 bytes, and positions within it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,26 +25,55 @@ def lists_by_row(values: pa.Array, rows: np.ndarray, row_count: int) -> pa.Array
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    """One list for each row of a matrix."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def record_array(**fields) -> pa.StructArray:
     """An array of structs from equally long arrays."""
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
 
 
+class Memo(dict):
+    """The results of a function of short byte strings, forgotten when they grow too many."""
+
+    def __init__(self, function: Callable, capacity: int = 400_000, longest: int = 48):
+        self._function, self._capacity, self._longest = function, capacity, longest
+
+    def __missing__(self, key: bytes):
+        if len(self) >= self._capacity:
+            self.clear()
+        value = self._function(key)
+        return self.setdefault(key, value) if len(key) <= self._longest else value
+
+
 @dataclass(frozen=True)
-class Words:
-    """The byte ranges of the words of all texts, and per text the index of its first word."""
+class Runs:
+    """Ranges within many texts, such as their words, and per text the index of its first one."""
 
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def where(cls, inside: np.ndarray, offsets: np.ndarray) -> "Runs":
+        """The longest runs of positions that are ``inside`` and cross none of ``offsets``."""
+        joined = np.zeros(len(inside) + 1, bool)
+        joined[1:-1] = inside[1:] & inside[:-1]
+        joined[offsets] = False
+        starts = np.flatnonzero(inside & ~joined[:-1])
+        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        return cls(starts, ends, np.searchsorted(starts, offsets))
+
     @property
     def counts(self) -> np.ndarray:
-        """The number of words of each text."""
+        """The number of runs in each text."""
         return np.diff(self.offsets)
 
     def rows(self) -> np.ndarray:
-        """The text that each word is in."""
+        """The text that each run is in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
@@ -99,14 +128,9 @@ class Texts:
         """How many bytes of each text are ``marked``."""
         return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))
 
-    def words(self, inside: np.ndarray) -> Words:
-        """The longest runs of bytes that are ``inside`` a word and lie within one text."""
-        joined = np.zeros(len(inside) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
-        joined[self.offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
-        return Words(starts, ends, np.searchsorted(starts, self.offsets))
+    def words(self, members: bytes) -> Runs:
+        """The longest runs of bytes that are among ``members`` and lie within one text."""
+        return Runs.where(self.is_among(members), self.offsets)
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of ascending ranges that do not overlap."""

@@ -20,7 +20,7 @@ def test_batches_hold_every_text_and_word_once(values, batch_bytes, skipped):
 
     found, counts = [], []
     for texts in batches:
-        words = texts.words(texts.is_among(b"ab"))
+        words = texts.words(b"ab")
         found += texts.slices(words.starts, words.ends).to_pylist()
         counts += words.counts.tolist()
     assert found == [word for text in wanted for word in re.findall(b"[ab]+", text)]
