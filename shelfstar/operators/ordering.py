@@ -18,8 +18,11 @@ Aggregate = tuple[Callable[[str], Column], Column]
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Add ``name``, counting from ``start`` without gaps along an ``order`` that has no ties."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Add ``name``, counting from ``start`` without gaps along ``order``.
+
+    Rows that tie are numbered in any order. An empty ``order`` saves the shuffle.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     sliced = materialize(in_order.withColumns(marks))
     extents = sorted(sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect())

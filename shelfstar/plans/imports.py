@@ -1,16 +1,26 @@
-"""Gathering loose files into the tables that the other jobs read."""
+"""Gathering loose files into the tables that the other jobs read.
 
-from functools import partial
+Every import adds to what earlier ones stored, and takes only the files that they have not taken.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.schemas import RECORD_FIELDS
-from shelfstar.session import run_together, shuffle_partitions
-from shelfstar.sources.page_files import scan_page_files, scan_site_mirror
+from shelfstar.operators.joins import join_lookup
+from shelfstar.operators.ordering import number_rows
+from shelfstar.operators.picking import earliest_rows
+from shelfstar.schemas import LONG, RECORD_FIELDS, TABLES, TEXT, schema_of
+from shelfstar.sources import files
+from shelfstar.sources.page_files import list_page_files, list_site_mirror, with_html
 from shelfstar.sources.record_lines import scan_record_files
 from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
-from shelfstar.sources.tables import save_table
+from shelfstar.sources.tables import Table
+
+_REQUEST = ["run_id", "fetch_id", "url"]
+_EXPORT = ["run_id", "source_file"]
+_ORIGIN = {"source_file": TEXT, "source_checksum": LONG}
+_RECORDS = schema_of(**{field.name: field.dataType for field in TABLES["book_records"]}, **_ORIGIN)
+_BAD_LINES = schema_of(run_id=LONG, outcome=TEXT, bad_line=TEXT, **_ORIGIN)
 
 
 def import_page_files(
@@ -20,45 +30,66 @@ def import_page_files(
     base_url: str | None = None,
     run_id: int = 0,
 ) -> DataFrame:
-    """Gather a folder of saved HTML files into the table ``crawl_pages``, and return it.
+    """Add a folder of saved HTML files to the table ``crawl_pages``, and return the table.
 
-    With ``base_url``, the folder is a plain copy of that site and becomes the run ``run_id``.
-    Without it each file's name describes its request, and others are listed in ``misnamed_files``.
+    With ``base_url``, the folder is a plain copy of that site and becomes the run ``run_id``; a page
+    that has changed since it was imported into that run raises a ValueError. Without it each file's
+    name describes its request, and others are listed in ``misnamed_files``.
     """
     folder = output_dir or new_folder(spark, "imported")
-    if base_url:
-        responses = scan_site_mirror(spark, data_dir, base_url, run_id)
-    else:
-        responses = scan_page_files(spark, data_dir)
+    pages = Table(spark, f"{folder}/crawl_pages", TABLES["crawl_pages"]).create()
+    misnamed = Table(spark, f"{folder}/misnamed_files", schema_of(path=TEXT)).create()
     with scratch_scope(spark):
-        # Spark gives a task only some thirty small files, which would make tiny Parquet files too.
-        gathered = materialize(responses.coalesce(shuffle_partitions(spark)))
-        named = F.isnotnull("url")
-        save_table(gathered.where(~named).select("path"), f"{folder}/misnamed_files")
-        return save_table(gathered.where(named).drop("path"), f"{folder}/crawl_pages")
+        if base_url:
+            listed = list_site_mirror(spark, data_dir, base_url, run_id)
+        else:
+            listed = list_page_files(spark, data_dir)
+        whole_path = F.concat(F.lit(files.qualified(spark, data_dir)), "path").alias("path")
+        misnamed.append(listed.where(F.isnull("url")).select(whole_path).subtract(misnamed.read()))
+        requests = earliest_rows(listed.where(F.isnotnull("url")), _REQUEST, ["path"])
+        pages.append(with_html(_not_imported(requests, pages, _REQUEST, "fetched_at"), data_dir))
+    return pages.read()
 
 
 def import_record_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int = 0
 ) -> DataFrame:
-    """Split a folder of JSON-lines files into the tables ``book_records`` and ``bad_lines``.
+    """Add a folder of JSON-lines files to the tables ``book_records`` and ``bad_lines``.
 
     Returns the lines of both with their outcome. The files do not say when a record was scraped or
-    in what order, so the stored records get the time of the import and an arbitrary ``seq``.
+    in what order, so records get the time of the import and the next values of ``seq``. A file that
+    has changed since it was imported into the same run raises a ValueError.
     """
     folder = output_dir or new_folder(spark, "imported")
-    arrival = {
-        "seq": F.monotonically_increasing_id(),
-        "run_id": F.lit(run_id).cast("bigint"),
-        "scraped_at": F.current_timestamp(),
-    }
+    records = Table(spark, f"{folder}/book_records", _RECORDS).create()
+    bad_lines = Table(spark, f"{folder}/bad_lines", _BAD_LINES).create()
     with scratch_scope(spark):
-        lines, ok = materialize(scan_record_files(spark, data_dir)), F.col("outcome") == "ok"
-        tables = {
-            "book_records": lines.where(ok).withColumns(arrival).select(*arrival, *RECORD_FIELDS),
-            "bad_lines": lines.where(~ok).drop(*RECORD_FIELDS),
-        }
-        saves = [partial(save_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
-        records, bad_lines = run_together(spark, saves)
-    good_lines = records.select(F.lit("ok").alias("outcome"), *RECORD_FIELDS)
-    return bad_lines.unionByName(good_lines, allowMissingColumns=True)
+        run = F.lit(run_id).cast("bigint")
+        lines = materialize(scan_record_files(spark, data_dir).withColumn("run_id", run))
+        checksum = F.sum(F.hash("bad_line", *RECORD_FIELDS)).alias("source_checksum")
+        exports = materialize(lines.groupBy(*_EXPORT).agg(checksum))
+
+        def lacking_in(table: Table, outcome: str) -> DataFrame:
+            new = _not_imported(exports, table, _EXPORT, "source_checksum")
+            spread_by = ["bad_line", "book_url"]
+            return join_lookup(lines.where(outcome), new, _EXPORT, spread_by=spread_by, how="inner")
+
+        good, bad = lacking_in(records, "outcome = 'ok'"), lacking_in(bad_lines, "outcome != 'ok'")
+        next_seq = records.read().agg(F.zeroifnull(F.max("seq")) + 1).first()[0]
+        arrived = good.withColumn("scraped_at", F.current_timestamp())
+        bad_lines.append(bad)
+        records.append(number_rows(arrived, [], "seq", next_seq))
+    good_lines = records.read().select(F.lit("ok").alias("outcome"), *RECORD_FIELDS)
+    refused_lines = bad_lines.read().select("outcome", "bad_line")
+    return refused_lines.unionByName(good_lines, allowMissingColumns=True)
+
+
+def _not_imported(listed: DataFrame, table: Table, key: list[str], edition: str) -> DataFrame:
+    """The files whose ``key`` the table lacks. One that it holds in another ``edition`` is refused."""
+    if not table.batches():
+        return listed
+    stored = table.read().groupBy(*key).agg(F.max(edition).alias("imported"))
+    compared = materialize(listed.join(stored, key, "left"))
+    if changed := compared.where(F.col("imported") != F.col(edition)).select(*key).first():
+        raise ValueError(f"{changed.asDict()} has changed since its import; give it a new run")
+    return compared.where(F.isnull("imported")).drop("imported")

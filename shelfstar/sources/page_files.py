@@ -4,16 +4,19 @@ Each response is one UTF-8 file, whose path says all there is to know about the
 
     run-<run id>/<fetch id>-<status>-<microseconds since 1970>-<percent-encoded URL>.html
 
-A name too long for the file system may be broken into folders anywhere within the URL. Since no
-index has to be joined, the pages go from file to table without a shuffle.
+A response without any body is an empty file that ends in ``.none`` instead. A name too long for the
+file system may be broken into folders anywhere within the URL. Since no index has to be joined, the
+pages go from file to table without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.sources import files
+from shelfstar.session import shuffle_partitions
+from shelfstar.sources.folders import file_content, list_files
 
-_PAGE_PATH = r"/run-(-?\d+)/(-?\d+)-(-?\d+)-(-?\d+)-(.*)\.html\z"
+_ENDING = r"\.(?:html|none)\z"
+_PAGE_PATH = rf"/run-(-?\d+)/(-?\d+)-(-?\d+)-(-?\d+)-(.*){_ENDING}"
 _LONGEST_URL_PIECE = 180
 
 
@@ -24,45 +27,47 @@ def page_file_name() -> Column:
     pieces = F.regexp_replace(encoded, f"(.{{{_LONGEST_URL_PIECE}}})(?=.)", "$1/")
     visible = F.replace(F.replace(pieces, F.lit("/."), F.lit("/%2E")), F.lit("/_"), F.lit("/%5F"))
     request = F.concat_ws("-", "fetch_id", "status", F.unix_micros("fetched_at"), visible)
-    return F.format_string("run-%d/%s.html", "run_id", request)
+    ending = F.when(F.isnull("html"), "none").otherwise("html")
+    return F.format_string("run-%d/%s.%s", "run_id", request, ending)
 
 
-def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One response per ``.html`` file, with its ``path``; ``url`` is null for a misnamed file."""
+def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The request behind each saved response, with its ``path``; ``url`` is null if misnamed."""
     run, fetch, status, micros, url = (
         F.regexp_extract("path", _PAGE_PATH, group) for group in range(1, 6)
     )
-    return _html_files(spark, folder).select(
+    saved = list_files(spark, folder).where(F.col("path").rlike(_ENDING))
+    return saved.select(
         fetch.try_cast("bigint").alias("fetch_id"),
         run.try_cast("bigint").alias("run_id"),
         F.when(run != "", F.try_url_decode(F.replace(url, F.lit("/")))).alias("url"),
         status.try_cast("int").alias("status"),
-        "html",
         F.timestamp_micros(micros.try_cast("bigint")).alias("fetched_at"),
         "path",
     )
 
 
-def scan_site_mirror(spark: SparkSession, folder: str, base_url: str, run_id: int) -> DataFrame:
-    """Like :func:`scan_page_files` for a plain copy of a site, whose paths continue ``base_url``.
+def list_site_mirror(spark: SparkSession, folder: str, base_url: str, run_id: int) -> DataFrame:
+    """Like :func:`list_page_files` for a plain copy of a site, whose paths continue ``base_url``.
 
-    Each file counts as one successful response, made when the file was last changed.
+    Each HTML file counts as one successful response, made when the file was last changed.
     """
-    below_folder = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 1))
-    url = F.concat(F.lit(base_url.rstrip("/")), below_folder)
-    return _html_files(spark, folder).select(
+    url = F.concat(F.lit(base_url.rstrip("/")), "path")
+    saved = list_files(spark, folder).where(F.col("path").endswith(".html"))
+    return saved.select(
         F.xxhash64(F.lit(run_id), url).alias("fetch_id"),
         F.lit(run_id).cast("bigint").alias("run_id"),
         url.alias("url"),
         F.lit(200).alias("status"),
-        "html",
-        F.col("modificationTime").alias("fetched_at"),
+        F.col("modified_at").alias("fetched_at"),
         "path",
     )
 
 
-def _html_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes that are not UTF-8 become replacement characters. Spark does not list empty files."""
-    reader = spark.read.format("binaryFile")
-    saved = reader.load(files.literal(folder), recursiveFileLookup=True, pathGlobFilter="*.html")
-    return saved.withColumn("html", F.make_valid_utf8(F.col("content").cast("string")))
+def with_html(listed: DataFrame, folder: str) -> DataFrame:
+    """Read the listed files into ``html``. Bytes that are not UTF-8 become replacement characters."""
+    spark, path = listed.sparkSession, F.col("path")
+    content = F.make_valid_utf8(file_content(spark, folder, path).cast("string"))
+    # A fixed partition count stops adaptive execution from merging lists that only look small.
+    spread = listed.repartition(shuffle_partitions(spark), path)
+    return spread.withColumn("html", F.when(path.endswith(".html"), content))

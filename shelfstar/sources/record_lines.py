@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from shelfstar.functions.numbers import coerce_count, int_or_default
 from shelfstar.functions.text import first_label
 from shelfstar.schemas import RAW_RECORD, RECORD_FIELDS, TEXT, schema_of
+from shelfstar.sources import files
 
 _TEXT_FIELDS = [field.name for field in RAW_RECORD if field.dataType == TEXT]
 _SEALED_LINE = T.ArrayType(schema_of(**dict.fromkeys([*RECORD_FIELDS, "_seal"], T.VariantType())))
@@ -19,15 +20,16 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def scan_record_files(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`parse_record_lines` for all UTF-8 text files in and below a folder."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return parse_record_lines(lines.toDF("line"))
+    """:func:`parse_record_lines` for all UTF-8 text files in and below a folder, by ``source_file``."""
+    lines = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
+    return parse_record_lines(lines.select("value", "_metadata.file_path").toDF("line", "source_file"))
 
 
 def parse_record_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank ``line`` as an ``outcome`` with either the 15 fields or the ``bad_line``.
 
     The outcome is ``ok``, ``malformed``, or ``wrong_type`` when a text field holds something else.
+    Other columns are kept.
     """
     line = F.col("line")
     # The line's own hash is put after it. Only if the line is exactly one JSON value does that seal
@@ -35,7 +37,7 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
     seal = F.xxhash64(line)
     sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     parsed = lines.where(F.trim(line) != "").select(
-        line, F.from_json(sealed, _SEALED_LINE, _STRICT_JSON).alias("parts")
+        "*", F.from_json(sealed, _SEALED_LINE, _STRICT_JSON).alias("parts")
     )
 
     record = F.get("parts", 0)
@@ -55,6 +57,7 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
         "outcome",
         F.when(~ok, line).alias("bad_line"),
         *(F.when(ok, value).alias(name) for name, value in values.items()),
+        *lines.drop("line").columns,
     )
 
 
