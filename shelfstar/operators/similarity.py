@@ -1,12 +1,13 @@
 """Finding, for each set of tokens, the most similar of many others by Jaccard similarity.
 
-Equal sets are paired by an exact join. The others are compared only where a band of their MinHash
-signatures agrees (Broder, "On the resemblance and containment of documents", 1997), and every such
-pair is measured exactly. A pair at similarity 0.7 shares a band with probability 0.997; the chance
-rises steeply above that, and falls to 1% at 0.2.
-
-A large family of near-copies crowds into the same bands, where all its pairs would be compared.
-Crowded bands are left to an exact search instead, which goes by the few tokens that differ.
+A query gets the best of all candidates that agree with it in a band of their MinHash signatures
+(Broder, "On the resemblance and containment of documents", 1997). Equal sets always do, a pair at
+similarity 0.7 does with probability 0.998, and no other set has any say in whether a pair does.
+
+Two exact rules keep a large family of near-copies from being compared pair by pair. With each set's
+tokens sorted rarest first, a similar pair must share one of the first few tokens of both (Chaudhuri,
+Ganti and Kaushik, "A primitive operator for similarity joins", 2006). And from the first token that
+they share, only the rest of each set matters, so of candidates with the same rest one is enough.
 """
 
 import sys
@@ -14,7 +15,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.operators.joins import join_lookup, join_many_to_many
@@ -24,115 +25,84 @@ from shelfstar.sources.scratch import materialize
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BANDS = 32
-HASHES_PER_BAND = 5
-CROWDED_ABOVE = 100
+BANDS = 24
+HASHES_PER_BAND = 4
+
+_SIDES = ("query", "candidate")
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """``query``, ``candidate`` and ``similarity`` for queries that reach ``threshold``.
 
     Both inputs should be stored, with a unique ``id`` and a non-empty array of distinct ``tokens``
-    that are 64-bit hashes. Equal sets must give equal arrays, and no two candidates may be equal.
-    The bands suit thresholds from 0.7 up.
+    that are 64-bit hashes. The bands suit thresholds from 0.7 up.
     """
-    queries = queries.select(F.col("id").alias("query"), "tokens")
-    candidates = candidates.select(F.col("id").alias("candidate"), "tokens")
-    probed = materialize(join_lookup(queries, candidates, ["tokens"], spread_by=["query"]))
-    equal = probed.dropna().select("query", "candidate", F.lit(1.0).alias("similarity"))
-    queries = probed.where(F.isnull("candidate")).select("query", "tokens")
-
-    query_bands, candidate_bands = _bands(queries, candidates)
-    sizes = query_bands.union(candidate_bands).groupBy("band").count()
-    crowded = materialize(sizes.where(F.col("count") > CROWDED_ABOVE).select("band"))
-
-    def in_crowded(bands: DataFrame, side: str, how: str) -> DataFrame:
-        return join_lookup(bands, crowded, ["band"], spread_by=[side], how=how)
-
-    uncrowded = in_crowded(query_bands, "query", "left_anti").join(
-        in_crowded(candidate_bands, "candidate", "left_anti"), "band"
-    )
-    found = _measure(uncrowded, queries, candidates, threshold)
-    if not crowded.isEmpty():
-        asking = in_crowded(query_bands, "query", "left_semi")
-        offered = in_crowded(candidate_bands, "candidate", "left_semi")
-        found = _search_by_rare_tokens(
-            materialize(queries.join(asking, "query", "left_semi")),
-            materialize(candidates.join(offered, "candidate", "left_semi")),
-            found,
-            threshold,
-        )
-    return equal.unionByName(_best(found).where(F.col("similarity") >= threshold))
-
-
-def _best(measured: DataFrame) -> DataFrame:
-    return latest_rows(measured, ["query"], ["similarity", "candidate"])
-
-
-def _measure(
-    pairs: DataFrame, queries: DataFrame, candidates: DataFrame, threshold: float
-) -> DataFrame:
-    """The ``similarity`` of those pairs, given with their sizes, that could reach ``threshold``."""
-    # Two sets cannot be more similar than the ratio of their sizes.
-    sizes = ("query_size", "candidate_size")
-    possible = pairs.where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-    pairs = materialize(possible.select("query", "candidate").distinct())
-    for side, sets in (("query", queries), ("candidate", candidates)):
-        tokens = sets.withColumnRenamed("tokens", f"{side}_tokens")
-        pairs = join_lookup(pairs, tokens, [side], spread_by=["query", "candidate"])
+    pairs = materialize(promising_pairs(queries, candidates, threshold))
+    for side, sets in zip(_SIDES, (queries, candidates), strict=True):
+        tokens = sets.select("id", "tokens").toDF(side, f"{side}_tokens")
+        pairs = join_lookup(pairs, tokens, [side], spread_by=_SIDES)
     pairs = pairs.withColumn("shared", F.array_intersect("query_tokens", "candidate_tokens"))
-    shared = F.size("shared")
-    similarity = shared / (F.size("query_tokens") + F.size("candidate_tokens") - shared)
-    return pairs.select("query", "candidate", similarity.alias("similarity"))
+    similarity = _jaccard(F.size("shared"), F.size("query_tokens"), F.size("candidate_tokens"))
+    measured = pairs.select(*_SIDES, similarity.alias("similarity"))
+    best = latest_rows(measured, ["query"], ["similarity", "candidate"])
+    return best.where(F.col("similarity") >= threshold)
+
+
+def promising_pairs(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of ``query`` and ``candidate`` that are worth measuring."""
+    sets = materialize(_rarest_first(queries, candidates))
+    size, place = F.size("tokens"), F.col("place")
+    leading = F.slice("tokens", 1, F.floor(size * (1 - threshold) + 1e-9) + 1)
+    leads = sets.select("*", F.posexplode(leading).alias("place", "token")).select(
+        "side",
+        "id",
+        "token",
+        "bands",
+        size.alias("size"),
+        (size - place).alias("left"),
+        F.xxhash64(F.slice("tokens", place + 1, size)).alias("rest"),
+    )
+    asking = leads.where("side = 'query'")
+    asked = materialize(asking.select("token").distinct())
+    offered = leads.where("side = 'candidate'")
+    offered = join_lookup(offered, asked, ["token"], spread_by=["id"], how="left_semi")
+
+    def signed(rows: DataFrame) -> DataFrame:
+        banded = rows.withColumn("band", F.explode("bands"))
+        return banded.withColumn("signature", F.xxhash64("token", "band"))
+
+    def named(rows: DataFrame, side: str) -> DataFrame:
+        columns = rows.select("signature", "id", "size", "left")
+        return columns.toDF("signature", side, f"{side}_size", f"{side}_left")
+
+    alike = signed(offered).groupBy("signature", "rest", "size", "left")
+    pairs = join_many_to_many(
+        named(signed(asking), "query"),
+        materialize(named(alike.agg(F.max("id").alias("id")), "candidate")),
+        ["signature"],
+        left_id="query",
+        right_id="candidate",
+    )
+    most_shared = F.least("query_left", "candidate_left")
+    ceiling = _jaccard(most_shared, F.col("query_size"), F.col("candidate_size"))
+    return pairs.where(ceiling >= threshold).select(*_SIDES).distinct()
 
 
-def _search_by_rare_tokens(
-    queries: DataFrame, candidates: DataFrame, found: DataFrame, threshold: float
-) -> DataFrame:
-    """Improve the matches ``found`` so far until no candidate can be better for any of ``queries``.
+def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
+    return shared / (size + other_size - shared)
 
-    A query tries the candidates that hold its rarest token, then the next rarest, and so on. Those
-    not met yet lack every token tried, which puts a ceiling on their similarity; the query is done
-    when its best match reaches that ceiling (Xiao et al., "Top-k set similarity joins", 2009).
-    """
-    postings = _by_element(candidates, "candidate", "tokens", "token")
-    holders = postings.groupBy("token").count()
-    tokens = _by_element(queries, "query", "tokens", "token")
-    rarest_first = Window.partitionBy("query").orderBy(F.asc_nulls_first("count"), "token")
-    ceiling = (F.col("query_size") - F.col("place") + 1) / F.col("query_size")
-    untried = materialize(
-        join_lookup(tokens, holders, ["token"], spread_by=["query"])
-        .withColumn("place", F.row_number().over(rarest_first))
-        .where(F.isnotnull("count") & (ceiling >= threshold))
+
+def _rarest_first(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The sets of each ``side`` with their ``bands``, and their ``tokens`` sorted by frequency."""
+    asking, offered = (
+        sets.select(F.lit(side).alias("side"), "id", F.explode("tokens").alias("token"))
+        for side, sets in zip(_SIDES, (queries, candidates), strict=True)
     )
-    depth = 1
-    while not untried.isEmpty():
-        now = F.col("place") <= depth
-        pairs = join_many_to_many(
-            untried.where(now), postings, ["token"], left_id="query", right_id="candidate"
-        )
-        found = materialize(_best(found.union(_measure(pairs, queries, candidates, threshold))))
-        later = untried.where(~now).join(found, "query", "left")
-        promising = later.where(ceiling > F.zeroifnull("similarity"))
-        untried = materialize(promising.select(*untried.columns))
-        depth *= 2
-    return found
-
-
-def _by_element(sets: DataFrame, side: str, array: str, element: str) -> DataFrame:
-    size = F.size("tokens").alias(f"{side}_size")
-    return sets.select(side, size, F.explode(array).alias(element))
-
-
-def _bands(queries: DataFrame, candidates: DataFrame) -> list[DataFrame]:
-    """For the queries and for the candidates, one row per set and ``band``."""
-    band_keys = F.arrow_udf(_band_keys, "array<bigint>")
-    both = queries.unionByName(candidates, allowMissingColumns=True)
-    signed = materialize(both.withColumn("bands", band_keys("tokens")))
-    return [
-        _by_element(signed.where(F.isnotnull(side)), side, "bands", "band")
-        for side in ("query", "candidate")
-    ]
+    holders = materialize(offered.groupBy("token").count())
+    counted = join_lookup(asking.union(offered), holders, ["token"], spread_by=["id"])
+    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    sets = counted.groupBy("side", "id").agg(in_order.alias("tokens"))
+    return sets.withColumn("bands", F.arrow_udf(_band_keys, "array<bigint>")("tokens"))
 
 
 def _band_keys(token_hashes: pa.Array) -> pa.Array:
