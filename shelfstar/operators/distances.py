@@ -3,73 +3,90 @@
 A level-by-level search costs one Spark job per hop, which is ruinous on long chains. Here each
 task searches a whole block to any depth, and only the distances that cross into other blocks go
 through a shuffle. Passes repeat until nothing improves, so the choice of blocks affects speed but
-never the result: keep them of bounded size, with as many paths as possible inside one.
+never the result: keep their links bounded in number, with as many paths as possible inside one.
+A pass shuffles and writes only the blocks that it has something to improve in.
 """
 
 import heapq
 import sys
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstar.operators.constraints import union_all
+from shelfstar.operators.joins import join_lookup
 from shelfstar.sources.scratch import materialize
 
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LABELS = "node string, depth int, pending boolean"
+_LABELS = "block long, id long, depth int, pending boolean"
+_PASSES_BEFORE_FOLDING = 16
 
 
 def hop_distances(nodes: DataFrame) -> DataFrame:
     """The ``depth`` of every ``node`` that can be reached.
 
-    ``nodes``, which should be stored, has a row per ``node`` (text) with its ``block``, whether it
-    ``is_start`` and the array of ``targets`` it links to. Targets that are not nodes are ignored.
+    ``nodes`` has a row per ``node`` with its integer ``block``, whether it ``is_start`` and the
+    array of ``targets`` it links to. Targets that are not nodes are ignored.
     """
-    graph = nodes.select("node", "block", "targets")
-    frontier = nodes.select(
-        *graph.columns,
-        F.when(F.col("is_start"), 0).alias("depth"),
-        F.col("is_start").alias("pending"),
-    )
-    settled = None
-    while True:
-        found = frontier.groupBy("block").applyInArrow(_search_block, _LABELS)
-        if settled is not None:
-            found = found.union(settled.withColumn("pending", F.lit(False)))
-        # A node stays pending only if another block offers it strictly less than it has passed on.
-        best = found.groupBy("node").agg(F.min(F.struct("depth", "pending")).alias("best"))
-        labels = materialize(best.join(graph, "node").select("node", "block", "best.*"))
-        settled = labels.select("node", "depth")
-        active = labels.where("pending").select("block")
-        if active.isEmpty():
-            return settled
-        frontier = graph.join(active.distinct(), "block").join(labels, ["node", "block"], "left")
-
-
-def _search_block(block: pa.Table) -> pa.Table:
+    block, number = F.col("block").cast("long"), F.monotonically_increasing_id().alias("id")
+    numbered = materialize(nodes.select("node", "targets", "is_start", block, number))
+    links = numbered.select("block", "id", F.explode("targets").alias("node"))
+    ends = numbered.select("node", "block", "id").toDF("node", "target_block", "target")
+    edges = materialize(join_lookup(links, ends, ["node"], spread_by=["id"], how="inner").drop("node"))
+
+    starts = numbered.where("is_start").select("block", "id", F.lit(0), F.lit(True))
+    found = [starts.toDF("block", "id", "depth", "pending")]
+    while not (offers := found[-1].where("pending")).isEmpty():
+        settled = union_all(found).where("NOT pending")
+        # A node stays pending only if it is offered strictly less than it has passed on.
+        labels = materialize(_lowest(_in_blocks_of(offers, settled).union(offers)))
+        active = _in_blocks_of(labels.where("pending"), edges)
+        blocks = labels.groupBy("block").cogroup(active.groupBy("block"))
+        if len(found) > _PASSES_BEFORE_FOLDING:
+            found = [materialize(_lowest(settled))]
+        found.append(materialize(blocks.applyInArrow(_search_block, _LABELS)))
+    depths = union_all(found).groupBy("id").agg(F.min("depth").alias("depth"))
+    return numbered.join(depths, "id").select("node", "depth")
+
+
+def _lowest(labels: DataFrame) -> DataFrame:
+    best = labels.groupBy("block", "id").agg(F.min(F.struct("depth", "pending")).alias("best"))
+    return best.select("block", "id", "best.*")
+
+
+def _in_blocks_of(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+    blocks = chosen.select("block").distinct()
+    return join_lookup(rows, blocks, ["block"], spread_by=["id"], how="left_semi")
+
+
+def _search_block(labels: pa.Table, edges: pa.Table) -> pa.Table:
     """Dijkstra's search from the pending nodes. Nodes reached outside the block become pending."""
-    names, depths = block["node"].to_pylist(), block["depth"].to_pylist()
-    targets = dict(zip(names, block["targets"].to_pylist(), strict=True))
-    known = {node: depth for node, depth in zip(names, depths, strict=True) if depth is not None}
-    queue = sorted(
-        (known[node], node) for node in block["node"].filter(block["pending"]).to_pylist()
-    )
-    improved = {node: depth for depth, node in queue}
+    home, edges = labels["block"][0].as_py(), edges.sort_by("id")
+    sources, blocks, targets = (edges[name].to_numpy() for name in ("id", "target_block", "target"))
+    known = dict(zip(labels["id"].to_pylist(), labels["depth"].to_pylist(), strict=True))
+    queue = sorted((known[node], node) for node in labels["id"].filter(labels["pending"]).to_pylist())
+    improved = {node: home for _, node in queue}
     while queue:
         depth, node = heapq.heappop(queue)
         if depth > known[node]:
             continue
-        for target in targets.get(node) or ():
+        own = slice(*sources.searchsorted([node, node + 1]))
+        for block, target in zip(blocks[own].tolist(), targets[own].tolist(), strict=True):
             if depth + 1 < known.get(target, sys.maxsize):
-                known[target] = improved[target] = depth + 1
-                heapq.heappush(queue, (depth + 1, target))
+                known[target], improved[target] = depth + 1, block
+                if block == home:
+                    heapq.heappush(queue, (depth + 1, target))
+    homes = np.fromiter(improved.values(), np.int64)
     return pa.table(
         {
-            "node": pa.array(improved.keys(), pa.string()),
-            "depth": pa.array(improved.values(), pa.int32()),
-            "pending": pa.array([node not in targets for node in improved], pa.bool_()),
+            "block": homes,
+            "id": np.fromiter(improved, np.int64),
+            "depth": np.fromiter(map(known.get, improved), np.int32),
+            "pending": homes != home,
         }
     )

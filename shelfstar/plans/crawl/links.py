@@ -12,7 +12,7 @@ from shelfstar.plans.crawl.template import ALL_LINKS
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize
 
-PAGES_PER_BLOCK = 100_000
+LINKS_PER_BLOCK = 2_000_000
 
 
 def _node(url: Column) -> Column:
@@ -33,20 +33,20 @@ def link_graph(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _with_blocks(graph: DataFrame, pages_per_block: int) -> DataFrame:
+def _with_blocks(graph: DataFrame, links_per_block: int) -> DataFrame:
     """Give each run's shop a block, as links seldom leave a shop, and split the large shops.
 
     Their listings stay together in ranges of page numbers, because those form the long chains.
     """
     shop_key, page_no = ["run_id", "shop"], listing_place()["page_no"]
     pages = graph.withColumn("shop", shop_of(F.col("url")))
-    sizes = pages.groupBy(*shop_key).count().where(F.col("count") > pages_per_block)
+    links = F.size("targets") + 1
+    sizes = pages.groupBy(*shop_key).agg(F.sum(links).alias("links"), F.max(links).alias("most"))
     # Once a shop is split at all, smaller parts cost no further passes and keep more cores busy.
-    large_shops = materialize(
-        sizes.withColumn("parts", F.ceil(10 * F.col("count") / pages_per_block))
-    )
+    parts = F.ceil(10 * F.col("links") / links_per_block)
+    large_shops = materialize(sizes.withColumn("parts", parts).where("parts > 10"))
 
-    listing_part = -1 - F.floor(page_no / pages_per_block)
+    listing_part = -1 - F.floor(page_no / links_per_block * F.col("most"))
     detail_part = F.pmod(F.xxhash64("url"), "parts")
     part = F.when(F.isnotnull("parts"), F.coalesce(listing_part, detail_part))
     return join_lookup(pages, large_shops, shop_key, spread_by=["url"]).withColumns(
@@ -54,10 +54,10 @@ def _with_blocks(graph: DataFrame, pages_per_block: int) -> DataFrame:
     )
 
 
-def click_depths(fetches: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
+def click_depths(fetches: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Each page's ``depth`` below the first listings of its run, and its ``inbound`` pages."""
     graph = materialize(link_graph(fetches))
-    depths = hop_distances(_with_blocks(graph, pages_per_block))
+    depths = hop_distances(_with_blocks(graph, links_per_block))
     inbound = graph.select(F.explode("targets").alias("node")).groupBy("node").count()
     return (
         graph.join(depths, "node", "left")
