@@ -14,7 +14,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from html import unescape
 
 import pyarrow as pa
@@ -33,23 +33,24 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-# Splitting a page by this gives a text, then the four groups of a tag, and so on in turn.
-MARKUP = re.compile(
-    r"""<(?:
-        (?P<name> (?P<raw>(?i:script|style))(?=[\s/>]) | /?[A-Za-z][^\s/>]*+ )
-        (?: > | (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ ) > )
-        (?(raw) (?: [^<]++ | <(?!/(?i:(?P=raw))[\s/>]) )*+ )
-      | !-- .*? (?: --> | \Z)      # a comment
-      | [!?/] [^>]*+ >             # a doctype or the like
-      | (?P<cut> [!?/A-Za-z] .* )  # a tag that the end of the page cuts off, which counts as text
-    )""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+_TAG = r"""<(?:
+    (?P<name> (?P<raw>(?i:script|style))(?=[\s/>]) | /?[A-Za-z][^\s/>]*+ )
+    (?: > | (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ ) > )
+    (?(raw) (?: {is_empty} | (?: [^<]++ | <(?!/(?i:(?P=raw))[\s/>]) )*+ ) )
+  | !-- .*? (?: --> | \Z)      # a comment
+  | [!?/] [^>]*+ >             # a doctype or the like
+  | (?P<cut> [!?/A-Za-z] .* )  # a tag that the end of the page cuts off, which counts as text
+)"""
+# Splitting a page by these gives a text, then the four groups of a tag, and so on in turn.
+MARKUP, _SELF_CLOSING_MARKUP = (
+    re.compile(_TAG.format(is_empty=test), re.ASCII | re.DOTALL | re.VERBOSE)
+    for test in ("(?!)", "(?<=/>)")
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _WHOLE_PAGE = -1
 
 
-def _nest(names: tuple[str | None, ...]) -> tuple[dict, dict, list]:
+def _nest(names: tuple[str | None, ...], self_closed: frozenset[int]) -> tuple[dict, dict, list]:
     """From a page's tag names: its elements by name, their parents, and where each ends.
 
     An element is the position of its start tag.
@@ -63,7 +64,7 @@ def _nest(names: tuple[str | None, ...]) -> tuple[dict, dict, list]:
         if not tag.startswith("/"):
             elements[name].append(position)
             parents[position] = unclosed[-1][0]
-            if name in VOID_ELEMENTS:
+            if name in VOID_ELEMENTS or position in self_closed:
                 ends[position] = position
             else:
                 unclosed.append((position, name))
@@ -80,12 +81,14 @@ def _nest(names: tuple[str | None, ...]) -> tuple[dict, dict, list]:
 class _Page:
     """A page cut into its tags and the texts between them."""
 
-    def __init__(self, html: str, nest: Callable):
-        parts = MARKUP.split(html)
+    def __init__(self, html: str, nest: Callable, self_closing: bool):
+        parts = (_SELF_CLOSING_MARKUP if self_closing else MARKUP).split(html)
         self.texts, self.attribute_texts = parts[0::5], parts[3::5]
         if len(parts) > 1 and (cut := parts[-2]):
             self.texts[-1] = f"<{cut}"
-        self.elements, self.parents, self.ends = nest(tuple(parts[1::5]))
+        tags = enumerate(self.attribute_texts if self_closing else ())
+        self_closed = frozenset(position for position, text in tags if closes_itself(text or ""))
+        self.elements, self.parents, self.ends = nest(tuple(parts[1::5]), self_closed)
 
     def text(self, element: int) -> str:
         pieces = self.texts[element + 1 : self.ends[element] + 1]
@@ -106,6 +109,11 @@ class _Page:
         return (element for element in within if tag.accepts(self, element))
 
 
+def closes_itself(attributes: str) -> bool:
+    """Whether a tag's attributes end in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and _ATTRIBUTE.sub("=", attributes).endswith("/")
+
+
 def decode_references(text: str) -> str:
     """The text with its character references replaced by their characters."""
     try:
@@ -192,20 +200,23 @@ def next_sibling(tag: Tag, rule: Rule = TEXT) -> Rule:
     return Rule(rule.data_type, read)
 
 
-def read_markup(pages: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+def read_markup(
+    pages: DataFrame, rules: Mapping[str, Rule], self_closing: bool = False
+) -> DataFrame:
     """Replace each HTML column named in ``rules`` by what its rule picks; null stays null.
 
+    With ``self_closing``, a tag like ``<p/>`` is an empty element; otherwise its slash is ignored.
     Spark cannot push filters or projections through this step, so apply them first.
     """
     arrow_types = {name: to_arrow_type(rule.data_type) for name, rule in rules.items()}
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Pages from one template have the same tags, so their nesting is worked out only once.
-        nest = lru_cache(maxsize=256)(_nest)
+        parse = partial(_Page, nest=lru_cache(maxsize=256)(_nest), self_closing=self_closing)
         for batch in batches:
             for name, rule in rules.items():
                 picked = [
-                    None if html is None else rule.read(_Page(html, nest), _WHOLE_PAGE)
+                    None if html is None else rule.read(parse(html), _WHOLE_PAGE)
                     for html in batch.column(name).to_pylist()
                 ]
                 index = batch.schema.get_field_index(name)

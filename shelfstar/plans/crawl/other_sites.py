@@ -21,7 +21,8 @@ def outline_articles(
         links=first(menu, ALL_LINKS),
     )
     links = F.array_compact(F.coalesce("html.links", F.array()))
-    return read_markup(pages.select("page_id", "url", "html"), {"html": outline}).select(
+    read = read_markup(pages.select("page_id", "url", "html"), {"html": outline}, self_closing=True)
+    return read.select(
         "page_id",
         "html.heading",
         "html.ad_text",

@@ -30,9 +30,9 @@ PIECES = [
 ]
 
 
-def pick(spark, rule, *pages):
+def pick(spark, rule, *pages, **options):
     rows = frame(spark, "number int, html string", list(enumerate(pages)))
-    picked = sorted(rows_of(read_markup(rows, {"html": rule})), key=lambda row: row["number"])
+    picked = rows_of(read_markup(rows, {"html": rule}, **options).orderBy("number"))
     return [row["html"] for row in picked]
 
 
@@ -62,6 +62,12 @@ def test_reading_rules(spark, html, rule, expected):
     assert pick(spark, rule, html) == [expected]
 
 
+def test_tags_close_themselves_only_on_request(spark):
+    pages = ["<p/>a<p class='x' />b<p>c", "<p title=a/>b", "<script/><p>a", "<p>a<p/>b</p>c"]
+    expected = [["", "", "c"], ["b"], ["a"], ["ab", ""]]
+    assert pick(spark, PARAGRAPHS, *pages, self_closing=True) == expected
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=30))
 def test_tag_soup_is_read_as_a_naive_tree_reads_it(spark, pages):
