@@ -22,6 +22,11 @@ def is_usable_upc(upc: Column) -> Column:
     return F.coalesce(upc.rlike("[^0]"), F.lit(False))
 
 
+def within_runs_of(rows: DataFrame) -> Column:
+    """A filter on the few crawl runs that ``rows`` are from, which lets a scan skip all others."""
+    return F.col("run_id").isin([row.run_id for row in rows.select("run_id").distinct().collect()])
+
+
 def observations(staged: DataFrame, *columns: str) -> DataFrame:
     """Each offer's last row in each load: ``book_url``, ``created_at``, ``id`` and ``columns``.
 

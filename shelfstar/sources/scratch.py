@@ -53,9 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read that instead.
 
     This cuts the lineage and outlives any executor. Later passes read only the columns they
-    need, and joins can go by the table's real size.
+    need, and joins can go by the table's real size. The table is removed when the open
+    :func:`scratch_scope` ends, or else when the application does.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    if not _open_scope.get():
+        system, location = files.locate(spark, folder)
+        system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)

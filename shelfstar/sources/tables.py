@@ -17,6 +17,8 @@ from shelfstar.sources import files
 
 Check = Callable[[DataFrame], None]
 
+_BUCKETS = 4096
+
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in files.names_in(spark, path, "version="))
@@ -26,6 +28,15 @@ def _draft_folder(path: str) -> str:
     return f"{path}/drafts/{uuid4().hex}"
 
 
+def publish_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder, make that the next ``path/version=N`` and return it."""
+    draft = _draft_folder(path)
+    write(draft)
+    version = f"{path}/version={max(_versions(spark, path), default=0) + 1}"
+    files.publish(spark, draft, version)
+    return version
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The columns of ``schema``, in its order and with its types."""
     return rows.select(*schema.names).to(schema.toNullable())
@@ -85,6 +96,14 @@ class Table:
             files.publish(self.spark, self.write_draft(rows, check), target)
         return self._scan(target)
 
+    def read_draft(self, draft: str) -> DataFrame:
+        """The rows that :meth:`write_draft` wrote."""
+        return self._scan(draft)
+
+    def publish(self, draft: str) -> None:
+        """Add a draft's rows to the table."""
+        files.publish(self.spark, draft, self._batch_folder(uuid4().hex))
+
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows; a table that has been written to is left alone."""
         if not self.batches():
@@ -126,12 +145,13 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int] = ()) -> None:
         """Replace the partitions found in ``rows``, and those of ``values`` even if now empty."""
-        draft = _draft_folder(self.path)
-        conform(rows, self.schema).write.partitionBy(self.column).parquet(draft)
-        for value in values:
-            files.make_folder(self.spark, f"{draft}/{self.column}={value}")
-        version = max(_versions(self.spark, self.path), default=0) + 1
-        files.publish(self.spark, draft, f"{self.path}/version={version}")
+
+        def write(draft: str) -> None:
+            conform(rows, self.schema).write.partitionBy(self.column).parquet(draft)
+            for value in values:
+                files.make_folder(self.spark, f"{draft}/{self.column}={value}")
+
+        publish_version(self.spark, self.path, write)
 
     def read(self) -> DataFrame:
         """Each partition in its newest version."""
@@ -148,7 +168,8 @@ class KeyedTable:
     """A table that takes updates, inserts and deletes by key without being rewritten.
 
     A change appends only its own rows, and reading keeps each key's rows of the highest revision.
-    Once ``compact_after`` changes have piled up they are folded into one.
+    Once ``compact_after`` changes have piled up they are folded into one. Files are sorted by a
+    hash bucket of the first key column, so that looking up a few keys skips nearly all of them.
     """
 
     def __init__(
@@ -159,9 +180,10 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 32,
     ):
-        marks = [T.StructField("revision", T.LongType()), T.StructField("deleted", T.BooleanType())]
+        marks = T.StructType().add("revision", "long").add("deleted", "boolean").add("bucket", "integer")
         self._changes = Table(spark, path, T.StructType([*schema.fields, *marks])).create()
-        self._keys = keys
+        self.path, self._keys = path, keys
+        self._bucket = F.pmod(F.hash(F.col(keys[0]).cast(schema[keys[0]].dataType)), F.lit(_BUCKETS))
         self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, revision: int, deleted: Column | None = None) -> None:
@@ -176,21 +198,35 @@ class KeyedTable:
         marks = {
             "revision": F.lit(revision),
             "deleted": F.lit(False) if deleted is None else deleted,
+            "bucket": self._bucket,
         }
-        self._changes.append(rows.withColumns(marks), batch=str(revision))
+        self._changes.append(rows.withColumns(marks).sortWithinPartitions("bucket"), str(revision))
         if len(self._changes.batches()) > self._compact_after:
-            self._changes.replace(self._current(self._changes.read()), batch=str(revision))
+            folded = self._current(self._changes.read()).orderBy("bucket", *self._keys)
+            self._changes.replace(folded, batch=str(revision))
 
     def last_revision(self) -> int | None:
         """The highest revision applied so far, if any."""
         return max(map(int, self._changes.batches()), default=None)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those matching a row of ``among`` in its key columns."""
+    def next_revision(self) -> int:
+        """A revision above all so far, for a writer that has no numbering of its own."""
+        return max(map(int, self._changes.batches()), default=-1) + 1
+
+    def read(self, among: DataFrame | None = None, recent: Column | None = None) -> DataFrame:
+        """The current rows, or only those whose first key column has a value in ``among``.
+
+        ``recent`` filters the files too. If it holds for a row, it must for all that supersede it.
+        """
         changes = self._changes.read()
+        if recent is not None:
+            changes = changes.where(recent)
         if among is not None:
-            changes = changes.join(among.distinct(), among.columns, "left_semi")
-        return self._current(changes).drop("revision", "deleted")
+            wanted = among.select(self._keys[0])
+            buckets = [-1, *(row[0] for row in wanted.select(self._bucket).distinct().collect())]
+            nearby = changes.where(f"bucket IN ({', '.join(map(str, buckets))})")
+            changes = nearby.join(wanted.distinct(), wanted.columns, "left_semi")
+        return self._current(changes).drop("revision", "deleted", "bucket")
 
     def _current(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("revision")))

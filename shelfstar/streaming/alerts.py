@@ -1,8 +1,10 @@
 """Alerts raised while data arrives: sharp price drops, and outages of the crawled hosts."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +13,7 @@ from shelfstar.operators.ordering import running
 from shelfstar.operators.picking import latest_rows
 from shelfstar.plans.cleaning.records import read_amounts
 from shelfstar.plans.crawl.pages import succeeded
-from shelfstar.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
+from shelfstar.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, schema_of
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize, new_folder
 from shelfstar.sources.tables import KeyedTable, Table
@@ -23,8 +25,8 @@ THROTTLED_STATUS = 429
 
 _ALERT = schema_of(seq=LONG, book_url=TEXT, scraped_at=INSTANT, price=DOUBLE, previous_price=DOUBLE)
 _LAST_PRICE = schema_of(book_url=TEXT, scraped_at=INSTANT, price=DOUBLE)
-_TALLY = {"started_at": INSTANT, "ended_at": INSTANT, "failures": LONG, "throttled": LONG}
-_ID_RANGE_BITS = 12
+_FAILURE = schema_of(fetch_id=LONG, host=TEXT, status=INT, fetched_at=INSTANT)
+_OUTAGE = schema_of(host=TEXT, started_at=INSTANT, ended_at=INSTANT, failures=LONG, throttled=LONG)
 
 
 class PriceDropAlerts:
@@ -42,7 +44,8 @@ class PriceDropAlerts:
         self.last_prices = KeyedTable(spark, f"{folder}/last_prices", _LAST_PRICE, ["book_url"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(read_amounts(stream, ["price"]).select(*self.reads), self._compare)
+        priced = read_amounts(stream, ["price"]).select(*self.reads)
+        return each_batch(priced, self._compare, self.alerts.path)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -72,63 +75,75 @@ class PriceDropAlerts:
 class FetchOutages:
     """Each host's failed requests, grouped into outages that end after five quiet minutes.
 
-    Failures are first tallied in five-minute slots, within which they always belong together.
-    That leaves a host at most 288 rows a day to be chained, however many requests fail, and lets
-    a late failure of any age join two outages.
+    The failures seen so far are kept in a table sorted by time, not in the stream's state, so no
+    failure is ever too late and a batch reads only the hours that it touches. New failures are
+    tallied in five-minute slots, which leaves a host at most 288 rows a day however many requests
+    fail, and are then chained with just the stored outages that they may extend or join.
     """
 
     reads = ("fetch_id", "url", "status", "fetched_at")
 
     def __init__(self, spark: SparkSession, folder: str):
-        slot_key = {"host": TEXT, "slot": INSTANT, "id_range": LONG}
-        slot_schema, outage_schema = schema_of(**slot_key, **_TALLY), schema_of(host=TEXT, **_TALLY)
-        self.slots = KeyedTable(spark, f"{folder}/failure_slots", slot_schema, list(slot_key))
-        self.outages = KeyedTable(spark, f"{folder}/outages", outage_schema, ["host"])
+        self.failures = Table(spark, f"{folder}/failures", _FAILURE).create()
+        self.outages = KeyedTable(spark, f"{folder}/outages", _OUTAGE, ["host", "started_at"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        fetch_id = F.col("fetch_id")
-        throttled_id = F.when(F.col("status") == THROTTLED_STATUS, fetch_id)
-        # Sets of ids make repeated rows harmless; grouping by id range holds each to 4096 members.
-        slots = (
-            stream.where(~succeeded())
-            .groupBy(
-                host_of(F.col("url")).alias("host"),
-                F.window("fetched_at", f"{OUTAGE_GAP.total_seconds():.0f} seconds"),
-                F.shiftright(fetch_id, _ID_RANGE_BITS).alias("id_range"),
-            )
-            .agg(
-                F.min("fetched_at").alias("started_at"),
-                F.max("fetched_at").alias("ended_at"),
-                F.size(F.collect_set(fetch_id)).alias("failures"),
-                F.size(F.collect_set(throttled_id)).alias("throttled"),
-            )
-            .withColumn("slot", F.col("window.start"))
-        )
-        return each_batch(slots, self._chain_slots).outputMode("update")
+        failed = stream.where(~succeeded()).withColumn("host", host_of(F.col("url")))
+        return each_batch(failed.select(*_FAILURE.names), self._add_failures, self.outages.path)
 
     def read(self) -> DataFrame:
         return self.outages.read()
 
-    def _chain_slots(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        self.slots.upsert(changed, batch_id)
-        slots = _add_up(self.slots.read(among=changed.select("host")), "slot")
-        timeline = Window.partitionBy("host").orderBy("slot")
-        quiet = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(timeline))
-        numbered = slots.withColumn("opens", quiet > OUTAGE_GAP // timedelta(microseconds=1))
-        outages = _add_up(
-            numbered.withColumn("outage", F.count_if("opens").over(timeline)), "outage"
+    def _add_failures(self, batch: DataFrame, batch_id: int) -> None:
+        failed = materialize(batch.distinct())
+        if not (periods := _periods_of(failed)):
+            return
+        moment = F.col("fetched_at")
+        seen = self.failures.read().where(reduce(or_, (moment.between(*each) for each in periods)))
+        unseen = failed.join(seen, "fetch_id", "left_anti").sortWithinPartitions(moment)
+        singles = self.failures.append(unseen, str(batch_id)).select(
+            "host", moment, moment, F.lit(1), (F.col("status") == THROTTLED_STATUS).cast("int")
         )
-        self.outages.upsert(outages, batch_id)
-
-
-def _add_up(tallies: DataFrame, period: str) -> DataFrame:
-    return tallies.groupBy("host", period).agg(
+        slot = F.floor(F.unix_seconds("started_at") / OUTAGE_GAP.total_seconds())
+        slots = _add_up(singles.toDF(*_OUTAGE.names), slot).withColumn("is_new", F.lit(True))
+
+        stored = self.outages.read(slots, recent=F.col("ended_at") >= periods[0][0] - OUTAGE_GAP)
+        parts = materialize(_chained(slots.union(stored.withColumn("is_new", F.lit(False)))))
+        whole = Window.partitionBy("host", "outage")
+        # An outage that another one swallows is deleted under the end of the two together.
+        absorbed = ~F.col("is_new") & (F.col("started_at") > F.min("started_at").over(whole))
+        gone = parts.withColumns({"gone": absorbed, "ended_at": F.max("ended_at").over(whole)})
+        grown = _add_up(parts, F.col("outage")).withColumn("gone", F.lit(False))
+        changes = grown.union(gone.where("gone").select(*grown.columns))
+        self.outages.upsert(changes, batch_id, deleted=F.col("gone"))
+
+
+def _periods_of(failed: DataFrame) -> list[tuple[datetime, datetime]]:
+    """From the first to the last failure of each day that has any, in order."""
+    days = failed.groupBy(F.to_date("fetched_at")).agg(F.min("fetched_at"), F.max("fetched_at"))
+    _, firsts, lasts = days.toArrow().to_pydict().values()
+    return sorted(zip(firsts, lasts, strict=True))
+
+
+def _chained(spells: DataFrame) -> DataFrame:
+    """Number each host's spells by ``outage``, and keep the outages that hold a new one."""
+    timeline = Window.partitionBy("host").orderBy("started_at")
+    quiet_since = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    quiet = F.unix_micros("started_at") - F.unix_micros(quiet_since)
+    marked = spells.withColumn("opens", quiet > OUTAGE_GAP // timedelta(microseconds=1))
+    numbered = marked.withColumn("outage", F.count_if("opens").over(timeline))
+    changed = F.bool_or("is_new").over(Window.partitionBy("host", "outage"))
+    return numbered.withColumn("changed", changed).where("changed")
+
+
+def _add_up(tallies: DataFrame, period: Column) -> DataFrame:
+    totals = tallies.groupBy("host", period).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("failures").alias("failures"),
         F.sum("throttled").alias("throttled"),
     )
+    return totals.select(*_OUTAGE.names)
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

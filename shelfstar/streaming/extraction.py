@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfstar.operators.joins import join_lookup
 from shelfstar.operators.picking import latest_rows
+from shelfstar.plans.catalogue import within_runs_of
 from shelfstar.plans.crawl import template
 from shelfstar.plans.crawl.details import DETAIL_FIELDS, detail_pages
 from shelfstar.plans.crawl.extraction import OFFER_KEY, pair_cards
@@ -25,7 +26,7 @@ from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize, new_folder
 from shelfstar.sources.tables import KeyedTable, Table
-from shelfstar.streaming.runner import each_batch, replay, within_runs_of
+from shelfstar.streaming.runner import each_batch, replay
 
 _PLACE = {"run_id": LONG, "shop": TEXT, "page_no": INT}
 
@@ -58,20 +59,23 @@ class LiveRecords:
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         parsed = parse_responses(stream, listing=template.LISTING, detail=template.DETAIL)
-        return each_batch(parsed, self._apply)
+        return each_batch(parsed, self._apply, self.records.path)
 
     def read(self) -> DataFrame:
         return self.records.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        def remember(table: Table, rows: DataFrame) -> DataFrame:
+            return table.append(rows.sortWithinPartitions("run_id"), str(batch_id))
+
         parsed = materialize(batch)
         listings = listing_pages(parsed)
         new_listings, _, new_details, in_runs = run_together(
             batch.sparkSession,
             [
-                partial(self.listings.append, listings, str(batch_id)),
-                partial(self.cards.append, cards_of(listings, "fetch_id"), str(batch_id)),
-                partial(self.details.append, detail_pages(parsed), str(batch_id)),
+                partial(remember, self.listings, listings),
+                partial(remember, self.cards, cards_of(listings, "fetch_id")),
+                partial(remember, self.details, detail_pages(parsed)),
                 partial(within_runs_of, parsed),
             ],
         )

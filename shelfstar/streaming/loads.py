@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfstar.functions.text import fingerprint
 from shelfstar.operators.picking import earliest_rows
+from shelfstar.plans.catalogue import within_runs_of
 from shelfstar.plans.cleaning.records import category_means, complete, read_amounts, titled
 from shelfstar.plans.staging.load import accepted_rows, refused_rows
 from shelfstar.plans.warehouse.load import merge_load
@@ -28,7 +29,7 @@ from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize, new_folder
 from shelfstar.sources.tables import Table
-from shelfstar.streaming.runner import each_batch, replay, within_runs_of
+from shelfstar.streaming.runner import each_batch, replay
 
 _FIRST_SEEN = T.StructType([*schema_of(content=T.BinaryType(), seq=LONG, run_id=LONG), *RAW_RECORD])
 
@@ -47,7 +48,7 @@ class FirstSeenRecords:
         self.table = Table(spark, f"{folder}/first_seen_records", _FIRST_SEEN).create()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(stream.select(*self.reads), self._append_unseen)
+        return each_batch(stream.select(*self.reads), self._append_unseen, self.table.path)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("content")
@@ -56,7 +57,8 @@ class FirstSeenRecords:
         seen = self.table.read().where(within_runs_of(batch))
         digested = batch.withColumn("content", fingerprint("run_id", *RECORD_FIELDS))
         distinct = earliest_rows(digested, ["content"], ["seq"])
-        self.table.append(distinct.join(seen, "content", "left_anti"), str(batch_id))
+        unseen = distinct.join(seen, "content", "left_anti")
+        self.table.append(unseen.sortWithinPartitions("run_id"), str(batch_id))
 
 
 class CleanedRecords:
@@ -70,7 +72,8 @@ class CleanedRecords:
         self._means = category_means(history)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(read_amounts(titled(stream)).select(*self.reads), self._append_cleaned)
+        priced = read_amounts(titled(stream)).select(*self.reads)
+        return each_batch(priced, self._append_cleaned, self.table.path)
 
     def read(self) -> DataFrame:
         return self.table.read()

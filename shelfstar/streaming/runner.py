@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,16 +28,31 @@ class StreamJob(Protocol):
         """The result as it stands."""
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch and its id to a function, and remove its intermediate tables afterwards."""
+def each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str | None = None
+) -> DataStreamWriter:
+    """Hand each batch and its id to a function, and remove its intermediate tables afterwards.
+
+    A function that recognises repeated batches by their id must name its ``output`` table. Since a
+    new checkpoint counts from zero again, a stream with any but the table's first one is refused.
+    """
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        if output:
+            _claim(batch.sparkSession, output)
         with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(handle_in_scope)
 
 
+def _claim(spark: SparkSession, output: str) -> None:
+    claim = f"stream={spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    if files.names_in(spark, output, "stream=") not in ([], [claim]):
+        raise ValueError(f"{output} was written under another checkpoint; restore that one")
+    files.make_folder(spark, f"{output}/{claim}")
+
+
 def upsert_into(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep ``table`` equal to a streaming aggregation, writing only the groups that changed."""
 
@@ -48,12 +63,7 @@ def upsert_into(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
         else:
             table.upsert(changed, batch_id)
 
-    return aggregates.writeStream.outputMode("update").foreachBatch(upsert)
-
-
-def within_runs_of(batch: DataFrame) -> Column:
-    """A filter on the batch's range of crawl runs, which lets a scan skip the other runs' files."""
-    return F.col("run_id").between(*batch.agg(F.min("run_id"), F.max("run_id")).first())
+    return each_batch(aggregates, upsert, table.path).outputMode("update")
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfstar.schemas import TABLES
 from shelfstar.sources.inputs import read_table
@@ -11,7 +12,7 @@ from shelfstar.streaming.extraction import LiveRecords
 from shelfstar.streaming.runner import catch_up
 from tests.support.compare import assert_same_rows, query
 from tests.support.plain_crawl import PlainCrawl
-from tests.support.rows import at, card, detail, fetch, listing, read_rows, write_tables
+from tests.support.rows import at, card, detail, fetch, listing, read_rows, record, write_tables
 
 
 class Feed:
@@ -41,11 +42,15 @@ class Feed:
         self.repeat_last_batch()
         return self.deliver(rows[-third:])
 
-    def _run(self):
+    def start_afresh(self):
+        """As after losing the checkpoint."""
+        return self._run("new progress")
+
+    def _run(self, checkpoint="progress"):
         job = self.make_job(self.spark, f"{self.folder}/output")
         reader = self.spark.readStream.schema(TABLES[self.name])
         stream = reader.parquet(f"{self.folder}/inbox/*/{self.name}.parquet")
-        catch_up(job.writer(stream), f"{self.folder}/progress")
+        catch_up(job.writer(stream), f"{self.folder}/{checkpoint}")
         return job.read()
 
 
@@ -125,3 +130,12 @@ def test_a_late_failure_joins_two_outages(spark, tmp_path):
 
     assert outages_after(0, 10) == [1, 1]
     assert outages_after(5, 10) == [3]
+    assert sorted(outages_after(5000, 14)) == [1, 4]
+    assert sorted(outages_after(-5, 5000)) == [1, 5]
+
+
+def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "book_records", loads.FirstSeenRecords)
+    feed.deliver([record(1)])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed.start_afresh()
