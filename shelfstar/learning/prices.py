@@ -1,13 +1,13 @@
 """Estimating a price from what kind of product it is and who sells it.
 
-Category, product type, rating and shop each scale the price by a factor, learned by ridge
-regression on its logarithm. The traits are hashed, so the model keeps its size however many
-categories and shops there are, and an unseen value needs no special care.
+Category, product type and rating each scale the price by a factor, learned by ridge regression on
+its logarithm. What that leaves unexplained gives each shop a factor of its own. Those are kept in
+a table, so they stay exact however many shops there are; an unseen shop has factor 1.
 """
 
 import logging
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +17,27 @@ from shelfstar.operators.joins import join_lookup
 from shelfstar.plans.catalogue import shop_of
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize, new_folder
+from shelfstar.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
 PRODUCT_TRAITS = ["category", "product_type", "rating"]
-PRODUCT_SLOTS, SHOP_SLOTS = 2**14, 2**12
+PRODUCT_SLOTS = 2**14
+# A shop's factor is drawn towards 1 as if it had this many more rows at the usual price.
+SHOP_PRIOR_ROWS = 3
 # The range of prices that can be stored, and the estimate when there is nothing to learn from.
 LOWEST_PRICE, HIGHEST_PRICE, UNINFORMED_PRICE = 0.01, 99_999_999.99, 1.0
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Shops are hashed apart from the rest, or their growing number would crowd it out."""
-    steps = [
-        FeatureHasher(inputCols=PRODUCT_TRAITS, outputCol="product", numFeatures=PRODUCT_SLOTS),
-        FeatureHasher(inputCols=["shop"], outputCol="seller", numFeatures=SHOP_SLOTS),
-        VectorAssembler(inputCols=["product", "seller"], outputCol="features"),
-    ]
-    for step in steps:
-        rows = step.transform(rows)
-    return rows
+    hasher = FeatureHasher(inputCols=PRODUCT_TRAITS, outputCol="features", numFeatures=PRODUCT_SLOTS)
+    return hasher.transform(rows)
+
+
+def _shop_factors(predicted: DataFrame) -> DataFrame:
+    unexplained = F.sum((F.col("label") - F.col("prediction")) * F.col("weight"))
+    factor = F.exp(unexplained / (F.sum("weight") + SHOP_PRIOR_ROWS))
+    return predicted.groupBy("shop").agg(factor.alias("shop_factor"))
 
 
 def estimate_prices(staged: DataFrame, model_dir: str) -> DataFrame:
@@ -57,9 +59,14 @@ def estimate_prices(staged: DataFrame, model_dir: str) -> DataFrame:
     if examples.isEmpty():
         return rows.withColumn("predicted_price", F.lit(UNINFORMED_PRICE))
     regression = LinearRegression(weightCol="weight", regParam=0.005, maxIter=25, tol=1e-4)
-    model = fit_and_save(regression, _with_features(examples), model_dir)
-    estimate = F.least(F.greatest(F.exp("prediction"), F.lit(LOWEST_PRICE)), F.lit(HIGHEST_PRICE))
-    predictions = model.transform(_with_features(rows))
+    model = fit_and_save(regression, _with_features(examples), f"{model_dir}/regression")
+    factors = _shop_factors(model.transform(_with_features(examples)))
+    factors = save_table(factors, f"{model_dir}/shop_factors")
+
+    by_product = model.transform(_with_features(rows)).drop("features")
+    predictions = join_lookup(by_product, factors, ["shop"], spread_by=["id"])
+    estimate = F.exp("prediction") * F.coalesce("shop_factor", F.lit(1.0))
+    estimate = F.least(F.greatest(estimate, F.lit(LOWEST_PRICE)), F.lit(HIGHEST_PRICE))
     return predictions.select(*rows.columns, estimate.alias("predicted_price"))
 
 

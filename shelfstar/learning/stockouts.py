@@ -80,7 +80,7 @@ def held_out_auc(risks: DataFrame) -> float | None:
     tests = risks.where(in_split(TEST)).withColumn("label", F.col("went_out").cast("double"))
     if not tests.agg(F.min("label") < F.max("label")).first()[0]:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(tests)
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(tests)
 
 
 def learn_stockout_risk(

@@ -4,6 +4,8 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstar.sources.tables import publish_version
+
 TRAIN, TEST = "train", "test"
 
 
@@ -18,7 +20,6 @@ def in_split(name: str) -> Column:
 
 
 def fit_and_save(estimator: Estimator, examples: DataFrame, path: str) -> Model:
-    """Fit a model, save it at the unused ``path``, and return it as loaded from there."""
+    """Fit a model, save it as the next version under ``path``, and return it as loaded from there."""
     model = estimator.fit(examples)
-    model.save(path)
-    return type(model).load(path)
+    return type(model).load(publish_version(examples.sparkSession, path, model.save))

@@ -1,8 +1,6 @@
 """The Spark session and the folders of tables that the tests run on."""
 
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,7 +8,7 @@ from pyspark.sql import SparkSession
 from shelfstar.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
-from tests.support.settings import TABLE_SETS, large_input_settings
+from tests.support.settings import TABLE_SETS, large_input_settings, scale_folder
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -37,7 +35,7 @@ def as_if_large(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return scale_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

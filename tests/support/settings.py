@@ -1,8 +1,10 @@
 """The sets of tables that jobs are tested on, and the settings that go with them."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import SparkSession
 
 from shelfstar.operators.joins import BROADCAST_LIMIT_SETTING
@@ -11,6 +13,13 @@ from shelfstar.operators.joins import BROADCAST_LIMIT_SETTING
 TABLE_SETS = ["sample", "awkward", "empty"]
 
 
+def scale_folder(name: str) -> str:
+    """The folder of the stored tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @contextmanager
 def large_input_settings(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: no broadcasts, no merged partitions.

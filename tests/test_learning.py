@@ -1,7 +1,6 @@
 """The models beat their baselines on held-out rows, and never learn from those rows."""
 
 import math
-import os
 from collections import Counter, defaultdict
 from decimal import Decimal
 from statistics import fmean
@@ -15,13 +14,14 @@ from shelfstar.learning.segments import learn_offer_segments
 from shelfstar.learning.stockouts import TEST_PERIOD_START, learn_stockout_risk
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.rows import at, read_rows, record, staged, write_tables
+from tests.support.settings import scale_folder
 
 HELD_OUT = "if(right(upc, 1) IN ('0', '1', '2', '3'), 'test', 'train')"
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def typical_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return scale_folder(request.param)
 
 
 def test_every_row_gets_a_positive_price(spark, data_dir):
@@ -178,3 +178,21 @@ def test_models_cope_with_nothing_or_one_thing_to_learn(spark, tmp_path, offers)
     assert segments.collect() == [(0, 0)] * offers
     assert [row.risk for row in learn_stockout_risk(spark, data_dir).collect()] == [0] * len(rows)
     assert learn_missing_categories(spark, data_dir).first().predicted_category is None
+
+
+def test_every_one_of_many_shops_keeps_its_own_price_level(spark, tmp_path):
+    rows = [
+        staged(row_id, book_url=f"http://shop{shop}/catalogue/a", upc="f", price=Decimal(price))
+        for shop, price in ((shop, 40 if shop % 2 else 10) for shop in range(10_000))
+        for row_id in range(10 * shop, 10 * shop + 10)
+    ]
+    estimates = learn_missing_prices(spark, write_tables(tmp_path, raw_books=rows))
+    levels = estimates.selectExpr("id div 10 % 2", "round(predicted_price)").distinct()
+    assert sorted(levels.collect()) == [(0, 12), (1, 34)]
+
+
+@pytest.mark.parametrize("learn", [learn_missing_prices, learn_stockout_risk])
+def test_training_again_saves_a_new_version(spark, sample_dir, tmp_path, learn):
+    for _ in range(2):
+        learn(spark, sample_dir, str(tmp_path))
+    assert {path.name for path in tmp_path.rglob("version=*")} == {"version=1", "version=2"}
