@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,8 @@ _OPTIONS = {
     "output_dir": {"help": "where to keep the job's tables; without it they are discarded"},
     "load_time": {"type": _instant, "help": "ISO time that identifies the load; default: now"},
     "moments": {"type": _instant, "nargs": "+", "help": "ISO times to look back to"},
+    "period": {"type": _instant, "nargs": 2, "help": "ISO times of its start and its end"},
+    "strict": {"action": "store_true", "help": "declare size limits and references too"},
     "base_url": {"help": "address of the site that the folder is a plain copy of"},
     "run_id": {"type": int, "help": "crawl run to file the imported rows under"},
     "sql_file": {"help": "file of SQL statements separated by semicolons"},
@@ -34,24 +37,33 @@ _OPTIONS = {
 }
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions that need only ``spark`` and ``data_dir`` to give a DataFrame."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        required = [each.name for each in parameters if each.default is each.empty]
+        if required == ["spark", "data_dir"] and not name.startswith("_"):
+            jobs[name] = function
+    return jobs
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every public function that needs only ``spark`` and ``data_dir`` to give a DataFrame."""
+    """All jobs on the book catalogue."""
     jobs = {}
     for package in (plans, streaming, learning):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                required = [p.name for p in signature.parameters.values() if p.default is p.empty]
-                if required == ["spark", "data_dir"] and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
-def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+def parse_arguments(
+    argv: Sequence[str] | None, jobs: dict[str, Job] | None = None
+) -> argparse.Namespace:
     """The chosen ``job`` and its arguments."""
-    parser = argparse.ArgumentParser(prog="shelfstar", description="Run a catalogue job on Spark.")
+    parser = argparse.ArgumentParser(prog="shelfstar", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
@@ -77,9 +89,9 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """The ``shelfstar`` command."""
-    arguments = parse_arguments(argv)
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """The ``shelfstar`` command, which offers the catalogue's jobs unless it is given others."""
+    arguments = parse_arguments(argv, jobs)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfstar").setLevel(logging.INFO)
     with build_session() as spark:

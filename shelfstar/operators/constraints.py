@@ -122,7 +122,23 @@ def audit_references(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> D
 
 def require_constraints(rows: DataFrame, table: str, constraints: Sequence[Constraint]) -> None:
     """Raise :class:`ConstraintViolation` unless ``rows`` keep all ``constraints``."""
-    _require_none(audit_constraints({table: rows}, {table: constraints}).where("violations > 0"))
+    require_all({table: rows}, {table: constraints})
+
+
+def require_all(
+    tables: Mapping[str, DataFrame], constraints: Mapping[str, Sequence[Constraint]]
+) -> None:
+    """:func:`require_constraints` for several tables, whose unique values share one shuffle."""
+    suspects = []
+    for name, rules in constraints.items():
+        for rule in rules:
+            label = F.lit(f"{name}.{rule.column} {rule.rule}").alias("rule")
+            value = F.when(~rule.broken, F.col(rule.column).cast("string")).alias("value")
+            rows = tables[name].select(label, value, rule.broken.alias("broken"))
+            suspects.append(rows.where(F.col("broken") | (F.isnotnull("value") & rule.unique)))
+    counts = union_all(suspects).groupBy("rule", "value", "broken").count()
+    offending = counts.where("broken OR count > 1")
+    _require_none(offending.groupBy("rule").agg(F.sum("count").alias("violations")))
 
 
 def require_references(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
@@ -131,6 +147,18 @@ def require_references(facts: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     _require_none(orphans.where("orphan_facts > 0"))
 
 
+def require_no_new_orphans(
+    reference: str, before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]
+) -> None:
+    """Raise if more facts refer to nothing in the (facts, dimension) ``after`` than ``before``."""
+    earlier, later = (
+        audit_references(facts, {reference: dimension}).first()["orphan_facts"]
+        for facts, dimension in (before, after)
+    )
+    if later > earlier:
+        raise ConstraintViolation(f"the change would orphan {later - earlier} facts")
+
+
 def _require_none(findings: DataFrame) -> None:
     if found := findings.collect():
         raise ConstraintViolation([row.asDict() for row in found])

@@ -23,19 +23,13 @@ def new_members(stored: DataFrame, candidates: DataFrame, value: str) -> DataFra
     return number_rows(unseen, [value], "id", start=next_id(stored)).select("id", value)
 
 
-def with_shifted_ids(rows: DataFrame, source_id: str, stored: DataFrame) -> DataFrame:
-    """Set ``id`` to a unique source id, moved up as far as it takes to clear those of ``stored``.
+def with_dense_ids(rows: DataFrame, source_id: str, start: int) -> DataFrame:
+    """Set ``id``, counting from ``start`` without gaps along a unique ``source_id``.
 
-    This needs no sort and no shuffle, and gives the same ids whenever it is repeated.
+    Source ids that have no gaps themselves are simply moved, which needs no shuffle. Otherwise
+    only they are sorted, and joined back.
     """
-    overlap = stored.agg(F.max("id")).scalar() - rows.agg(F.min(source_id)).scalar() + 1
-    return rows.withColumn("id", F.col(source_id) + F.greatest(overlap, F.lit(0)))
-
-
-def with_arbitrary_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add unique ids, with gaps, above those of ``stored``, for rows that have no key of their own.
-
-    Every task draws from its own range, so a retried task cannot clash with another. The ids are
-    settled only by writing the rows: write them at once, and refer only to the stored ones.
-    """
-    return rows.withColumn("id", F.monotonically_increasing_id() + next_id(stored))
+    lowest, highest, count = rows.agg(F.min(source_id), F.max(source_id), F.count("*")).first()
+    if not count or highest - lowest + 1 == count:
+        return rows.withColumn("id", F.col(source_id) - lowest + start)
+    return rows.join(number_rows(rows.select(source_id), [source_id], "id", start), source_id)

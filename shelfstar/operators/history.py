@@ -7,35 +7,18 @@ from pyspark.sql import functions as F
 
 
 def build_versions(
-    observations: DataFrame,
-    key: str,
-    seen_at: str,
-    tracked: Sequence[str],
-    current: DataFrame | None = None,
+    observations: DataFrame, key: str, seen_at: str, tracked: Sequence[str]
 ) -> DataFrame:
-    """Fold observations, at most one per key and time, into versions of the ``tracked`` columns.
-
-    ``current`` holds the open versions of an earlier result, all older than the observations. They
-    are continued or closed, and returned along with the versions that follow them.
-    """
-    spans = observations.select(
-        key,
-        *tracked,
-        F.lit(1).alias("version"),
-        F.col(seen_at).alias("valid_from"),
-        F.lit(1).cast("bigint").alias("observations"),
-    )
-    if current is not None:
-        spans = spans.unionByName(current.select(*spans.columns))
-
+    """Fold observations, at most one per key and time, into versions of the ``tracked`` columns."""
+    spans = observations.select(key, *tracked, F.col(seen_at).alias("valid_from"))
     timeline = Window.partitionBy(key).orderBy("valid_from")
     values = F.struct(*tracked)
     changed = spans.withColumn("changed", values != F.lag(values).over(timeline))
-    version = F.first("version").over(timeline) + F.count_if("changed").over(timeline)
+    version = 1 + F.count_if("changed").over(timeline)
     versions = (
         changed.withColumn("version", version.cast("int"))
         .groupBy(key, "version", *tracked)
-        .agg(F.min("valid_from").alias("valid_from"), F.sum("observations").alias("observations"))
+        .agg(F.min("valid_from").alias("valid_from"), F.count("*").alias("observations"))
     )
     valid_to = F.lead("valid_from").over(timeline)
     return versions.select(

@@ -15,6 +15,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _PROBE_FRACTION = 0.02
 _FEWEST_PROBED_PER_PIECE = 4
+_FILTER_WORDS = 2**20
 _TILE = ("_down", "_across")
 
 
@@ -26,7 +27,7 @@ def _size_in_memory(table: DataFrame, limit: int) -> int | None:
     if not files.reads_at_most(table, limit // 4):
         return None
     row_size = F.octet_length(F.struct("*").cast("string")) + 16 * len(table.columns)
-    return table.agg(F.sum(row_size)).first()[0] or 0
+    return table.coalesce(1).agg(F.sum(row_size)).first()[0] or 0
 
 
 def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -96,6 +97,23 @@ def join_lookup(
     return rows.join(table, keys, how).drop("_piece")
 
 
+def split_by_suspicion(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among ``members``, and those that surely are not; no shuffle.
+
+    The members are hashed into a Bloom filter of a fixed 2**26 bits, which is broadcast. As many
+    millions of members fill it, more rows are suspected without cause, but no member is missed.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = materialize(members.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    suspected = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return tuple(probed.where(side).select(*rows.columns) for side in (suspected, ~suspected))
+
+
 def join_many_to_many(
     left: DataFrame,
     right: DataFrame,

@@ -4,17 +4,18 @@ Every card on a walked listing becomes either a record or a reject that says wha
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.operators.joins import join_lookup
-from shelfstar.operators.ordering import number_by_blocks
+from shelfstar.operators.ordering import number_rows
 from shelfstar.plans.crawl import template
-from shelfstar.plans.crawl.details import DETAIL_FIELDS, detail_pages
-from shelfstar.plans.crawl.listings import CARD_FIELDS, CARD_KEY, LISTING_KEY, cards_of, mark_walked
-from shelfstar.plans.crawl.pages import parse_responses
+from shelfstar.plans.crawl.details import DETAIL_FIELDS, detail_responses
+from shelfstar.plans.crawl.listings import CARD_FIELDS, CARD_KEY, cards_of, mark_walked
+from shelfstar.plans.crawl.pages import PAGE_KEY, newest_pages, parse_responses
 from shelfstar.schemas import RECORD_FIELDS
 from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 
 OFFER_KEY = ["run_id", "book_url"]
 NO_DETAIL_PAGE = "no_detail_page"
+RECORDS, REJECTS = "raw_records", "rejected_cards"
 
 
 @dataclass(frozen=True)
@@ -37,31 +39,44 @@ class Extraction:
     rejected: int
 
 
-def pair_cards(cards: DataFrame, details: DataFrame) -> DataFrame:
-    """Every card with the fields of its detail page, and a ``reason`` if they make no record."""
+def pair_cards(
+    cards: DataFrame, details: DataFrame, fields: Sequence[str] = tuple(DETAIL_FIELDS)
+) -> DataFrame:
+    """Every card with ``fields`` of its detail page, and a ``reason`` if they make no record."""
     pages = details.select(
         "run_id",
         F.col("url").alias("book_url"),
-        *DETAIL_FIELDS,
+        *fields,
         F.col("defect").alias("page_defect"),
         F.lit(True).alias("found"),
     )
     linked = cards.withColumn("book_url", F.when(F.isnull("defect"), F.col("book_url")))
     reason = F.coalesce("defect", F.when(F.isnull("found"), NO_DETAIL_PAGE), "page_defect")
     paired = join_lookup(linked, pages, OFFER_KEY, spread_by=CARD_KEY)
-    return paired.select(*CARD_KEY, *CARD_FIELDS, *DETAIL_FIELDS, reason.alias("reason"))
+    return paired.select(*CARD_KEY, *CARD_FIELDS, *fields, reason.alias("reason"))
 
 
 def parse_crawl(fetches: DataFrame) -> DataFrame:
     """Parse listings and detail pages in one pass, stored so that no HTML is read a second time."""
-    return materialize(parse_responses(fetches, listing=template.LISTING, detail=template.DETAIL))
+    parsed = parse_responses(fetches, listing=template.LISTING, detail=template.DETAIL)
+    return materialize(parsed.withColumn("response", F.monotonically_increasing_id()))
+
 
+def card_outcomes(parsed: DataFrame) -> DataFrame:
+    """:func:`pair_cards` for all walked listings, naming each detail page by its ``response``.
 
-def card_outcomes(fetches: DataFrame) -> DataFrame:
-    """:func:`pair_cards` for the cards of all walked listings."""
-    parsed = parse_crawl(fetches)
+    No description is read to decide this; :func:`with_detail_fields` fetches them afterwards.
+    """
     cards = materialize(cards_of(mark_walked(parsed).where("walked")))
-    return pair_cards(cards, detail_pages(parsed))
+    responses = detail_responses(parsed).select(*PAGE_KEY, "fetch_id", "defect", "response")
+    return pair_cards(cards, newest_pages(responses), ["response"])
+
+
+def with_detail_fields(outcomes: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The outcomes that make a record, with the fields of their detail page."""
+    fields = detail_responses(parsed).select("response", *DETAIL_FIELDS)
+    sound = outcomes.where(F.isnull("reason"))
+    return join_lookup(sound, fields, ["response"], spread_by=CARD_KEY, how="inner")
 
 
 def rejected_cards(outcomes: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -74,26 +89,29 @@ def rejected_cards(outcomes: DataFrame, fetches: DataFrame) -> DataFrame:
     return explained.select(*rejects.columns, "last_status")
 
 
-def extract(fetches: DataFrame, output_dir: str, strict: bool = False) -> Extraction:
-    """Write the tables ``raw_records``, numbered in crawl order, and ``rejected_cards``.
+def extract(
+    fetches: DataFrame, store: Callable[[DataFrame, str], DataFrame], strict: bool = False
+) -> Extraction:
+    """Have ``store`` keep the ``raw_records``, numbered in crawl order, and the ``rejected_cards``.
 
-    If ``strict``, broken markup raises a ValueError instead, before anything is written.
+    It is given the rows and that name, and returns them as stored. If ``strict``, broken markup
+    raises a ValueError instead, before anything is stored.
     """
     spark = fetches.sparkSession
     with scratch_scope(spark):
-        outcomes = materialize(card_outcomes(fetches))
+        parsed = parse_crawl(fetches)
+        outcomes = materialize(card_outcomes(parsed))
         broken = outcomes.where(F.col("reason") != NO_DETAIL_PAGE).select(*CARD_KEY, "reason")
         if strict and (example := broken.first()):
             raise ValueError(f"broken markup, for example {example.asDict()}")
 
         def save_records() -> DataFrame:
-            sound = outcomes.where(F.isnull("reason"))
-            numbered = number_by_blocks(sound, LISTING_KEY, "position", "seq")
-            records = numbered.select("seq", *CARD_KEY, *RECORD_FIELDS)
-            return save_table(records, f"{output_dir}/raw_records")
+            numbered = number_rows(outcomes.where(F.isnull("reason")), CARD_KEY, "seq")
+            records = with_detail_fields(numbered, parsed)
+            return store(records.select("seq", *CARD_KEY, *RECORD_FIELDS), RECORDS)
 
         def save_rejects() -> DataFrame:
-            return save_table(rejected_cards(outcomes, fetches), f"{output_dir}/rejected_cards")
+            return store(rejected_cards(outcomes, fetches), REJECTS)
 
         records, rejects = run_together(spark, [save_records, save_rejects])
     extracted, rejected = run_together(spark, [records.count, rejects.count])
@@ -108,7 +126,8 @@ def extract_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     can change without the pages being parsed again.
     """
     fetches = read_table(spark, data_dir, "crawl_pages")
-    return extract(fetches, output_dir or new_folder(spark, "extraction")).records
+    folder = output_dir or new_folder(spark, "extraction")
+    return extract(fetches, lambda rows, name: save_table(rows, f"{folder}/{name}")).records
 
 
 def extraction_rejects(
@@ -122,9 +141,9 @@ def extraction_rejects(
     fetches = read_table(spark, data_dir, "crawl_pages")
     folder = output_dir or new_folder(spark, "rejects")
     with scratch_scope(spark):
-        failed = card_outcomes(fetches).where(F.isnotnull("reason"))
+        failed = card_outcomes(parse_crawl(fetches)).where(F.isnotnull("reason"))
         outcomes = materialize(failed.select(*CARD_KEY, "reason", "book_url"))
-        rejects = save_table(rejected_cards(outcomes, fetches), f"{folder}/rejected_cards")
+        rejects = save_table(rejected_cards(outcomes, fetches), f"{folder}/{REJECTS}")
     missing = rejects.where(F.col("reason") == NO_DETAIL_PAGE).select("book_url").distinct()
     save_table(missing, f"{folder}/urls_to_fetch")
     return rejects

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstar.operators.joins import split_by_suspicion
 from shelfstar.operators.markup import Rule, read_markup
 from shelfstar.operators.picking import latest_rows
 from shelfstar.plans.crawl.template import LISTING_ENDING
 from shelfstar.sources.inputs import read_table
-from shelfstar.sources.scratch import new_folder
+from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
 from shelfstar.sources.tables import save_table
 
 PAGE_KEY = ["run_id", "url"]
@@ -62,11 +63,17 @@ def parse_responses(
 
 
 def snapshot(fetches: DataFrame) -> DataFrame:
-    """One row per page, with its kind, its ``html`` and how many requests it took."""
+    """One row per page, with its kind, its ``html`` and how many requests it took.
+
+    The URLs requested more than once are found from narrow columns. Only their HTML is shuffled.
+    """
+    tallies = [F.count("*").alias("rows"), F.count_distinct("fetch_id").alias("attempts")]
+    repeated = materialize(fetches.groupBy(*PAGE_KEY).agg(*tallies).where("rows > 1").drop("rows"))
     responses = fetches.where(succeeded()).select(*PAGE_KEY, "fetch_id", "fetched_at", "html")
-    attempts = fetches.groupBy(*PAGE_KEY).agg(F.count_distinct("fetch_id").alias("attempts"))
-    pages = newest_pages(responses).join(attempts, PAGE_KEY).withColumns(listing_place())
-    return pages.select(
+    contested, sole = split_by_suspicion(responses, repeated, PAGE_KEY)
+    chosen = newest_pages(contested).join(repeated, PAGE_KEY, "left")
+    pages = chosen.unionByName(sole, allowMissingColumns=True).fillna({"attempts": 1})
+    return pages.withColumns(listing_place()).select(
         *PAGE_KEY,
         page_kind().alias("kind"),
         "shop",
@@ -85,5 +92,6 @@ def page_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A failed request never displaces a successful one, whichever came later.
     """
     folder = output_dir or new_folder(spark, "snapshot")
-    pages = snapshot(read_table(spark, data_dir, "crawl_pages"))
-    return save_table(pages, f"{folder}/pages").drop("html")
+    with scratch_scope(spark):
+        pages = snapshot(read_table(spark, data_dir, "crawl_pages"))
+        return save_table(pages, f"{folder}/pages").drop("html")

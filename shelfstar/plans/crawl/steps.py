@@ -8,7 +8,12 @@ from shelfstar.functions.numbers import first_integer, int_or_default
 from shelfstar.functions.text import first_other_token
 from shelfstar.plans.crawl import template
 from shelfstar.plans.crawl.details import detail_pages, page_attributes
-from shelfstar.plans.crawl.extraction import card_outcomes, pair_cards, parse_crawl
+from shelfstar.plans.crawl.extraction import (
+    card_outcomes,
+    pair_cards,
+    parse_crawl,
+    with_detail_fields,
+)
 from shelfstar.plans.crawl.listings import (
     CARD_KEY,
     absolute_link,
@@ -121,5 +126,5 @@ def cards_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnumbered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the 15 fields of the records that extraction would store, without storing them."""
-    outcomes = card_outcomes(_fetches(spark, data_dir))
-    return outcomes.where(F.isnull("reason")).select(*RECORD_FIELDS)
+    parsed = parse_crawl(_fetches(spark, data_dir))
+    return with_detail_fields(card_outcomes(parsed), parsed).select(*RECORD_FIELDS)

@@ -2,21 +2,26 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
+from shelfstar.functions.text import fingerprint
+from shelfstar.operators.joins import join_lookup
+from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME, within_runs_of
 from shelfstar.plans.cleaning.records import CleaningReport, clean, report_cleaning
-from shelfstar.plans.crawl.extraction import extract
-from shelfstar.plans.staging.load import Staging, StagingReport
+from shelfstar.plans.crawl.extraction import RECORDS, REJECTS, extract
+from shelfstar.plans.crawl.listings import CARD_KEY
+from shelfstar.plans.staging.load import Staging, StagingReport, batch_name, load_time_of, stamped
 from shelfstar.plans.warehouse.load import fact_listing, merge_load, merged_listing, plain_load
 from shelfstar.plans.warehouse.star import Warehouse
+from shelfstar.schemas import RECORD_FIELDS, TABLES
 from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table
-from shelfstar.sources.scratch import new_folder, scratch_scope
+from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
+from shelfstar.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -42,38 +47,78 @@ def run_catalogue(
 ) -> RunReport:
     """Extract and clean ``fetches`` as one load, stage it, and bring the star up to date.
 
-    All tables lie in ``output_dir``, which may hold earlier loads. An ``incremental`` run merges
-    its load into the star and is safe to repeat; otherwise all of staging gets a plain load.
-    ``strict`` is passed to :func:`extract` and ``keep_uncategorised`` to :func:`clean`.
+    All tables lie in ``output_dir``, and keep the rows of earlier loads, rejects included. An
+    ``incremental`` run takes only the records that their crawl run has not given before, merges
+    them into the star and is safe to repeat; otherwise all of staging gets a plain load. Reusing a
+    ``load_time`` for other pages raises a ValueError. ``strict`` is passed to :func:`extract` and
+    ``keep_uncategorised`` to :func:`clean`.
     """
-    spark = fetches.sparkSession
-    staging = Staging(spark, output_dir)
-    extraction = extract(fetches, output_dir, strict)
+    store = partial(_append_load, fetches, output_dir, load_time, incremental)
+    extraction = extract(fetches, store, strict)
+    reports = _load_records(extraction.records, output_dir, load_time, incremental, keep_uncategorised)
+    report = RunReport(extraction.extracted, extraction.rejected, *reports)
+    log.info("%s", report)
+    return report
+
+
+def _append_load(
+    fetches: DataFrame, folder: str, load_time: datetime, only_new: bool, rows: DataFrame, name: str
+) -> DataFrame:
+    """Add extracted records or rejects to their table as one load, and return that load."""
+    content = fingerprint(*(("run_id", *RECORD_FIELDS) if name == RECORDS else rows.columns))
+    rows, batch = stamped(rows, load_time), batch_name(load_time)
+    table = Table(rows.sparkSession, f"{folder}/{name}", rows.schema).create()
+    if table.batches():
+        same_runs = table.read().where(within_runs_of(fetches))
+        known = materialize(same_runs.select(content.alias("content")).distinct())
+        digested = rows.withColumn("content", content)
+        new = join_lookup(digested, known, ["content"], spread_by=CARD_KEY, how="left_anti")
+        if table.has_batch(batch) and not new.isEmpty():
+            raise ValueError(f"the load of {load_time} was made from other pages")
+        rows = new if only_new else rows
+    return table.append(rows, batch)
+
+
+def _load_records(
+    records: DataFrame, folder: str, load_time: datetime, incremental: bool, keep_uncategorised: bool
+) -> tuple[CleaningReport, StagingReport]:
+    spark = records.sparkSession
+    staging, warehouse = Staging(spark, folder), Warehouse(spark, folder)
     with scratch_scope(spark):
-        cleaned = clean(extraction.records, keep_uncategorised=keep_uncategorised)
+        cleaned = clean(records, keep_uncategorised=keep_uncategorised)
         stage = partial(staging.load_cleaned, cleaned, load_time)
         cleaning, staged = run_together(spark, [partial(report_cleaning, cleaned), stage])
-    warehouse = Warehouse(spark, output_dir)
     if incremental:
         merge_load(warehouse, staging.read_load(load_time), load_time)
     else:
         plain_load(warehouse, staging.table.read(), load_time)
-    report = RunReport(extraction.extracted, extraction.rejected, cleaning, staged)
-    log.info("%s", report)
-    return report
+    return cleaning, staged
+
+
+def _finish_last_load(spark: SparkSession, folder: str) -> datetime | None:
+    """Complete the newest load if it stopped after extraction; return the last load time in use."""
+    records, rejects = (Table(spark, f"{folder}/{n}", TABLES["book_records"]) for n in (RECORDS, REJECTS))
+    if batch := max(records.batches(), default=None):
+        staging, load_time = Staging(spark, folder), load_time_of(batch)
+        staging.load_raw(records.read_batch(batch), load_time)
+        merge_load(Warehouse(spark, folder), staging.read_load(load_time), load_time)
+    return max(map(load_time_of, records.batches() + rejects.batches()), default=None)
 
 
 def load_crawl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a crawl into the staging table and star in ``output_dir``, and list the star's facts.
 
-    This is the job to schedule after each crawl. The load is identified by the time of the crawl's
-    last request, so running it again on the same pages adds nothing.
+    This is the job to schedule after each crawl, and again when late pages have joined it: only
+    records that are new to their crawl run are loaded. A load bears the time of the crawl's last
+    request, or the instant after the load before it if that is later.
     """
     folder = output_dir or new_folder(spark, "catalogue")
     fetches = read_table(spark, data_dir, "crawl_pages")
-    last_request = fetches.agg(F.max("fetched_at")).toArrow()[0][0].as_py()
-    if last_request is not None:
-        run_catalogue(fetches, folder, last_request)
+    previous = _finish_last_load(spark, folder)
+    if load_time := fetches.agg(F.max("fetched_at")).toArrow()[0][0].as_py():
+        if previous:
+            load_time = max(load_time, previous + timedelta(microseconds=1))
+        run_catalogue(fetches, folder, load_time)
     return merged_listing(Warehouse(spark, folder))
 
 

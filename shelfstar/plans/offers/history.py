@@ -13,7 +13,7 @@ from shelfstar.operators.joins import join_lookup
 from shelfstar.operators.picking import latest_rows
 from shelfstar.plans.catalogue import observations, shop_of
 from shelfstar.sources.inputs import read_table
-from shelfstar.sources.scratch import materialize, new_folder
+from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
 from shelfstar.sources.tables import KeyedTable
 
 VERSIONED = ("price", "rating", "availability")
@@ -33,30 +33,45 @@ _HISTORY = schemas.schema_of(
     is_current=schemas.FLAG,
     observations=schemas.LONG,
 )
+_OBSERVATION = schemas.schema_of(
+    book_url=schemas.TEXT,
+    created_at=schemas.INSTANT,
+    id=schemas.LONG,
+    **{name: _HISTORY[name].dataType for name in VERSIONED},
+)
 
 
-def history_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table of offer versions in ``folder``."""
-    return KeyedTable(spark, f"{folder}/offer_history", _HISTORY, ["book_url", "version"])
+class OfferHistory:
+    """The versions of every offer, and the observations behind them, in one folder."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self._versions = KeyedTable(spark, f"{folder}/offer_history", _HISTORY, ["book_url"])
+        self._observations = KeyedTable(
+            spark, f"{folder}/offer_observations", _OBSERVATION, ["book_url", "created_at"]
+        )
 
-def extend_history(history: KeyedTable, staged: DataFrame) -> None:
-    """Merge loads that are newer than the history, writing only the versions they touch.
+    def read(self) -> DataFrame:
+        """The versions as they stand."""
+        return self._versions.read()
 
-    Repeating the last merge does nothing. Any other load that is not newer raises a ValueError.
-    """
-    micros = F.unix_micros("created_at")
-    earliest, latest = staged.agg(F.min(micros), F.max(micros)).first()
-    covered = history.last_revision()
-    if latest is None or latest == covered:
-        return
-    current = None
-    if covered is not None:
-        if earliest <= covered:
-            raise ValueError("the history is past some of these loads; build it anew to add them")
-        current = history.read(among=staged.select("book_url")).where("is_current")
-    seen = observations(staged, *VERSIONED)
-    history.upsert(build_versions(seen, "book_url", "created_at", VERSIONED, current), latest)
+    def extend(self, staged: DataFrame) -> None:
+        """Take in staging rows of any age, and rebuild the versions of the offers they change.
+
+        However rows are divided, ordered or repeated, the result is that of one build from all.
+        """
+        with scratch_scope(staged.sparkSession):
+            known = self._observations.read(among=staged).withColumn("known", F.lit(True))
+            delivered = staged.select(*_OBSERVATION.names, F.lit(False).alias("known"))
+            seen = materialize(
+                latest_rows(known.unionByName(delivered), ["book_url", "created_at"], ["id", "known"])
+            )
+            news = seen.where("NOT known")
+            if not news.isEmpty():
+                touched = seen.join(news, "book_url", "left_semi")
+                versions = build_versions(touched, "book_url", "created_at", VERSIONED)
+                # Observations go last, so a delivery that stopped halfway still counts as new.
+                for table, rows in ((self._versions, versions), (self._observations, news)):
+                    table.upsert(rows, table.next_revision())
 
 
 def offer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,10 +80,10 @@ def offer_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A version lasts until a load shows other values; being absent from a load does not end it.
     """
     staged = read_table(spark, data_dir, "raw_books")
-    history = history_table(spark, output_dir or new_folder(spark, "history"))
+    history = OfferHistory(spark, output_dir or new_folder(spark, "history"))
     early = F.col("created_at") < HISTORY_SPLIT
-    extend_history(history, staged.where(early))
-    extend_history(history, staged.where(~early))
+    history.extend(staged.where(early))
+    history.extend(staged.where(~early))
     return history.read()
 
 

@@ -14,7 +14,7 @@ from shelfstar.operators.dimensions import next_id
 from shelfstar.operators.ordering import number_by_blocks
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
 from shelfstar.plans.cleaning.records import clean
-from shelfstar.schemas import AMOUNTS, MAX_LENGTHS, RECORD_FIELDS, REFUSED_RECORD, TABLES
+from shelfstar.schemas import AMOUNTS, MAX_LENGTHS, RECORD_FIELDS, REFUSED_ROW, TABLES
 from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import new_folder, scratch_scope
@@ -22,6 +22,8 @@ from shelfstar.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_BATCH_NAME = "%Y%m%dT%H%M%S.%fZ"
+
 
 @dataclass(frozen=True)
 class StagingReport:
@@ -62,6 +64,23 @@ def stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
     return rows.withColumn("created_at", F.lit(load_time))
 
 
+def next_rows(cleaned: DataFrame, staged: DataFrame, load_time: datetime) -> DataFrame:
+    """The rows that a load would add, their ids continuing those ``staged`` in ``seq`` order."""
+    # As seq is unique, a range of 4096 values holds at most that many rows.
+    rows = accepted_rows(cleaned).withColumn("seq_range", F.shiftright("seq", 12))
+    return stamped(number_by_blocks(rows, ["seq_range"], "seq", "id", next_id(staged)), load_time)
+
+
+def batch_name(load_time: datetime) -> str:
+    """The name under which tables keep a load."""
+    return load_time.astimezone(UTC).strftime(_BATCH_NAME)
+
+
+def load_time_of(batch: str) -> datetime:
+    """The reverse of :func:`batch_name`."""
+    return datetime.strptime(batch, _BATCH_NAME).replace(tzinfo=UTC)
+
+
 class Staging:
     """The staging table ``raw_books`` and its quarantine ``refused_rows`` in one folder.
 
@@ -71,26 +90,27 @@ class Staging:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.table = Table(spark, f"{folder}/raw_books", TABLES["raw_books"]).create()
-        self.quarantine = Table(spark, f"{folder}/refused_rows", REFUSED_RECORD).create()
+        self.quarantine = Table(spark, f"{folder}/refused_rows", REFUSED_ROW).create()
 
     def holds(self, load_time: datetime) -> bool:
         """Whether the load of that time is complete."""
-        return self.table.has_batch(_batch_name(load_time))
+        return self.table.has_batch(batch_name(load_time))
 
     def read_load(self, load_time: datetime) -> DataFrame:
         """The staged rows of one complete load."""
-        return self.table.read_batch(_batch_name(load_time))
+        return self.table.read_batch(batch_name(load_time))
 
     def load_cleaned(self, cleaned: DataFrame, load_time: datetime) -> StagingReport:
         """Add a load of cleaned records. Repeating it, after a failure or not, adds nothing twice.
 
         The quarantine is written first, so a load that shows as complete has it too.
         """
-        batch = _batch_name(load_time)
+        batch = batch_name(load_time)
         if not self.holds(load_time):
             with scratch_scope(self._spark):
-                set_aside = partial(self.quarantine.append, refused_rows(cleaned), batch)
-                number = partial(self._next_rows, cleaned, load_time)
+                refused = stamped(refused_rows(cleaned), load_time)
+                set_aside = partial(self.quarantine.append, refused, batch)
+                number = partial(next_rows, cleaned, self.table.read(), load_time)
                 _, rows = run_together(self._spark, [set_aside, number])
                 self.table.append(rows, batch)
         counts = [table.read_batch(batch).count for table in (self.table, self.quarantine)]
@@ -106,17 +126,6 @@ class Staging:
         with scratch_scope(self._spark):
             return self.load_cleaned(clean(records), load_time)
 
-    def _next_rows(self, cleaned: DataFrame, load_time: datetime) -> DataFrame:
-        """The rows that a load would add, their ids continuing the table's in ``seq`` order."""
-        # As seq is unique, a range of 4096 values holds at most that many rows.
-        rows = accepted_rows(cleaned).withColumn("seq_range", F.shiftright("seq", 12))
-        numbered = number_by_blocks(rows, ["seq_range"], "seq", "id", next_id(self.table.read()))
-        return stamped(numbered, load_time)
-
-
-def _batch_name(load_time: datetime) -> str:
-    return load_time.astimezone(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
-
 
 def load_staging(
     spark: SparkSession,

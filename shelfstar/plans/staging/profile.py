@@ -1,5 +1,7 @@
 """What the staging table holds: its variety, its drift between loads and its implausible prices."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shelfstar.operators import profiling
 from shelfstar.operators.joins import join_lookup
 from shelfstar.operators.ordering import order_statistics
 from shelfstar.plans.catalogue import load_calendar
+from shelfstar.schemas import LONG, TEXT, schema_of
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize, new_folder
 from shelfstar.sources.tables import Table
@@ -54,14 +57,26 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_loads(staged: DataFrame, folder: str) -> DataFrame:
-    """Add sketches of the loads in ``staged`` that ``folder`` lacks, and return all stored ones.
+    """Add sketches of the rows in ``staged`` that ``folder`` lacks, and return all stored ones.
 
-    Pass only the new loads: the earlier ones never have to be read again.
+    Pass only the new rows: earlier ones never have to be read again. Late rows of a known load get
+    a sketch of their own, which combines with the load's others.
     """
-    sketches = profiling.sketch_columns(staged, SKETCHED, by=["created_at"])
-    table = Table(staged.sparkSession, f"{folder}/load_sketches", sketches.schema).create()
-    table.append(sketches.join(table.read(), "created_at", "left_anti"))
-    return table.read()
+    spark, delivery = staged.sparkSession, uuid4().hex
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        return profiling.sketch_columns(rows, SKETCHED, by=["created_at"])
+
+    sketches = Table(spark, f"{folder}/load_sketches", sketched(staged).schema).create()
+    covered = Table(spark, f"{folder}/sketched_ids", schema_of(id=LONG, delivery=TEXT)).create()
+    # Ids count as covered only once the sketches of their delivery are stored too.
+    if complete := sketches.batches():
+        nearby = F.col("id").between(*staged.agg(F.min("id"), F.max("id")).first())
+        known = covered.read().where(nearby & F.col("delivery").isin(complete))
+        staged = staged.join(known, "id", "left_anti")
+    covered.append(staged.withColumn("delivery", F.lit(delivery)), delivery)
+    sketches.append(sketched(staged), delivery)
+    return sketches.read()
 
 
 def approx_distinct_profile(

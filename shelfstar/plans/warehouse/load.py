@@ -9,7 +9,6 @@ Either way the dimensions are published before the facts, and new rows are audit
 written and being published.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -19,11 +18,13 @@ from pyspark.sql import functions as F
 from shelfstar.functions.money import money_total
 from shelfstar.functions.text import flag_label
 from shelfstar.operators.constraints import union_all
-from shelfstar.operators.dimensions import new_members, with_arbitrary_ids, with_shifted_ids
-from shelfstar.operators.joins import join_lookup, join_many_to_many, join_nulls_equal
+from shelfstar.operators.dimensions import with_dense_ids
+from shelfstar.operators.joins import join_lookup, join_many_to_many
+from shelfstar.operators.ordering import number_rows
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
 from shelfstar.plans.staging.load import stamped
 from shelfstar.plans.warehouse import star
+from shelfstar.plans.warehouse.members import Members, plan_members
 from shelfstar.plans.warehouse.star import DETAILS, FACTS, LOOKUP_VALUES, LOOKUPS, Warehouse
 from shelfstar.schemas import DESCRIPTIVE, MEASURES, MONEY_TOTAL, PRODUCT_KEY
 from shelfstar.session import run_together
@@ -46,23 +47,6 @@ def in_star_terms(staged: DataFrame) -> DataFrame:
     )
 
 
-def unseen_products(rows: DataFrame, details: DataFrame) -> DataFrame:
-    """The first of ``rows`` for each title and code (nulls equal) that ``details`` lacks.
-
-    They are found by key alone, so the descriptions of known products are never shuffled.
-    """
-    firsts = rows.groupBy(*PRODUCT_KEY).agg(F.min("staging_id").alias("staging_id"))
-    unseen = join_nulls_equal(firsts, details.select(*PRODUCT_KEY), PRODUCT_KEY, "left_anti")
-    ids = with_shifted_ids(materialize(unseen.select("staging_id")), "staging_id", details)
-    return rows.join(ids, "staging_id")
-
-
-def with_first_detail(rows: DataFrame, details: DataFrame) -> DataFrame:
-    """Refer each row to the oldest detail row of its title and code; a null code finds none."""
-    oldest = details.groupBy(*PRODUCT_KEY).agg(F.min("id").alias(DETAILS.reference))
-    return join_lookup(rows, oldest, PRODUCT_KEY, spread_by=["staging_id"])
-
-
 def with_every_detail(rows: DataFrame, details: DataFrame) -> DataFrame:
     """Repeat each row for every detail row of its title and code; a null code finds none."""
     keys = details.select(*PRODUCT_KEY, F.col("id").alias(DETAILS.reference))
@@ -81,30 +65,12 @@ def with_lookup_ids(
     return rows
 
 
-def one_fact_each(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Give each row a new fact id and its five references into the star's ``tables``."""
-    numbered = with_shifted_ids(rows, "staging_id", tables[FACTS])
-    return with_lookup_ids(with_first_detail(numbered, tables[DETAILS.table]), tables)
-
-
-def extend_lookup(warehouse: Warehouse, rows: DataFrame, lookup: star.Dimension) -> None:
-    """Add the values of ``rows`` that one lookup lacks."""
-    table, check = warehouse.tables[lookup.table], star.key_check(lookup.table)
-    stored = table.read()
-    members = new_members(stored, rows, lookup.value)
-    if not members.isEmpty():
-        table.append(members, check=lambda added: check(stored.union(added)))
-
-
-def _extend_dimensions(
-    warehouse: Warehouse, rows: DataFrame, new_details: Callable[[DataFrame], DataFrame]
-) -> None:
-    def extend_details() -> None:
-        table = warehouse.tables[DETAILS.table]
-        table.append(new_details(table.read()), check=star.key_check(DETAILS.table))
-
-    lookups = [partial(extend_lookup, warehouse, rows, lookup) for lookup in LOOKUPS]
-    run_together(warehouse.spark, [extend_details, *lookups])
+def one_fact_each(rows: DataFrame, members: Members, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Give each row the next fact id and its five references; a null code finds no product."""
+    numbered = with_dense_ids(rows, "staging_id", members.next_ids[FACTS])
+    products = members.products.select(*PRODUCT_KEY, F.col("id").alias(DETAILS.reference))
+    described = join_lookup(numbered, products, PRODUCT_KEY, spread_by=["staging_id"])
+    return with_lookup_ids(described, lookups)
 
 
 def _append_facts(warehouse: Warehouse, facts: DataFrame, load_time: datetime) -> None:
@@ -119,42 +85,44 @@ def plain_load(warehouse: Warehouse, staged: DataFrame, load_time: datetime) ->
     """Add a detail row per staging row, and a fact per staging row and matching detail row."""
     rows = in_star_terms(staged)
     with scratch_scope(warehouse.spark):
-        _extend_dimensions(warehouse, rows, partial(with_shifted_ids, rows, "staging_id"))
+        members = plan_members(rows, warehouse.read_all(), LOOKUPS)
+        details = with_dense_ids(rows, "staging_id", members.next_ids[DETAILS.table])
+        warehouse.extend_dimensions({DETAILS.table: details, **members.additions})
         tables = warehouse.read_all()
         # The lookups come first, while there is still one row per staging row.
-        facts = with_every_detail(with_lookup_ids(rows, tables), tables[DETAILS.table])
-        _append_facts(warehouse, with_arbitrary_ids(facts, tables[FACTS]), load_time)
+        pairs = with_every_detail(with_lookup_ids(rows, tables), tables[DETAILS.table])
+        facts = pairs.select("staging_id", *MEASURES, *(d.reference for d in star.DIMENSIONS))
+        _append_facts(warehouse, number_rows(facts, [], "id", members.next_ids[FACTS]), load_time)
 
 
-def pending_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The staging rows that are not facts yet, in the star's terms."""
+def pending_rows(staged: DataFrame, facts: DataFrame) -> DataFrame | None:
+    """The staging rows that are not among the ``facts`` yet, in the star's terms, if there are any."""
     rows = in_star_terms(staged)
     # With the id range as a plain filter, the fact files of earlier loads are skipped unread.
     lowest, highest = staged.agg(F.min("id"), F.max("id")).first()
-    loaded = warehouse.read(FACTS).where(F.col("staging_id").between(lowest, highest))
+    if lowest is None:
+        return None
+    loaded = facts.where(F.col("staging_id").between(lowest, highest))
     if loaded.isEmpty():
         return rows
     pending = materialize(rows.select("staging_id").join(loaded, "staging_id", "left_anti"))
-    return materialize(rows.join(pending, "staging_id", "left_semi"))
+    return None if pending.isEmpty() else materialize(rows.join(pending, "staging_id", "left_semi"))
 
 
-def merge_dimensions(warehouse: Warehouse, pending: DataFrame) -> None:
+def merge_dimensions(warehouse: Warehouse, pending: DataFrame) -> Members:
     """First half of :func:`merge_load`: add the unseen products and lookup values."""
-    _extend_dimensions(warehouse, pending, partial(unseen_products, pending))
-
-
-def merge_facts(warehouse: Warehouse, pending: DataFrame, load_time: datetime) -> None:
-    """Second half of :func:`merge_load`: add one fact per pending row."""
-    _append_facts(warehouse, one_fact_each(pending, warehouse.read_all()), load_time)
+    members = plan_members(pending, warehouse.read_all(), star.DIMENSIONS)
+    warehouse.extend_dimensions(members.additions)
+    return members
 
 
 def merge_load(warehouse: Warehouse, staged: DataFrame, load_time: datetime) -> None:
     """Load the staging rows that the star lacks. Running it again finishes or changes nothing."""
     with scratch_scope(warehouse.spark):
-        pending = pending_rows(warehouse, staged)
-        if not pending.isEmpty():
-            merge_dimensions(warehouse, pending)
-            merge_facts(warehouse, pending, load_time)
+        if pending := pending_rows(staged, warehouse.read(FACTS)):
+            members = merge_dimensions(warehouse, pending)
+            facts = one_fact_each(pending, members, warehouse.read_all())
+            _append_facts(warehouse, facts, load_time)
 
 
 def fact_listing(warehouse: Warehouse) -> DataFrame:

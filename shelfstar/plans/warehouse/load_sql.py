@@ -1,7 +1,7 @@
 """What loading, maintaining and auditing the star must give, in DuckDB's SQL, for the tests."""
 
 from shelfstar.plans.cleaning.sql import NORMALIZE_PRICES, each_amount
-from shelfstar.plans.staging.sql import LOAD_TIME
+from shelfstar.plans.staging.sql import LOAD_TIME, RESUME_STAGING_LOAD
 from shelfstar.plans.warehouse import star
 
 MEASURES = "price, price_excl_tax, price_incl_tax, tax, available_quantity"
@@ -31,8 +31,8 @@ def _extended(lookup: star.Dimension) -> str:
     """
 
 
-def _id_above(table: str) -> str:
-    return f"id + greatest((SELECT max(id) FROM {table}) + 1 - min(id) OVER (), 0)"
+def _id_above(table: str, order: str = "id") -> str:
+    return f"(SELECT coalesce(max(id), 0) FROM {table}) + row_number() OVER (ORDER BY {order})"
 
 
 def _merged_facts(details: str, oldest_first: str) -> str:
@@ -84,6 +84,26 @@ RESUME_WAREHOUSE_LOAD = _merged_facts(
     "raw_books", oldest_first="created_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00', id"
 )
 
+LOAD_DATABASE = f"""
+WITH raw_books AS ({RESUME_STAGING_LOAD})
+SELECT staging_id, book_url, created_at AS staged_at, f.* EXCLUDE (staging_id)
+FROM ({_merged_facts("raw_books", oldest_first="id")}) f JOIN raw_books ON id = staging_id
+"""
+
+WITHDRAW_LOAD = """
+WITH facts AS (
+    SELECT id, books_details_id,
+           if(created_at >= TIMESTAMPTZ '2024-04-08 00:00:00+00'
+              AND created_at < TIMESTAMPTZ '2024-04-15 00:00:00+00', 'archive', 'star') AS place
+    FROM books_fact
+)
+SELECT 'books_fact' AS table_name, id, place FROM facts
+UNION ALL
+SELECT 'books_details', d.id, if(bool_and(place = 'archive'), 'archive', 'star')
+FROM books_details d LEFT JOIN facts ON books_details_id = d.id
+GROUP BY d.id
+"""
+
 MERGE_LOOKUP_DIMENSIONS = " UNION ALL ".join(
     f"SELECT '{each.table}' AS dimension, {each.value}::VARCHAR AS value, o.id AS old_id, n.id "
     f"FROM ({_extended(each)}) n LEFT JOIN {each.table} o USING ({each.value})"
@@ -92,13 +112,14 @@ MERGE_LOOKUP_DIMENSIONS = " UNION ALL ".join(
 
 UPSERT_BOOK_DETAILS = f"""
 WITH sources AS (
-    SELECT {_id_above("books_details")} AS id, title, upc, struct_pack({_DESCRIPTIVE}) AS content
+    SELECT id, title, upc, struct_pack({_DESCRIPTIVE}) AS content
     FROM (
         SELECT * FROM raw_books
         QUALIFY row_number() OVER (PARTITION BY title, upc ORDER BY created_at DESC, id DESC) = 1
     )
 )
-SELECT coalesce(d.id, s.id) AS id, d.id AS old_id, coalesce(d.title, s.title) AS title,
+SELECT coalesce(d.id, {_id_above("books_details", "d.id NULLS FIRST, s.id")}) AS id,
+       d.id AS old_id, coalesce(d.title, s.title) AS title,
        coalesce(d.upc, s.upc) AS upc, unnest(coalesce(s.content, d.content)),
        CASE WHEN d.id IS NULL THEN 'inserted'
             WHEN s.id IS NOT NULL AND s.content IS DISTINCT FROM d.content THEN 'updated'

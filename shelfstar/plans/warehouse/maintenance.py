@@ -1,19 +1,18 @@
 """Keeping the dimensions current, and shrinking a star that plain reloads have swollen."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.functions.text import first_label
-from shelfstar.operators.constraints import ConstraintViolation, audit_references, union_all
-from shelfstar.operators.dimensions import with_shifted_ids
+from shelfstar.operators.constraints import require_no_new_orphans, union_all
+from shelfstar.operators.dimensions import next_id
 from shelfstar.operators.joins import join_lookup, join_nulls_equal
+from shelfstar.operators.ordering import number_rows
 from shelfstar.operators.picking import latest_rows
-from shelfstar.plans.warehouse.load import extend_lookup, in_star_terms
+from shelfstar.plans.warehouse.load import in_star_terms
+from shelfstar.plans.warehouse.members import plan_members
 from shelfstar.plans.warehouse.star import DETAILS, FACTS, LOOKUPS, Warehouse, key_check
 from shelfstar.schemas import DESCRIPTIVE, PRODUCT_KEY, TABLES
-from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table, read_tables
 from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
 from shelfstar.sources.tables import Table
@@ -31,12 +30,9 @@ def refreshed_details(details: DataFrame, staged: DataFrame) -> DataFrame:
     sources = materialize(latest_rows(candidates, PRODUCT_KEY, ["created_at", "staging_id"]))
 
     known = join_lookup(details, sources, PRODUCT_KEY, spread_by=["id"], nulls_equal=True)
-    unseen = join_nulls_equal(
-        with_shifted_ids(sources, "staging_id", details),
-        details.select(*PRODUCT_KEY),
-        PRODUCT_KEY,
-        "left_anti",
-    )
+    stored_keys = details.select(*PRODUCT_KEY).distinct()
+    unseen = join_nulls_equal(sources, stored_keys, PRODUCT_KEY, "left_anti")
+    unseen = number_rows(unseen, ["staging_id"], "id", next_id(details))
     rows = known.withColumn("old_id", F.col("id")).unionByName(unseen, allowMissingColumns=True)
     values = F.coalesce("newest", described)
     action = first_label(
@@ -63,7 +59,7 @@ def merge_lookup_dimensions(
     warehouse.start_from(data_dir, *earlier)
     rows = in_star_terms(read_table(spark, data_dir, "raw_books"))
     with scratch_scope(spark):
-        run_together(spark, [partial(extend_lookup, warehouse, rows, each) for each in LOOKUPS])
+        warehouse.extend_dimensions(plan_members(rows, warehouse.read_all(), LOOKUPS).additions)
 
     def members(tables: dict[str, DataFrame], id_name: str) -> DataFrame:
         return union_all(
@@ -139,20 +135,13 @@ def compact(warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     details, facts = warehouse.read(DETAILS.table), warehouse.read(FACTS)
-
-    def orphans(of: DataFrame, among: DataFrame) -> int:
-        return audit_references(of, {DETAILS.reference: among}).first()["orphan_facts"]
-
     with scratch_scope(spark):
         survivors = materialize(detail_survivors(details))
         survives = F.col("id") == F.col("survivor_id")
         kept_ids = survivors.where(survives).select("id")
 
         def check(stored: DataFrame) -> None:
-            counts = [partial(orphans, facts, details), partial(orphans, stored, kept_ids)]
-            before, after = run_together(spark, counts)
-            if after > before:
-                raise ConstraintViolation(f"compaction would orphan {after - before} facts")
+            require_no_new_orphans(DETAILS.reference, (facts, details), (stored, kept_ids))
 
         removed = survivors.where(~survives).withColumnRenamed("id", "removed_id")
         Table(spark, f"{warehouse.folder}/merged_detail_ids", removed.schema).append(removed)

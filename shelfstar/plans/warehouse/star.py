@@ -42,6 +42,7 @@ IN_STOCK, OUT_OF_STOCK = "In Stock", "Out of Stock"
 
 # A fact names the staging row it came from, so writing it and recording it as loaded is one step.
 _STORED_FACT = T.StructType([*TABLES[FACTS].fields, T.StructField("staging_id", LONG)])
+STORED_SCHEMAS = {name: TABLES[name] for name in STAR_TABLES} | {FACTS: _STORED_FACT}
 
 
 def key_constraints(table: str) -> list[Constraint]:
@@ -57,6 +58,10 @@ def key_check(table: str) -> Check:
     return partial(constraints.require_constraints, table=table, constraints=key_constraints(table))
 
 
+def _require_keys(tables: Mapping[str, DataFrame]) -> None:
+    constraints.require_all(tables, {name: key_constraints(name) for name in tables})
+
+
 def read_star(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> dict[str, DataFrame]:
     """The fact table and the given dimensions of an input folder, by table name."""
     return read_tables(spark, data_dir, FACTS, *(dimension.table for dimension in dimensions))
@@ -80,10 +85,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        schemas = {name: TABLES[name] for name in STAR_TABLES} | {FACTS: _STORED_FACT}
         self.tables = {
             name: Table(spark, f"{folder}/{name}", schema).create()
-            for name, schema in schemas.items()
+            for name, schema in STORED_SCHEMAS.items()
         }
 
     def start_from(self, data_dir: str, *names: str) -> None:
@@ -108,11 +112,24 @@ class Warehouse:
         dimensions = {each.reference: self.read(each.table) for each in DIMENSIONS}
         constraints.require_references(facts, dimensions)
 
+    def extend_dimensions(self, additions: Mapping[str, DataFrame]) -> None:
+        """Add rows to dimensions. All are written and audited before the first is published."""
+        if not additions:
+            return
+        writes = [partial(self.tables[name].write_draft, rows) for name, rows in additions.items()]
+        drafts = dict(zip(additions, run_together(self.spark, writes), strict=True))
+        audited = {name: self.tables[name].read_draft(draft) for name, draft in drafts.items()}
+        for name in audited.keys() - {DETAILS.table}:
+            audited[name] = audited[name].union(self.read(name))
+        _require_keys(audited)
+        for name, draft in drafts.items():
+            self.tables[name].publish(draft)
+
     def verify(self) -> None:
         """Raise unless the whole star keeps its keys and references. Loads check only new rows."""
         tables = self.read_all()
-        keys = [partial(key_check(name), rows) for name, rows in tables.items()]
-        run_together(self.spark, [*keys, partial(self.check_references, tables[FACTS])])
+        checks = [partial(_require_keys, tables), partial(self.check_references, tables[FACTS])]
+        run_together(self.spark, checks)
 
     def described_facts(self, *columns: str) -> DataFrame:
         """The stored facts with the given columns, which may be those of any of the dimensions."""

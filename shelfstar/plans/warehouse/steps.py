@@ -10,6 +10,7 @@ from shelfstar.operators.profiling import list_distinct, stack_columns
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
 from shelfstar.plans.staging.load import stamped
 from shelfstar.plans.warehouse import load, star
+from shelfstar.plans.warehouse.members import Members, plan_members
 from shelfstar.plans.warehouse.star import AVAILABILITY, CATEGORY, DETAILS, PRODUCT_TYPE, RATING
 from shelfstar.schemas import TABLES
 from shelfstar.sources.inputs import read_table, read_tables
@@ -24,6 +25,10 @@ def _extended(spark: SparkSession, data_dir: str, lookup: star.Dimension) -> Dat
     return stored.union(new_members(stored, _rows(spark, data_dir), lookup.value))
 
 
+def _with_additions(tables: dict[str, DataFrame], members: Members) -> dict[str, DataFrame]:
+    return tables | {name: tables[name].union(rows) for name, rows in members.additions.items()}
+
+
 def _references(spark: SparkSession, data_dir: str, *lookups: star.Dimension) -> DataFrame:
     tables = star.read_star(spark, data_dir, *lookups)
     found = load.with_lookup_ids(_rows(spark, data_dir), tables, lookups)
@@ -88,9 +93,9 @@ def extended_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extended_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the product dimension as it would be after merging staging."""
-    stored = read_table(spark, data_dir, DETAILS.table)
-    added = load.unseen_products(_rows(spark, data_dir), stored)
-    return stored.union(added.select(*stored.columns))
+    tables = read_tables(spark, data_dir, DETAILS.table)
+    members = plan_members(_rows(spark, data_dir), tables, [DETAILS])
+    return _with_additions(tables, members)[DETAILS.table]
 
 
 def detail_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +117,7 @@ def stock_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planned_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the facts, with all their ids, that merging staging into the star would add."""
-    tables = star.read_star(spark, data_dir)
-    tables[DETAILS.table] = extended_details(spark, data_dir)
-    tables |= {lookup.table: _extended(spark, data_dir, lookup) for lookup in star.LOOKUPS}
-    facts = stamped(load.one_fact_each(_rows(spark, data_dir), tables), DEFAULT_LOAD_TIME)
-    return facts.select(*TABLES[star.FACTS].names)
+    rows, tables = _rows(spark, data_dir), star.read_star(spark, data_dir, *star.DIMENSIONS)
+    members = plan_members(rows, tables, star.DIMENSIONS)
+    facts = load.one_fact_each(rows, members, _with_additions(tables, members))
+    return stamped(facts, DEFAULT_LOAD_TIME).select(*TABLES[star.FACTS].names)

@@ -46,6 +46,7 @@ RECORD_FIELDS = tuple(_RAW)
 RAW_RECORD = schema_of(**_RAW)
 CLEANED_RUN_RECORD = schema_of(seq=LONG, run_id=LONG, **_CLEANED)
 REFUSED_RECORD = schema_of(seq=LONG, **_CLEANED, reason=TEXT)
+REFUSED_ROW = schema_of(seq=LONG, **_CLEANED, reason=TEXT, created_at=INSTANT)
 STAGED_RECORD = schema_of(seq=LONG, **_STAGED)
 
 # The longest text, in code points, that a column of this name may hold in any stored table.

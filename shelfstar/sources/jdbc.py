@@ -1,22 +1,49 @@
 """Writing to and reading from a relational database over several connections at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from urllib.parse import urlsplit
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shelfstar.functions.text import fingerprint
+from shelfstar.operators.constraints import primary_key, require_constraints
 from shelfstar.session import is_single_process
-from shelfstar.sources.scratch import new_folder
+from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
 
 SETTINGS_PREFIX = "spark.shelfstar.jdbc."
 
 _ROWS_PER_ROUND_TRIP = {"batchsize": "5000", "fetchsize": "5000"}
 _HISTOGRAM_BUCKETS = 4096
 _ATTEMPTS = 3
+# A unique text needs some length, as databases do not index unlimited ones.
+_LONGEST_UNIQUE_TEXT = 2000
+
+
+@dataclass(frozen=True)
+class Declaration:
+    """A table's columns and the rules that the database is to enforce.
+
+    ``max_lengths`` are in code points, and ``references`` lead to the ``id`` of other tables.
+    """
+
+    schema: T.StructType
+    primary_key: Sequence[str] = ("id",)
+    required: Sequence[str] = ()
+    unique: Sequence[str] = ()
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
+    references: Mapping[str, str] = field(default_factory=dict)
+
+
+def _listed(columns: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
 
 
 @dataclass(frozen=True)
@@ -56,39 +83,112 @@ class Database:
         storage = "directory" if folder.scheme in ("", "file") else "memory"
         return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
 
-    def append(self, rows: DataFrame, table: str) -> None:
+    def create(self, table: str, declaration: Declaration) -> None:
+        """Create a table unless it exists."""
+        if self._exists(table):
+            return
+        parts = [self._definition(column, declaration) for column in declaration.schema]
+        for name in declaration.unique:
+            compared = [name]
+            if self._is_derby and declaration.schema[name].dataType == T.StringType():
+                # Derby ignores trailing spaces when it compares, so the length is compared too.
+                compared.append(f"{name}_length")
+                parts.append(f'"{name}_length" GENERATED ALWAYS AS (LENGTH("{name}"))')
+            parts.append(f"UNIQUE ({_listed(compared)})")
+        parts.append(f"PRIMARY KEY ({_listed(declaration.primary_key)})")
+        for name, target in declaration.references.items():
+            parts.append(f'FOREIGN KEY ("{name}") REFERENCES {target} ("id")')
+        self._execute(f"CREATE TABLE {table} ({', '.join(parts)})")
+
+    def insert_missing(self, rows: DataFrame, table: str, key: str = "id") -> int:
+        """Insert the rows whose primary ``key`` the table lacks, and return their number.
+
+        Each row is written once, straight into the table. A task that is retried after committing
+        is refused by the key; what is still missing then is worked out again. A call that fails
+        may leave some of the rows, and the next one adds the others.
+        """
+        require_constraints(rows, table, [primary_key(key)])
+        before = stored = self._count(table)
+        while True:
+            known = self.read(table, key).select(key)
+            try:
+                self._send(rows.join(known, key, "left_anti") if stored else rows, table)
+                return self._count(table) - before
+            except (Py4JJavaError, PySparkException):
+                earlier, stored = stored, self._count(table)
+                if stored == earlier:
+                    raise
+
+    def update_changed(self, rows: DataFrame, table: str, key: str = "id") -> int:
+        """Overwrite the stored rows that differ from those of their ``key``; return how many."""
+        if not self._count(table):
+            return 0
+        content = fingerprint(*rows.columns)
+        stored = self.read(table, key).select(key, content.alias("stored"))
+        compared = rows.select(key, content.alias("wanted")).join(stored, key)
+        changed = rows.join(compared.where(F.col("wanted") != F.col("stored")), key, "left_semi")
+        assignments = ", ".join(f'"{name}" = l."{name}"' for name in rows.columns if name != key)
+        with self._landed(changed) as landing:
+            self._execute(
+                f'MERGE INTO {table} t USING {landing} l ON t."{key}" = l."{key}" '
+                f"WHEN MATCHED THEN UPDATE SET {assignments}"
+            )
+            return self._count(landing)
+
+    def append(self, rows: DataFrame, table: str, key: str = "id") -> None:
         """Add all rows to a table or none, creating it unless it exists.
 
-        Connections commit separately, and a task that is retried after committing sends its rows
-        twice. So the rows first land in a new table of their own. Only if their number is right
-        there does one statement move them on; otherwise they are sent afresh.
+        Connections commit separately, so the rows first land in a table of their own. One
+        transaction then moves them on, a range of ``key`` at a time. That writes them twice; use
+        :meth:`insert_missing` where readers may see a load in part.
         """
-        self._send(rows.limit(0), table)
-        expected, columns = rows.count(), ", ".join(f'"{name}"' for name in rows.columns)
-        for _ in range(_ATTEMPTS):
-            with self._landing_table(rows) as landing:
-                self._send(rows, landing)
-                if self._query(f"SELECT COUNT(*) AS n FROM {landing}") == [(expected,)]:
-                    self._execute(f"INSERT INTO {table} ({columns}) SELECT * FROM {landing}")
-                    return
-        raise RuntimeError(f"the rows for {table} never arrived exactly once")
-
-    def read(self, table: str, key: str) -> DataFrame:
+        self.create(table, Declaration(rows.schema, [key]))
+        with self._landed(rows) as landing:
+            move = f"INSERT INTO {table} ({_listed(rows.columns)}) SELECT * FROM {landing}"
+            self._execute(*(f"{move} WHERE {part}" for part in self._ranges(landing, key)))
+
+    def read(self, table: str, key: str = "id") -> DataFrame:
         """All rows of a table, each connection taking a range of the integer column ``key``."""
+        return self.spark.read.jdbc(
+            self.url, table, predicates=self._ranges(table, key), properties=self._properties()
+        )
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _definition(self, column: T.StructField, declaration: Declaration) -> str:
+        name, is_unique = column.name, column.name in declaration.unique
+        limit = declaration.max_lengths.get(name, _LONGEST_UNIQUE_TEXT if is_unique else None)
+        if column.dataType != T.StringType() or limit is None:
+            kind = self._default_type(column.dataType)
+        elif self._is_derby:
+            # Derby counts UTF-16 units, up to two a code point, and takes Spark's nulls only as CLOB.
+            kind = f"{'VARCHAR' if is_unique else 'CLOB'}({2 * limit})"
+        else:
+            kind = f"VARCHAR({limit})"
+        is_required = name in (*declaration.primary_key, *declaration.required)
+        return f'"{name}" {kind}{" NOT NULL" if is_required else ""}'
+
+    def _default_type(self, data_type: T.DataType) -> str:
+        """The type that Spark's own writer would choose in this database."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        dialect, kind = sql.jdbc.JdbcDialects.get(self.url), sql.types.DataType.fromJson(data_type.json())
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, dialect).databaseTypeDefinition()
+
+    def _ranges(self, table: str, key: str) -> list[str]:
         column = f'"{key}"'
         cuts = self._balanced_cuts(table, column) or [0]
-        ranges = [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
+        return [
+            f"{column} < {cuts[0]}",
             *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
             f"{column} >= {cuts[-1]}",
+            f"{column} IS NULL",
         ]
-        return self.spark.read.jdbc(
-            self.url, table, predicates=ranges, properties=self._properties()
-        )
 
     def _balanced_cuts(self, table: str, column: str) -> list[int]:
         """Keys that divide the rows evenly; ranges of equal width would not if keys have gaps."""
-        low, high = self._query(f"SELECT MIN({column}) AS a, MAX({column}) AS b FROM {table}")[0]
+        low, high = (self._value(f"SELECT {end}({column}) FROM {table}") for end in ("MIN", "MAX"))
         if low is None:
             return []
         width = (high - low) // _HISTOGRAM_BUCKETS + 1
@@ -106,24 +206,58 @@ class Database:
         return cuts
 
     @contextmanager
-    def _landing_table(self, like: DataFrame) -> Iterator[str]:
-        name = f"landing_{uuid4().hex}"
-        self._send(like.limit(0), name)
-        try:
-            yield name
-        finally:
-            self._execute(f"DROP TABLE {name}")
+    def _landed(self, rows: DataFrame) -> Iterator[str]:
+        """A new table that holds the rows exactly once, although a retried task may send twice."""
+        with scratch_scope(self.spark):
+            rows = materialize(rows)
+            for _ in range(_ATTEMPTS):
+                landing = f"landing_{uuid4().hex}"
+                self._send(rows.limit(0), landing)
+                try:
+                    self._send(rows, landing)
+                    if self._count(landing) == rows.count():
+                        yield landing
+                        return
+                finally:
+                    self._execute(f"DROP TABLE {landing}")
+        raise RuntimeError("the rows never arrived in the database exactly once")
 
     def _send(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, table, "append", self._properties())
 
-    def _execute(self, statement: str) -> None:
+    def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().execute(statement)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _value(self, statement: str) -> int | None:
+        with self._connect() as connection:
+            with closing(connection.createStatement().executeQuery(statement)) as result:
+                result.next()
+                value = result.getLong(1)
+                return None if result.wasNull() else value
+
+    def _exists(self, table: str) -> bool:
+        try:
+            return self._value(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0") == 0
+        except Py4JJavaError:
+            return False
+
+    def _count(self, table: str) -> int:
+        return self._value(f"SELECT COUNT(*) FROM {table}")
 
     def _query(self, statement: str) -> list:
         result = self.spark.read.jdbc(self.url, f"({statement}) q", properties=self._properties())

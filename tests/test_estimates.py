@@ -51,6 +51,13 @@ def test_a_load_is_summarized_once(spark, tmp_path):
     assert sketches.count() == 2 * len(SKETCHED)
 
 
+def test_late_rows_of_a_known_load_are_counted_once(spark, tmp_path):
+    for ids in ([5, 7], [5, 7, 9], [6], [6, 9]):
+        sketches = summarize_loads(table(spark, "raw_books", list(map(staged, ids))), str(tmp_path))
+    titles = profiling.combine_sketches(sketches, ["created_at"]).where("column_name = 'title'")
+    assert titles.select("row_count", "estimate").collect() == [(4, 4)]
+
+
 def test_percentiles_are_within_half_a_point_by_rank(spark, data_dir):
     names = {row["id"]: row["category_name"] for row in read_rows(data_dir, "category_info")}
     groups = defaultdict(list)

@@ -1,18 +1,20 @@
 """What loads leave in the stored tables, also when they fail or are repeated."""
 
+from contextlib import contextmanager
 from decimal import Decimal
 
 import pytest
 
 from shelfstar.operators.constraints import ConstraintViolation
 from shelfstar.plans.cleaning.records import CleaningReport
-from shelfstar.plans.end_to_end import RunReport, run_catalogue
-from shelfstar.plans.offers.history import extend_history, history_table
+from shelfstar.plans.end_to_end import RunReport, load_crawl, run_catalogue
+from shelfstar.plans.offers.history import OfferHistory
 from shelfstar.plans.staging.load import Staging, StagingReport
 from shelfstar.plans.warehouse import load, maintenance
 from shelfstar.plans.warehouse.star import DETAILS, FACTS, Warehouse
+from shelfstar.plans.warehouse.withdrawal import archive_of, withdraw
 from shelfstar.sources import files
-from tests.support.rows import at, card, detail, fetch, listing, record, staged, table
+from tests.support.rows import at, card, detail, fetch, listing, record, staged, table, write_tables
 
 
 @pytest.fixture
@@ -24,17 +26,25 @@ def sizes(warehouse):
     return warehouse.read(DETAILS.table).count(), warehouse.read(FACTS).count()
 
 
-def test_a_staging_load_that_stops_is_invisible_and_then_lands_once(spark, tmp_path, monkeypatch):
-    rows = [record(1), record(2, title="x" * 256), record(3, tax="£1e8", price_incl_tax="£1e8")]
-    records, publish = table(spark, "book_records", rows), files.publish
+@contextmanager
+def stopping_at(path_part):
+    """The block must try to publish under such a path, and is stopped there."""
+    publish = files.publish
 
-    def stop_before_staging(session, draft, target):
-        if "/raw_books/" in target:
+    def publish_or_stop(session, draft, target):
+        if path_part in target:
             raise OSError("stopped")
         publish(session, draft, target)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(files, "publish", stop_before_staging)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "publish", publish_or_stop)
+        yield
+
+
+def test_a_staging_load_that_stops_is_invisible_and_then_lands_once(spark, tmp_path):
+    rows = [record(1), record(2, title="x" * 256), record(3, tax="£1e8", price_incl_tax="£1e8")]
+    records = table(spark, "book_records", rows)
+    with stopping_at("/raw_books/"):
         Staging(spark, str(tmp_path)).load_raw(records, at())
 
     staging = Staging(spark, str(tmp_path))
@@ -69,7 +79,7 @@ def test_a_merge_adds_only_what_is_new_and_a_repeat_writes_nothing(spark, wareho
     assert known_details < set(warehouse.read(DETAILS.table).collect())
     assert sorted(warehouse.read("rating_info").collect()) == [(1, 2), (2, 3), (3, 5), (4, 0)]
     fact_ids = dict(warehouse.read(FACTS).select("staging_id", "id").collect())
-    assert fact_ids == {10: 10, 11: 11, 12: 12, 1: 13, 2: 14}
+    assert fact_ids == {10: 1, 11: 2, 12: 3, 1: 4, 2: 5}
 
     stored_files = set(tmp_path.rglob("*"))
     load.merge_load(warehouse, table(spark, "raw_books", first + later), at(days=14))
@@ -99,17 +109,38 @@ def test_refreshing_details_again_changes_nothing(spark, warehouse):
         assert [row.action for row in refreshed.orderBy("id").collect()] == expected
 
 
-def test_history_ignores_a_repeated_load_and_refuses_an_older_one(spark, tmp_path):
-    def load_of(day, price):
-        return table(spark, "raw_books", [staged(1, created_at=at(days=day), price=Decimal(price))])
+@pytest.mark.parametrize("run", [load.merge_load, load.plain_load])
+def test_wide_gaps_in_staging_ids_use_up_no_star_ids(spark, warehouse, run):
+    for ids in ([1, 2**62 + 5], [2, 2**62 + 9]):
+        run(warehouse, table(spark, "raw_books", list(map(staged, ids))), at())
+    for name in (DETAILS.table, FACTS):
+        assert sorted(row.id for row in warehouse.read(name).collect()) == [1, 2, 3, 4]
+
+
+def test_a_withdrawal_that_stops_loses_nothing_and_can_be_finished(spark, warehouse, tmp_path):
+    load.merge_load(warehouse, table(spark, "raw_books", [staged(1)]), at())
+    bad = [staged(2), staged(3, title="Title 1", upc="code1")]
+    load.merge_load(warehouse, table(spark, "raw_books", bad), at(days=7))
+    with stopping_at(f"{tmp_path}/books_details/"):
+        withdraw(warehouse, at(days=7), at(days=8))
+    assert sizes(warehouse) == (2, 1)
+
+    withdraw(warehouse, at(days=7), at(days=8))
+    archived = [archive_of(warehouse, name).read().count() for name in (DETAILS.table, FACTS)]
+    assert (sizes(warehouse), archived) == ((1, 1), [1, 2])
+    stored_files = set(tmp_path.rglob("*"))
+    withdraw(warehouse, at(days=7), at(days=8))
+    assert set(tmp_path.rglob("*")) == stored_files
 
-    history = history_table(spark, str(tmp_path))
-    for day, price in [(1, 5), (8, 5), (15, 6), (15, 6), (22, 5)]:
-        extend_history(history, load_of(day, price))
-    with pytest.raises(ValueError, match="build it anew"):
-        extend_history(history, load_of(2, 7))
-    versions = history.read().orderBy("version").select("price", "observations", "is_current")
-    assert versions.collect() == [(5, 2, False), (6, 1, False), (5, 1, True)]
+
+def test_history_takes_repeated_and_late_rows(spark, tmp_path):
+    history = OfferHistory(spark, str(tmp_path))
+    for offer, day, price in [(1, 1, 5), (1, 15, 6), (1, 15, 6), (2, 15, 9), (1, 8, 6)]:
+        row = staged(offer, created_at=at(days=day), price=Decimal(price))
+        history.extend(table(spark, "raw_books", [row]))
+    versions = history.read().orderBy("book_url", "version")
+    expected = [(5, 1, False), (6, 2, True), (9, 1, True)]
+    assert versions.select("price", "observations", "is_current").collect() == expected
 
 
 def test_an_incremental_run_can_be_repeated(spark, warehouse):
@@ -123,3 +154,22 @@ def test_an_incremental_run_can_be_repeated(spark, warehouse):
     for _ in range(2):
         assert run_catalogue(table(spark, "crawl_pages", pages), warehouse.folder, at()) == expected
         assert sizes(warehouse) == (1, 2)
+    pages.append(fetch(4, "missing", detail("late")))
+    with pytest.raises(ValueError, match="other pages"):
+        run_catalogue(table(spark, "crawl_pages", pages), warehouse.folder, at())
+
+
+def test_a_crawl_that_grows_gives_each_product_one_fact(spark, tmp_path):
+    pages = [fetch(1, "page-1.html", listing(card("a"), card("b"))), fetch(5, "a", detail("A"))]
+
+    def codes_after(*more):
+        pages.extend(more)
+        facts = load_crawl(spark, write_tables(tmp_path, crawl_pages=pages), f"{tmp_path}/out")
+        return sorted(row.upc for row in facts.collect())
+
+    with stopping_at("/raw_books/"):
+        codes_after()
+    assert codes_after(fetch(3, "b", detail("B"))) == ["A", "B"]
+    assert codes_after(fetch(9, "c", None, status=404)) == ["A", "B"]
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejected_cards/version=0")
+    assert rejects.select("position", "reason").collect() == [(2, "no_detail_page")]

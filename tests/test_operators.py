@@ -10,6 +10,7 @@ from shelfstar.operators import constraints, joins, ordering
 from shelfstar.operators.components import connected_components
 from shelfstar.operators.distances import hop_distances
 from shelfstar.operators.picking import top_rows
+from shelfstar.sources import files
 from shelfstar.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame
@@ -64,6 +65,30 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, skew
     assert "Broadcast" not in plan_of(joined, capsys)
 
 
+def test_even_a_tiny_file_is_measured(spark, skewed, capsys):
+    text = F.repeat(F.lit("x"), 300_000).alias("text")
+    copies = materialize(spark.range(1000, numPartitions=1).select(F.col("id").alias("key"), text))
+    assert files.reads_at_most(copies, joins.DEFAULT_BROADCAST_LIMIT // 1000)
+    joined = joins.join_lookup(skewed, copies, ["key"], spread_by=["id"])
+    assert "Broadcast" not in plan_of(joined, capsys)
+
+
+def test_many_partitions_make_no_rare_key_hot(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8000)
+    distinct = session.range(400_000).toDF("key")
+    assert joins.hot_key_pieces(distinct, ["key"]) == {}
+    a_third_alike = distinct.selectExpr("greatest(key, 133333) AS key")
+    [pieces] = joins.hot_key_pieces(a_third_alike, ["key"]).values()
+    assert 100 < pieces < 1000
+
+
+def test_no_member_escapes_suspicion_and_few_others_fall_under_it(spark, skewed):
+    suspected, cleared = joins.split_by_suspicion(skewed, spark.range(0, SIZE, 3), ["id"])
+    assert cleared.where("id % 3 = 0").isEmpty()
+    assert SIZE / 3 <= suspected.count() == SIZE - cleared.count() < SIZE / 3 + 20
+
+
 def test_lookup_refuses_keys_of_different_types(spark, skewed):
     with pytest.raises(TypeError, match="same type"):
         joins.join_lookup(skewed, frame(spark, "key int", []), ["key"], spread_by=["id"])

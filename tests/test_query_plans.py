@@ -7,11 +7,17 @@ import pytest
 from shelfstar.plans.cleaning.audits import duplicate_records
 from shelfstar.plans.cleaning.records import clean_records, normalize_prices
 from shelfstar.plans.crawl.details import detail_fields
+from shelfstar.plans.crawl.extraction import card_outcomes, parse_crawl
 from shelfstar.plans.crawl.listings import listing_cards
 from shelfstar.plans.crawl.monitoring import recrawl_changes
+from shelfstar.plans.crawl.pages import snapshot
 from shelfstar.plans.offers.stock import stock_movements, stockout_spells
 from shelfstar.plans.staging.profile import distinct_values
+from shelfstar.plans.warehouse.load import in_star_terms
+from shelfstar.plans.warehouse.members import match_members
+from shelfstar.plans.warehouse.star import DIMENSIONS, read_star
 from shelfstar.plans.warehouse.stock_reports import stock_cube
+from shelfstar.sources.inputs import read_table
 
 
 @pytest.fixture
@@ -59,3 +65,30 @@ def test_staging_is_scanned_once_and_without_its_long_texts(plan_of, job):
 def test_rows_are_reduced_before_they_are_shuffled_joined_or_expanded(plan_of, job):
     first = nodes(plan_of(job), r"(?:\w*Aggregate|Exchange|Window|\w+Join|Expand)")[0]
     assert "partial_" in first
+
+
+def test_all_dimensions_are_matched_in_one_scan_and_one_reduced_shuffle(plan_of):
+    def matching(spark, data_dir):
+        rows = in_star_terms(read_table(spark, data_dir, "raw_books"))
+        return match_members(rows, read_star(spark, data_dir, *DIMENSIONS), DIMENSIONS)
+
+    plan = plan_of(matching)
+    assert sum("raw_books" in scan for scan in nodes(plan, "Scan parquet")) == 1
+    assert "product_description" not in plan
+    reduction, _, _ = nodes(plan, r"(?:\w*Aggregate|Exchange|\w+Join)")
+    assert "partial_min" in reduction
+
+
+def test_pages_fetched_once_skip_the_shuffle(plan_of):
+    plan = plan_of(lambda spark, data_dir: snapshot(read_table(spark, data_dir, "crawl_pages")))
+    tree = plan.partition("\n\n")[0]
+    last_branch = [line for line in tree.partition("Union")[2].splitlines() if line.strip()[0] != ":"]
+    assert any("BroadcastHashJoin" in line for line in last_branch)
+    assert not any(re.search(r"\b(Exchange|Sort)\b", line) for line in last_branch)
+
+
+def test_cards_are_judged_without_reading_descriptions(plan_of):
+    def judging(spark, data_dir):
+        return card_outcomes(parse_crawl(read_table(spark, data_dir, "crawl_pages")))
+
+    assert not any("description" in scan for scan in nodes(plan_of(judging), "Scan parquet"))

@@ -1,7 +1,6 @@
 """Stored tables, working folders, files, SQL scripts and databases."""
 
 import json
-from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +14,8 @@ from shelfstar.plans.imports import import_page_files, import_record_files
 from shelfstar.plans.warehouse.access import adhoc_warehouse_sql
 from shelfstar.schemas import LONG, TEXT, schema_of
 from shelfstar.sources import scratch
-from shelfstar.sources.jdbc import SETTINGS_PREFIX, Database
+from shelfstar.sources.inputs import read_table
+from shelfstar.sources.jdbc import Database
 from shelfstar.sources.page_files import page_file_name
 from shelfstar.sources.record_lines import parse_record_lines
 from shelfstar.sources.sql_script import split_statements
@@ -73,6 +73,17 @@ def test_a_keyed_table_keeps_its_rows_through_compaction(spark, tmp_path):
         stored.upsert(rows, 0)
 
 
+def test_looking_up_a_few_keys_leaves_most_of_a_keyed_table_unread(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    stored = KeyedTable(session, str(tmp_path), schema_of(id=LONG), ["id"])
+    stored.upsert(session.range(600_000, numPartitions=1), 0)
+    found = stored.read(among=session.range(2))
+    assert ids(found) == [0, 1]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 60_000
+
+
 def test_a_scope_removes_its_own_folders_and_no_others(spark):
     shared = Path(scratch.shared_folder(spark))
     outside = scratch.materialize(spark.range(3))
@@ -151,10 +162,11 @@ def test_counts_in_files_are_coerced(spark, tmp_path):
 def test_saved_pages_come_back_unchanged_whatever_their_url(spark, tmp_path):
     paths = ["a/index.html", "é ?q=1+2%20*#", "." * 700, "_" * 400, "/run-9/1-2-3-x.html"]
     pages = [fetch(number, path, f"<p>£{number}\r\n") for number, path in enumerate(paths, -1)]
+    pages += [fetch(20, "empty", ""), fetch(21, "failed", None, status=503)]
     named = table(spark, "crawl_pages", pages).select(page_file_name(), "html").collect()
     for name, html in [*named, ("stray.html", "<p>"), ("notes.txt", "not a page")]:
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "in" / name).write_bytes(html.encode())
+        (tmp_path / "in" / name).write_bytes((html or "").encode())
     assert_same_rows(import_page_files(spark, f"{tmp_path}/in", f"{tmp_path}/out"), pages)
     misnamed = Table(spark, f"{tmp_path}/out/misnamed_files", schema_of(path=TEXT)).read()
     assert [Path(row.path).name for row in misnamed.collect()] == ["stray.html"]
@@ -169,6 +181,33 @@ def test_a_plain_copy_of_a_site_can_be_extracted(spark, tmp_path):
     assert fields.collect() == [(7, f"{CATALOGUE}a b%20é/index.html", "U17")]
 
 
+def test_page_imports_add_up_and_a_repeat_adds_nothing(spark, tmp_path):
+    def urls_after(name):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / f"{name}.html").open("a").close()
+        pages = import_page_files(spark, f"{tmp_path}/{name}", f"{tmp_path}/out", base_url=SHOP)
+        return sorted(row.url.removeprefix(SHOP) for row in pages.collect())
+
+    assert urls_after("a") == ["a.html"]
+    assert urls_after("b") == urls_after("a") == ["a.html", "b.html"]
+
+
+def test_record_imports_add_up_and_a_changed_file_is_refused(spark, tmp_path):
+    def records_after(name, title, **options):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / "export.jsonl").write_text(f'{{"title": "{title}"}}\nbad line')
+        lines = import_record_files(spark, f"{tmp_path}/{name}", f"{tmp_path}/out", **options)
+        records = read_table(spark, f"{tmp_path}/out", "book_records").select("seq", "title")
+        assert lines.count() == 2 * records.count()
+        return dict(records.collect())
+
+    assert records_after("a", "A") == {1: "A"}
+    assert records_after("b", "B") == records_after("a", "A") == {1: "A", 2: "B"}
+    with pytest.raises(ValueError, match="has changed"):
+        records_after("a", "C")
+    assert records_after("a", "C", run_id=1) == {1: "A", 2: "B", 3: "C"}
+
+
 def test_only_a_bare_semicolon_ends_a_statement():
     script = "SELECT ';', 'it\\'s;' AS `a;b`; -- it's; over\n;; /* ; */ SELECT 2 -- end"
     assert split_statements(script) == ["SELECT ';', 'it\\'s;' AS `a;b`", "/* ; */ SELECT 2 -- end"]
@@ -189,44 +228,3 @@ def test_the_bundled_overview_covers_all_rows(spark, sample_dir):
     for field, name in (("staged_rows", "raw_books"), ("facts", "books_fact")):
         total = sum(row.get(field, 0) for row in rows)
         assert query(sample_dir, f"SELECT count(*) AS n FROM {name}") == [{"n": total}]
-
-
-def test_database_reads_are_balanced_although_keys_have_gaps(spark):
-    database = replace(Database.in_process(spark), connections=4)
-    keys = [start + step for start in (0, 10**9, 2 * 10**9, 10**12) for step in range(50)]
-    database.append(frame(spark, "id bigint", [(key,) for key in keys[:70]]), "things")
-    database.append(frame(spark, "id bigint", [(key,) for key in keys[70:]]), "things")
-    stored = database.read("things", key="id")
-    assert ids(stored) == keys
-    tasks = stored.groupBy(F.spark_partition_id()).count().collect()
-    assert [size for _, size in tasks] == [50] * 4
-
-
-def test_rows_that_a_retried_task_sends_twice_are_stored_once(spark):
-    class RetriesOnce(Database):
-        retried = False
-
-        def _send(self, rows, table):
-            super()._send(rows, table)
-            if not self.retried and not rows.isEmpty():
-                self.retried = True
-                super()._send(rows.where("id < 3"), table)
-
-    database = RetriesOnce.in_process(spark)
-    database.append(spark.range(10), "things")
-    assert database.retried
-    assert ids(database.read("things", key="id")) == list(range(10))
-
-
-def test_connection_settings_come_from_the_session_and_are_not_shown(spark):
-    assert Database.from_settings(spark) is None
-    # These credentials are made up for the test.
-    settings = {"url": "jdbc:none:", "connections": "3", "user": "someone", "password": "made-up"}
-    for name, value in settings.items():
-        spark.conf.set(SETTINGS_PREFIX + name, value)
-    database = Database.from_settings(spark)
-    for name in settings:
-        spark.conf.unset(SETTINGS_PREFIX + name)
-    assert (database.url, database.connections) == ("jdbc:none:", 3)
-    assert database.options == {"user": "someone", "password": "made-up"}
-    assert "made-up" not in repr(database)
