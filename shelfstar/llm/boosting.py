@@ -11,7 +11,7 @@ _SPLIT_PENALTY = 2.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees as (tree, node) arrays; the children of node n are 2n + 1 and 2n + 2."""
+    """Complete binary trees as (tree, node) arrays; node n has children 2n + 1 and 2n + 2."""
 
     base: float
     features: np.ndarray
@@ -20,7 +20,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 3, rate: float = 0.2
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 3,
+        rate: float = 0.2,
     ) -> "BoostedTrees":
         """Minimise the logistic loss by Newton steps, finding splits in histograms."""
         edges = np.stack([_bin_edges(column) for column in rows.T])

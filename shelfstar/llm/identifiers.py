@@ -54,7 +54,8 @@ def verified_spans(text: str) -> list[Span]:
         (m for m in _CARD.finditer(text) if 14 <= len(d := _digits(m)) <= 19 and passes_luhn(d)),
         (m for m in _PHONE.finditer(text) if 10 <= len(_digits(m)) <= 15),
     )
-    return sorted(Span(m.start(), kind, m.end(), True) for kind, of in enumerate(matches) for m in of)
+    spans = (Span(m.start(), kind, m.end(), True) for kind, own in enumerate(matches) for m in own)
+    return sorted(spans)
 
 
 def _emails(text: str) -> Iterator[re.Match]:

@@ -76,7 +76,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(verified, lambda span: span.kind == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     return found.select(
         "doc_id",
@@ -172,4 +173,5 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page, with weights from pages that mark their own."""
     pages = read(spark, data_dir, "pages")
     extracted = fit_extractor(self_labelled(pages)).extract(pages)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)

@@ -1,4 +1,4 @@
-"""Abusive vocabulary: a general list, a way to see through disguises, and learning more from labels."""
+"""Abusive vocabulary: a general list, seeing through disguises, and learning more from labels."""
 
 import re
 from collections.abc import Iterable
@@ -90,7 +90,8 @@ class TermCounts:
 
         cells = [f"uses_{cell}" for cell in range(2 * folds)]
         cell = (2 * F.col("fold") + F.col("label")).alias("cell")
-        split = examples.select(cell, per_text(distinct_words, "array<string>")("text").alias("own"))
+        own = per_text(distinct_words, "array<string>")("text").alias("own")
+        split = examples.select(cell, own)
         counts = (F.count_if(F.col("cell") == n).alias(name) for n, name in enumerate(cells))
         words = split.select("cell", F.explode("own").alias("word")).groupBy("word").agg(*counts)
 

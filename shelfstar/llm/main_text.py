@@ -65,22 +65,26 @@ class Extractor:
         return cls(weights)
 
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
-        """Add ``text``, the :meth:`main_text` of each page; it is empty for a null or empty page."""
+        """Add ``text``, each page's :meth:`main_text`; it is empty for a null or empty page."""
 
         def extract_all(texts: Texts) -> pa.Array:
-            return pa.array([self.main_text(t.decode(errors="replace")) for t in texts], pa.string())
+            found = [self.main_text(text.decode(errors="replace")) for text in texts]
+            return pa.array(found, pa.string())
 
         return pages.withColumn("text", per_text(extract_all, "string")(text_or_empty(html)))
 
     def main_text(self, html: str) -> str:
-        """The best region's blocks, one a line, with references decoded and white space collapsed."""
+        """The best region's blocks, one a line, references decoded and white space collapsed."""
         page = PageTokens(html)
         classes = zip(_classes(page, page.marked()), page.tokens, strict=True)
-        score, region = best_region(self.weights[own] * (token.words or 1) for own, token in classes)
+        scores = (self.weights[own] * (token.words or 1) for own, token in classes)
+        score, region = best_region(scores)
         return _text_of(page.tokens[region]) if score >= LEAST_SCORE else ""
 
 
-def fit_extractor(labelled: DataFrame, *, html: str = "html", article: str = "article") -> Extractor:
+def fit_extractor(
+    labelled: DataFrame, *, html: str = "html", article: str = "article"
+) -> Extractor:
     """Learn the weights from all pages whose ``article`` text, one block a line, is not null.
 
     Each page also teaches what to do without its marks. Without pages, the assumed weights hold.

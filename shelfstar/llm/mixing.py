@@ -244,7 +244,7 @@ def _schedule(targets: DataFrame, recipe: Recipe) -> DataFrame:
 def _draw_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``slots`` that each source draws in each ``shard``.
 
-    A source holds one ticket for each of its ``draws``, and all tickets are shuffled over all slots.
+    A source holds a ticket for each of its ``draws``, and the tickets are shuffled over all slots.
     """
     ticketed = running(sources, [], ["pool"], tickets=(F.sum, F.col("draws")))
     last = F.col("draws") - 1

@@ -70,7 +70,7 @@ class Element:
 
 
 class PageTokens:
-    """The ``tokens`` of a page, and the elements that its article may be in. Bad markup never fails."""
+    """A page's ``tokens``, and the elements that its article may be in. Bad markup never fails."""
 
     def __init__(self, html: str):
         self.tokens: list[Token] = []

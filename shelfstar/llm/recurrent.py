@@ -202,7 +202,7 @@ class Windows:
         self._starts = self._lows + numbers * stride
 
     def scored_by(self, network: Network):
-        """In turn: a slice of windows, the scores between their margins, and which are no padding."""
+        """In turn: a slice of windows, the scores inside their margins, and which are real."""
         groups = -(-len(self.rows) // _WINDOWS_AT_ONCE)
         inner = slice(self._margin, self._margin + self._stride)
         reach = np.arange(-self._margin, self._stride + self._margin)[:, None]

@@ -33,7 +33,7 @@ def assign_shards(
 
     Rows with equal ``group`` values, null being one of them, get consecutive slots of one shard,
     sorted by ``order``; rows that tie in that too get slots in any order. A ``size`` that is null
-    or below 1 counts as 1. The largest shard is as small as any cutting of the groups' order allows.
+    or below 1 counts as 1. No other cutting of the groups' order has a smaller largest shard.
     A group above that capacity fills a shard alone, so that the other shards are still even. With
     fewer groups than shards, the last shards stay empty.
     """

@@ -165,7 +165,8 @@ def _block_masks(radius: int, bins: int) -> list[int]:
     more values than there are bins.
     """
     agreeing = 1
-    while agreeing < _MOST_AGREEING_BLOCKS and 2 ** (64 * agreeing // (radius + agreeing)) < 4 * bins:
+    needed_bits = math.log2(4 * bins)
+    while agreeing < _MOST_AGREEING_BLOCKS and 64 * agreeing // (radius + agreeing) < needed_bits:
         agreeing += 1
     bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
     blocks = [block.sum() for block in np.array_split(bits, radius + agreeing)]

@@ -35,7 +35,12 @@ from shelfstar.sources.scratch import materialize
 
 THRESHOLD = 0.5
 FEATURES = (
-    *(f"{tier}_{measure}" for tier in ("listed", "strong", "weak") for measure in ("rate", "kinds")),
+    "listed_rate",
+    "listed_kinds",
+    "strong_rate",
+    "strong_kinds",
+    "weak_rate",
+    "weak_kinds",
     "abuse_rate",
     "densest_abuse",
     "second_person_rate",
@@ -129,7 +134,7 @@ class FeatureExtractor:
 
 
 def _distances(places: np.ndarray, marks: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """From each place, the words to the nearest mark in the same text; infinite if there is none."""
+    """From each place, the words to the nearest mark in its text; infinite if there is none."""
     nearest = np.full(len(places), np.inf)
     following = np.searchsorted(marks, places)
     for side in (following - 1, following) if len(marks) else ():

@@ -21,7 +21,8 @@ CLASHING_NAMES = (
 def prose(seed: int, words: int) -> str:
     """Invented words that no other seed is likely to repeat in sequence."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("abcdeéfghilmnorst", k=rng.randint(2, 7))) for _ in range(words))
+    spellings = (rng.choices("abcdeéfghilmnorst", k=rng.randint(2, 7)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -44,7 +44,8 @@ def test_every_byte_of_a_long_text_has_a_say(spark, identifier):
     text = f"{sentence('open', 5000, 1)} {sentence('shut', 15_000, 2)}"
     found = identifier.identify(documents(spark, [(1, text)])).first()
     assert found.lang_pred == "shut"
-    assert found.lang_probabilities == pytest.approx({"open": 0.25, "shut": 0.75, "wide": 0}, abs=0.03)
+    shares = {"open": 0.25, "shut": 0.75, "wide": 0}
+    assert found.lang_probabilities == pytest.approx(shares, abs=0.03)
 
 
 def test_awkward_rows(spark, identifier):

@@ -15,7 +15,8 @@ FIRST, SECOND, CHATTER = prose(1, 70), prose(2, 50), prose(3, 25)
 MENU = "<ul>" + '<li><a href="/">Home page</a>' * 5 + "</ul>"
 BODY = (
     f"<h1>Title</h1><p>{FIRST}</p><h2>Fish &amp;\n chips</h2><ul><li>one<li>t<b>w</b>o</ul>"
-    f'<script>if (a < b) write("<p>no</p>")</script><p>{SECOND} <a href="/x">see&#33;</a><p>End.</p>'
+    '<script>if (a < b) write("<p>no</p>")</script>'
+    f'<p>{SECOND} <a href="/x">see&#33;</a><p>End.</p>'
 )
 ARTICLE = f"Title\n{FIRST}\nFish & chips\none\ntwo\n{SECOND} see!\nEnd."
 REMARKS = f"<div><span>Ann</span><div><p>{CHATTER}</p></div></div>" * 6
@@ -54,14 +55,15 @@ def test_the_article_is_found_in_any_layout(extractor, layout):
     assert Extractor.from_counts({}).main_text(LAYOUTS[layout]) == ARTICLE
 
 
-@given(st.lists(st.sampled_from([*"<>/&; x", "<p>", "</p>", "<a", "<br>", "<main>", "<nav>", "&#"])))
+@given(st.lists(st.sampled_from([*"<>/&; x", *"<p> </p> <a <br> <main> <nav> <h1> &#".split()])))
 def test_no_markup_is_too_broken(pieces):
     assert isinstance(Extractor.from_counts({}).main_text("".join(pieces)), str)
 
 
 def test_weights_follow_the_labels(spark):
     page = f"<article><p>{FIRST}</p><ul><li>a tag<li>another tag</ul></article>"
-    taught = fit_extractor(spark.createDataFrame([(page, FIRST)] * 500, "html string, article string"))
+    labelled = spark.createDataFrame([(page, FIRST)] * 500, "html string, article string")
+    taught = fit_extractor(labelled)
     assert Extractor.from_counts({}).main_text(page) == f"{FIRST}\na tag\nanother tag"
     assert taught.main_text(page) == FIRST
     assert all((weight > 0) == (form == "word") for (form, _, _), weight in taught.weights.items())

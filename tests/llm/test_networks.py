@@ -33,13 +33,15 @@ def test_backpropagation_through_time(cell):
     symbols, d_scores = rng.integers(5, size=(7, 4)), rng.normal(size=(7, 2, 4))
     network.scores(symbols, tape)
     for name, found in network.gradients(symbols, tape, d_scores).items():
-        wanted = numeric_gradient(lambda: (network.scores(symbols) * d_scores).sum(), weights[name][:5])
+        values = weights[name][:5]
+        wanted = numeric_gradient(lambda: (network.scores(symbols) * d_scores).sum(), values)
         assert found[:5] == pytest.approx(wanted, abs=1e-5)
 
 
 def test_a_sequence_scores_the_same_in_any_company():
     rng = np.random.default_rng(0)
-    network, symbols = Network.untrained(Lstm, 4, 2, rng), rng.integers(256, size=9000, dtype=np.uint8)
+    network = Network.untrained(Lstm, 4, 2, rng)
+    symbols = rng.integers(256, size=9000, dtype=np.uint8)
 
     def scores_of(offsets: list[int]) -> np.ndarray:
         scored = Windows(symbols, np.array(offsets), stride=8, margin=3).scored_by(network)
@@ -75,4 +77,5 @@ def test_decoding_finds_the_best_tags_of_each_sequence():
         found = best_tags(scores, transitions, offsets)
         for start, end in pairwise(offsets):
             own, paths = scores[:, start:end].T, product(range(3), repeat=end - start)
-            assert tuple(found[start:end]) == max(paths, key=lambda p: path_score(own, transitions, p))
+            best = max(paths, key=lambda path: path_score(own, transitions, path))
+            assert tuple(found[start:end]) == best

@@ -72,7 +72,8 @@ def test_the_job_reports_every_verified_span_and_leaves_prose_alone(spark, sampl
     assert sorted(row.doc_id for row in found) == sorted(texts)
     added = []
     for row in found:
-        base = [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in plain_spans(texts[row.doc_id])]
+        plain = plain_spans(texts[row.doc_id])
+        base = [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in plain]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in base) for kind in KINDS]
         spans = row.spans.split(",") if row.spans else []
@@ -107,7 +108,8 @@ def test_awkward_rows_are_redacted(spark, tagger):
     redacted = tagger.redact(docs)
     expected = [row[1] for row in rows[:-1]] + [f"{prose(1, 30_000)} [EMAIL] or [PHONE] and so"]
     assert [row.text for row in redacted.collect()] == expected
-    assert keeps_clashing_columns(redacted) and keeps_clashing_columns(tagger.find(docs), ("spans",))
+    assert keeps_clashing_columns(redacted)
+    assert keeps_clashing_columns(tagger.find(docs), ("spans",))
 
 
 def test_without_examples_only_verified_spans_are_reported(spark):

@@ -44,7 +44,7 @@ def assert_well_formed(rows: list[tuple]) -> None:
 def shard_sizes(spark, rows: list[tuple], shards: int) -> tuple[list[int], list[int]]:
     """The sizes of the groups of (id, group, size) rows in shard order, and those of the shards."""
     table = spark.createDataFrame(rows, "id long, name long, size long")
-    placed = assign_shards(table, shards, size=F.col("size"), group=F.col("name"), order=F.col("id"))
+    placed = assign_shards(table, shards, size=table.size, group=table.name, order=table.id)
     found = placed.orderBy("shard", "slot").collect()
     assert sorted(row[:3] for row in found) == sorted(rows)
     assert_well_formed([(row.name, row.shard, row.slot) for row in found])
@@ -56,7 +56,7 @@ def shard_sizes(spark, rows: list[tuple], shards: int) -> tuple[list[int], list[
 
 
 @pytest.mark.parametrize("first_bits, further_bits, shards", [(12, 8, 40), (2, 3, 5), (12, 8, 1)])
-def test_no_cutting_has_a_smaller_largest_shard(spark, monkeypatch, first_bits, further_bits, shards):
+def test_no_cutting_is_more_even(spark, monkeypatch, first_bits, further_bits, shards):
     monkeypatch.setattr(sharding, "_FIRST_BITS", first_bits)
     monkeypatch.setattr(sharding, "_FURTHER_BITS", further_bits)
     rng = random.Random(shards)

@@ -1,4 +1,4 @@
-"""Toxicity features by hand, and the model on held-out texts. The insults are made up for the test."""
+"""Toxicity features by hand, and the model on held-out texts. All insults here are made up."""
 
 import random
 from zlib import crc32
@@ -26,7 +26,7 @@ from tests.llm.support import (
 def features_of(*texts: str | None) -> list[dict]:
     extract = FeatureExtractor(Lexicon(ABUSIVE_WORDS, frozenset({"grob*"}), frozenset()))
     rows = extract(Texts.of(pa.array(texts, pa.string())))
-    return [{name: value for name, value in zip(FEATURES, row, strict=True) if value} for row in rows]
+    return [{FEATURES[index]: row[index] for index in np.flatnonzero(row)} for row in rows]
 
 
 def test_features_see_through_disguises_and_stay_within_a_text():
