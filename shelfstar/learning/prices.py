@@ -30,7 +30,9 @@ LOWEST_PRICE, HIGHEST_PRICE, UNINFORMED_PRICE = 0.01, 99_999_999.99, 1.0
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=PRODUCT_TRAITS, outputCol="features", numFeatures=PRODUCT_SLOTS)
+    hasher = FeatureHasher(
+        inputCols=PRODUCT_TRAITS, outputCol="features", numFeatures=PRODUCT_SLOTS
+    )
     return hasher.transform(rows)
 
 

@@ -20,6 +20,6 @@ def in_split(name: str) -> Column:
 
 
 def fit_and_save(estimator: Estimator, examples: DataFrame, path: str) -> Model:
-    """Fit a model, save it as the next version under ``path``, and return it as loaded from there."""
+    """Fit a model, save it as the next version under ``path``, and return it as saved."""
     model = estimator.fit(examples)
     return type(model).load(publish_version(examples.sparkSession, path, model.save))

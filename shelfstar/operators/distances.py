@@ -37,7 +37,8 @@ def hop_distances(nodes: DataFrame) -> DataFrame:
     numbered = materialize(nodes.select("node", "targets", "is_start", block, number))
     links = numbered.select("block", "id", F.explode("targets").alias("node"))
     ends = numbered.select("node", "block", "id").toDF("node", "target_block", "target")
-    edges = materialize(join_lookup(links, ends, ["node"], spread_by=["id"], how="inner").drop("node"))
+    resolved = join_lookup(links, ends, ["node"], spread_by=["id"], how="inner")
+    edges = materialize(resolved.drop("node"))
 
     starts = numbered.where("is_start").select("block", "id", F.lit(0), F.lit(True))
     found = [starts.toDF("block", "id", "depth", "pending")]
@@ -69,7 +70,8 @@ def _search_block(labels: pa.Table, edges: pa.Table) -> pa.Table:
     home, edges = labels["block"][0].as_py(), edges.sort_by("id")
     sources, blocks, targets = (edges[name].to_numpy() for name in ("id", "target_block", "target"))
     known = dict(zip(labels["id"].to_pylist(), labels["depth"].to_pylist(), strict=True))
-    queue = sorted((known[node], node) for node in labels["id"].filter(labels["pending"]).to_pylist())
+    pending = labels["id"].filter(labels["pending"]).to_pylist()
+    queue = sorted((known[node], node) for node in pending)
     improved = {node: home for _, node in queue}
     while queue:
         depth, node = heapq.heappop(queue)

@@ -5,9 +5,10 @@ A query gets the best of all candidates that agree with it in a band of their Mi
 similarity 0.7 does with probability 0.998, and no other set has any say in whether a pair does.
 
 Two exact rules keep a large family of near-copies from being compared pair by pair. With each set's
-tokens sorted rarest first, a similar pair must share one of the first few tokens of both (Chaudhuri,
-Ganti and Kaushik, "A primitive operator for similarity joins", 2006). And from the first token that
-they share, only the rest of each set matters, so of candidates with the same rest one is enough.
+tokens sorted rarest first, a similar pair must share one of the first few tokens of both
+(Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning", 2006).
+And from the first token that they share, only the rest of each set matters, so of candidates with
+the same rest one is enough.
 """
 
 import sys

@@ -17,7 +17,7 @@ from shelfstar.plans.crawl.listings import CARD_KEY
 from shelfstar.plans.staging.load import Staging, StagingReport, batch_name, load_time_of, stamped
 from shelfstar.plans.warehouse.load import fact_listing, merge_load, merged_listing, plain_load
 from shelfstar.plans.warehouse.star import Warehouse
-from shelfstar.schemas import RECORD_FIELDS, TABLES
+from shelfstar.schemas import RECORD_FIELDS, TABLES, schema_of
 from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table
 from shelfstar.sources.scratch import materialize, new_folder, scratch_scope
@@ -55,7 +55,9 @@ def run_catalogue(
     """
     store = partial(_append_load, fetches, output_dir, load_time, incremental)
     extraction = extract(fetches, store, strict)
-    reports = _load_records(extraction.records, output_dir, load_time, incremental, keep_uncategorised)
+    reports = _load_records(
+        extraction.records, output_dir, load_time, incremental, keep_uncategorised
+    )
     report = RunReport(extraction.extracted, extraction.rejected, *reports)
     log.info("%s", report)
     return report
@@ -80,7 +82,11 @@ def _append_load(
 
 
 def _load_records(
-    records: DataFrame, folder: str, load_time: datetime, incremental: bool, keep_uncategorised: bool
+    records: DataFrame,
+    folder: str,
+    load_time: datetime,
+    incremental: bool,
+    keep_uncategorised: bool,
 ) -> tuple[CleaningReport, StagingReport]:
     spark = records.sparkSession
     staging, warehouse = Staging(spark, folder), Warehouse(spark, folder)
@@ -97,7 +103,8 @@ def _load_records(
 
 def _finish_last_load(spark: SparkSession, folder: str) -> datetime | None:
     """Complete the newest load if it stopped after extraction; return the last load time in use."""
-    records, rejects = (Table(spark, f"{folder}/{n}", TABLES["book_records"]) for n in (RECORDS, REJECTS))
+    records = Table(spark, f"{folder}/{RECORDS}", TABLES["book_records"])
+    rejects = Table(spark, f"{folder}/{REJECTS}", schema_of())
     if batch := max(records.batches(), default=None):
         staging, load_time = Staging(spark, folder), load_time_of(batch)
         staging.load_raw(records.read_batch(batch), load_time)

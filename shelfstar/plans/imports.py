@@ -32,7 +32,7 @@ def import_page_files(
 ) -> DataFrame:
     """Add a folder of saved HTML files to the table ``crawl_pages``, and return the table.
 
-    With ``base_url``, the folder is a plain copy of that site and becomes the run ``run_id``; a page
+    With ``base_url``, the folder is a plain copy of that site and becomes run ``run_id``; a page
     that has changed since it was imported into that run raises a ValueError. Without it each file's
     name describes its request, and others are listed in ``misnamed_files``.
     """
@@ -85,7 +85,7 @@ def import_record_files(
 
 
 def _not_imported(listed: DataFrame, table: Table, key: list[str], edition: str) -> DataFrame:
-    """The files whose ``key`` the table lacks. One that it holds in another ``edition`` is refused."""
+    """The files whose ``key`` the table lacks. One held in another ``edition`` is refused."""
     if not table.batches():
         return listed
     stored = table.read().groupBy(*key).agg(F.max(edition).alias("imported"))

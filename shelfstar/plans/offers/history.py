@@ -63,7 +63,7 @@ class OfferHistory:
             known = self._observations.read(among=staged).withColumn("known", F.lit(True))
             delivered = staged.select(*_OBSERVATION.names, F.lit(False).alias("known"))
             seen = materialize(
-                latest_rows(known.unionByName(delivered), ["book_url", "created_at"], ["id", "known"])
+                latest_rows(known.union(delivered), ["book_url", "created_at"], ["id", "known"])
             )
             news = seen.where("NOT known")
             if not news.isEmpty():

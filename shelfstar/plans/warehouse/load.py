@@ -96,7 +96,7 @@ def plain_load(warehouse: Warehouse, staged: DataFrame, load_time: datetime) ->
 
 
 def pending_rows(staged: DataFrame, facts: DataFrame) -> DataFrame | None:
-    """The staging rows that are not among the ``facts`` yet, in the star's terms, if there are any."""
+    """The staging rows that are not ``facts`` yet, in the star's terms, if there are any."""
     rows = in_star_terms(staged)
     # With the id range as a plain filter, the fact files of earlier loads are skipped unread.
     lowest, highest = staged.agg(F.min("id"), F.max("id")).first()

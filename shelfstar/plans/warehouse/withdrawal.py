@@ -27,7 +27,8 @@ def withdraw(warehouse: Warehouse, start: datetime, end: datetime) -> None:
     point loses no row and breaks no reference. Running it again finishes or changes nothing.
     """
     facts, details = warehouse.read(FACTS), warehouse.read(DETAILS.table)
-    in_period = F.coalesce((F.col("created_at") >= start) & (F.col("created_at") < end), F.lit(False))
+    loaded_at = F.col("created_at")
+    in_period = F.coalesce((loaded_at >= start) & (loaded_at < end), F.lit(False))
     leaving, staying = facts.where(in_period), facts.where(~in_period)
     fact_archive = archive_of(warehouse, FACTS)
 
@@ -69,8 +70,12 @@ def withdraw_load(
     warehouse.start_from(data_dir, FACTS, DETAILS.table)
     withdraw(warehouse, *period)
     withdraw(warehouse, *period)
+
+    def places(name: str) -> dict[str, Table]:
+        return {"star": warehouse.tables[name], "archive": archive_of(warehouse, name)}
+
     return union_all(
         table.read().select(F.lit(name).alias("table_name"), "id", F.lit(place).alias("place"))
         for name in (FACTS, DETAILS.table)
-        for place, table in (("star", warehouse.tables[name]), ("archive", archive_of(warehouse, name)))
+        for place, table in places(name).items()
     )

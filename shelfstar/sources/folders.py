@@ -34,7 +34,7 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's ``path`` below ``folder``, starting with a slash, and when it was ``modified_at``.
+    """Each file's ``path`` below ``folder``, starting with a slash, and its ``modified_at``.
 
     Names that start with a dot or an underscore are passed over, as Spark's readers do.
     """

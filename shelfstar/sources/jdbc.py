@@ -163,7 +163,7 @@ class Database:
         if column.dataType != T.StringType() or limit is None:
             kind = self._default_type(column.dataType)
         elif self._is_derby:
-            # Derby counts UTF-16 units, up to two a code point, and takes Spark's nulls only as CLOB.
+            # Derby counts up to two units a code point, and takes Spark's nulls only in a CLOB.
             kind = f"{'VARCHAR' if is_unique else 'CLOB'}({2 * limit})"
         else:
             kind = f"VARCHAR({limit})"
@@ -173,8 +173,9 @@ class Database:
     def _default_type(self, data_type: T.DataType) -> str:
         """The type that Spark's own writer would choose in this database."""
         sql = self.spark._jvm.org.apache.spark.sql
-        dialect, kind = sql.jdbc.JdbcDialects.get(self.url), sql.types.DataType.fromJson(data_type.json())
-        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, dialect).databaseTypeDefinition()
+        choose = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType
+        kind = sql.types.DataType.fromJson(data_type.json())
+        return choose(kind, sql.jdbc.JdbcDialects.get(self.url)).databaseTypeDefinition()
 
     def _ranges(self, table: str, key: str) -> list[str]:
         column = f'"{key}"'

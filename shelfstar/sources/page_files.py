@@ -65,7 +65,7 @@ def list_site_mirror(spark: SparkSession, folder: str, base_url: str, run_id: in
 
 
 def with_html(listed: DataFrame, folder: str) -> DataFrame:
-    """Read the listed files into ``html``. Bytes that are not UTF-8 become replacement characters."""
+    """Read the listed files into ``html``, replacing any bytes that are not UTF-8."""
     spark, path = listed.sparkSession, F.col("path")
     content = F.make_valid_utf8(file_content(spark, folder, path).cast("string"))
     # A fixed partition count stops adaptive execution from merging lists that only look small.

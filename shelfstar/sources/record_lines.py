@@ -20,9 +20,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def scan_record_files(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`parse_record_lines` for all UTF-8 text files in and below a folder, by ``source_file``."""
+    """:func:`parse_record_lines`, with ``source_file``, for all UTF-8 files below a folder."""
     lines = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
-    return parse_record_lines(lines.select("value", "_metadata.file_path").toDF("line", "source_file"))
+    traced = lines.select("value", "_metadata.file_path").toDF("line", "source_file")
+    return parse_record_lines(traced)
 
 
 def parse_record_lines(lines: DataFrame) -> DataFrame:

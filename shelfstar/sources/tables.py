@@ -180,10 +180,11 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 32,
     ):
-        marks = T.StructType().add("revision", "long").add("deleted", "boolean").add("bucket", "integer")
+        marks = T.StructType.fromDDL("revision long, deleted boolean, bucket int")
         self._changes = Table(spark, path, T.StructType([*schema.fields, *marks])).create()
         self.path, self._keys = path, keys
-        self._bucket = F.pmod(F.hash(F.col(keys[0]).cast(schema[keys[0]].dataType)), F.lit(_BUCKETS))
+        first_key = F.col(keys[0]).cast(schema[keys[0]].dataType)
+        self._bucket = F.pmod(F.hash(first_key), F.lit(_BUCKETS))
         self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, revision: int, deleted: Column | None = None) -> None:

@@ -110,5 +110,7 @@ def test_a_load_quarantines_once_and_tells_trailing_spaces_apart(spark):
     rows = [record(1, title="😀" * 255), record(2, category="Poetry "), record(3, title="x" * 256)]
     for _ in range(2):
         catalogue.load(table(spark, "book_records", rows), at())
-    assert sorted(row.category_name for row in catalogue.listing().collect()) == ["Poetry", "Poetry "]
-    assert catalogue.read("refused_rows").select("seq", "reason").collect() == [(3, "title_too_long")]
+    categories = sorted(row.category_name for row in catalogue.listing().collect())
+    assert categories == ["Poetry", "Poetry "]
+    refused = catalogue.read("refused_rows").select("seq", "reason")
+    assert refused.collect() == [(3, "title_too_long")]

@@ -82,7 +82,8 @@ def test_all_dimensions_are_matched_in_one_scan_and_one_reduced_shuffle(plan_of)
 def test_pages_fetched_once_skip_the_shuffle(plan_of):
     plan = plan_of(lambda spark, data_dir: snapshot(read_table(spark, data_dir, "crawl_pages")))
     tree = plan.partition("\n\n")[0]
-    last_branch = [line for line in tree.partition("Union")[2].splitlines() if line.strip()[0] != ":"]
+    branches = tree.partition("Union")[2].splitlines()
+    last_branch = [line for line in branches if line.strip()[0] != ":"]
     assert any("BroadcastHashJoin" in line for line in last_branch)
     assert not any(re.search(r"\b(Exchange|Sort)\b", line) for line in last_branch)
 
