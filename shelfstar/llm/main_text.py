@@ -75,7 +75,7 @@ class Extractor:
 
     def main_text(self, html: str) -> str:
         """The best region's blocks, one a line, references decoded and white space collapsed."""
-        page = PageTokens(html)
+        page = PageTokens.of(html)
         classes = zip(_classes(page, page.marked()), page.tokens, strict=True)
         scores = (self.weights[own] * (token.words or 1) for own, token in classes)
         score, region = best_region(scores)
@@ -94,7 +94,7 @@ def fit_extractor(
         counts = Counter()
         for batch in batches:
             for page, text in zip(*batch.to_pydict().values(), strict=True):
-                counts.update(_class_counts(PageTokens(page), text))
+                counts.update(_class_counts(PageTokens.of(page), text))
         if counts:
             columns = zip(*((*key, tokens) for key, tokens in counts.items()), strict=True)
             yield pa.record_batch(list(map(list, columns)), [*keys, "in_article", "tokens"])
@@ -115,8 +115,8 @@ def self_labelled(pages: DataFrame, *, html: str = "html", max_pages: int = 2000
     """
 
     def label_all(texts: Texts) -> pa.Array:
-        found = [_declared_article(PageTokens(text.decode(errors="replace"))) for text in texts]
-        return pa.array(found, pa.string())
+        read = (PageTokens.of(text.decode(errors="replace")) for text in texts)
+        return pa.array(map(_declared_article, read), pa.string())
 
     sample = bounded_sample(pages.select(text_or_empty(html).alias("html")), max_pages)
     return sample.select("html", per_text(label_all, "string")("html").alias("article"))

@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
-from shelfstar.operators.markup import MARKUP, VOID_ELEMENTS, decode_references
+from shelfstar.operators.markup import MARKUP, VOID_ELEMENTS, closes_itself, decode_references
 
 # The kind of each element that starts a new block of text; all others are inline.
 BLOCK_KINDS = {
@@ -39,6 +40,8 @@ _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^'
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|display:\s*none|aria-hidden=.?true""", re.I)
 _HEADLINE_BONUS = 3
+_LONGEST_MASTHEAD_WORDS = 15
+_DEEPEST_WRAPPER = 32
 
 
 class Token(NamedTuple):
@@ -59,12 +62,14 @@ class Element:
     name: str
     first: int
     end: int = 0
+    number: int = 0
     mark: int = 0
     kind: str = "layout"
     furniture: str | None = None
     in_link: bool = False
     in_content: bool = False
     has_headline: bool = False
+    has_body: bool = False
     near_words: float = 0
     words: int = 0
 
@@ -72,13 +77,24 @@ class Element:
 class PageTokens:
     """A page's ``tokens``, and the elements that its article may be in. Bad markup never fails."""
 
-    def __init__(self, html: str):
+    @classmethod
+    def of(cls, html: str) -> "PageTokens":
+        """Read a page, and once more if a wrapper that is named like furniture hid its article."""
+        page = cls(html)
+        if page._wrappers and not page._blocks[0].has_headline:
+            unwrapped = cls(html, frozenset(page._wrappers))
+            if unwrapped.guessed().words > 2 * page.guessed().words + _LONGEST_MASTHEAD_WORDS:
+                return unwrapped
+        return page
+
+    def __init__(self, html: str, harmless: frozenset[int] = frozenset()):
+        self._harmless, self._wrappers, self._started = harmless, set(), 0
         self.tokens: list[Token] = []
         self._open, self._open_names = [Element("", 0)], Counter()
         self._blocks, self._open_blocks = [self._open[0]], [self._open[0]]
         self._pieces, self._linked, self._after_break = [], 0, False
 
-        parts = MARKUP.split(html.removeprefix("﻿"))
+        parts = MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for name, attributes, text in zip(parts[1::5], parts[3::5], parts[5::5], strict=True):
             if name and name[0] == "/":
@@ -93,13 +109,16 @@ class PageTokens:
         self._open[0].end = len(self.tokens)
 
     def marked(self) -> Element | None:
-        """The element that the markup presents as the article, unless it looks like a teaser."""
-        candidates = (element for element in self._blocks if element.mark)
-        best = max(candidates, key=lambda e: (e.has_headline, e.mark * e.words), default=None)
-        if best and not best.has_headline:
-            guess = self.guessed()
-            if guess.has_headline and guess.words > 2 * best.words:
-                return None
+        """The element that the markup presents as the article, unless a guess is clearly better."""
+        candidates = [element for element in self._blocks if element.mark]
+        headed = [e for e in candidates if e.has_headline and e.has_body]
+        innermost = [e for e, then in pairwise([*headed, None]) if not then or then.first >= e.end]
+        best = max(innermost or candidates, key=lambda e: e.mark**2 * e.words, default=None)
+        guess = self.guessed()
+        if best and guess.has_headline and guess is not best:
+            is_teaser = not best.has_headline and guess.words > 2 * best.words
+            is_wrapper = best.mark == 1 and best.first < guess.first < best.end and guess.has_body
+            return None if is_teaser or is_wrapper else best
         return best
 
     def guessed(self) -> Element:
@@ -127,6 +146,7 @@ class PageTokens:
                     holder.near_words += share * len(words)
             holders[-1].words += len(words)
             holders[-1].has_headline |= kind == "headline"
+            holders[-1].has_body |= kind not in ("headline", "link")
             self.tokens.append(Token(kind, len(words), text))
         self._pieces, self._linked, self._after_break = [], 0, False
 
@@ -142,9 +162,14 @@ class PageTokens:
 
         parent = self._open[-1]
         element = _described(name, attributes, parent, len(self.tokens))
+        element.number = self._started = self._started + 1
+        if element.number in self._harmless:
+            element.furniture = parent.furniture
+        if name == "h1" and element.furniture in ("div", "form"):
+            self._wrappers.update(wrapper.number for wrapper in self._open[:_DEEPEST_WRAPPER])
         if not parent.furniture:
             self.tokens.append(Token("furniture" if element.furniture else _kind_of_tag(name)))
-        if name not in VOID_ELEMENTS and not attributes.endswith("/"):
+        if name not in VOID_ELEMENTS and not closes_itself(attributes):
             self._open.append(element)
             self._open_names[name] += 1
             if name in BLOCK_KINDS and not element.furniture:
@@ -171,6 +196,7 @@ class PageTokens:
             self._open_blocks.pop()
             self._open_blocks[-1].words += element.words
             self._open_blocks[-1].has_headline |= element.has_headline
+            self._open_blocks[-1].has_body |= element.has_body
         if not element.furniture:
             self.tokens.append(Token(_kind_of_tag(element.name)))
         element.end = len(self.tokens)

@@ -33,6 +33,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><p>{CHATTER}</tr><tr><td>{CHATTER}</table>",
     "inside a form": f"<form><nav>{MENU}</nav><ARTICLE>{BODY}<p hidden>no</p></ARTICLE></form>",
     "beside teasers": f"<div>{BODY}</div><div><article><p>{CHATTER}</p></article></div>",
+    "unnamed comments": f"<main><article>{BODY}</article><div>{REMARKS * 9}</div></main>",
+    "named wrapper": f'<div id="content"><div>{BODY}</div><div>{REMARKS}</div></div>',
+    "misleading wrapper": f'<div class="navbar"><h1>Site</h1>{MENU}</div><div class="sidebar-left">'
+    f'<div>{BODY}</div><div class="sidebar"><p>{CHATTER}</div></div>',
     "cut off": f"<nav>{MENU}<main><!-- <p>no</p> -->{BODY}<div cla",
 }
 
