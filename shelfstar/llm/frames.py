@@ -95,8 +95,10 @@ def bounded_sample(rows: DataFrame, limit: int, by: str | None = None, seed: int
     if by:
         sizes = materialize(drawn.groupBy("stratum").count())
         sized = join_lookup(drawn, sizes, ["stratum"], spread_by=["draw"], nulls_equal=True)
+    elif (count := rows.count()) > limit:
+        sized = drawn.withColumn("count", F.lit(count))
     else:
-        sized = drawn.withColumn("count", F.lit(rows.count()))
+        return unpacked(drawn.distinct(), draw=F.col("draw"))
     likely = sized.where(F.col("draw") * F.col("count") < 1.2 * limit + 10).distinct()
     chosen = top_rows(likely, ["stratum"], [F.col("draw")], limit, "place")
     return unpacked(chosen, draw=F.col("draw"))

@@ -151,10 +151,10 @@ class Mix:
         times = F.round(F.count_if(holds_middle) / F.count_distinct("entry")).cast("int")
         counts = self._pieces().groupBy(*_IDENTITY).agg(times.alias("times"))
         chosen = join_lookup(
-            self._rows.select("row", *_IDENTITY, F.monotonically_increasing_id().alias("spread")),
+            self._rows.select("row", *_IDENTITY),
             materialize(counts.where("times > 0")),
             _IDENTITY,
-            spread_by=["spread"],
+            spread_by=["key"],
             how="inner",
             nulls_equal=True,
         )

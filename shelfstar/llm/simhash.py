@@ -91,8 +91,8 @@ def drop_near_duplicates(
     tallies = grouped.groupBy(*identity).agg(leads, F.count("*").alias("copies"))
     surplus = materialize(tallies.where("copies > 1 OR NOT leads").drop("copies"))
 
-    rows = packed(docs, **identity, spread=F.monotonically_increasing_id())
-    judged = join_lookup(rows, surplus, list(identity), spread_by=["spread"], nulls_equal=True)
+    rows = packed(docs, **identity)
+    judged = join_lookup(rows, surplus, list(identity), spread_by=["key"], nulls_equal=True)
     kept = judged.where(F.isnull("leads"))
     if not surplus.where("leads").isEmpty():
         kept = kept.union(judged.where("leads").dropDuplicates(list(identity)))
