@@ -17,7 +17,7 @@ from shelfstar.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's ``labels`` finds more likely toxic than not."""
+    """Drop the documents that a model of the folder's ``labels`` takes for toxic."""
     return toxicity_model(docs, read(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
@@ -32,13 +32,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, up to three times, so that sources meet their weights."""
+    """Take each whole document zero to three times, so that sources meet their weights."""
     return standard_mix(docs).documents()
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``shard`` and ``slot``; equal texts, and so repeats, stay together."""
-    return assign_shards(docs, SHARDS, size=stored_size(), group=F.col("text"), order=F.col("doc_id"))
+    text, doc_id = F.col("text"), F.col("doc_id")
+    return assign_shards(docs, SHARDS, size=stored_size(), group=text, order=doc_id)
 
 
 STAGES = [
@@ -53,6 +54,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result for the next to read."""
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
