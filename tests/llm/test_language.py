@@ -7,6 +7,7 @@ import pytest
 
 from shelfstar.llm.jobs import language_predictions
 from shelfstar.llm.language import fit_identifier
+from shelfstar.llm.storage import load_model, save_model
 from tests.llm.support import (
     awkward_rows,
     documents,
@@ -48,6 +49,15 @@ def test_every_byte_of_a_long_text_has_a_say(spark, identifier):
     assert found.lang_probabilities == pytest.approx(shares, abs=0.03)
 
 
+def test_a_stored_model_predicts_the_same(spark, identifier, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, str(tmp_path))
+    save_model(spark, identifier, str(tmp_path))
+    docs = documents(spark, [(1, sentence("shut", 9, 1))])
+    loaded = load_model(spark, str(tmp_path))
+    assert loaded.identify(docs).collect() == identifier.identify(docs).collect()
+
+
 def test_awkward_rows(spark, identifier):
     rows = [*awkward_rows(), (20, "12 + 3 😀"), (21, "本")]
     identified = identifier.identify(with_clashing_columns(documents(spark, rows)))
