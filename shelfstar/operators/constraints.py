@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstar.operators.joins import narrowed
+
 
 class ConstraintViolation(ValueError):
     """Rows break a declared rule."""
@@ -143,7 +145,11 @@ def require_all(
 
 def require_references(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
     """Raise :class:`ConstraintViolation` unless every non-null reference resolves."""
-    orphans = audit_references(facts, dimensions).select("column_name", "orphan_facts")
+    relevant = {
+        name: narrowed(members, facts.select(F.col(name).alias("id")), ["id"])
+        for name, members in dimensions.items()
+    }
+    orphans = audit_references(facts, relevant).select("column_name", "orphan_facts")
     _require_none(orphans.where("orphan_facts > 0"))
 
 

@@ -61,7 +61,7 @@ def _lowest(labels: DataFrame) -> DataFrame:
 
 
 def _in_blocks_of(chosen: DataFrame, rows: DataFrame) -> DataFrame:
-    blocks = chosen.select("block").distinct()
+    blocks = materialize(chosen.select("block").distinct())
     return join_lookup(rows, blocks, ["block"], spread_by=["id"], how="left_semi")
 
 

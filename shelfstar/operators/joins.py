@@ -19,6 +19,10 @@ _FILTER_WORDS = 2**20
 _TILE = ("_down", "_across")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _size_in_memory(table: DataFrame, limit: int) -> int | None:
     """Roughly the bytes that ``table`` takes, or None if its files are too large to ask.
 
@@ -80,8 +84,7 @@ def join_lookup(
     """
     _require_same_types(rows, table, keys)
     keys = list(keys)
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = _broadcast_limit(rows)
     size = _size_in_memory(table, limit)
     fits = size is not None and size <= limit
     if not fits and (hot := hot_key_pieces(rows, keys)):
@@ -105,6 +108,7 @@ def split_by_suspicion(
     The members are hashed into a Bloom filter of a fixed 2**26 bits, which is broadcast. As many
     millions of members fill it, more rows are suspected without cause, but no member is missed.
     """
+    _require_same_types(rows, members, keys)
     hashed = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)).alias("_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
@@ -114,6 +118,16 @@ def split_by_suspicion(
     return tuple(probed.where(side).select(*rows.columns) for side in (suspected, ~suspected))
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large ``table`` without most rows whose keys are not among ``rows``; a small one as it is.
+
+    Apply this before shuffling a table for the sake of a much smaller batch.
+    """
+    if not table.inputFiles() or files.reads_at_most(table, _broadcast_limit(table)):
+        return table
+    return split_by_suspicion(table, rows, keys)[0]
+
+
 def join_many_to_many(
     left: DataFrame,
     right: DataFrame,

@@ -8,7 +8,9 @@ from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
+from shelfstar.functions.text import trigrams
 from shelfstar.operators import profiling
+from shelfstar.operators.similarity import promising_pairs
 from shelfstar.plans.products.identity import match_missing_upcs, match_titles
 from shelfstar.plans.staging.profile import SKETCHED, approx_distinct_profile, summarize_loads
 from shelfstar.plans.warehouse.price_reports import PERCENTILES, approx_price_quantiles
@@ -131,3 +133,11 @@ def test_a_crowd_of_near_copies_is_searched_exactly(spark, as_if_large):
     records = [record(number, title=volume(), upc=None) for number in range(200)]
     inputs = table(spark, "book_records", records), table(spark, "books_details", details)
     assert check_matches(match_titles(*inputs).collect(), records, details, share=1) > 150
+
+
+def test_a_crowd_of_near_copies_gives_few_pairs_to_measure(spark):
+    title = F.format_string("Collected Letters, volume %d", F.pmod(F.xxhash64("id"), 10**5))
+    tokens = F.transform(trigrams(title), lambda piece: F.xxhash64(piece)).alias("tokens")
+    queries, candidates = spark.range(1000), spark.range(1000, 5000)
+    pairs = promising_pairs(queries.select("id", tokens), candidates.select("id", tokens), 0.7)
+    assert pairs.count() < 0.02 * 1000 * 4000

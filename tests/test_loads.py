@@ -86,6 +86,12 @@ def test_a_merge_adds_only_what_is_new_and_a_repeat_writes_nothing(spark, wareho
     assert set(tmp_path.rglob("*")) == stored_files
 
 
+def test_a_large_star_is_matched_through_a_filter(spark, warehouse, as_if_large):
+    for rows in ([staged(1), staged(2, upc=None)], [staged(3, title="Title 2", upc=None)]):
+        load.merge_load(warehouse, table(spark, "raw_books", rows), at())
+    assert sizes(warehouse) == (2, 3)
+
+
 def test_a_copy_of_a_star_remembers_what_it_has_loaded(spark, warehouse):
     rows = table(spark, "raw_books", [staged(1), staged(2)])
     Staging(spark, warehouse.folder).table.seed(rows)
