@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.llm.frames import bounded_sample, per_text, text_or_empty
-from shelfstar.llm.page_tokens import Element, PageTokens, Token
+from shelfstar.llm.page_tokens import PageTokens, Token
 from shelfstar.llm.texts import Texts
 
 TokenClass = tuple[str, str, str]
@@ -76,7 +76,7 @@ class Extractor:
     def main_text(self, html: str) -> str:
         """The best region's blocks, one a line, references decoded and white space collapsed."""
         page = PageTokens.of(html)
-        classes = zip(_classes(page, page.marked()), page.tokens, strict=True)
+        classes = zip(_classes(page), page.tokens, strict=True)
         scores = (self.weights[own] * (token.words or 1) for own, token in classes)
         score, region = best_region(scores)
         return _text_of(page.tokens[region]) if score >= LEAST_SCORE else ""
@@ -87,7 +87,7 @@ def fit_extractor(
 ) -> Extractor:
     """Learn the weights from all pages whose ``article`` text, one block a line, is not null.
 
-    Each page also teaches what to do without its marks. Without pages, the assumed weights hold.
+    Each page is also read as if it named nothing. Without pages, the assumed weights hold.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -95,6 +95,7 @@ def fit_extractor(
         for batch in batches:
             for page, text in zip(*batch.to_pydict().values(), strict=True):
                 counts.update(_class_counts(PageTokens.of(page), text))
+                counts.update(_class_counts(PageTokens(page, blind=True), text))
         if counts:
             columns = zip(*((*key, tokens) for key, tokens in counts.items()), strict=True)
             yield pa.record_batch(list(map(list, columns)), [*keys, "in_article", "tokens"])
@@ -128,11 +129,13 @@ def _assumed_share(zone: str, kind: str) -> float:
     return _ZONE_SHARES[zone] * (_LINK_DISCOUNT if kind == "link" else 1)
 
 
-def _classes(page: PageTokens, marked: Element | None) -> list[TokenClass]:
-    holder, zone = (marked, "marked") if marked else (page.guessed(), "guessed")
+def _classes(page: PageTokens) -> list[TokenClass]:
+    marked = page.marked()
+    zone = "marked" if marked else "guessed"
+    inside = range(marked.first, marked.end) if marked else page.guessed().core()
     zones = (f"not {zone}", zone)
     return [
-        ("word" if token.words else "tag", zones[holder.first <= index < holder.end], token.kind)
+        ("word" if token.words else "tag", zones[index in inside], token.kind)
         for index, token in enumerate(page.tokens)
     ]
 
@@ -157,11 +160,9 @@ def _class_counts(page: PageTokens, article: str) -> Counter:
     """
     lines = {" ".join(line.split()) for line in article.split("\n")}
     fits = [token.words if token.text in lines else -token.words for token in page.tokens]
-    counts = Counter()
-    for marked in {page.marked(), None}:
-        classes = _classes(page, marked)
-        leanings = (1e-6 * (_ZONE_SHARES[zone] - 0.5) for _, zone, _ in classes)
-        _, region = best_region(fit or leaning for fit, leaning in zip(fits, leanings, strict=True))
-        for index, own in enumerate(classes):
-            counts[*own, region.start <= index < region.stop] += page.tokens[index].words or 1
+    classes, counts = _classes(page), Counter()
+    leanings = (1e-6 * (_ZONE_SHARES[zone] - 0.5) for _, zone, _ in classes)
+    _, region = best_region(fit or leaning for fit, leaning in zip(fits, leanings, strict=True))
+    for index, own in enumerate(classes):
+        counts[*own, region.start <= index < region.stop] += page.tokens[index].words or 1
     return counts

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,11 +19,12 @@ BLOCK_KINDS = {
         "layout",
     ),
 }
-# Elements that never hold an article's text.
-FURNITURE_ELEMENTS = frozenset(
-    """aside audio button canvas dialog footer form iframe label menu nav noscript object select
-    svg template textarea title video""".split()
+# Elements whose content is not running text, and those that frame an article.
+SILENT_ELEMENTS = frozenset(
+    """audio button canvas iframe label noscript object select svg template textarea title
+    video""".split()
 )
+FURNITURE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
 # Words in a class, id or role that give furniture away, and words that announce the article.
 FURNITURE_NAMES = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
@@ -34,12 +35,18 @@ FURNITURE_NAMES = frozenset(
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
+# The names of these elements describe the whole page or quote a heading, and so prove nothing.
+_NAMED_AFTER_OTHER_THINGS = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
+_POSSIBLE_WRAPPERS = frozenset("article div form section table td".split())
 # A name that goes on after one of these describes the page, as "has-sidebar" does.
 _QUALIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)\b.*")
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|\S*)""", re.I)
+_ID = re.compile(r"\sid=\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|display:\s*none|aria-hidden=.?true""", re.I)
-_HEADLINE_BONUS = 3
+# How much likelier an element is to be the article if one of its first blocks is such a heading.
+_HEADING_BONUS = {"h1": 6, "h2": 3}
+_BLOCKS_BEFORE_HEADING = 2
 _LONGEST_MASTHEAD_WORDS = 15
 _DEEPEST_WRAPPER = 32
 
@@ -52,45 +59,71 @@ class Token(NamedTuple):
     text: str = ""
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """An element that spans the tokens from ``first`` up to ``end``.
 
     ``mark`` is 2 if it declares itself the article and 1 if it claims to be the page's content.
+    ``blocks`` and ``words`` leave out links. Children with equal tags form a family, whose words
+    count half if a child holds several blocks; so paragraphs weigh most in their own container.
     """
 
     name: str
-    first: int
+    first: int = 0
     end: int = 0
     number: int = 0
+    family: str = ""
     mark: int = 0
     kind: str = "layout"
     furniture: str | None = None
     in_link: bool = False
     in_content: bool = False
     has_headline: bool = False
-    has_body: bool = False
-    near_words: float = 0
+    heading_bonus: int = 1
+    blocks: int = 0
     words: int = 0
+    family_words: dict[str, float] = field(default_factory=dict)
+    children: list["Element"] = field(default_factory=list)
+
+    @property
+    def promise(self) -> float:
+        """How much the element looks like the container of an article."""
+        return self.heading_bonus * max(self.family_words.values(), default=0)
+
+    def adopt(self, child: "Element") -> None:
+        """Take in a finished child."""
+        if not child.blocks:
+            return
+        if self.blocks < _BLOCKS_BEFORE_HEADING:
+            self.heading_bonus = max(self.heading_bonus, child.heading_bonus)
+        weight = max(child.family_words.values()) / min(child.blocks, 2)
+        self.family_words[child.family] = self.family_words.get(child.family, 0) + weight
+        self.has_headline |= child.has_headline
+        self.blocks += child.blocks
+        self.words += child.words
+        self.children.append(child)
+
+    def core(self) -> range:
+        """The tokens from the heading to the last paragraph, without the boxes before and after."""
+        largest = max(self.family_words, key=self.family_words.get, default=None)
+        own = [
+            child
+            for child in self.children
+            if child.family == largest or child.kind != "layout" or child.has_headline
+        ]
+        return range(own[0].first, own[-1].end) if own else range(0)
 
 
 class PageTokens:
-    """A page's ``tokens``, and the elements that its article may be in. Bad markup never fails."""
+    """A page's ``tokens``, and the elements that its article may be in. Bad markup never fails.
 
-    @classmethod
-    def of(cls, html: str) -> "PageTokens":
-        """Read a page, and once more if a wrapper that is named like furniture hid its article."""
-        page = cls(html)
-        if page._wrappers and not page._blocks[0].has_headline:
-            unwrapped = cls(html, frozenset(page._wrappers))
-            if unwrapped.guessed().words > 2 * page.guessed().words + _LONGEST_MASTHEAD_WORDS:
-                return unwrapped
-        return page
+    A ``blind`` reading goes by structure alone, as it must on a page that names nothing.
+    """
 
-    def __init__(self, html: str, harmless: frozenset[int] = frozenset()):
-        self._harmless, self._wrappers, self._started = harmless, set(), 0
+    def __init__(self, html: str, blind: bool = False, harmless: frozenset[int] = frozenset()):
         self.tokens: list[Token] = []
-        self._open, self._open_names = [Element("", 0)], Counter()
+        self._blind, self._harmless, self._wrappers, self._started = blind, harmless, set(), 0
+        self._open, self._open_names = [Element("")], Counter()
         self._blocks, self._open_blocks = [self._open[0]], [self._open[0]]
         self._pieces, self._linked, self._after_break = [], 0, False
 
@@ -106,26 +139,33 @@ class PageTokens:
         while len(self._open) > 1:
             self._close_innermost()
         self._end_block()
-        self._open[0].end = len(self.tokens)
+
+    @classmethod
+    def of(cls, html: str) -> "PageTokens":
+        """Read a page, and once more if a wrapper that is named like furniture hid its article."""
+        page = cls(html)
+        if page._wrappers and not page._blocks[0].has_headline:
+            unwrapped = cls(html, harmless=frozenset(page._wrappers))
+            if unwrapped.guessed().words > 2 * page.guessed().words + _LONGEST_MASTHEAD_WORDS:
+                return unwrapped
+        return page
 
     def marked(self) -> Element | None:
         """The element that the markup presents as the article, unless a guess is clearly better."""
         candidates = [element for element in self._blocks if element.mark]
-        headed = [e for e in candidates if e.has_headline and e.has_body]
+        headed = [e for e in candidates if e.has_headline and e.blocks > 1]
         innermost = [e for e, then in pairwise([*headed, None]) if not then or then.first >= e.end]
         best = max(innermost or candidates, key=lambda e: e.mark**2 * e.words, default=None)
         guess = self.guessed()
-        if best and guess.has_headline and guess is not best:
+        if best and guess.has_headline and guess.blocks > 1:
             is_teaser = not best.has_headline and guess.words > 2 * best.words
-            is_wrapper = best.mark == 1 and best.first < guess.first < best.end and guess.has_body
+            is_wrapper = best.mark == 1 and best.first < guess.first < best.end
             return None if is_teaser or is_wrapper else best
         return best
 
     def guessed(self) -> Element:
-        """The element with the most words close below it; holding the headline helps."""
-        return max(
-            self._blocks, key=lambda e: e.near_words * (_HEADLINE_BONUS if e.has_headline else 1)
-        )
+        """The most promising element; of equals, the innermost."""
+        return max(reversed(self._blocks), key=lambda element: element.promise)
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].furniture:
@@ -135,19 +175,18 @@ class PageTokens:
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            text, holders = " ".join(words), self._open_blocks
-            kind = holders[-1].kind
-            if self._linked > 0.7 * len(text) and kind != "headline":
-                kind = "link"
+            text, holder, place = " ".join(words), self._open_blocks[-1], len(self.tokens)
+            if self._linked <= 0.7 * len(text) or holder.name in _HEADING_BONUS:
+                block = Element("", place, place + 1, kind="prose", blocks=1, words=len(words))
+                block.family_words[""], block.has_headline = len(words), holder.name == "h1"
+                block.heading_bonus = _HEADING_BONUS.get(holder.name, 1)
+                holder.adopt(block)
+                self.tokens.append(Token(holder.kind, len(words), text))
+            elif holder.kind == "layout":
+                # A box with nothing but a link in it is a button or an advert.
+                self.tokens.append(Token("furniture"))
             else:
-                # Loose text belongs to its own element, and a paragraph to its parent.
-                near = holders if kind == "layout" else holders[-3:-1]
-                for holder, share in zip(reversed(near), (1, 0.5), strict=False):
-                    holder.near_words += share * len(words)
-            holders[-1].words += len(words)
-            holders[-1].has_headline |= kind == "headline"
-            holders[-1].has_body |= kind not in ("headline", "link")
-            self.tokens.append(Token(kind, len(words), text))
+                self.tokens.append(Token("link", len(words), text))
         self._pieces, self._linked, self._after_break = [], 0, False
 
     def _start(self, name: str, attributes: str) -> None:
@@ -161,11 +200,14 @@ class PageTokens:
             self._close(name)
 
         parent = self._open[-1]
-        element = _described(name, attributes, parent, len(self.tokens))
-        element.number = self._started = self._started + 1
+        self._started += 1
+        role = (name in SILENT_ELEMENTS, 0) if self._blind else _role(name, attributes, parent)
+        element = _inside(parent, name, *role)
+        element.first, element.number = len(self.tokens), self._started
+        element.family = name if element.kind == "prose" else name + _ID.sub("", attributes)
         if element.number in self._harmless:
             element.furniture = parent.furniture
-        if name == "h1" and element.furniture in ("div", "form"):
+        if name == "h1" and element.furniture in _POSSIBLE_WRAPPERS:
             self._wrappers.update(wrapper.number for wrapper in self._open[:_DEEPEST_WRAPPER])
         if not parent.furniture:
             self.tokens.append(Token("furniture" if element.furniture else _kind_of_tag(name)))
@@ -194,9 +236,7 @@ class PageTokens:
         if element is self._open_blocks[-1]:
             self._end_block()
             self._open_blocks.pop()
-            self._open_blocks[-1].words += element.words
-            self._open_blocks[-1].has_headline |= element.has_headline
-            self._open_blocks[-1].has_body |= element.has_body
+            self._open_blocks[-1].adopt(element)
         if not element.furniture:
             self.tokens.append(Token(_kind_of_tag(element.name)))
         element.end = len(self.tokens)
@@ -207,10 +247,12 @@ def _kind_of_tag(name: str) -> str:
     return BLOCK_KINDS.get(name, "inline")
 
 
-def _described(name: str, attributes: str, parent: Element, first: int) -> Element:
-    is_furniture, mark = name in FURNITURE_ELEMENTS, {"article": 2, "main": 1}.get(name, 0)
+def _role(name: str, attributes: str, parent: Element) -> tuple[bool, int]:
+    """Whether a start tag announces furniture, and its mark."""
+    is_furniture = name in SILENT_ELEMENTS or name in FURNITURE_ELEMENTS
+    mark = {"article": 2, "main": 1}.get(name, 0)
     is_header = name == "header"
-    if attributes and name not in ("html", "body", "main"):
+    if attributes and name not in _NAMED_AFTER_OTHER_THINGS:
         is_furniture |= bool(_HIDING.search(attributes))
         for label in " ".join(_NAMING.findall(attributes)).split():
             words = set(_QUALIFIER.sub("", " ".join(_NAME_WORD.findall(label)).lower()).split())
@@ -218,14 +260,15 @@ def _described(name: str, attributes: str, parent: Element, first: int) -> Eleme
             is_header |= "header" in words and not words & (ARTICLE_NAMES - {"main"})
             if words & ARTICLE_NAMES and words <= ARTICLE_NAMES | {"body", "text"}:
                 mark = mark or 1
-    is_furniture |= is_header and not parent.in_content
+    return is_furniture or (is_header and not parent.in_content), mark
+
 
+def _inside(parent: Element, name: str, is_furniture: bool, mark: int) -> Element:
     # Some sites wrap the whole page in a form, and some forget to close their menu.
     is_freed = name == "main" or (mark and parent.furniture == "form")
     inherited = None if is_freed else parent.furniture
     return Element(
         name,
-        first,
         mark=mark,
         kind=BLOCK_KINDS.get(name, parent.kind),
         furniture=name if is_furniture and inherited in (None, "form") else inherited,

@@ -30,6 +30,8 @@ LAYOUTS = {
     f"<div id=sidebar>{CHATTER}</div></div><form><p>{CHATTER}<input></form>",
     "unnamed": f"<div>{MENU}</div><div><p>{CHATTER}</p></div><div><div>{BODY}</div>"
     f"<div>{REMARKS}</div></div><div><p>{CHATTER}</p></div>",
+    "no container": f"<div class=a><p>{CHATTER}</div>{BODY}<div class=b>{REMARKS}</div>{MENU}",
+    "unnamed advert": f"<div>{BODY.replace('<h2>', '<div><a href=/>Buy now</a></div><h2>')}</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><p>{CHATTER}</tr><tr><td>{CHATTER}</table>",
     "inside a form": f"<form><nav>{MENU}</nav><ARTICLE>{BODY}<p hidden>no</p></ARTICLE></form>",
     "beside teasers": f"<div>{BODY}</div><div><article><p>{CHATTER}</p></article></div>",
@@ -37,6 +39,8 @@ LAYOUTS = {
     "named wrapper": f'<div id="content"><div>{BODY}</div><div>{REMARKS}</div></div>',
     "misleading wrapper": f'<div class="navbar"><h1>Site</h1>{MENU}</div><div class="sidebar-left">'
     f'<div>{BODY}</div><div class="sidebar"><p>{CHATTER}</div></div>',
+    "misleading names": f'{MENU}<article class="post comments-open">'
+    f"{BODY.replace('<h2>', '<h2 id=related-work>')}</article>",
     "cut off": f"<nav>{MENU}<main><!-- <p>no</p> -->{BODY}<div cla",
 }
 
