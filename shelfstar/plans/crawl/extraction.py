@@ -89,7 +89,7 @@ def rejected_cards(outcomes: DataFrame, fetches: DataFrame) -> DataFrame:
     return explained.select(*rejects.columns, "last_status")
 
 
-def extract(
+def extract_into(
     fetches: DataFrame, store: Callable[[DataFrame, str], DataFrame], strict: bool = False
 ) -> Extraction:
     """Have ``store`` keep the ``raw_records``, numbered in crawl order, and the ``rejected_cards``.
@@ -119,6 +119,15 @@ def extract(
     return Extraction(records, rejects, extracted, rejected)
 
 
+def extract(fetches: DataFrame, output_dir: str, strict: bool = False) -> Extraction:
+    """:func:`extract_into` two tables, whose next versions hold just this extraction."""
+
+    def replace(rows: DataFrame, name: str) -> DataFrame:
+        return save_table(rows, f"{output_dir}/{name}")
+
+    return extract_into(fetches, replace, strict)
+
+
 def extract_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the stored listing and detail pages of every crawl run into raw product records.
 
@@ -126,8 +135,7 @@ def extract_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     can change without the pages being parsed again.
     """
     fetches = read_table(spark, data_dir, "crawl_pages")
-    folder = output_dir or new_folder(spark, "extraction")
-    return extract(fetches, lambda rows, name: save_table(rows, f"{folder}/{name}")).records
+    return extract(fetches, output_dir or new_folder(spark, "extraction")).records
 
 
 def extraction_rejects(

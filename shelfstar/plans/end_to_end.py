@@ -12,7 +12,7 @@ from shelfstar.functions.text import fingerprint
 from shelfstar.operators.joins import join_lookup
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME, within_runs_of
 from shelfstar.plans.cleaning.records import CleaningReport, clean, report_cleaning
-from shelfstar.plans.crawl.extraction import RECORDS, REJECTS, extract
+from shelfstar.plans.crawl.extraction import RECORDS, REJECTS, extract_into
 from shelfstar.plans.crawl.listings import CARD_KEY
 from shelfstar.plans.staging.load import Staging, StagingReport, batch_name, load_time_of, stamped
 from shelfstar.plans.warehouse.load import fact_listing, merge_load, merged_listing, plain_load
@@ -50,11 +50,11 @@ def run_catalogue(
     All tables lie in ``output_dir``, and keep the rows of earlier loads, rejects included. An
     ``incremental`` run takes only the records that their crawl run has not given before, merges
     them into the star and is safe to repeat; otherwise all of staging gets a plain load. Reusing a
-    ``load_time`` for other pages raises a ValueError. ``strict`` is passed to :func:`extract` and
+    ``load_time`` for other pages raises a ValueError. ``strict`` is passed to extraction and
     ``keep_uncategorised`` to :func:`clean`.
     """
     store = partial(_append_load, fetches, output_dir, load_time, incremental)
-    extraction = extract(fetches, store, strict)
+    extraction = extract_into(fetches, store, strict)
     reports = _load_records(
         extraction.records, output_dir, load_time, incremental, keep_uncategorised
     )

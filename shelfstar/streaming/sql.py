@@ -44,9 +44,9 @@ STREAM_CLEAN_TO_STAGING = f"SELECT seq, {FIELDS} FROM ({accepted(completed(_WITH
 
 STREAM_WAREHOUSE_LOAD = f"""
 SELECT staging_id,
-       if(upc IS NULL, NULL, min(id) OVER (PARTITION BY s.title, upc)) AS books_details_id,
+       if(upc IS NULL, NULL, dense_rank() OVER (ORDER BY first_id)) AS books_details_id,
        if(upc IS NULL, NULL, s.title) AS title, upc, {MEASURES}, {VALUES}
-FROM {STAGED} s
+FROM (SELECT *, min(id) OVER (PARTITION BY title, upc) AS first_id FROM {STAGED}) s
 """
 
 STREAM_PRICE_DROP_ALERTS = f"""

@@ -119,11 +119,11 @@ def test_strict_extraction_refuses_broken_markup_and_writes_nothing(spark, tmp_p
 
 
 def test_click_depths_do_not_depend_on_how_shops_are_split(spark, sample_dir):
-    depths = links.click_depths(read_table(spark, sample_dir, "crawl_pages"), pages_per_block=3)
+    depths = links.click_depths(read_table(spark, sample_dir, "crawl_pages"), links_per_block=3)
     assert_same_rows(depths, PlainCrawl(read_rows(sample_dir, "crawl_pages")).click_depths())
 
 
 def test_click_depth_has_no_upper_limit(spark):
     chain = [fetch(n, f"page-{n}.html", f'<a href="page-{n + 1}.html">') for n in range(1, 3001)]
-    depths = links.click_depths(table(spark, "crawl_pages", chain), pages_per_block=1000)
+    depths = links.click_depths(table(spark, "crawl_pages", chain), links_per_block=1000)
     assert sorted(row.depth for row in depths.collect()) == list(range(3000))
