@@ -20,10 +20,11 @@ from shelfstar.operators.picking import top_rows
 from shelfstar.session import shuffle_partitions
 from shelfstar.sources.scratch import materialize
 
-BLOCK_VALUES = 1 << 19
+BLOCK_VALUES = 1 << 22
 
 _TILE_QUERIES = 128
 _TILE_CANDIDATES = 2048
+_FOUND = pa.struct({"query_id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
 _CELL = ["dimensions", "query_block", "candidate_block"]
 # Sums of int8 products are exact in single precision up to this many dimensions.
 _SINGLE_PRECISION_DIMENSIONS = 2**24 // 127**2
@@ -46,23 +47,21 @@ def nearest_neighbours(
     its own key, and gets fewer rows if there are fewer candidates. Only vectors of equal length
     are compared. Rows with a null key, and vectors that are null, empty, zero or hold a null or
     non-finite component, take no part. Repeated candidates each count; of queries that share a
-    key, the one with the lowest vector is asked. A block holds about ``block_values`` numbers.
+    key, the one with the lowest vector is asked. A block holds up to ``block_values`` numbers;
+    the larger the blocks, the fewer copies of each side are shuffled.
     """
     asked = _usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
     asked, offered = _with_dimensions(materialize(asked)), _usable(candidates, key, vector)
     offered = _with_dimensions(offered)
-    grids = materialize(
-        _block_counts(asked, "query_block", block_values).join(
-            _block_counts(offered, "candidate_block", block_values), "dimensions"
-        )
-    )
+    tasks = shuffle_partitions(queries.sparkSession)
+    grids = materialize(_grids(asked, offered, block_values, tasks))
 
     def in_cells(rows: DataFrame, own: str, other: str):
         sized = join_lookup(rows, grids, ["dimensions"], spread_by=["id"], how="inner")
         placed = sized.withColumn(own, F.pmod(F.xxhash64("id"), own))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         # A fixed partition count stops adaptive execution from merging cells that only look small.
-        return copied.repartition(shuffle_partitions(rows.sparkSession), *_CELL).groupBy(*_CELL)
+        return copied.repartition(tasks, *_CELL).groupBy(*_CELL)
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         return _search_cell(query_block, candidate_block, k)
@@ -87,8 +86,23 @@ def _with_dimensions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("dimensions", F.size("vector"))
 
 
-def _block_counts(rows: DataFrame, name: str, block_values: int) -> DataFrame:
-    return rows.groupBy("dimensions").agg(F.ceil(F.sum("dimensions") / block_values).alias(name))
+def _grids(asked: DataFrame, offered: DataFrame, block_values: int, tasks: int) -> DataFrame:
+    """The number of blocks on each side, for each length of vector.
+
+    While there are fewer cells than tasks, candidates are cut finer, down to a tile a block.
+    """
+
+    def blocks_for(count: str) -> Column:
+        return F.ceil(F.col(count) * F.col("dimensions") / block_values)
+
+    queries = asked.groupBy("dimensions").agg(F.count("*").alias("queries"))
+    candidates = offered.groupBy("dimensions").agg(F.count("*").alias("candidates"))
+    finer = F.ceil(F.least(tasks / blocks_for("queries"), F.col("candidates") / _TILE_CANDIDATES))
+    return queries.join(candidates, "dimensions").select(
+        "dimensions",
+        blocks_for("queries").alias("query_block"),
+        F.greatest(blocks_for("candidates"), finer).alias("candidate_block"),
+    )
 
 
 @dataclass(frozen=True)
@@ -123,7 +137,7 @@ class Quantised:
 
 def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """The k nearest of a block of candidates for each of a block of queries."""
-    found = []
+    found = [pa.array([], _FOUND)]
     if len(queries) and len(candidates):
         ids, vectors = _without_surplus_copies(*_as_matrix(candidates), keep=k + 1)
         tiles = [
@@ -134,9 +148,8 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         for rows in _tiles(len(query_ids), _TILE_QUERIES):
             heaps = _search_tiles(query_ids[rows], query_vectors[rows], tiles, k)
             for query, heap in zip(query_ids[rows], heaps, strict=True):
-                found += [(query, -neighbour, -distance) for distance, neighbour in heap]
-    fields = [("query_id", pa.int64()), ("neighbour_id", pa.int64()), ("distance", pa.float64())]
-    return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
+                found.append(pa.array([(query, -key, -distance) for distance, key in heap], _FOUND))
+    return pa.Table.from_struct_array(pa.concat_arrays(found))
 
 
 def _search_tiles(query_ids: np.ndarray, queries: np.ndarray, tiles: list, k: int) -> list[list]:
