@@ -8,16 +8,22 @@ is compared word by word, so collisions cannot flag a clean text.
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.llm.frames import packed, per_text, replace_spans, text_or_empty, unpacked
+from shelfstar.llm.frames import (
+    packed,
+    per_text,
+    per_worker,
+    replace_spans,
+    text_or_empty,
+    unpacked,
+)
 from shelfstar.llm.texts import Runs, Texts, expand_ranges, lists_by_row, offsets_of, record_array
 from shelfstar.operators.ordering import running
 from shelfstar.sources.scratch import materialize
@@ -120,16 +126,9 @@ def _benchmark_parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Tabl
         yield placed.where(F.floor(F.zeroifnull("size_before") / index_bytes) == part).toArrow()
 
 
-def _scanner(docs: DataFrame, index: "WindowIndex"):
-    shipped = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
-    loaded = []
-
-    def scan(texts: Texts) -> pa.Array:
-        if not loaded:
-            loaded.append(cloudpickle.loads(shipped.value))
-        return loaded[0].scan(texts)
-
-    return per_text(scan, _FINDINGS)
+def _scanner(docs: DataFrame, index: "WindowIndex") -> Callable[[Column], Column]:
+    shared = per_worker(docs.sparkSession, index)
+    return per_text(lambda texts: shared().scan(texts), _FINDINGS)
 
 
 def _combined(found: Column, more: Column) -> Column:

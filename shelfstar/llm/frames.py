@@ -1,10 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable
+from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.llm.texts import Texts
@@ -12,6 +14,8 @@ from shelfstar.operators.joins import join_lookup
 from shelfstar.operators.picking import top_rows
 from shelfstar.sources.scratch import materialize
 
+Shared = TypeVar("Shared")
+
 BATCH_BYTES = 2 * 1024 * 1024
 
 
@@ -41,7 +45,25 @@ def per_text(
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
-def using(rows: DataFrame, value: Column, step: Callable[[DataFrame, Column], DataFrame]):
+def per_worker(spark: SparkSession, value: Shared) -> Callable[[], Shared]:
+    """Broadcast an object of bounded size, which all tasks of a Python worker then share.
+
+    The returned function fetches it within a task. Whatever it remembers lasts from task to task.
+    """
+    broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def fetch() -> Shared:
+        held = broadcast.value
+        if "loaded" not in held:
+            held["loaded"] = cloudpickle.loads(held.pop("pickled"))
+        return held["loaded"]
+
+    return fetch
+
+
+def using(
+    rows: DataFrame, value: Column, step: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
     """Apply ``step`` to the rows and a ``value`` that is computed once and clashes with nothing."""
     name = f"value_{uuid4().hex}"
     return step(rows.withColumn(name, value), F.col(name)).drop(name)

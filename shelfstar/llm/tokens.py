@@ -8,21 +8,22 @@ count is the sum over its pieces. That keeps memory flat on very long texts, too
 import json
 import os
 import re
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfstar.llm.frames import per_text, text_or_empty
+from shelfstar.llm.frames import per_text, per_worker, text_or_empty
 from shelfstar.llm.texts import Texts, offsets_of
 
 _PIECES_PER_CALL = 4096
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_PIECE_BYTES = 48
+_CLAUSE_MARKS = ".,;:!?"
 
 
 def count_tokens(
@@ -38,13 +39,14 @@ def count_tokens(
     path = Path(tokenizer_file)
     if path.suffix not in _ENCODERS:
         raise ValueError(f"a tokenizer file must end in one of {sorted(_ENCODERS)}: {path}")
-    content = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
-    count = per_text(_TokenCounter(_ENCODERS[path.suffix], content), "long", batch_bytes)
+    counter = _TokenCounter(_ENCODERS[path.suffix], path.read_bytes())
+    shared = per_worker(docs.sparkSession, counter)
+    count = per_text(lambda texts: shared().count(texts), "long", batch_bytes)
     return docs.withColumn("n_tokens", count(text_or_empty(text)))
 
 
 class _JsonEncoder:
-    """Byte-level tokenizers split before a space that follows a word, and keep that space."""
+    """Byte-level tokenizers end a word at white space or punctuation, and keep what follows."""
 
     dropped_at_cut = 0
 
@@ -55,12 +57,26 @@ class _JsonEncoder:
         self._tokenizer.no_padding()
         settings = json.loads(content)
         splitter = settings["pre_tokenizer"] or {}
-        self.allows_cuts = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and settings["normalizer"] is None
-            and not any(t["rstrip"] or " " in t["content"] for t in settings["added_tokens"])
+        is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+        has_tangled_token = any(
+            token["rstrip"]
+            or token["single_word"]
+            or re.search(rf"[\s{_CLAUSE_MARKS}]", token["content"])
+            for token in settings["added_tokens"]
         )
+        is_byte_level = splitter.get("type") == "ByteLevel" and settings["normalizer"] is None
+        self._allows_cuts = is_byte_level and is_plain and not has_tangled_token
+
+    def cuts(self, texts: Texts) -> np.ndarray:
+        if not self._allows_cuts:
+            return texts.offsets[:0]
+        safe = np.zeros(len(texts.data) + 1, bool)
+        follows_letter = texts.is_among(string.ascii_letters.encode())[:-1]
+        safe[1:-1] = follows_letter & texts.is_among(_CLAUSE_MARKS.encode())[1:]
+        line_ends = _between_words(texts, "\n")
+        safe[_between_words(texts, " ")] = safe[line_ends] = safe[line_ends + 1] = True
+        safe[texts.offsets] = False
+        return np.flatnonzero(safe)
 
     def lengths(self, pieces: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
@@ -76,7 +92,10 @@ class _SentencePieceEncoder:
         vocabulary = map(model.id_to_piece, range(len(model)))
         spans_words = any(re.search("[^▁]▁", piece) for piece in vocabulary)
         adds_space = model.encode("a b") == model.encode("a") + model.encode("b")
-        self.allows_cuts = adds_space and not spans_words
+        self._allows_cuts = adds_space and not spans_words
+
+    def cuts(self, texts: Texts) -> np.ndarray:
+        return _between_words(texts, " ") if self._allows_cuts else texts.offsets[:0]
 
     def lengths(self, pieces: list[str]) -> list[int]:
         return list(map(len, self._model.encode(pieces, num_threads=1)))
@@ -86,16 +105,16 @@ _ENCODERS = {".json": _JsonEncoder, ".model": _SentencePieceEncoder}
 
 
 class _TokenCounter:
-    """Counts the batches of one task, remembering the lengths of the short pieces it has met."""
+    """Counts batches of texts, remembering the lengths of the short pieces it has met."""
 
-    def __init__(self, encoder_type: type, content: Broadcast):
+    def __init__(self, encoder_type: type, content: bytes):
         self._encoder_type, self._content = encoder_type, content
         self._encoder = None
         self._known: dict[bytes, int] = {}
 
-    def __call__(self, texts: Texts) -> pa.Array:
-        self._encoder = self._encoder or self._encoder_type(self._content.value)
-        cuts = _spaces_between_words(texts) if self._encoder.allows_cuts else texts.offsets[:0]
+    def count(self, texts: Texts) -> pa.Array:
+        self._encoder = self._encoder or self._encoder_type(self._content)
+        cuts = self._encoder.cuts(texts)
         cuts_before = np.searchsorted(cuts, texts.offsets)
         resumes = cuts + self._encoder.dropped_at_cut
         starts = np.insert(resumes, cuts_before[:-1], texts.offsets[:-1])
@@ -121,10 +140,10 @@ class _TokenCounter:
         return lengths
 
 
-def _spaces_between_words(texts: Texts) -> np.ndarray:
-    """The spaces inside a text that have no white space of any kind on either side."""
+def _between_words(texts: Texts, space: str) -> np.ndarray:
+    """Where a ``space`` lies inside a text with no white space of any kind on either side."""
     codes = np.pad(texts.codes, 3)
-    inner = texts.codes == ord(" ")
+    inner = texts.codes == ord(space)
     filled = np.diff(texts.offsets) > 0
     inner[texts.offsets[:-1][filled]] = inner[texts.offsets[1:][filled] - 1] = False
     spaces = np.flatnonzero(inner)

@@ -18,7 +18,8 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 
-FRAGMENTS = [*"aZ7.é日。😀'", *" " * 6, *"\n\t\x1c\x85\xa0  　▁", "'s", "<|endoftext|>", "<s>"]
+SPACES = "      \n\n\t\x1c\x85\xa0\u2003\u2028\u3000"
+FRAGMENTS = [*"aZ7.,!é日。😀'▁", *SPACES, "'s", "<|endoftext|>", "<s>"]
 
 
 def path_of(name: str) -> str:
