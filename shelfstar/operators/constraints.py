@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfstar.operators.joins import narrowed
 
+_EXAMPLES_SHOWN = 10
+
 
 class ConstraintViolation(ValueError):
     """Rows break a declared rule."""
@@ -131,16 +133,18 @@ def require_all(
     tables: Mapping[str, DataFrame], constraints: Mapping[str, Sequence[Constraint]]
 ) -> None:
     """:func:`require_constraints` for several tables, whose unique values share one shuffle."""
-    suspects = []
-    for name, rules in constraints.items():
-        for rule in rules:
-            label = F.lit(f"{name}.{rule.column} {rule.rule}").alias("rule")
-            value = F.when(~rule.broken, F.col(rule.column).cast("string")).alias("value")
-            rows = tables[name].select(label, value, rule.broken.alias("broken"))
-            suspects.append(rows.where(F.col("broken") | (F.isnotnull("value") & rule.unique)))
-    counts = union_all(suspects).groupBy("rule", "value", "broken").count()
-    offending = counts.where("broken OR count > 1")
-    _require_none(offending.groupBy("rule").agg(F.sum("count").alias("violations")))
+
+    def suspect(table: str, rule: Constraint) -> Column:
+        value = F.col(rule.column) if rule.unique else F.lit(None)
+        label = F.lit(f"{table}.{rule.column} {rule.rule}").alias("rule")
+        return F.struct(label, value.cast("string").alias("value"), rule.broken.alias("broken"))
+
+    suspects = union_all(
+        tables[name].select(F.inline(F.array(*(suspect(name, rule) for rule in rules))))
+        for name, rules in constraints.items()
+    )
+    counts = suspects.where("broken OR value IS NOT NULL").groupBy(*suspects.columns).count()
+    _require_none(counts.where("broken OR count > 1").limit(_EXAMPLES_SHOWN))
 
 
 def require_references(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:

@@ -2,11 +2,12 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.session import shuffle_partitions
+from shelfstar.session import run_together, shuffle_partitions
 from shelfstar.sources import files
 from shelfstar.sources.scratch import materialize
 
@@ -82,11 +83,31 @@ def join_lookup(
     the rows of each hot key are cut into pieces by ``spread_by``, columns that tell rows of one
     key apart, and its table row is sent to each piece.
     """
+    size = _size_in_memory(table, _broadcast_limit(rows))
+    return _join_measured(rows, table, size, list(keys), spread_by, how, nulls_equal)
+
+
+def join_lookups(
+    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A left :func:`join_lookup` to each table by its keys, measuring the tables side by side."""
+    measures = [partial(_size_in_memory, each, _broadcast_limit(rows)) for each in tables.values()]
+    for keys, size in zip(tables, run_together(rows.sparkSession, measures), strict=True):
+        rows = _join_measured(rows, tables[keys], size, list(keys), spread_by, "left", False)
+    return rows
+
+
+def _join_measured(
+    rows: DataFrame,
+    table: DataFrame,
+    size: int | None,
+    keys: list[str],
+    spread_by: Sequence[str],
+    how: str,
+    nulls_equal: bool,
+) -> DataFrame:
     _require_same_types(rows, table, keys)
-    keys = list(keys)
-    limit = _broadcast_limit(rows)
-    size = _size_in_memory(table, limit)
-    fits = size is not None and size <= limit
+    fits = size is not None and size <= _broadcast_limit(rows)
     if not fits and (hot := hot_key_pieces(rows, keys)):
         pieces = _pieces_of(F.xxhash64(*keys), hot)
         rows = rows.withColumn("_piece", _one_piece(spread_by, pieces))

@@ -75,8 +75,8 @@ def card_outcomes(parsed: DataFrame) -> DataFrame:
 def with_detail_fields(outcomes: DataFrame, parsed: DataFrame) -> DataFrame:
     """The outcomes that make a record, with the fields of their detail page."""
     fields = detail_responses(parsed).select("response", *DETAIL_FIELDS)
-    sound = outcomes.where(F.isnull("reason"))
-    return join_lookup(sound, fields, ["response"], spread_by=CARD_KEY, how="inner")
+    # Both sides are plain scans, so adaptive execution splits a page that very many cards show.
+    return outcomes.where(F.isnull("reason")).join(fields, "response")
 
 
 def rejected_cards(outcomes: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.money import to_money
 from shelfstar.functions.text import first_label
-from shelfstar.operators.dimensions import next_id
-from shelfstar.operators.ordering import number_by_blocks
+from shelfstar.operators.dimensions import next_id, with_dense_ids
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
 from shelfstar.plans.cleaning.records import clean
 from shelfstar.schemas import AMOUNTS, MAX_LENGTHS, RECORD_FIELDS, REFUSED_ROW, TABLES
@@ -66,9 +65,7 @@ def stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
 
 def next_rows(cleaned: DataFrame, staged: DataFrame, load_time: datetime) -> DataFrame:
     """The rows that a load would add, their ids continuing those ``staged`` in ``seq`` order."""
-    # As seq is unique, a range of 4096 values holds at most that many rows.
-    rows = accepted_rows(cleaned).withColumn("seq_range", F.shiftright("seq", 12))
-    return stamped(number_by_blocks(rows, ["seq_range"], "seq", "id", next_id(staged)), load_time)
+    return stamped(with_dense_ids(accepted_rows(cleaned), "seq", next_id(staged)), load_time)
 
 
 def batch_name(load_time: datetime) -> str:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from shelfstar.functions.money import money_total
 from shelfstar.functions.text import flag_label
 from shelfstar.operators.constraints import union_all
-from shelfstar.operators.dimensions import with_dense_ids
-from shelfstar.operators.joins import join_lookup, join_many_to_many
+from shelfstar.operators.dimensions import next_id, with_dense_ids
+from shelfstar.operators.joins import join_lookup, join_lookups, join_many_to_many
 from shelfstar.operators.ordering import number_rows
 from shelfstar.plans.catalogue import DEFAULT_LOAD_TIME
 from shelfstar.plans.staging.load import stamped
@@ -59,17 +59,22 @@ def with_lookup_ids(
     rows: DataFrame, tables: dict[str, DataFrame], lookups: tuple[star.Dimension, ...] = LOOKUPS
 ) -> DataFrame:
     """Add the id of each lookup value; it is null for a value that its lookup lacks."""
-    for lookup in lookups:
-        members = tables[lookup.table].withColumnRenamed("id", lookup.reference)
-        rows = join_lookup(rows, members, [lookup.value], spread_by=["staging_id"])
-    return rows
+    members = {
+        (each.value,): tables[each.table].withColumnRenamed("id", each.reference)
+        for each in lookups
+    }
+    return join_lookups(rows, members, spread_by=["staging_id"])
 
 
-def one_fact_each(rows: DataFrame, members: Members, lookups: dict[str, DataFrame]) -> DataFrame:
-    """Give each row the next fact id and its five references; a null code finds no product."""
-    numbered = with_dense_ids(rows, "staging_id", members.next_ids[FACTS])
+def with_next_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give the rows, in staging order, the ids that follow those of a ``stored`` table."""
+    return with_dense_ids(rows, "staging_id", next_id(stored))
+
+
+def with_references(rows: DataFrame, members: Members, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Refer each row to its lookup values and its oldest detail row; a null code finds none."""
     products = members.products.select(*PRODUCT_KEY, F.col("id").alias(DETAILS.reference))
-    described = join_lookup(numbered, products, PRODUCT_KEY, spread_by=["staging_id"])
+    described = join_lookup(rows, products, PRODUCT_KEY, spread_by=["staging_id"])
     return with_lookup_ids(described, lookups)
 
 
@@ -84,15 +89,23 @@ def _append_facts(warehouse: Warehouse, facts: DataFrame, load_time: datetime) -
 def plain_load(warehouse: Warehouse, staged: DataFrame, load_time: datetime) -> None:
     """Add a detail row per staging row, and a fact per staging row and matching detail row."""
     rows = in_star_terms(staged)
+
+    def with_stored_lookups() -> DataFrame:
+        warehouse.extend_dimensions(plan_members(rows, warehouse.read_all(), LOOKUPS).additions)
+        return with_lookup_ids(rows, warehouse.read_all())
+
+    def stored_details() -> DataFrame:
+        added = with_next_ids(rows, warehouse.read(DETAILS.table))
+        warehouse.extend_dimensions({DETAILS.table: added})
+        return warehouse.read(DETAILS.table)
+
     with scratch_scope(warehouse.spark):
-        members = plan_members(rows, warehouse.read_all(), LOOKUPS)
-        details = with_dense_ids(rows, "staging_id", members.next_ids[DETAILS.table])
-        warehouse.extend_dimensions({DETAILS.table: details, **members.additions})
-        tables = warehouse.read_all()
+        steps = [with_stored_lookups, stored_details, partial(next_id, warehouse.read(FACTS))]
+        looked_up, details, first_id = run_together(warehouse.spark, steps)
         # The lookups come first, while there is still one row per staging row.
-        pairs = with_every_detail(with_lookup_ids(rows, tables), tables[DETAILS.table])
+        pairs = with_every_detail(looked_up, details)
         facts = pairs.select("staging_id", *MEASURES, *(d.reference for d in star.DIMENSIONS))
-        _append_facts(warehouse, number_rows(facts, [], "id", members.next_ids[FACTS]), load_time)
+        _append_facts(warehouse, number_rows(facts, [], "id", first_id), load_time)
 
 
 def pending_rows(staged: DataFrame, facts: DataFrame) -> DataFrame | None:
@@ -120,8 +133,10 @@ def merge_load(warehouse: Warehouse, staged: DataFrame, load_time: datetime) ->
     """Load the staging rows that the star lacks. Running it again finishes or changes nothing."""
     with scratch_scope(warehouse.spark):
         if pending := pending_rows(staged, warehouse.read(FACTS)):
-            members = merge_dimensions(warehouse, pending)
-            facts = one_fact_each(pending, members, warehouse.read_all())
+            merge = partial(merge_dimensions, warehouse, pending)
+            number = partial(with_next_ids, pending, warehouse.read(FACTS))
+            members, numbered = run_together(warehouse.spark, [merge, number])
+            facts = with_references(numbered, members, warehouse.read_all())
             _append_facts(warehouse, facts, load_time)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from shelfstar.operators import constraints
 from shelfstar.operators.constraints import Constraint
-from shelfstar.operators.joins import join_lookup
+from shelfstar.operators.joins import join_lookups
 from shelfstar.schemas import DESCRIPTIVE, LONG, TABLES
 from shelfstar.session import run_together
 from shelfstar.sources.inputs import read_table, read_tables
@@ -74,10 +74,11 @@ def follow_references(
     spread_by: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Add the columns of the dimensions; a null or dangling reference gives nulls."""
-    for dimension in dimensions:
-        members = tables[dimension.table].withColumnRenamed("id", dimension.reference)
-        facts = join_lookup(facts, members, [dimension.reference], spread_by=spread_by)
-    return facts
+    members = {
+        (each.reference,): tables[each.table].withColumnRenamed("id", each.reference)
+        for each in dimensions
+    }
+    return join_lookups(facts, members, spread_by=spread_by)
 
 
 class Warehouse:

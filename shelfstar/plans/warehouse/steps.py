@@ -119,5 +119,6 @@ def planned_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the facts, with all their ids, that merging staging into the star would add."""
     rows, tables = _rows(spark, data_dir), star.read_star(spark, data_dir, *star.DIMENSIONS)
     members = plan_members(rows, tables, star.DIMENSIONS)
-    facts = load.one_fact_each(rows, members, _with_additions(tables, members))
+    numbered = load.with_next_ids(rows, tables[star.FACTS])
+    facts = load.with_references(numbered, members, _with_additions(tables, members))
     return stamped(facts, DEFAULT_LOAD_TIME).select(*TABLES[star.FACTS].names)
