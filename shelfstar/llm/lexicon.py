@@ -33,6 +33,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
 _CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 _DISGUISE = re.compile(r"[^\W\d_][\d@$!*#._]++[^\W\d_]|([^\W\d_])\1\1")
+_DRAWN_OUT = re.compile(r"(.)\1\1+")
 _LONGEST_WORD = 40
 
 # A term's least share of toxic uses and least log-likelihood ratio against the usual share.
@@ -45,7 +46,7 @@ def plain_spelling(token: str) -> str:
     if not core or core[0].isdigit():
         return ""
     letters = core[0] if core[0].isalpha() else re.sub(r"[\W_]", "", core[0].translate(_STAND_INS))
-    return re.sub(r"(.)\1\1+", r"\1", letters)
+    return _DRAWN_OUT.sub(r"\1", letters)
 
 
 def is_disguised(token: str) -> bool:

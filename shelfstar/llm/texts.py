@@ -39,7 +39,7 @@ def record_array(**fields) -> pa.StructArray:
 class Memo(dict):
     """The results of a function of short byte strings, forgotten when they grow too many."""
 
-    def __init__(self, function: Callable, capacity: int = 400_000, longest: int = 48):
+    def __init__(self, function: Callable, capacity: int = 650_000, longest: int = 48):
         self._function, self._capacity, self._longest = function, capacity, longest
 
     def __missing__(self, key: bytes):

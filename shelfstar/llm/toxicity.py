@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.llm.boosting import BoostedTrees, Isotonic
-from shelfstar.llm.frames import bounded_sample, per_text, text_or_empty
+from shelfstar.llm.frames import bounded_sample, per_text, per_worker, text_or_empty
 from shelfstar.llm.lexicon import (
     ABUSIVE_WORDS,
     SECOND_PERSON,
@@ -66,10 +66,10 @@ class FeatureExtractor:
 
     def __init__(self, lexicon: Lexicon):
         self._lexicon = lexicon
-        self._traits = None
+        self._traits = Memo(self._traits_of)
 
-    def __call__(self, texts: Texts) -> np.ndarray:
-        self._traits = self._traits or Memo(self._traits_of)
+    def features(self, texts: Texts) -> np.ndarray:
+        """A row for each text, all zero if it is empty."""
         words = texts.words(_TOKEN_BYTES)
         tokens = texts.slices(words.starts, words.ends).dictionary_encode()
         distinct, numbers = tokens.dictionary.to_numpy(False), tokens.indices.to_numpy()
@@ -152,24 +152,24 @@ class ToxicityModel:
     trees: BoostedTrees
     calibration: Isotonic
 
-    def probability(self, text: str = "text") -> Column:
-        """The probability that a text is toxic; null and empty texts have all features zero."""
-        extract = FeatureExtractor(self.lexicon)
-
-        def score(texts: Texts) -> pa.Array:
-            return pa.array(self.calibration(self.trees.margins(extract(texts))))
-
-        return per_text(score, "double")(text_or_empty(text))
-
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add the :meth:`probability` as ``score``."""
-        return docs.withColumn("score", self.probability(text))
+        """Add ``score``, the probability of being toxic; null and empty texts are scored too."""
+        return docs.withColumn("score", self._probability(docs, text))
 
     def drop_toxic(
         self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD
     ) -> DataFrame:
         """The rows that score below ``threshold``."""
-        return docs.where(self.probability(text) < threshold)
+        return docs.where(self._probability(docs, text) < threshold)
+
+    def _probability(self, docs: DataFrame, text: str) -> Column:
+        extractor = per_worker(docs.sparkSession, FeatureExtractor(self.lexicon))
+        trees, calibration = self.trees, self.calibration
+
+        def score(texts: Texts) -> pa.Array:
+            return pa.array(calibration(trees.margins(extractor().features(texts))))
+
+        return per_text(score, "double")(text_or_empty(text))
 
 
 def fit_toxicity(
@@ -211,9 +211,9 @@ def fit_toxicity(
 
 
 def _described(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
-    extract = FeatureExtractor(lexicon)
+    extractor = FeatureExtractor(lexicon)
 
     def describe(texts: Texts) -> pa.Array:
-        return rows_as_lists(extract(texts))
+        return rows_as_lists(extractor.features(texts))
 
     return examples.withColumn("features", per_text(describe, "array<double>")("text")).drop("text")

@@ -24,8 +24,8 @@ from tests.llm.support import (
 
 
 def features_of(*texts: str | None) -> list[dict]:
-    extract = FeatureExtractor(Lexicon(ABUSIVE_WORDS, frozenset({"grob*"}), frozenset()))
-    rows = extract(Texts.of(pa.array(texts, pa.string())))
+    extractor = FeatureExtractor(Lexicon(ABUSIVE_WORDS, frozenset({"grob*"}), frozenset()))
+    rows = extractor.features(Texts.of(pa.array(texts, pa.string())))
     return [{FEATURES[index]: row[index] for index in np.flatnonzero(row)} for row in rows]
 
 
