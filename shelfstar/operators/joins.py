@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _PROBE_FRACTION = 0.02
 _FEWEST_PROBED_PER_PIECE = 4
+# Pieces reach partitions by a hash, which evens out only if each partition gets many.
+_PIECES_PER_PARTITION = 16
 _FILTER_WORDS = 2**20
 _TILE = ("_down", "_across")
 
@@ -45,8 +47,10 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     probe = rows.select(F.xxhash64(*keys).alias("hash")).sample(_PROBE_FRACTION, seed=0)
     counts = probe.groupBy("hash").count()
     fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    pieces = F.ceil(F.col("count") / F.greatest(fair_share / 2, F.lit(_FEWEST_PROBED_PER_PIECE)))
-    return dict(counts.select("hash", pieces.alias("pieces")).where("pieces > 1").collect())
+    fewest = F.lit(_FEWEST_PROBED_PER_PIECE)
+    hot = counts.where(F.col("count") > F.greatest(fair_share / 2, fewest))
+    pieces = F.ceil(F.col("count") / F.greatest(fair_share / _PIECES_PER_PARTITION, fewest))
+    return dict(hot.select("hash", pieces).collect())
 
 
 def _pieces_of(key_hash: Column, hot: Mapping[int, int]) -> Column:
