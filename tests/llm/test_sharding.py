@@ -6,7 +6,6 @@ from zlib import crc32
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfstar.llm import sharding
 from shelfstar.llm.jobs import shard_assignment, stored_size
