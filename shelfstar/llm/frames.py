@@ -85,22 +85,31 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """``text`` with each span (``start`` and ``end`` in code points, ascending) replaced.
 
-    A span that begins inside the one before it only extends that one.
+    A span that begins inside the one before it only extends that one. Spark finds a code point by
+    counting from the start of its text, so texts that have spans are edited in Python, in one pass.
     """
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        more = F.when(span["start"] >= done["end"], F.concat(gap, replacement(span)))
-        return F.struct(
-            F.concat_ws("", done["text"], more).alias("text"),
-            F.greatest(done["end"], span["end"].cast("int")).alias("end"),
-        )
+    def edit(span: Column) -> Column:
+        bounds = (span[name].alias(name) for name in ("start", "end"))
+        return F.struct(*bounds, replacement(span).alias("replacement"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+    def apply(texts: pa.Array, edits: pa.Array) -> pa.Array:
+        pairs = zip(texts, edits, strict=True)
+        return pa.array([_edited(own.as_py(), its.as_py()) for own, its in pairs], pa.string())
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, nothing, step, finish)
+    touched = F.when(F.size(spans) > 0, text)
+    return F.coalesce(F.arrow_udf(apply, "string")(touched, F.transform(spans, edit)), text)
+
+
+def _edited(text: str | None, edits: list[dict] | None) -> str | None:
+    if text is None:
+        return None
+    pieces, reached = [], 0
+    for edit in edits:
+        if edit["start"] >= reached:
+            pieces += [text[reached : edit["start"]], edit["replacement"]]
+        reached = max(reached, edit["end"])
+    return "".join([*pieces, text[reached:]])
 
 
 def bounded_sample(rows: DataFrame, limit: int, by: str | None = None, seed: int = 0) -> DataFrame:

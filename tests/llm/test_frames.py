@@ -34,6 +34,15 @@ def test_overlapping_spans_are_replaced_as_one(spark):
     assert [row[0] for row in replaced.collect()] == ["a##gh", "plain", None]
 
 
+def test_a_very_long_text_may_be_full_of_spans(spark):
+    count = 200_000
+    starts = F.sequence(F.lit(2), F.lit(4 * count), F.lit(4))
+    spans = F.transform(starts, lambda at: F.struct(at.alias("start"), (at + 2).alias("end")))
+    texts = spark.range(1).select(F.repeat(F.lit("é😀ab"), count).alias("text"), spans.alias("spans"))
+    replaced = texts.select(replace_spans(F.col("text"), F.col("spans"), lambda _: F.lit("#")))
+    assert replaced.first()[0] == "é😀#" * count
+
+
 def test_a_sample_is_bounded_per_group_and_ignores_partitioning(spark):
     kind = F.when(F.col("id") < 5, "rare").when(F.col("id") < 3000, "common").alias("kind")
     rows = spark.range(4000).select("id", kind)
