@@ -163,13 +163,27 @@ def _search_tiles(query_ids: np.ndarray, queries: np.ndarray, tiles: list, k: in
         upper[is_own] = np.inf
         best_uppers = np.partition(np.hstack([best_uppers, upper]), k - 1, axis=1)[:, :k]
         survives = ~(is_own | (lower > best_uppers[:, -1:]))
-        for heap, query, chosen in zip(heaps, queries, map(np.flatnonzero, survives), strict=True):
-            distances = np.sqrt(np.square(vectors[chosen] - query).sum(axis=1))
-            for entry in zip((-distances).tolist(), (-ids[chosen]).tolist(), strict=True):
-                (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, entry)
+        for row in np.flatnonzero(survives.any(axis=1)):
+            gaps = vectors[survives[row]]
+            gaps -= queries[row]
+            distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
+            _merge(heaps[row], distances, ids[survives[row]], k)
     return heaps
 
 
+def _merge(heap: list, distances: np.ndarray, ids: np.ndarray, k: int) -> None:
+    """Offer a heap the k best of some measured candidates.
+
+    Near copies that differ by less than the quantisation error all survive, so there may be many.
+    """
+    if len(ids) > k:
+        close = np.flatnonzero(distances <= np.partition(distances, k - 1)[k - 1])
+        best = close[np.lexsort([ids[close], distances[close]])[:k]]
+        distances, ids = distances[best], ids[best]
+    for distance, key in zip(distances.tolist(), ids.tolist(), strict=True):
+        (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (-distance, -key))
+
+
 def _tiles(count: int, size: int) -> list[slice]:
     return [slice(first, first + size) for first in range(0, count, size)]
 

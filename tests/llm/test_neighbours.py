@@ -48,6 +48,15 @@ def test_copies_ties_and_odd_vectors_in_any_blocks(spark, as_if_large, block_val
     assert sorted(found.collect()) == brute_force(rows, 80, 5)
 
 
+def test_near_copies_closer_than_the_quantisation_error_are_told_apart(spark):
+    rng = np.random.default_rng(1)
+    vectors = (rng.normal(size=16) + 1e-4 * rng.normal(size=(2500, 16))).astype(np.float32)
+    rows = [*enumerate(vectors.tolist()), *((key, vectors[0].tolist()) for key in (-(2**63), -1))]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = nearest_neighbours(table.where("vec_id % 125 = 0"), table, 5)
+    assert sorted(found.collect()) == brute_force(rows, 125, 5)
+
+
 @pytest.mark.parametrize("dimensions", [1, 64, 2000])
 def test_bounds_hold_and_are_narrow(dimensions):
     left, right = np.random.default_rng(dimensions).normal(size=(2, 40, dimensions))
