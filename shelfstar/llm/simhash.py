@@ -12,6 +12,7 @@ Every link is found; nothing is sampled or capped. Texts are read once, and only
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, repeat
@@ -30,6 +31,8 @@ from shelfstar.session import shuffle_partitions
 from shelfstar.sources.scratch import materialize
 
 _MOST_AGREEING_BLOCKS = 3
+# Some 64 KB of a text, up to the end of a word.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -47,14 +50,19 @@ class SimHash:
         """The bits that are set in over half of the XXH64 hashes of the text's shingles.
 
         A to Z are put in lower case and words are separated by ASCII white space. A text shorter
-        than a shingle is one shingle, and a text without words has fingerprint zero.
+        than a shingle is one shingle, and a text without words has fingerprint zero. Votes are
+        counted a stretch at a time, so memory does not grow with the text.
         """
-        words = text.lower().split()
-        columns = (words[first:] for first in range(min(self.shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*columns, strict=False))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), ">u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        return int.from_bytes(np.packbits(votes > len(hashes) // 2))
+        size, words, votes, voters = self.shingle_words, [], 0, 0
+        for stretch in _STRETCH.finditer(text):
+            words = words[max(len(words) - size + 1, 0) :] + stretch[0].lower().split()
+            shingles = map(b" ".join, zip(*(words[first:] for first in range(size)), strict=False))
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), ">u8")
+            bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+            votes, voters = votes + bits.sum(axis=0, dtype=np.uint32), voters + len(hashes)
+        if not voters:
+            return xxh64_intdigest(b" ".join(words), self.seed) if words else 0
+        return int.from_bytes(np.packbits(votes > voters // 2))
 
     def fingerprints(self, texts: Texts) -> pa.Array:
         """The fingerprints of many texts, as the signed numbers that Spark stores."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -63,6 +64,22 @@ def near_copies() -> list[tuple]:
     return [(100 + i, " ".join([*words[: 7 * i], "other", *words[7 * i + 1 :]])) for i in range(50)]
 
 
+@pytest.mark.parametrize("gap", [" ", " " * 65_534, "\n" * 140_000, "x" * 70_000 + " "], ids=len)
+def test_shingles_reach_across_the_stretches_of_a_long_text(gap):
+    for count in range(7):
+        text = gap.join(prose(count, count).split()) + gap
+        assert SimHash().fingerprint(text.encode()) == plain_fingerprint(text)
+
+
+def test_a_fingerprint_takes_less_memory_than_a_long_text():
+    text = " ".join(["w" * 200, "x" * 200, "y" * 200] * 5000).encode()
+    tracemalloc.start()
+    SimHash().fingerprint(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(text) / 4
+
+
 def test_the_job_groups_every_stored_document(spark, sample_dir):
     expected = brute_force(stored_rows(sample_dir, "documents", "doc_id", "text"))
     assert in_any_order(simhash_groups(spark, sample_dir)) == in_any_order(expected)
