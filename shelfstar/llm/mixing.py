@@ -134,8 +134,10 @@ class Mix:
 
         start, end = self._extent(F.lit(self.recipe.block_words))
         piece = F.slice("all_words", start - F.col("offset") + 1, end - start).alias("words")
-        pieces = F.sort_array(F.collect_list(F.struct(start.alias("start"), piece)))
-        blocks = spread.groupBy("pool", "block").agg(F.flatten(pieces["words"]).alias("words"))
+        # Sliced ahead of the grouping, a long document is not copied whole for each of its blocks.
+        cut = spread.select("pool", "block", F.struct(start.alias("start"), piece).alias("piece"))
+        pieces = F.sort_array(F.collect_list("piece"))
+        blocks = cut.groupBy("pool", "block").agg(F.flatten(pieces["words"]).alias("words"))
         wanted = F.slice("words", 1, F.col("length")).alias("words")
         joined = self._schedule.join(blocks, ["pool", "block"])
         return joined.select("shard", "slot", _source_of("pool"), "epoch", wanted)

@@ -106,6 +106,14 @@ def test_blocks_hold_just_the_words_that_the_account_says(spark):
     assert in_any_order(again.usage()) == in_any_order(usage)
 
 
+def test_a_very_long_document_comes_back_whole_from_its_blocks(spark):
+    words = list(map(str, range(200_000)))
+    docs = documents(spark, [(1, " ".join(words), "en", "a")])
+    blocks = mix_sources(docs, {"a": 1}, Recipe(block_words=64)).blocks().collect()
+    in_order = sorted((block.words for block in blocks), key=lambda own: int(own[0]))
+    assert [word for own in in_order for word in own] == words
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, "a"), (2, " ", None, None)]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     mix = standard_mix(documents(spark, rows))
