@@ -9,6 +9,7 @@ import json
 import os
 import re
 import string
+import unicodedata
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,9 @@ _PIECES_PER_CALL = 4096
 _REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_PIECE_BYTES = 48
 _CLAUSE_MARKS = ".,;:!?"
+# The same marks in Chinese and Japanese, which are written without spaces.
+_WIDE_CLAUSE_MARKS = "。、，；：！？"
+_WIDE_CLAUSE_MARK = re.compile("|".join(_WIDE_CLAUSE_MARKS).encode())
 
 
 def count_tokens(
@@ -61,7 +65,7 @@ class _JsonEncoder:
         has_tangled_token = any(
             token["rstrip"]
             or token["single_word"]
-            or re.search(rf"[\s{_CLAUSE_MARKS}]", token["content"])
+            or re.search(rf"[\s{_CLAUSE_MARKS}{_WIDE_CLAUSE_MARKS}]", token["content"])
             for token in settings["added_tokens"]
         )
         is_byte_level = splitter.get("type") == "ByteLevel" and settings["normalizer"] is None
@@ -75,6 +79,7 @@ class _JsonEncoder:
         safe[1:-1] = follows_letter & texts.is_among(_CLAUSE_MARKS.encode())[1:]
         line_ends = _between_words(texts, "\n")
         safe[_between_words(texts, " ")] = safe[line_ends] = safe[line_ends + 1] = True
+        safe[_wide_clause_ends(texts.data)] = True
         safe[texts.offsets] = False
         return np.flatnonzero(safe)
 
@@ -140,6 +145,16 @@ class _TokenCounter:
         return lengths
 
 
+def _wide_clause_ends(data: bytes) -> list[int]:
+    """Where a wide clause mark follows a letter old enough for any tokenizer to know it as one."""
+
+    def follows_letter(place: int) -> bool:
+        before = data[max(place - 3, 0) : place].decode(errors="ignore")[-1:]
+        return before.isalpha() and unicodedata.ucd_3_2_0.category(before) == "Lo"
+
+    return list(filter(follows_letter, map(re.Match.start, _WIDE_CLAUSE_MARK.finditer(data))))
+
+
 def _between_words(texts: Texts, space: str) -> np.ndarray:
     """Where a ``space`` lies inside a text with no white space of any kind on either side."""
     codes = np.pad(texts.codes, 3)

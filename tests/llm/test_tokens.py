@@ -2,13 +2,16 @@
 
 import os
 import random
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfstar.llm.jobs import TOKENIZER_FILE, token_counts
-from shelfstar.llm.tokens import count_tokens
+from shelfstar.llm.texts import Texts
+from shelfstar.llm.tokens import _JsonEncoder, count_tokens
 from tests.llm.support import (
     awkward_rows,
     documents,
@@ -19,7 +22,7 @@ from tests.llm.support import (
 )
 
 SPACES = "      \n\n\t\x1c\x85\xa0\u2003\u2028\u3000"
-FRAGMENTS = [*"aZ7.,!é日。😀'▁", *SPACES, "'s", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"aZ7.,!é日のー。、，😀'▁", *SPACES, "'s", "<|endoftext|>", "<s>"]
 
 
 def path_of(name: str) -> str:
@@ -45,6 +48,11 @@ def test_cutting_texts_never_changes_a_count(spark, name):
     assert in_any_order(counted.select("doc_id", "n_tokens")) == in_any_order(expected)
 
 
+def test_a_text_without_spaces_is_cut_at_its_clauses():
+    encoder = _JsonEncoder(Path(path_of(TOKENIZER_FILE)).read_bytes())
+    assert len(encoder.cuts(Texts.of(pa.array(["日本語の、長い文章。" * 1000])))) == 2000
+
+
 def test_the_job_counts_every_stored_document(spark, sample_dir):
     count = whole_text_counter(TOKENIZER_FILE)
     expected = [
