@@ -1,9 +1,15 @@
-"""Every corpus job on stored tables without rows, from the command line."""
+"""Every corpus job on stored tables: without rows, with awkward ones, and against its SQL."""
 
+import math
+from collections import Counter
+
+import duckdb
 import pytest
 
 from shelfstar.cli import jobs_in, parse_arguments, run_job
-from shelfstar.llm import jobs
+from shelfstar.llm import jobs, sql
+from tests.llm.support import awkward_rows, prose, with_clashing_columns
+from tests.support.compare import assert_same_rows
 
 JOBS = jobs_in(jobs)
 TABLES = {
@@ -13,6 +19,32 @@ TABLES = {
     "embeddings": "vec_id long, embedding array<float>",
     "pages": "page_id long, url string, html string",
 }
+STATEMENTS = {
+    "benchmark_leaks": sql.BENCHMARK_LEAKS,
+    "embedding_neighbours": sql.EMBEDDING_NEIGHBOURS,
+}
+ODD_VECTORS = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0]]
+AWKWARD_TABLES = {
+    "documents": awkward_rows(),
+    "labels": [(None, 1), (4, None), (6, 1), (6, 0), (7, 0), (9, 1), (999, 0)],
+    "benchmark": [(2, prose(9, 15)), (10, prose(9, 12)), (3, "ONE"), (None, "café"), (4, None)],
+    "embeddings": [
+        *((10 * n, [1.0 + n % 4, float(n % 3)]) for n in (*range(25), 3)),
+        *((1000 + 100 * n, vector) for n, vector in enumerate(ODD_VECTORS)),
+        (None, [1.0, 0.0]),
+    ],
+    "pages": [(1, None, None), (None, "a", ""), *[(2, "b", f"<p>{prose(1, 20_000)}")] * 2],
+}
+
+
+@pytest.fixture(scope="module")
+def awkward_corpus_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward corpus")
+    for name, schema in TABLES.items():
+        table = spark.createDataFrame(AWKWARD_TABLES[name], schema).coalesce(2)
+        widened = table if name == "labels" else with_clashing_columns(table)
+        widened.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -27,3 +59,23 @@ def empty_corpus_dir(spark, tmp_path_factory) -> str:
 def test_empty_tables_give_an_empty_result(spark, empty_corpus_dir, tmp_path, name):
     run_job(spark, parse_arguments([name, empty_corpus_dir, "--save", f"{tmp_path}/out"], JOBS))
     assert spark.read.parquet(f"{tmp_path}/out").isEmpty()
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
+def test_awkward_tables_give_a_row_for_each_of_theirs(spark, awkward_corpus_dir, name):
+    found = JOBS[name](spark, awkward_corpus_dir).collect()
+    given = AWKWARD_TABLES["pages" if name == "page_main_texts" else "documents"]
+    assert Counter(row[0] for row in found) == Counter(row[0] for row in given)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_corpus_dir"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_job_gives_what_its_statement_says(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    with duckdb.connect() as connection:
+        for table, schema in TABLES.items():
+            stored = spark.read.schema(schema).parquet(f"{folder}/{table}.parquet")
+            connection.register(table, stored.toArrow())
+        expected = connection.sql(STATEMENTS[name]).to_arrow_table().to_pylist()
+    assert expected
+    assert_same_rows(JOBS[name](spark, folder), expected)
