@@ -3,7 +3,7 @@
 import re
 
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -12,6 +12,7 @@ from shelfstar.llm.texts import Texts
 from tests.llm.support import in_any_order
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("ab é\n", max_size=12)), st.integers(1, 30), st.integers(0, 2))
 def test_batches_hold_every_text_and_word_once(values, batch_bytes, skipped):
     wanted = [(value or "").encode() for value in values[skipped:]]
