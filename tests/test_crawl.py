@@ -152,3 +152,9 @@ def test_a_long_crawl_is_paired_in_bounded_memory(spark, long_crawl):
     paired = steps.cards_with_details(spark, long_crawl).select("page_no", "position", "upc")
     expected = [(page, position, "U17") for page in range(1, 1501) for position in range(1, 20)]
     assert sorted(paired.collect()) == expected
+
+
+def test_a_long_crawl_is_extracted_in_bounded_memory(spark, long_crawl):
+    records = extraction.extract_records(spark, long_crawl).select("seq", "page_no", "position")
+    places = [(page, position) for page in range(1, 1501) for position in range(1, 20)]
+    assert sorted(records.collect()) == [(seq, *place) for seq, place in enumerate(places, 1)]
