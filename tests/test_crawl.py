@@ -158,3 +158,9 @@ def test_a_long_crawl_is_extracted_in_bounded_memory(spark, long_crawl):
     records = extraction.extract_records(spark, long_crawl).select("seq", "page_no", "position")
     places = [(page, position) for page in range(1, 1501) for position in range(1, 20)]
     assert sorted(records.collect()) == [(seq, *place) for seq, place in enumerate(places, 1)]
+
+
+def test_the_rejects_of_a_long_crawl_are_found_in_bounded_memory(spark, long_crawl):
+    rejects = extraction.extraction_rejects(spark, long_crawl)
+    expected = [(page, 20, "no_detail_page") for page in range(1, 1501)]
+    assert sorted(rejects.select("page_no", "position", "reason").collect()) == expected
