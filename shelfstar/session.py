@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_PYTHON_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # These only tune speed, memory and display: every job gives the same rows without them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,6 +47,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_python_batches(spark: SparkSession, max_bytes: int) -> None:
+    """Have Spark send rows to Python about ``max_bytes`` at a time, unless a limit is already set.
+
+    A larger row still travels whole. Spark reads the limit when a query runs, not when it is
+    built, so it stays set for the rest of the session.
+    """
+    if spark.conf.get(_PYTHON_BATCH_SETTING, None) is None:
+        spark.conf.set(_PYTHON_BATCH_SETTING, max_bytes)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions at once, so that small ones do not leave the cluster idle.
 

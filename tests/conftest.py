@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfstar.operators import markup
 from shelfstar.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
@@ -33,6 +34,20 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def small_workers(spark, monkeypatch) -> None:
+    """Start from Spark's own batch size, and fail a task that is sent 8 MiB of pages at once."""
+    pick = markup._pick_in_stretches
+
+    def pick_if_small(batch, *arguments):
+        if batch.get_total_buffer_size() >= 8 << 20:
+            raise MemoryError("the task was sent too much HTML at once")
+        return pick(batch, *arguments)
+
+    monkeypatch.setattr(markup, "_pick_in_stretches", pick_if_small)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return scale_folder("sf0.01")

@@ -164,3 +164,17 @@ def test_the_rejects_of_a_long_crawl_are_found_in_bounded_memory(spark, long_cra
     rejects = extraction.extraction_rejects(spark, long_crawl)
     expected = [(page, 20, "no_detail_page") for page in range(1, 1501)]
     assert sorted(rejects.select("page_no", "position", "reason").collect()) == expected
+
+
+@pytest.fixture
+def heavy_crawl(tmp_path, small_workers):
+    """A listing of 401 cards. All but the last have a page, with 40 KB of made-up padding."""
+    cards = [card(f"item-{n}") for n in range(1, 402)]
+    padding = f"<!-- {'x' * 40_000} -->"
+    pages = [fetch(n, f"item-{n}", padding + detail(upc=f"U{n}")) for n in range(1, 401)]
+    return write_tables(tmp_path, crawl_pages=[fetch(0, "page-1.html", listing(*cards)), *pages])
+
+
+def test_heavy_pages_are_extracted_a_few_at_a_time(spark, heavy_crawl):
+    records = extraction.extract_records(spark, heavy_crawl).select("seq", "position", "upc")
+    assert sorted(records.collect()) == [(n, n, f"U{n}") for n in range(1, 401)]

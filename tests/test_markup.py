@@ -112,3 +112,18 @@ def test_a_task_does_not_pile_up_what_it_has_read(spark, sizes):
     assert [row[:2] for row in picked] == list(enumerate([None, *texts, None]))
     held = [row.objects for row in picked[1:-1]]
     assert max(held) - held[0] < 250_000
+
+
+def test_pages_reach_a_task_whole_and_a_few_at_a_time(spark, small_workers):
+    sizes = [40_000] * 300 + [4_200_000] + [40_000] * 100
+    pages = [f"<p>{'a' * size}</p>" for size in sizes]
+    rows = frame(spark, "number int, html string", list(enumerate(pages)))
+    read = read_markup(rows.coalesce(1), {"html": first(Tag("p"))})
+    assert read.selectExpr("number", "length(html)").collect() == list(enumerate(sizes))
+
+
+def test_a_batch_size_that_the_user_chose_is_kept(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "16m")
+    assert pick(session, PARAGRAPHS, "<p>a</p>") == [["a"]]
+    assert session.conf.get(setting) == "16m"
