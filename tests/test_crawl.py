@@ -178,3 +178,9 @@ def heavy_crawl(tmp_path, small_workers):
 def test_heavy_pages_are_extracted_a_few_at_a_time(spark, heavy_crawl):
     records = extraction.extract_records(spark, heavy_crawl).select("seq", "position", "upc")
     assert sorted(records.collect()) == [(n, n, f"U{n}") for n in range(1, 401)]
+
+
+def test_the_rejects_among_heavy_pages_are_found_a_few_pages_at_a_time(spark, heavy_crawl):
+    rejects = extraction.extraction_rejects(spark, heavy_crawl)
+    expected = [(401, "no_detail_page", f"{CATALOGUE}item-401")]
+    assert rejects.select("position", "reason", "book_url").collect() == expected
